@@ -5,10 +5,10 @@ load log lists as applied, so a stopped run is resumed by starting it again.
 """
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ class RetryPolicy:
                 if not retries_left:
                     raise
                 logger.exception("task %s crashed; trying again in %s", name, self.delay)
-                time.sleep(self.delay.total_seconds())
+                sleep(self.delay.total_seconds())
             else:
                 logger.info("task %s succeeded", name)
                 return
