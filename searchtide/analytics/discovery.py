@@ -79,11 +79,10 @@ def missed_spellings(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     tracked = checkpointed(tracked_keywords(watchlists).withColumn("wanted", F.lower("keyword")))
     length = F.length("wanted")
     lengths = tracked.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
-    untracked = join_lookup(
-        scope.having(searches, "keyword"), tracked.select("keyword"), ["keyword"], "left_anti"
-    )
-    spellings = (
-        scope.count_searches(untracked, F.col("keyword").alias("spelling"))
+    spellings = checkpointed(
+        scope.count_searches(scope.having(searches, "keyword"), "keyword")
+        .join(tracked, "keyword", "left_anti")
+        .withColumnRenamed("keyword", "spelling")
         .withColumn("typed", F.lower("spelling"))
         .withColumn("length", F.length("typed"))
     )

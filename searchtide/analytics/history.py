@@ -11,7 +11,7 @@ from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS, greatest
 from searchtide.operators import series
 from searchtide.operators.scope import having
 from searchtide.operators.skew import top_ranked
-from searchtide.operators.watchlists import slot_keyword
+from searchtide.operators.watchlists import slot_keyword, with_keywords
 
 # The slots shown side by side in each of the three standard charts.
 CHART_GROUPS = ((1, 3, 4), (9, 6, 2), (4, 3, 2))
@@ -42,11 +42,8 @@ def comparison_groups(
         for number, slots in enumerate(groups, start=1)
     ]
     recent = series.stored_between(history, *dates.trailing_bounds(last_day, months))
-    lines = (
-        series.dated_rows(recent)
-        .join(watchlists, "watchlist_id")
-        .select("watchlist_id", F.inline(F.array(*charts)))
-    )
+    listed = with_keywords(series.dated_rows(recent), watchlists)
+    lines = listed.select("watchlist_id", F.inline(F.array(*charts)))
     return having(lines, "keyword_a", "keyword_b", "keyword_c")
 
 

@@ -8,7 +8,7 @@ from searchtide.functions.scores import peak_score
 from searchtide.operators import scope
 from searchtide.operators.components import connected_components
 from searchtide.operators.skew import join_summary, top_ranked
-from searchtide.operators.watchlists import tracked_keywords
+from searchtide.operators.watchlists import only_tracked, tracked_keywords
 from searchtide.session import checkpointed
 
 SWITCH_MINUTES = 30
@@ -55,10 +55,10 @@ def arrivals(searches: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFra
 
 def related_searches(searches: DataFrame, watchlists: DataFrame, count: int) -> DataFrame:
     """What people most often switch to from each tracked keyword, scored against the first."""
-    switches = scope.filter_keywords(arrivals(searches), tracked_keywords(watchlists))
+    switches = scope.having(arrivals(searches), "keyword")
     top = top_ranked(switches, ["keyword"], [F.desc("search_count"), "next_keyword"], count)
     most = F.max("search_count").over(Window.partitionBy("keyword"))
-    return top.select(
+    return only_tracked(top, watchlists).select(
         "keyword",
         "rank_no",
         "next_keyword",
@@ -74,7 +74,7 @@ def keyword_topics(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     """
     tracked = tracked_keywords(watchlists)
     incoming = arrivals(searches).toDF("source", "keyword", "search_count")
-    incoming = checkpointed(scope.filter_keywords(incoming, tracked))
+    incoming = checkpointed(only_tracked(incoming, watchlists))
     volume = scope.sum_counts(incoming, "keyword")
 
     # Only tracked keywords have a volume, so the joins also drop switches from untracked ones.

@@ -7,7 +7,7 @@ from searchtide.functions import dates
 from searchtide.operators import scope
 from searchtide.operators.scoring import scale_to_peak, with_share
 from searchtide.operators.skew import join_lookup
-from searchtide.operators.watchlists import tracked_keywords
+from searchtide.operators.watchlists import only_tracked, tracked_keywords
 from searchtide.session import checkpointed
 
 
@@ -25,18 +25,18 @@ def all_keyword_interest(searches: DataFrame) -> DataFrame:
 def interest_by_period(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Tracked keywords scored by hour, week and month, from one count by hour."""
     hour = dates.hour_start("ts").alias("hour")
-    folded = _blank_untracked(scope.having(searches, "ts"), watchlists)
     grains = F.create_map(
         *(F.lit("hour"), F.col("hour")),
         *(F.lit("week"), dates.midnight(dates.week_start("hour"))),
         *(F.lit("month"), dates.midnight(dates.month_start("hour"))),
     )
-    periods = scope.count_searches(folded, "keyword", hour).select(
+    periods = scope.count_searches(scope.having(searches, "ts"), "keyword", hour).select(
         "keyword", "search_count", F.explode(grains).alias("grain", "period_start")
     )
     counts = checkpointed(scope.sum_counts(periods, "grain", "period_start", "keyword"))
-    shares = scope.having(with_share(counts, ["grain", "period_start"]), "keyword")
-    return scale_to_peak(shares, ["grain", "keyword"]).select(
+    shares = with_share(counts, ["grain", "period_start"])
+    tracked = only_tracked(shares, watchlists)
+    return scale_to_peak(tracked, ["grain", "keyword"]).select(
         "grain", "period_start", "keyword", "search_count", "score"
     )
 
@@ -48,10 +48,13 @@ def volume_rollup(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     """
     month = dates.month_start("ts").alias("month_start")
     levels = ["month_start", "geo", "geocode", "city"]
-    folded = _blank_untracked(scope.having(searches, "ts"), watchlists)
-    is_tracked = F.col("keyword").isNotNull().alias("is_tracked")
+    needed = scope.having(searches, "ts").select(
+        "search_id", month, *levels[1:], "searcher_id", "keyword"
+    )
+    tracked = tracked_keywords(watchlists).withColumn("is_tracked", F.lit(True))
+    marked = join_lookup(needed, tracked, ["keyword"], "left")
     by_searcher = (
-        scope.distinct_searches(folded, month, *levels[1:], "searcher_id", is_tracked)
+        scope.distinct_searches(marked, *levels, "searcher_id", "is_tracked")
         .groupBy(*levels, "searcher_id")
         .agg(F.count("*").alias("searches"), F.count_if("is_tracked").alias("tracked"))
     )
@@ -92,11 +95,3 @@ def late_search_impact(searches: DataFrame) -> DataFrame:
             ),
         )
     )
-
-
-def _blank_untracked(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Set untracked keywords to null: they count in totals, but their text need not travel."""
-    tracked = tracked_keywords(watchlists).withColumn("is_tracked", F.lit(True))
-    marked = join_lookup(searches, tracked, ["keyword"], "left")
-    keyword = F.when(F.col("is_tracked"), F.col("keyword"))
-    return marked.withColumn("keyword", keyword).drop("is_tracked")

@@ -21,14 +21,15 @@ def words(text: Column) -> Column:
     """The distinct words of a text, without case or accents.
 
     A word is a maximal run of letters and decimal digits. Canonical decomposition is the
-    one step that Spark has no function for.
+    one step that Spark has no function for; only texts that may need it are sent to Python.
     """
 
     @F.pandas_udf("string")
     def decompose(texts: pd.Series) -> pd.Series:
         return texts.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
 
-    plain = F.lower(F.regexp_replace(decompose(text), r"\p{M}+", ""))
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    plain = F.lower(F.coalesce(F.regexp_replace(decompose(beyond_ascii), r"\p{M}+", ""), text))
     return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), 0))
 
 

@@ -31,10 +31,14 @@ def load_report(
     )
     cuts = running.cut_points(verdicts, ["watchlist_id"], "batch_id", max_group_rows)
     succeeded = F.col("error_text").isNull()
-    accepted = batches.join(verdicts.where(~succeeded).select(*BATCH), BATCH, "left_anti")
-    effects = verdicts.join(_overlaps(history, accepted, layout, cuts), BATCH, "left").fillna(
-        0, ["replaced_rows", "matched_rows"]
+    accepted_keys = (
+        batches.where(layout.has_key())
+        .groupBy(*layout.keys, "batch_id")
+        .agg(F.count("*").alias("key_rows"))
+        .join(verdicts.where(~succeeded), BATCH, "left_anti")
     )
+    overlaps = _overlaps(history, accepted_keys, layout, cuts)
+    effects = verdicts.join(overlaps, BATCH, "left").fillna(0, ["replaced_rows", "matched_rows"])
 
     growth = F.when(succeeded, F.col("batch_rows") - F.col("replaced_rows"))
     grown = running.fold_preceding(
@@ -89,20 +93,17 @@ def score_versions(batches: DataFrame, max_group_rows: int = running.MAX_GROUP_R
     return closed.select(*keys, F.inline(F.array(*versions))).where("changed").drop("changed")
 
 
-def _overlaps(history: DataFrame, accepted: DataFrame, layout: Layout, cuts: list[int]) -> DataFrame:
+def _overlaps(
+    history: DataFrame, accepted_keys: DataFrame, layout: Layout, cuts: list[int]
+) -> DataFrame:
     """Per batch, the stored rows that it replaces and its own rows that replace some.
 
     A key holds the rows of the last batch that had it, or else its original ones.
     """
     keys = layout.keys
-    offered = (
-        accepted.where(layout.has_key())
-        .groupBy(*keys, "batch_id")
-        .agg(F.count("*").alias("key_rows"))
-    )
     original = history.where(layout.has_key()).groupBy(*keys).agg(F.count("*").alias("original"))
     loaded = {"loaded": running.latest(F.col("key_rows"))}
-    in_turn = running.fold_preceding(offered, keys, F.col("batch_id"), loaded, cuts)
+    in_turn = running.fold_preceding(accepted_keys, keys, F.col("batch_id"), loaded, cuts)
     held = F.coalesce("loaded", "original")
     return (
         join_summary(in_turn, original, keys, "left")

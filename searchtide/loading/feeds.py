@@ -6,7 +6,7 @@ A *load* is the unit that is accepted or rejected whole: the rows of a feed that
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.layouts import Layout
@@ -24,11 +24,13 @@ class Feed:
         rows: The history table's columns and ``load_id``. An optional ``problem`` says why a
             row is already known to be unusable.
         manifest: Loads to record even if they have no rows, with an optional ``problem``.
+        reloads: Whether a load is applied again each time it is offered, rather than once.
     """
 
     name: str
     rows: DataFrame
     manifest: DataFrame | None = None
+    reloads: bool = False
 
 
 def batch_feed(batches: DataFrame) -> Feed:
@@ -36,21 +38,16 @@ def batch_feed(batches: DataFrame) -> Feed:
     return Feed("batches", batches.withColumnRenamed("batch_id", "load_id"))
 
 
-def run_feed(name: str, rows: DataFrame, runs: DataFrame | None = None) -> Feed:
-    """One load per watchlist and run date, numbered ``yyyyMMdd``.
-
-    ``runs`` names the runs that took place, so that those which gave no rows are recorded too.
-    """
-    load_id = (F.year("as_of") * 10_000 + F.month("as_of") * 100 + F.day("as_of")).cast("bigint")
-    if runs is not None:
-        runs = runs.select(*RUN).distinct().select("watchlist_id", load_id.alias("load_id"))
-    return Feed(name, rows.withColumn("load_id", load_id), runs)
+def log_feed(scored: DataFrame) -> Feed:
+    """Runs scored from the log. Scoring a run again replaces it, to take in late searches."""
+    return Feed("log", scored.withColumn("load_id", _run_number()), reloads=True)
 
 
 def extract_feed(aligned: DataFrame, extracts: DataFrame, watchlists: DataFrame) -> Feed:
     """Aligned extracts, with a load for every run that an existing watchlist fetched."""
     runs = extracts.select(*RUN).distinct().join(watchlists, "watchlist_id", "left_semi")
-    return run_feed("extracts", aligned, runs)
+    manifest = runs.select("watchlist_id", _run_number().alias("load_id"))
+    return Feed("extracts", aligned.withColumn("load_id", _run_number()), manifest)
 
 
 def file_feed(files: DataFrame, watchlists: DataFrame, layout: Layout) -> Feed:
@@ -63,3 +60,8 @@ def file_feed(files: DataFrame, watchlists: DataFrame, layout: Layout) -> Feed:
     )
     rows = handoff.file_rows(checked, layout).withColumnRenamed("file_id", "load_id")
     return Feed("files", rows, manifest)
+
+
+def _run_number() -> Column:
+    """The run date as the number ``yyyyMMdd``."""
+    return (F.year("as_of") * 10_000 + F.month("as_of") * 100 + F.day("as_of")).cast("bigint")

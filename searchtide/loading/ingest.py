@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
-from searchtide.loading.tables import append_new
+from searchtide.operators.regional import as_dimension
 from searchtide.operators.scope import search_day
-from searchtide.operators.skew import broadcast_if_small
-from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
 from searchtide.sources.inputs import SCHEMAS
 
@@ -20,7 +18,7 @@ def classify_searches(searches: DataFrame, places: DataFrame) -> DataFrame:
     ``no_time``: it cannot be dated. ``unplaced``: its geocode is not a region of its country,
     so it counts by date only. Otherwise ``ok``.
     """
-    regions = broadcast_if_small(places.select("geo", "geocode", F.lit(True).alias("is_placed")))
+    regions = as_dimension(places.select("geo", "geocode", F.lit(True).alias("is_placed")))
     status = (
         F.when(F.col("ts").isNull(), "no_time")
         .when(F.col("is_placed").isNull(), "unplaced")
@@ -44,10 +42,12 @@ def ingest_searches(searches: DataFrame, places: DataFrame, namespace: Namespace
     landed = namespace.ensure_table("landed_searches", LANDED_SCHEMA, by_day)
     quarantine = namespace.ensure_table("landed_searches_quarantine", LANDED_SCHEMA)
 
-    classified = checkpointed(classify_searches(searches, places))
-    undated = F.col("status") == "no_time"
-    append_new(landed, classified.where(~undated), ["search_id"])
-    append_new(quarantine, classified.where(undated), ["search_id"])
+    classified, undated = classify_searches(searches, places), F.col("ts").isNull()
+    same_days = landed.read(landed.partitions_of(searches))
+    new = classified.where(~undated).join(same_days, "search_id", "left_anti")
+    # Rebalancing gathers a day into few files, yet splits one that is large.
+    landed.append(new.withColumns(by_day).hint("rebalance", *by_day))
+    quarantine.append(classified.where(undated).join(quarantine.read(), "search_id", "left_anti"))
     return (
         landed.read()
         .unionByName(quarantine.read())

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from searchtide.layouts import Layout
 from searchtide.loading.feeds import LOAD, Feed
 from searchtide.operators.conformance import conform_types
-from searchtide.operators.skew import join_summary
-from searchtide.operators.upsert import append_rows, keep_latest
+from searchtide.operators.skew import join_lookup, join_summary
+from searchtide.operators.upsert import append_rows
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
 from searchtide.sources.warehouse import Warehouse
@@ -47,15 +47,23 @@ class Loader(ABC):
 
         Returns the loads' outcomes, for :meth:`publish`. History is not touched.
         """
-        pending = checkpointed(self._pending(feed))
-        rejected = pending.where(F.col("problem").isNotNull()).select(*LOAD).distinct()
-        accepted = join_summary(pending.where("is_row"), rejected, LOAD, "left_anti")
-        accepted = self._with_keyless_load(accepted.withColumn("feed", F.lit(feed.name)))
-        self._write_staging(keep_latest(accepted, self._match_keys, "load_id"))
-        outcomes = pending.groupBy(*LOAD).agg(
-            F.count("is_row").alias("row_count"), F.min("problem").alias("error_text")
+        entries, applied = checkpointed(self._entries(feed)), self._applied_loads(feed)
+        rejected = entries.where(F.col("problem").isNotNull()).select(*LOAD).distinct()
+        rows = self._with_keyless_load(entries.where("is_row").withColumn("feed", F.lit(feed.name)))
+        winners = (
+            rows.select(*self._match_keys, "load_id")
+            .distinct()
+            .join(rejected.union(applied), LOAD, "left_anti")
+            .groupBy(*self._match_keys)
+            .agg(F.max("load_id").alias("load_id"))
+        )
+        self._write_staging(join_lookup(rows, winners, winners.columns, "left_semi"))
+        return (
+            entries.groupBy(*LOAD)
+            .agg(F.count("is_row").alias("row_count"), F.min("problem").alias("error_text"))
+            .join(applied, LOAD, "left_anti")
+            .withColumns(_log_columns(feed.name))
         )
-        return outcomes.withColumns(_log_columns(feed.name))
 
     @abstractmethod
     def publish(self, outcomes: DataFrame) -> None:
@@ -102,20 +110,21 @@ class Loader(ABC):
         load = F.concat_ws(":", "feed", "load_id")
         return rows.withColumn("keyless_load", F.when(~self.layout.has_key(), load))
 
-    def _pending(self, feed: Feed) -> DataFrame:
-        """The checked rows and manifest entries of the loads that have not taken effect.
-
-        Rejected and empty loads stay pending, so that a corrected one can be offered again.
-        """
-        entries = conform_types(feed.rows, self.layout).select(
+    def _entries(self, feed: Feed) -> DataFrame:
+        """The feed's checked rows, marked ``is_row``, together with its manifest."""
+        rows = conform_types(feed.rows, self.layout).select(
             *self.layout.columns, "load_id", "problem", F.lit(True).alias("is_row")
         )
-        if feed.manifest is not None:
-            entries = entries.unionByName(feed.manifest, allowMissingColumns=True)
+        if feed.manifest is None:
+            return rows
+        return rows.unionByName(feed.manifest, allowMissingColumns=True)
+
+    def _applied_loads(self, feed: Feed) -> DataFrame:
+        """The loads to skip. Rejected and empty ones are not, so that they can be corrected."""
         applied = self.read_log().where(
             (F.col("feed") == feed.name) & (F.col("status") == "success") & (F.col("row_count") > 0)
         )
-        return entries.join(applied.select(*LOAD), LOAD, "left_anti")
+        return (applied.limit(0) if feed.reloads else applied).select(*LOAD)
 
     def _crash_record(self, feed_name: str, error: Exception) -> DataFrame:
         summary = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
@@ -144,7 +153,7 @@ class ParquetLoader(Loader):
         staged = self._with_keyless_load(self.staging.read())
         stored = self._with_keyless_load(self.history.read(self.history.partitions_of(staged)))
         replaced = staged.select(*self._match_keys).distinct()
-        kept = join_summary(stored, replaced, self._match_keys, "left_anti")
+        kept = join_lookup(stored, replaced, self._match_keys, "left_anti")
         self.history.overwrite(append_rows(kept, staged))
         same_outcome = ["feed", *LOAD, "row_count", "error_text"]
         self._write_log(join_summary(outcomes, self.read_log(), same_outcome, "left_anti"))

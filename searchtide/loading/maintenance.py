@@ -9,7 +9,7 @@ from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMNS, filled_scores
 from searchtide.layouts import BY_DATE, Layout
 from searchtide.loading.tables import append_new
-from searchtide.operators.skew import join_summary
+from searchtide.operators.skew import join_lookup
 from searchtide.operators.watchlists import slot_keyword
 from searchtide.session import checkpointed, shuffle_width
 from searchtide.sources.catalog import Clustering, Namespace, Table
@@ -81,7 +81,7 @@ def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     contested = winners.where(F.col("stored_rows") > 1)
     removed = (
-        join_summary(rows, contested, BY_DATE.keys, "left")
+        join_lookup(rows, contested, BY_DATE.keys, "left")
         .where(~has_day | (F.col("row_id") != F.col("best.row_id")))
         .select(*history.columns, reason.alias("reason"))
     )
@@ -109,7 +109,7 @@ def archive_lead_keyword(
     columns = ["watchlist_id", "keyword", "geoname", "geocode", "mes", score]
 
     archive = namespace.ensure_table("lead_keyword_archive", ARCHIVE_SCHEMA)
-    archive.seed(history.join(leads, "watchlist_id").select(*columns))
-    landed = batches.join(leads, "watchlist_id").select(*columns, "batch_id", "as_of")
+    archive.seed(join_lookup(history, leads, ["watchlist_id"]).select(*columns))
+    landed = join_lookup(batches, leads, ["watchlist_id"]).select(*columns, "batch_id", "as_of")
     append_new(archive, landed, ["watchlist_id", "batch_id"])
     return archive.read()

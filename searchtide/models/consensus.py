@@ -4,25 +4,29 @@ Each fetch has a scale of its own, so ``ln(score) = level of the day + offset of
 Levels and offsets are fitted by alternating means.
 """
 
-from collections.abc import Callable
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions.scores import TOP_SCORE
+from searchtide.models import kernels
 from searchtide.operators.fetches import is_finished
-from searchtide.operators.scoring import REQUEST
 from searchtide.operators.skew import join_lookup, spread
 from searchtide.session import checkpointed
 
 SWEEPS = 10
+
+# A request with more points than this is never brought together in one task.
 MAX_LOCAL_POINTS = 200_000
 
-_DAY = [*REQUEST, "series_ts"]
-_FETCH = [*REQUEST, "fetch_id"]
+# Smaller requests are fitted many at a time, in blocks of about this many points.
+BLOCK_POINTS = 20_000
 
-# Sets ``effect`` on every point to the mean residual of the points with the same keys.
-Refit = Callable[[DataFrame, list[str]], DataFrame]
+_REQUEST = ["keyword", "geo", "category"]
+_DAY = [*_REQUEST, "series_ts"]
+_FETCH = [*_REQUEST, "fetch_id"]
 
 
 def consensus_series(
@@ -36,52 +40,50 @@ def consensus_series(
     A request with few points is moved to one task, where all its sweeps run without a shuffle.
     The points of a popular request stay spread out, and only their means travel.
     """
-    scopes = watchlists.select("watchlist_id", F.struct("geo", "category").alias("scope"))
     points = checkpointed(
         extracts.where(F.col("score").between(1, TOP_SCORE) & is_finished())
         .select("watchlist_id", "keyword", "fetch_id", "series_ts", "score")
         .distinct()
-        .join(scopes, "watchlist_id")
-        .select(*_FETCH, "series_ts", F.log("score").alias("log_score"))
+        .join(watchlists, "watchlist_id")
+        .select(*_DAY, "fetch_id", F.log("score").alias("log_score"))
     )
-    popular = points.groupBy(*REQUEST).count().where(F.col("count") > max_local_points)
-    if popular.isEmpty():
-        levels = _fit_together(points, sweeps)
+    sizes = points.groupBy(*_REQUEST).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(1).first()
+    blocks = math.ceil(total / BLOCK_POINTS)
+    if largest <= max_local_points:
+        levels = _fit_in_blocks(points, blocks, sweeps)
     else:
-        few = join_lookup(points, popular, REQUEST, "left_anti")
-        many = checkpointed(join_lookup(points, popular, REQUEST, "left_semi"))
-        levels = _fit_together(few, sweeps).unionByName(_fit_apart(many, sweeps))
+        popular = checkpointed(sizes.where(F.col("count") > max_local_points))
+        few = join_lookup(points, popular, _REQUEST, "left_anti")
+        many = checkpointed(join_lookup(points, popular, _REQUEST, "left_semi"))
+        levels = _fit_in_blocks(few, blocks, sweeps).unionByName(_fit_spread_out(many, sweeps))
 
-    peak = F.max("level").over(Window.partitionBy(*REQUEST))
+    peak = F.max("level").over(Window.partitionBy(*_REQUEST))
     consensus = TOP_SCORE * F.exp(F.col("level") - peak)
-    return levels.select(
-        "keyword", "scope.*", "series_ts", "fetch_count", consensus.alias("consensus")
-    )
-
-
-def _fit_together(points: DataFrame, sweeps: int) -> DataFrame:
-    def refit(fitted: DataFrame, keys: list[str]) -> DataFrame:
-        return fitted.withColumn("effect", _mean_residual().over(Window.partitionBy(*keys)))
+    return levels.select(*_DAY, "fetch_count", consensus.alias("consensus"))
 
-    return _fit(spread(points, *REQUEST), refit, sweeps)
 
+def _fit_in_blocks(points: DataFrame, blocks: int, sweeps: int) -> DataFrame:
+    def fit(block: pa.Table) -> pa.Table:
+        days, first_rows = kernels.group_numbers(block.select(_DAY))
+        fetches, _ = kernels.group_numbers(block.select(_FETCH))
+        counts, levels = kernels.two_way_levels(block["log_score"].to_numpy(), days, fetches, sweeps)
+        fitted = block.select(_DAY).take(first_rows)
+        return fitted.append_column("fetch_count", [counts]).append_column("level", [levels])
 
-def _fit_apart(points: DataFrame, sweeps: int) -> DataFrame:
-    def refit(fitted: DataFrame, keys: list[str]) -> DataFrame:
-        return join_lookup(points, fitted.groupBy(*keys).agg(_mean_residual().alias("effect")), keys)
+    schema = f"{points.select(*_DAY).schema.toDDL()}, fetch_count bigint, level double"
+    blocked = points.withColumn("block", F.pmod(F.xxhash64(*_REQUEST), F.lit(blocks)))
+    return spread(blocked, "block").groupBy("block").applyInArrow(fit, schema)
 
-    return _fit(points, refit, sweeps)
 
+def _fit_spread_out(points: DataFrame, sweeps: int) -> DataFrame:
+    def mean_levels(with_offsets: DataFrame) -> DataFrame:
+        level = F.avg(F.col("log_score") - F.col("offset")).alias("level")
+        return with_offsets.groupBy(*_DAY).agg(F.count("*").alias("fetch_count"), level)
 
-def _fit(points: DataFrame, refit: Refit, sweeps: int) -> DataFrame:
-    """Alternate between levels and offsets; the last sweep's offsets are not needed."""
-    fitted = points.withColumn("effect", F.lit(0.0))
+    levels = mean_levels(points.withColumn("offset", F.lit(0.0)))
+    offset = F.avg(F.col("log_score") - F.col("level")).alias("offset")
     for _ in range(sweeps - 1):
-        fitted = refit(refit(fitted, _DAY), _FETCH)
-    return fitted.groupBy(*_DAY).agg(
-        F.count("*").alias("fetch_count"), _mean_residual().alias("level")
-    )
-
-
-def _mean_residual() -> Column:
-    return F.avg(F.col("log_score") - F.col("effect"))
+        offsets = join_lookup(points, checkpointed(levels), _DAY).groupBy(*_FETCH).agg(offset)
+        levels = mean_levels(join_lookup(points, offsets, _FETCH))
+    return levels

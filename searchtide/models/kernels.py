@@ -4,12 +4,35 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive these functions themselves, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def group_numbers(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct rows of ``keys`` from 0; also give one row position for each number."""
+    numbers = np.zeros(len(keys), dtype="int64")
+    for column in keys.columns:
+        encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        refined = numbers * len(encoded.dictionary) + encoded.indices.to_numpy()
+        _, positions, numbers = np.unique(refined, return_index=True, return_inverse=True)
+    return numbers, positions
+
+
+def two_way_levels(
+    values: np.ndarray, days: np.ndarray, fetches: np.ndarray, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit ``value = level[day] + offset[fetch]``; return each day's value count and level."""
+    per_day, per_fetch = np.bincount(days), np.bincount(fetches)
+    offsets = np.zeros(len(per_fetch))
+    for _ in range(sweeps):
+        levels = np.bincount(days, values - offsets[fetches]) / per_day
+        offsets = np.bincount(fetches, values - levels[days]) / per_fetch
+    return per_day, levels
+
+
 def largest_per_row(values: np.ndarray, count: int) -> np.ndarray:
     """The positions of each row's ``count`` largest values, in no particular order."""
     count = min(count, values.shape[1])

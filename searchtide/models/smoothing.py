@@ -17,8 +17,9 @@ from searchtide.operators.series import SERIES
 
 LEVEL_HALF_LIFE_DAYS = 4
 
-# Every weekday starts with this many imaginary average days, which steadies short series.
-WEEKDAY_PRIOR_DAYS = 5
+# How much weekday factors are expected to vary around 1, and how small one may become.
+WEEKDAY_PRIOR_VARIANCE = 0.02
+MIN_WEEKDAY_FACTOR = 0.05
 
 # The weights of the nearest values on either side of a gap.
 NEIGHBOUR_WEIGHTS = (1.0, 0.3, 0.1)
@@ -91,17 +92,33 @@ def fill_gaps(
 
 
 def _with_weekday_pattern(values: DataFrame) -> DataFrame:
-    """Add ``pattern``: for Monday to Sunday, the series' mean on that day over its overall mean."""
-    whole = Window.partitionBy(*SERIES)
+    """Add ``pattern``: for Monday to Sunday, the mean ratio of a value to the week around it.
+
+    A factor is drawn towards 1 the more, the noisier its series and the fewer its days.
+    """
+    whole, ratio = Window.partitionBy(*SERIES), F.col("ratio")
     score = F.greatest("score", F.lit(0))
-    mean = F.avg(score).over(whole)
-    factors = []
-    for weekday in range(7):
-        on_day = F.when(F.weekday("score_day") == weekday, score)
-        total = F.zeroifnull(F.sum(on_day).over(whole)) + WEEKDAY_PRIOR_DAYS * mean
-        expected = (F.count(on_day).over(whole) + WEEKDAY_PRIOR_DAYS) * mean
-        factors.append(F.coalesce(F.try_divide(total, expected), F.lit(1.0)))
-    return values.withColumn("pattern", F.array(*factors))
+    by_weekday = [F.when(F.weekday("score_day") == weekday, ratio) for weekday in range(7)]
+    summed = values.withColumn(
+        "ratio", F.try_divide(score, F.avg(score).over(series.days_around(-3, 3)))
+    ).select(
+        *values.columns,
+        F.array(*(F.sum(on_day).over(whole) for on_day in by_weekday)).alias("sums"),
+        F.array(*(F.count(on_day).over(whole) for on_day in by_weekday)).alias("counts"),
+        F.sum(ratio * ratio).over(whole).alias("squares"),
+    )
+    weekdays = [(F.col("sums")[weekday], F.col("counts")[weekday]) for weekday in range(7)]
+    explained = sum(F.zeroifnull(F.try_divide(total * total, count)) for total, count in weekdays)
+    noise = F.try_divide(F.col("squares") - explained, sum(count for _, count in weekdays))
+    prior_days = F.col("prior_days")
+    factors = [
+        F.coalesce(F.try_divide(total + prior_days, count + prior_days), F.lit(1.0))
+        for total, count in weekdays
+    ]
+    pattern = F.array(*(F.greatest(factor, F.lit(MIN_WEEKDAY_FACTOR)) for factor in factors))
+    return summed.withColumn("prior_days", noise / WEEKDAY_PRIOR_VARIANCE).select(
+        *values.columns, pattern.alias("pattern")
+    )
 
 
 def _weekday_factor() -> Column:

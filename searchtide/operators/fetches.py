@@ -7,6 +7,7 @@ keyword may be fetched for it more than once; the fetch with the greatest id rep
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.operators.skew import join_lookup
 from searchtide.operators.upsert import keep_latest
 from searchtide.operators.watchlists import used_slots
 
@@ -31,7 +32,7 @@ def slot_fetches(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
         .agg(F.max("fetch_id").alias("fetch_id"))
         .join(slots, ["watchlist_id", "keyword"])
     )
-    return extracts.join(chosen, [*FETCH_SERIES, "fetch_id"])
+    return join_lookup(extracts, chosen, [*FETCH_SERIES, "fetch_id"])
 
 
 def is_finished() -> Column:

@@ -7,7 +7,7 @@ from searchtide.functions.csv_text import TYPE_PATTERNS, csv_records, whole_numb
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS
 from searchtide.layouts import LAYOUTS, Layout
 from searchtide.operators.conformance import Rule, first_problem
-from searchtide.operators.watchlists import slot_keyword, slot_keywords
+from searchtide.operators.watchlists import slot_keyword, slot_keywords, with_keywords
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ def check_files(files: DataFrame, watchlists: DataFrame) -> DataFrame:
         .when(~F.forall(needed, _is_in_header_once), "bad_header")
         .otherwise("ok")
     )
-    listed = files.join(watchlists.select("watchlist_id", "keywords"), "watchlist_id", "left")
-    return parse_files(listed).withColumn("status", status)
+    return parse_files(with_keywords(files, watchlists, "left")).withColumn("status", status)
 
 
 def file_rows(checked: DataFrame, layout: Layout) -> DataFrame:

@@ -13,21 +13,29 @@ from searchtide.operators.alignment import slot_scores
 from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import FETCH_SERIES, latest_fetches
 from searchtide.operators.scoring import REQUEST
-from searchtide.operators.skew import broadcast_if_small, join_lookup
-from searchtide.operators.watchlists import slot_keyword, tracked_keywords, used_slots
+from searchtide.operators.skew import broadcast_if_small, join_summary
+from searchtide.operators.watchlists import only_tracked, slot_keyword, used_slots
 from searchtide.session import checkpointed
 
+# The list of regions does not grow with the log; up to this size it is always broadcast.
+MAX_PLACES_BYTES = 8 * 1024 * 1024
+
+
+def as_dimension(places: DataFrame) -> DataFrame:
+    """Mark the places, or some of their columns, for broadcast after checking their size."""
+    return broadcast_if_small(places, MAX_PLACES_BYTES)
+
 
 def with_regions(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Repeat each row for every region of its ``geo``, or of all countries if that is null."""
     regions = places.select("geocode", "geoname", scope.itself_and_any("geo").alias("covered_by"))
     covers = F.col("geo").eqNullSafe(F.col("covered_by"))
-    return rows.join(broadcast_if_small(regions), covers).drop("covered_by")
+    return rows.join(as_dimension(regions), covers).drop("covered_by")
 
 
 def in_scope_regions(counts: DataFrame, places: DataFrame) -> DataFrame:
     """Keep the rows whose geocode is a region of their scope's country, and add its name."""
-    regions = broadcast_if_small(places.select("geocode", "geoname", "geo"))
+    regions = as_dimension(places.select("geocode", "geoname", "geo"))
     covered = F.col("scope.geo").isNull() | (F.col("scope.geo") == F.col("geo"))
     return counts.join(regions, "geocode").where(covered).drop("geo")
 
@@ -130,13 +138,13 @@ def interest_by_resolution(
         *(F.lit("area"), F.col("area")),
     )
     placed = (
-        by_city.join(broadcast_if_small(places), ["geo", "geocode"])
+        by_city.join(as_dimension(places), ["geo", "geocode"])
         .select("keyword", "search_count", F.explode(resolutions).alias("resolution", "place"))
         .where(F.col("place").isNotNull())
     )
     counts = checkpointed(scope.sum_counts(placed, "resolution", "place", "keyword"))
     shares = scoring.with_share(counts, ["resolution", "place"])
-    tracked = scope.filter_keywords(shares, tracked_keywords(watchlists))
+    tracked = only_tracked(shares, watchlists)
     return scoring.scale_to_peak(tracked, ["resolution", "keyword"]).select(
         "resolution", "place", "keyword", "search_count", "score"
     )
@@ -151,14 +159,14 @@ def region_week_interest(
     """
     week = dates.week_start("ts").alias("week_start")
     weekly = scope.count_searches(scope.having(searches, "ts"), "geo", "geocode", "keyword", week)
-    regions = broadcast_if_small(places.select("geo", "geocode"))
+    regions = as_dimension(places.select("geo", "geocode"))
     counts = checkpointed(weekly.join(regions, ["geo", "geocode"], "left_semi"))
 
     shares = scoring.with_share(counts, ["geocode", "week_start"])
     country_totals = scope.sum_counts(counts, "geo", "week_start", alias="country_total")
-    tracked = scope.filter_keywords(shares, tracked_keywords(watchlists))
+    tracked = only_tracked(shares, watchlists)
     scored = scoring.scale_to_peak(
-        join_lookup(tracked, country_totals, ["geo", "week_start"]), ["keyword", "geo"]
+        join_summary(tracked, country_totals, ["geo", "week_start"]), ["keyword", "geo"]
     )
     country_count = F.sum("search_count").over(Window.partitionBy("keyword", "geo", "week_start"))
     lift = F.col("share") / (country_count / F.col("country_total"))

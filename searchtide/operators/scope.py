@@ -13,7 +13,7 @@ from searchtide.operators.skew import join_lookup
 def filter_keywords(rows: DataFrame, keywords: Sequence[str] | DataFrame) -> DataFrame:
     """Keep the rows whose keyword is exactly one of a list, or of a frame's ``keyword`` column."""
     if isinstance(keywords, DataFrame):
-        return join_lookup(rows, keywords, ["keyword"], "left_semi").select(*rows.columns)
+        return join_lookup(rows, keywords, ["keyword"], "left_semi")
     return rows.where(F.col("keyword").isin(list(keywords)))
 
 

@@ -1,4 +1,7 @@
-"""Joins and rankings that stay parallel when one key holds a large part of the rows."""
+"""Joins and rankings that stay parallel when one key holds a large part of the rows.
+
+The joins are inner, left, semi or anti joins on equal names, in which null matches null.
+"""
 
 from collections.abc import Sequence
 
@@ -7,61 +10,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from searchtide.functions.text import quoted
-from searchtide.session import checkpointed, shuffle_width
+from searchtide.session import broadcast_limit, checkpointed, shuffle_width
+
+MAX_HOT_KEYS = 2_000
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-HOT_KEY_SHARE = 0.001
-SALTS = 512
 
+def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure ``frame`` against ``max_bytes``, by default the session's broadcast threshold.
 
-def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure ``frame`` and tell whether it is small enough to copy to every executor."""
+    Spark's planner has only an estimate for anything but a plain scan, and its runtime check
+    comes after the other side of the join has been shuffled.
+    """
+    limit = broadcast_limit(frame.sparkSession) if max_bytes is None else max_bytes
     row_bytes = sum((_value_bytes(column) for column in frame.schema), F.lit(0).cast("bigint"))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return limit >= 0 and (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Mark a cheap-to-read frame for broadcast if it is measured to be small."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    return F.broadcast(frame) if fits_broadcast(frame, max_bytes) else frame
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a lookup that is usually small but may grow with the data.
+    """Join raw or stored rows to a lookup that is usually small but may grow with the data.
 
-    The lookup is computed once and measured. If it fits it is broadcast and ``rows`` is not
-    shuffled at all; if not, the join is salted.
+    A lookup within the session's broadcast threshold is broadcast, and ``rows`` is not shuffled
+    at all. Where the planner cannot tell, the lookup is computed once and measured. Beyond the
+    threshold the join is salted, which reads the keys of ``rows`` one more time.
     """
+    if _planned_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+        return join_summary(rows, lookup, keys, how)
     lookup = checkpointed(lookup)
-    if fits_broadcast(lookup, max_bytes):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(lookup):
+        return join_summary(rows, F.broadcast(lookup), keys, how)
     return join_salted(rows, lookup, keys, how)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks.
+    """A shuffle join that spreads each hot key of ``rows`` over all tasks.
 
-    One pass of a frequent-items sketch names at most ``1 / HOT_KEY_SHARE`` keys. Only their
-    lookup rows are replicated. The salt is the input partition, so a task that is run again
-    sends every row to the same place.
+    Adaptive execution looks for skew in compressed bytes and so overlooks masses of equal rows.
+    One pass of a frequent-items sketch names the keys, at most ``MAX_HOT_KEYS``, that may hold
+    more than a task's fair share. Only their lookup rows are replicated. The salt is the input
+    partition, so a task that is run again sends every row to the same place.
     """
+    tasks = min(2 * shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1)
+    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / tasks).first()
+    salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return join_summary(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate with one row per key, null matching null.
+    """Join aggregated rows to a coarser aggregate, leaving hot keys to adaptive execution.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
     and an aggregate that is joined on its own grouping keys does not. A null-safe comparison
@@ -92,6 +99,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def _planned_bytes(frame: DataFrame) -> int:
+    """The size by which Spark's planner decides whether to broadcast ``frame``."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _value_bytes(column: StructField) -> Column:
     value, slot_bytes = F.col(quoted(column.name)), F.lit(16)
     if isinstance(column.dataType, StringType):

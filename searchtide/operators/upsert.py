@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.operators.skew import join_summary
+from searchtide.operators.skew import join_lookup
 
 
 def delete_matching(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``target`` whose key is not in ``batch``."""
-    return join_summary(target, batch.select(*keys).dropna().distinct(), keys, "left_anti")
+    return join_lookup(target, batch.select(*keys).dropna().distinct(), keys, "left_anti")
 
 
 def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -34,4 +34,4 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     are used rather than a window, so that the rows of one key need not meet in one task.
     """
     latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return join_summary(rows, latest, [*keys, version], "left_semi")
+    return join_lookup(rows, latest, [*keys, version], "left_semi")

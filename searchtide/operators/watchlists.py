@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searchtide.functions import dates
 from searchtide.functions.scores import SLOTS
 from searchtide.functions.text import stored_name
+from searchtide.operators.skew import join_lookup, join_summary
 
 # Names that the history tables use for their own columns.
 RESERVED_NAMES = ("date", "geoname", "geocode", "mes")
@@ -28,6 +29,11 @@ def window_months() -> Column:
     return dates.timeframe_months(F.col("timeframe"))
 
 
+def with_keywords(rows: DataFrame, watchlists: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to raw rows the ``keywords`` of their watchlist."""
+    return join_lookup(rows, watchlists.select("watchlist_id", "keywords"), ["watchlist_id"], how)
+
+
 def used_slots(watchlists: DataFrame) -> DataFrame:
     """One row per watchlist and used slot, with the watchlist's own columns and these:
 
@@ -52,6 +58,11 @@ def tracked_keywords(watchlists: DataFrame) -> DataFrame:
     return watchlists.select(F.explode(slot_keywords()).alias("keyword")).dropna().distinct()
 
 
+def only_tracked(counts: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Keep the aggregated rows whose keyword is in any used slot."""
+    return join_summary(counts, tracked_keywords(watchlists), ["keyword"], "left_semi")
+
+
 def daily_runs(watchlists: DataFrame, first_run: date, last_run: date) -> DataFrame:
     """One row per watchlist and run date ``as_of`` in the range."""
     dates.require_ordered(first_run, last_run)

@@ -89,7 +89,7 @@ def daily_interest_load(
 ) -> DataFrame:
     """Score every watchlist by day from the raw log and load the result into history."""
     batch = daily.daily_interest(*read_tables(spark, data_dir, "searches", "watchlists"), as_of)
-    return _load(spark, data_dir, namespace, BY_DATE, feeds.run_feed("log", batch))
+    return _load(spark, data_dir, namespace, BY_DATE, feeds.log_feed(batch))
 
 
 def regional_interest_load(
@@ -102,7 +102,7 @@ def regional_interest_load(
     """Score every watchlist by region from the raw log and load the result into history."""
     inputs = read_tables(spark, data_dir, "searches", "watchlists", "places")
     batch = regional.regional_interest(*inputs, [as_of])
-    return _load(spark, data_dir, namespace, BY_REGION, feeds.run_feed("log", batch))
+    return _load(spark, data_dir, namespace, BY_REGION, feeds.log_feed(batch))
 
 
 def upsert_by_date(

@@ -105,10 +105,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows = self._stored_form(rows)
-        # Rebalancing gathers a partition or bucket into few files, yet splits one that is large.
-        if self.partitions:
-            rows = rows.hint("rebalance", *self.partitions)
-        elif self.clustering:
+        if self.clustering:
+            # Rebalancing gathers a bucket into few files, yet splits one that is large.
             bucket = F.pmod(F.hash(self.clustering.dist_key), F.lit(self.clustering.buckets))
             rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         rows.write.insertInto(self.identifier, overwrite=overwrite)

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searchtide.sources.inputs import SCHEMAS
+from searchtide.sources.inputs import SCHEMAS, literal_path
 
 # RFC 4180 quoting, with white space kept as part of the value.
 _CSV_OPTIONS = {
@@ -43,6 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     that dataframe libraries export, is dropped.
     """
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
+    path = literal_path(path)
     if schema is None:
         return reader.csv(path, inferSchema=True).drop(_UNNAMED_FIRST_COLUMN)
     # Under a null marker that no file holds, a bare empty field is null and "" stays empty.
@@ -51,11 +52,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def land_series(extracts: DataFrame, folder: str) -> None:
     """Add fetched series to a landing folder that is divided by run date."""
-    extracts.hint("rebalance", "as_of").write.parquet(folder, mode="append", partitionBy="as_of")
+    extracts.write.parquet(folder, mode="append", partitionBy="as_of")
 
 
 def scan_series(
     spark: SparkSession, folder: str, schema: StructType | str = SCHEMAS["series_extracts"]
 ) -> DataFrame:
     """Read all landed series in one scan; a filter on ``as_of`` skips the other runs' files."""
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(literal_path(folder))

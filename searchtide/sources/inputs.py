@@ -50,7 +50,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,5 +69,9 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path only if it is a folder; a glob may also match one file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+
+
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

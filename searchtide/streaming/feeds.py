@@ -9,7 +9,7 @@ from searchtide.operators import conformance
 from searchtide.operators.alignment import run_progress
 from searchtide.operators.fetches import FETCH_SERIES, RUN
 from searchtide.operators.handoff import check_files
-from searchtide.operators.skew import join_summary
+from searchtide.operators.skew import join_lookup
 from searchtide.operators.upsert import append_rows, delete_matching, keep_latest
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
@@ -80,9 +80,10 @@ class RunAssembly(TableSink):
         )
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        self.points.overwrite(in_epoch(batch.select(*FETCH_SERIES, "fetch_id", "series_ts"), epoch))
-        runs = checkpointed(batch.select(*RUN).distinct())
-        known = join_summary(self.points.read(self.points.partitions_of(runs)), runs, RUN, "left_semi")
+        arrived = batch.select(*FETCH_SERIES, "fetch_id", "series_ts").distinct()
+        self.points.overwrite(in_epoch(arrived, epoch))
+        same_run_dates = self.points.read(self.points.partitions_of(batch))
+        known = join_lookup(same_run_dates, batch.select(*RUN).distinct(), RUN, "left_semi")
         upsert_table(self.status, run_progress(known, self.watchlists), RUN)
 
     def read(self) -> DataFrame:

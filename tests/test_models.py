@@ -206,7 +206,7 @@ def planted_levels():
     days = pd.date_range(START, periods=280)
     noise = np.random.default_rng(0).uniform(0.95, 1.05, (280, 3))
     truth = pd.DataFrame(noise * np.resize([9, 10, 11, 10, 9, 8, 8], 280)[:, None], days, [1, 2, 3])
-    truth.iloc[[100, 210], 1] *= 5
+    truth.iloc[[140, 210], 1] *= 5
     truth.iloc[150:, 2] *= 3
     return truth
 

@@ -41,8 +41,8 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, how):
     lookup = spark.range(0, 2_000, 2).select(F.col("id").alias("key"), F.lit("text").alias("value"))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        salted = skew.join_lookup(lopsided, lookup, ["key"], how, max_bytes=1_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        salted = skew.join_lookup(lopsided, lookup, ["key"], how)
         assert "Broadcast" not in physical_plan(salted) and "_salt" in physical_plan(salted)
         assert bag(salted) == bag(lopsided.join(lookup, "key", how))
 
