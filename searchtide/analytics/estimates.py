@@ -29,7 +29,8 @@ def searcher_reach(
     """
     dates.require_ordered(first_run, last_run)
     in_range = scope.filter_range(searches, dates.months_before(first_run), last_run)
-    known = scope.filter_keywords(scope.having(in_range, "searcher_id"), tracked_keywords(watchlists))
+    tracked = tracked_keywords(watchlists)
+    known = scope.filter_keywords(scope.having(in_range, "searcher_id"), tracked)
     day = F.col("search_day")
     nearby_runs = dates.each_day(
         F.greatest(day, F.lit(first_run)), F.least(F.date_add(day, 31), F.lit(last_run))

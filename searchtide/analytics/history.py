@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
-from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS, greatest_scores
+from searchtide.functions.scores import SCORE_COLUMNS, greatest_scores
 from searchtide.operators import series
 from searchtide.operators.scope import having
 from searchtide.operators.skew import top_ranked
@@ -37,7 +37,7 @@ def comparison_groups(
             F.lit(number).alias("group_no"),
             "score_day",
             *(slot_keyword(slot).alias(f"keyword_{line}") for line, slot in zip("abc", slots)),
-            *(F.col(SCORE_COLUMN_OF[slot]).alias(f"score_{line}") for line, slot in zip("abc", slots)),
+            *(F.col(f"score_{slot}").alias(f"score_{line}") for line, slot in zip("abc", slots)),
         )
         for number, slots in enumerate(groups, start=1)
     ]
@@ -55,7 +55,8 @@ def history_gaps(history: DataFrame, last_day: date) -> DataFrame:
         series.dated_rows(series.stored_until(history, last_day))
         .select("watchlist_id", "score_day")
         .distinct()
-        .select("watchlist_id", F.date_add("score_day", 1).alias("gap_start"), gap_end.alias("gap_end"))
+        .withColumns({"gap_start": F.date_add("score_day", 1), "gap_end": gap_end})
+        .drop("score_day")
         .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
         .withColumn("is_open", F.col("gap_end") == last_day)
         .where(F.col("missing_days") > 0)

@@ -18,7 +18,8 @@ def region_leaders(
 ) -> DataFrame:
     """Each watchlist's leader and runner-up in every region, over the month up to ``as_of``."""
     month = scope.having(scope.filter_trailing(searches, dates.ONE_MONTH, as_of), "geocode")
-    listed = in_scope_regions(_listed_counts(month, watchlists, F.col("geocode"), "geocode"), places)
+    by_geocode = _listed_counts(month, watchlists, F.col("geocode"), "geocode")
+    listed = in_scope_regions(by_geocode, places)
     region = Window.partitionBy("watchlist_id", "geocode")
     standing = region.orderBy(*_by_lead())
     return (

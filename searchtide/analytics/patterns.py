@@ -60,7 +60,8 @@ def keyword_lead_lag(history: DataFrame, max_lag: int = 3, min_points: int = 14)
     """
     timeline = Window.partitionBy("watchlist_id").orderBy(series.day_number())
     nearby = timeline.rangeBetween(-max_lag, max_lag)
-    this_day = F.struct(F.col("score_day").alias("day_b"), F.array(*SCORE_COLUMNS).alias("scores_b"))
+    scores = F.array(*SCORE_COLUMNS)
+    this_day = F.struct(F.col("score_day").alias("day_b"), scores.alias("scores_b"))
     shifted = (
         spread(series.daily_rows(history), "watchlist_id")
         .withColumn("nearby", F.collect_list(this_day).over(nearby))

@@ -72,7 +72,9 @@ def volume_rollup(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
             F.sum("tracked").alias("tracked_count"),
             F.count_distinct("searcher_id").alias("searchers"),
         )
-        .select("month_start", "geo_level", *levels[1:], "search_count", "tracked_count", "searchers")
+        .select(
+            "month_start", "geo_level", *levels[1:], "search_count", "tracked_count", "searchers"
+        )
     )
 
 

@@ -32,7 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="a new folder for the result, as Parquet")
@@ -58,7 +59,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--namespace", help="where to keep tables (default: a scratch one)")
         command.add_argument("--location", help="its folder (default: in the shared folder)")
     elif parameter.name == "warehouse":
-        command.add_argument("--warehouse", type=Path, help="a JSON file of url, schema and options")
+        command.add_argument("--warehouse", type=Path, help="JSON file of url, schema and options")
     elif parameter.annotation in forms:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),

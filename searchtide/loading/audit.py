@@ -75,7 +75,9 @@ def score_versions(batches: DataFrame, max_group_rows: int = running.MAX_GROUP_R
     compared = running.fold_preceding(reports, keys, order, previous, cuts)
     changed = {name: ~F.col(name).eqNullSafe(F.col("previous")[name]) for name in SCORE_COLUMNS}
     # Going backwards, the latest change seen is the next one.
-    next_changes = {f"{name}_until": running.latest(F.when(changed[name], order)) for name in changed}
+    next_changes = {
+        f"{name}_until": running.latest(F.when(changed[name], order)) for name in SCORE_COLUMNS
+    }
     closed = running.fold_preceding(
         compared, keys, F.bitwise_not(order), next_changes, [~cut for cut in cuts]
     )

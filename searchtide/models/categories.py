@@ -15,6 +15,7 @@ from searchtide.functions import dates
 from searchtide.functions.text import words
 from searchtide.operators import scope
 from searchtide.operators.skew import join_lookup
+from searchtide.session import checkpointed
 
 # Imaginary counter-examples added to every clue, so that a rare one is not trusted blindly.
 DOUBT = 1.0
@@ -37,12 +38,17 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 
 
 def apply_rules(searches: DataFrame, rules: DataFrame) -> DataFrame:
-    """One ``predicted_category`` per search. Each distinct text and country is judged once."""
+    """One ``predicted_category`` per search. Each distinct text and country is decided once."""
     case = F.struct("keyword", "geo").alias("case")
     cases = searches.select("keyword", "geo").distinct().select(case, _clues().alias("clue"))
     best = F.max(F.struct("reliability", "predicted_category"))["predicted_category"]
-    verdicts = join_lookup(cases, rules, ["clue"]).groupBy("case").agg(best.alias("predicted_category"))
-    predicted = join_lookup(searches.select("search_id", "category", case), verdicts, ["case"], "left")
+    verdicts = (
+        join_lookup(checkpointed(cases), rules, ["clue"])
+        .groupBy("case")
+        .agg(best.alias("predicted_category"))
+    )
+    asked = searches.select("search_id", "category", case)
+    predicted = join_lookup(asked, verdicts, ["case"], "left")
     return scope.distinct_searches(predicted, "category", "predicted_category")
 
 

@@ -67,7 +67,8 @@ def _fit_in_blocks(points: DataFrame, blocks: int, sweeps: int) -> DataFrame:
     def fit(block: pa.Table) -> pa.Table:
         days, first_rows = kernels.group_numbers(block.select(_DAY))
         fetches, _ = kernels.group_numbers(block.select(_FETCH))
-        counts, levels = kernels.two_way_levels(block["log_score"].to_numpy(), days, fetches, sweeps)
+        log_scores = block["log_score"].to_numpy()
+        counts, levels = kernels.two_way_levels(log_scores, days, fetches, sweeps)
         fitted = block.select(_DAY).take(first_rows)
         return fitted.append_column("fetch_count", [counts]).append_column("level", [levels])
 

@@ -42,7 +42,8 @@ def largest_per_row(values: np.ndarray, count: int) -> np.ndarray:
 def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
     """For each query vector, the ``count`` closest member vectors of other watchlists."""
     correlations = np.stack(queries["vector"]) @ np.stack(members["vector"]).T
-    correlations[queries["watchlist_id"].values[:, None] == members["watchlist_id"].values] = -np.inf
+    same_watchlist = queries["watchlist_id"].values[:, None] == members["watchlist_id"].values
+    correlations[same_watchlist] = -np.inf
     best = largest_per_row(correlations, count)
     rows, columns = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
     matches = pd.DataFrame(
@@ -74,12 +75,14 @@ def undo_window_scaling(stored: pd.DataFrame, months: int, top_score: int) -> pd
     day was the peak itself. Its height is then chosen so that the week before it continues into
     the two weeks after.
     """
+    stored = stored.clip(0, top_score)
     window_starts = stored.index - pd.DateOffset(months=months)
     window_ends = window_starts.searchsorted(stored.index, side="right")
     week_before = stored.rolling(7, min_periods=1).median().shift(1).to_numpy()
     scores = stored.to_numpy()
     levels, peak = scores.copy(), np.full(scores.shape[1], float(top_score))
-    for day in np.flatnonzero(window_ends < len(scores))[::-1]:
+    has_own_window = (window_ends < len(scores)) & ~np.isnan(scores).all(axis=1)
+    for day in np.flatnonzero(has_own_window)[::-1]:
         later_peak = np.fmax.reduce(levels[day + 1 : window_ends[day]])
         peak = np.where(later_peak > 0, later_peak, peak)
         for column in np.flatnonzero((scores[day] >= top_score) & (week_before[day] > 0)):

@@ -30,7 +30,7 @@ def rescale_history(history: DataFrame) -> DataFrame:
         stored = rows[list(SCORE_COLUMNS)].astype(float).set_axis(days).sort_index().asfreq("D")
         outcomes = {None: stored}
         for months in WINDOW_MONTHS:
-            outcomes[months] = kernels.undo_window_scaling(stored.clip(0, TOP_SCORE), months, TOP_SCORE)
+            outcomes[months] = kernels.undo_window_scaling(stored, months, TOP_SCORE)
         months = min(outcomes, key=lambda length: kernels.roughness(outcomes[length]))
         return rows.assign(window_months=months, levels=list(outcomes[months].loc[days].to_numpy()))
 

@@ -25,9 +25,12 @@ RIDGE = 1_000.0
 
 def nowcast_partial_days(extracts: DataFrame, first_run: date) -> DataFrame:
     """One prediction per partial point from ``first_run`` on, with ``final_score`` if known."""
-    cases = checkpointed(_cases(extracts.where(F.col("as_of") >= F.date_sub(F.lit(first_run), TRAINING_DAYS))))
-    fitted = F.col("partial_weight") * F.col("partial_score") + F.col("usual_weight") * F.col("usual")
-    return join_lookup(cases.where(F.col("as_of") >= first_run), _weights(cases), ["as_of"], "left").select(
+    recent = extracts.where(F.col("as_of") >= F.date_sub(F.lit(first_run), TRAINING_DAYS))
+    cases = checkpointed(_cases(recent))
+    from_partial = F.col("partial_weight") * F.col("partial_score")
+    fitted = from_partial + F.col("usual_weight") * F.col("usual")
+    asked = cases.where(F.col("as_of") >= first_run)
+    return join_lookup(asked, _weights(cases), ["as_of"], "left").select(
         "watchlist_id",
         "keyword",
         "as_of",
@@ -85,8 +88,8 @@ def _weights(cases: DataFrame) -> DataFrame:
     own, cross = F.sum("partial_partial") + RIDGE, F.sum("partial_usual").cast("double")
     other = F.sum("usual_usual") + RIDGE
     own_target, other_target = F.sum("partial_final"), F.sum("usual_final") + RIDGE
-    determinant = own * other - cross * cross
+    determinant = F.nullifzero(own * other - cross * cross)
     return sums.groupBy("as_of").agg(
-        F.try_divide(own_target * other - other_target * cross, determinant).alias("partial_weight"),
-        F.try_divide(other_target * own - own_target * cross, determinant).alias("usual_weight"),
+        ((own_target * other - other_target * cross) / determinant).alias("partial_weight"),
+        ((other_target * own - own_target * cross) / determinant).alias("usual_weight"),
     )

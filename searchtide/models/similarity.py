@@ -46,7 +46,7 @@ def unit_vectors(history: DataFrame, first: date, last: date, min_values: int) -
     )
     vector = F.transform(
         F.sequence(F.lit(first), F.lit(last)),
-        lambda day: F.coalesce((F.col("scores")[day] - F.col("mean")) / F.col("length"), F.lit(0.0)),
+        lambda day: F.zeroifnull((F.col("scores")[day] - F.col("mean")) / F.col("length")),
     )
     return values.select(*SERIES, vector.alias("vector"))
 

@@ -130,7 +130,8 @@ def _nearby_level(offsets: Sequence[int]) -> Column:
     levels = [F.lead("level", offset).over(series.timeline()) for offset in offsets]
     pairs = list(zip(levels, NEIGHBOUR_WEIGHTS))
     total = sum(F.coalesce(level * weight, F.lit(0.0)) for level, weight in pairs)
-    return F.try_divide(total, sum(level.isNotNull().cast("int") * weight for level, weight in pairs))
+    weights = sum(level.isNotNull().cast("int") * weight for level, weight in pairs)
+    return F.try_divide(total, weights)
 
 
 def _with_actual(estimates: DataFrame, held_back: DataFrame) -> DataFrame:

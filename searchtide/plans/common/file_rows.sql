@@ -1,6 +1,7 @@
 -- The records, as wide rows, of the usable files whose scores are all whole numbers.
 WITH texts AS (
-    SELECT *, [if(k IS NULL, NULL, record[list_position(header, k)]) FOR k IN keywords[:10]] AS texts
+    SELECT *,
+        [if(k IS NULL, NULL, record[list_position(header, k)]) FOR k IN keywords[:10]] AS texts
     FROM (
         SELECT file_id, watchlist_id, kind, keywords, header, unnest(records) AS record
         FROM {{checked_files}}

@@ -12,7 +12,9 @@ WITH batches AS (
             WHEN length(text) > width THEN 'too_long'
             WHEN text IS NULL AND name <> 'geoname' THEN 'null_key'
         END AS rule_name
-    FROM (SELECT *, unnest(names) AS name, unnest(texts) AS text, unnest(widths) AS width FROM batches)
+    FROM (
+        SELECT *, unnest(names) AS name, unnest(texts) AS text, unnest(widths) AS width FROM batches
+    )
     UNION ALL
     SELECT dataset, batch_id, watchlist_id, 'score_' || slot,
         CASE

@@ -12,8 +12,9 @@ WITH owed AS (
     HAVING count(*) FILTER (status = 'success') = 0
 )
 SELECT watchlist_id, run_date, task AS next_task, failed_tries,
-    CASE WHEN attempts = 0 THEN 'not_started' WHEN failed_tries >= 6 THEN 'exhausted' ELSE 'retry' END
-        AS run_state,
+    CASE
+        WHEN attempts = 0 THEN 'not_started' WHEN failed_tries >= 6 THEN 'exhausted' ELSE 'retry'
+    END AS run_state,
     if(run_state = 'retry', last_failure + INTERVAL 3 MINUTE, NULL) AS retry_at
 FROM open_tasks
 QUALIFY place = min(place) OVER (PARTITION BY watchlist_id, run_date)

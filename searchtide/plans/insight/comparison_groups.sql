@@ -1,5 +1,6 @@
 SELECT watchlist_id, group_no, score_day,
-    keywords[slots[1]] AS keyword_a, keywords[slots[2]] AS keyword_b, keywords[slots[3]] AS keyword_c,
+    keywords[slots[1]] AS keyword_a, keywords[slots[2]] AS keyword_b,
+    keywords[slots[3]] AS keyword_c,
     scores[slots[1]] AS score_a, scores[slots[2]] AS score_b, scores[slots[3]] AS score_c
 FROM (
     SELECT *, {{score_list}} AS scores, unnest([1, 2, 3]) AS group_no,

@@ -1,9 +1,12 @@
 WITH scores AS (
     SELECT watchlist_id, slot::INT AS slot, geocode, mes, max(score) AS score,
         list_position(
-            ['Sep', 'Oct', 'Nov', 'Dec', 'Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug'], mes
+            ['Sep', 'Oct', 'Nov', 'Dec', 'Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug'],
+            mes
         ) AS month_no
-    FROM (SELECT *, unnest({{score_list}}) AS score, unnest(range(1, 11)) AS slot FROM region_history)
+    FROM (
+        SELECT *, unnest({{score_list}}) AS score, unnest(range(1, 11)) AS slot FROM region_history
+    )
     GROUP BY ALL
 ), changes AS (
     SELECT a.*, b.score AS previous_score, a.score::INT - b.score AS score_change

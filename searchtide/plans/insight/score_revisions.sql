@@ -3,7 +3,8 @@ runs AS (
     SELECT *, lag(as_of) OVER (PARTITION BY watchlist_id, keyword ORDER BY as_of) AS previous_as_of
     FROM (SELECT DISTINCT watchlist_id, keyword, as_of FROM series_extracts)
 ), changes AS (
-    SELECT watchlist_id, keyword, a.as_of, b.as_of AS previous_as_of, abs(a.score - b.score) AS change
+    SELECT watchlist_id, keyword, a.as_of, b.as_of AS previous_as_of,
+        abs(a.score - b.score) AS change
     FROM points a
     JOIN points b USING (watchlist_id, keyword, series_ts)
 )

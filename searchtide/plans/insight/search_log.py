@@ -75,7 +75,7 @@ def sampled_weekly_volume(
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long searches take to arrive, to judge when a day's scores can be trusted."""
+    """Estimate how long searches take to arrive, to tell when a day's scores can be trusted."""
     return estimates.arrival_delay(read_table(spark, data_dir, "searches"))
 
 

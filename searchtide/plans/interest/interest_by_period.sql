@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT grain, date_trunc(grain, ts)::TIMESTAMP AS period_start, keyword, count(*) AS search_count
+    SELECT grain, date_trunc(grain, ts)::TIMESTAMP AS period_start, keyword,
+        count(*) AS search_count
     FROM (SELECT *, unnest(['hour', 'week', 'month']) AS grain FROM {{distinct_searches}})
     WHERE geo = 'AR' AND category = 396 AND ts IS NOT NULL
     GROUP BY ALL

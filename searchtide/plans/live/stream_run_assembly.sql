@@ -1,4 +1,5 @@
-SELECT watchlist_id, as_of, len(slots)::INT AS slots_used, count(DISTINCT slot)::INT AS slots_arrived,
+SELECT watchlist_id, as_of, len(slots)::INT AS slots_used,
+    count(DISTINCT slot)::INT AS slots_arrived,
     slots_arrived = slots_used AS is_complete,
     count(DISTINCT series_ts) FILTER (present = len(slots)) AS aligned_points,
     max(fetch_id) AS last_fetch_id

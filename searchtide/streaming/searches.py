@@ -105,7 +105,8 @@ class SurgeAlerts(TableSink):
     def _reassess(self, first: date, last: date) -> None:
         affected = F.col("search_day").between(first, last)
         counts = self.counter.read(first - timedelta(SURGE_PRIOR_DAYS), last)
-        standing = checkpointed(surges(counts).where(affected).withColumn("withdrawn", F.lit(False)))
+        standing = checkpointed(surges(counts).where(affected))
+        standing = standing.withColumn("withdrawn", F.lit(False))
         stored = self.alerts.read(F.col("month").between(first.replace(day=1), last))
         lapsed = stored.withColumn("withdrawn", F.col("withdrawn") | affected)
         self.alerts.overwrite(upsert(lapsed, standing, ["geo", "keyword", "search_day"]))

@@ -29,7 +29,7 @@ class TableSink(ABC):
         """The job's result so far."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the job: every ``interval``, such as ``"1 hour"``, or else until it is caught up."""
+        """Run the job every ``interval``, such as ``"1 hour"``, or else until it is caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(self.absorb)

@@ -35,7 +35,8 @@ def august(day):
 def search(keyword, when, **fields):
     """One row of the log with an id of its own; ``when`` is a timestamp or a day."""
     ts = when if isinstance(when, datetime) else datetime.combine(when, time(12))
-    return {"search_id": next(_search_ids), "keyword": keyword, "ts": ts, "received_at": ts, **fields}
+    times = {"ts": ts, "received_at": ts}
+    return {"search_id": next(_search_ids), "keyword": keyword, **times, **fields}
 
 
 def history_rows(watchlist_id, first_day, *series):

@@ -14,7 +14,10 @@ from searchtide.operators.handoff import infer_column_types, parse_files
 from searchtide.sources.files import read_csv, write_csv
 from tests.support import bag, frame
 
-AWKWARD = ["", " ", " a ", '"', '""', ",", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "\\N", "\t", "🌊"]
+AWKWARD = [
+    *("", " ", " a ", "\t", "a\nb", "a\r\nb", "\r"),
+    *('"', '""', ",", "\\", '\\"', "#", "\\N", "🌊"),
+]
 awkward_text = st.text(alphabet='a,"\\ \t\r\n#é🌊', max_size=6)
 
 

@@ -23,7 +23,8 @@ def test_going_back_clamps_to_the_end_of_a_shorter_month(spark, months):
 
 
 def test_only_an_exact_valid_iso_date_parses(spark):
-    invalid = ["2023-02-29", "2023-8-1", "2023-08-01 ", "2023-08-01\n", "0000-01-01", "2023", "", None]
+    invalid = ["2023-02-29", "2023-8-1", "2023-08-01 ", "2023-08-01\n", "0000-01-01", "2023"]
+    invalid += ["", None]
     texts = frame(spark, "text string", [(text,) for text in ["2024-02-29", *invalid]])
     parsed = texts.select(dates.parse_iso_date(F.col("text")))
     assert bag(parsed) == {(date(2024, 2, 29),): 1, (None,): len(invalid)}
@@ -31,7 +32,8 @@ def test_only_an_exact_valid_iso_date_parses(spark):
 
 def test_a_time_that_the_session_zone_skips_is_handled_like_any_other(spark):
     skipped = datetime(2023, 9, 3, 0, 30)
-    moments = frame(spark, "ts timestamp_ntz, later timestamp_ntz", [(skipped, skipped.replace(hour=2))])
+    later = skipped.replace(hour=2)
+    moments = frame(spark, "ts timestamp_ntz, later timestamp_ntz", [(skipped, later)])
     derived = moments.select(
         dates.hour_start("ts"),
         dates.week_start("ts"),
@@ -71,7 +73,9 @@ def test_bad_ranges_are_refused(spark):
 
 def test_scope_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     searches = scope.filter_scope(read_table(spark, sample_dir, "searches"), "AR", 396)
-    plan = physical_plan(scope.count_searches(scope.filter_range(searches, august(1), august(2)), "city"))
-    for pushed in ("EqualTo(geo,AR)", "EqualTo(category,396)", "GreaterThanOrEqual(ts,", "LessThan(ts,"):
+    in_range = scope.filter_range(searches, august(1), august(2))
+    plan = physical_plan(scope.count_searches(in_range, "city"))
+    bounds = ["GreaterThanOrEqual(ts,", "LessThan(ts,"]
+    for pushed in ["EqualTo(geo,AR)", "EqualTo(category,396)", *bounds]:
         assert pushed in plan
     assert "keyword" not in plan

@@ -9,11 +9,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from searchtide import BY_DATE, BY_REGION, Namespace, ParquetLoader, WarehouseLoader
-from searchtide.loading.feeds import batch_feed, file_feed
+from searchtide.loading.feeds import batch_feed, file_feed, log_feed
 from searchtide.sources.warehouse import embedded_warehouse, jdbc_upsert
 from tests.support import august, bag, frame
 
-HISTORY = [("2023-06-30", 5), ("2023-07-31", 10), ("2023-08-01", 20), ("2023-08-02", 30), (None, 40)]
+HISTORY = [
+    ("2023-06-30", 5),
+    ("2023-07-31", 10),
+    ("2023-08-01", 20),
+    ("2023-08-02", 30),
+    (None, 40),
+]
 BATCHES = [
     (1, "2023-07-31", 11),
     (1, "2023-08-01", 21),
@@ -76,11 +82,12 @@ def test_loads_are_validated_logged_and_applied_once(spark, request, place):
 
 
 day_texts = st.sampled_from(["2023-07-31", "2023-08-01", "2023-08-02", "x", "x ", None])
+scores = st.sampled_from([*range(15), None, 40000])
 
 
 @given(
     st.lists(st.tuples(day_texts, st.integers(0, 2)), min_size=6),
-    st.lists(st.tuples(st.integers(1, 6), day_texts, st.sampled_from([*range(15), None, 40000])), min_size=20),
+    st.lists(st.tuples(st.integers(1, 6), day_texts, scores), min_size=20),
 )
 def test_one_pass_equals_applying_the_batches_in_turn(spark, history, batches):
     expected = history
@@ -124,6 +131,14 @@ def test_a_stop_between_history_and_log_doubles_no_null_key_row(spark, namespace
     assert stored(restarted) == LOADED
 
 
+def test_scoring_a_run_again_replaces_its_earlier_scores(spark, namespace):
+    loader = ParquetLoader(namespace, BY_DATE)
+    for score in (40, 70):
+        scored = frame(spark, BY_DATE.handoff_schema, [(1, august(5), "2023-08-05", score)])
+        loader.load(log_feed(scored))
+    assert stored(loader) == {("2023-08-05", 70): 1}
+
+
 def test_rejected_files_are_listed_with_their_reason(spark, namespace):
     # The faulty files are made up for the test.
     header = ",Mes,a b,geoCode,geoName\n"

@@ -30,7 +30,8 @@ def stored_values(data_dir):
     """The stored series, worked out with pandas: one row per day and one column per series."""
     rows = run_sql(data_dir, "SELECT * FROM date_history").to_pandas()
     rows["day"] = pd.to_datetime(rows["score_date"], format="%Y-%m-%d", errors="coerce")
-    rows = rows[rows["day"].dt.strftime("%Y-%m-%d") == rows["score_date"]].drop(columns="score_date")
+    is_exact = rows["day"].dt.strftime("%Y-%m-%d") == rows["score_date"]
+    rows = rows[is_exact].drop(columns="score_date")
     by_day = rows.groupby(["watchlist_id", "day"]).max().set_axis(range(1, 11), axis=1)
     return by_day.unstack(0).swaplevel(axis=1).asfreq("D").dropna(axis=1, how="all")
 
@@ -79,15 +80,17 @@ def test_exactly_the_inner_days_without_a_visible_value_are_filled(spark, odd_di
 
 
 def test_hidden_values_do_not_affect_the_estimates(spark):
-    history = frame(spark, "date_history", history_rows(1, august(5), [30, 40, 0, 60], [30, 40, 99, 60]))
-    first, second = smoothing.fill_gaps(history, august(1), august(31), [7]).orderBy("slot").collect()
+    rows = history_rows(1, august(5), [30, 40, 0, 60], [30, 40, 99, 60])
+    filled = smoothing.fill_gaps(frame(spark, "date_history", rows), august(1), august(31), [7])
+    first, second = filled.orderBy("slot").collect()
     assert (first.actual, second.actual) == (0, 99)
     assert 40 < first.estimate == second.estimate < 60
 
 
 def test_the_nowcast_beats_the_partial_score(spark, sample_dir):
     rows = as_pandas(fetched.partial_day_nowcast(spark, sample_dir))
-    assert error(rows.predicted, rows.final_score) <= 0.5 * error(rows.partial_score, rows.final_score)
+    naive_error = error(rows.partial_score, rows.final_score)
+    assert error(rows.predicted, rows.final_score) <= 0.5 * naive_error
 
 
 def test_every_partial_point_is_predicted_without_later_runs(spark, odd_dir):
@@ -108,10 +111,12 @@ def test_every_partial_point_is_predicted_without_later_runs(spark, odd_dir):
     )
     extracts = read_table(spark, odd_dir, "series_extracts")
     full = bag(nowcast.nowcast_partial_days(extracts, august(1)))
-    assert Counter(row[:-1] for row in full) == Counter(tuple(row.values()) for row in expected.to_pylist())
+    expected_rows = Counter(tuple(row.values()) for row in expected.to_pylist())
+    assert Counter(row[:-1] for row in full) == expected_rows
     assert all(0 <= row[-1] <= 100 for row in full)
 
-    early = bag(nowcast.nowcast_partial_days(extracts.where(F.col("as_of") <= august(31)), august(1)))
+    august_runs = extracts.where(F.col("as_of") <= august(31))
+    early = bag(nowcast.nowcast_partial_days(august_runs, august(1)))
     assert {(row[:4], row[-1]) for row in early} < {(row[:4], row[-1]) for row in full}
 
 
@@ -153,10 +158,12 @@ def test_blocs_explain_most_of_the_variation_in_any_row_order(spark, sample_dir)
 
 
 def test_planted_blocs_are_found_even_in_pieces(spark):
-    planted = [(1, None, f"{level}/{n}", level + n % 3) for level in (10, 50, 90) for n in range(20)]
+    planted = [(1, None, f"{base}/{n}", base + n % 3) for base in (10, 50, 90) for n in range(20)]
     alike = [(2, None, "a", None), (2, None, "b", 0), (2, None, "b", 0), (2, None, None, 7)]
-    result = blocs.region_blocs(frame(spark, "region_history", planted + alike), 3, max_piece_regions=8)
-    assert bag(result, "watchlist_id", F.left("geocode", F.lit(2)), "stored_rows", "cluster_no") == {
+    history = frame(spark, "region_history", planted + alike)
+    result = blocs.region_blocs(history, 3, max_piece_regions=8)
+    base = F.left("geocode", F.lit(2))
+    assert bag(result, "watchlist_id", base, "stored_rows", "cluster_no") == {
         (1, "10", 1, 1): 20,
         (1, "50", 1, 2): 20,
         (1, "90", 1, 3): 20,
@@ -172,11 +179,13 @@ def test_similar_series_are_close_to_brute_force(spark, sample_dir):
 
     rows = stored.similar_series(spark, sample_dir).collect()
 
-    assert sorted(row[:3] for row in rows) == sorted((*key, n) for key in truth for n in range(1, 6))
+    every_rank = [(*key, rank) for key in truth for rank in range(1, 6)]
+    assert sorted(row[:3] for row in rows) == sorted(every_rank)
     good = 0
     for row in rows:
         others = truth[row.watchlist_id, row.slot].drop(row.watchlist_id, level=0)
-        assert row.correlation == pytest.approx(others[row.other_watchlist_id, row.other_slot], abs=1e-9)
+        true_correlation = others[row.other_watchlist_id, row.other_slot]
+        assert row.correlation == pytest.approx(true_correlation, abs=1e-9)
         good += row.correlation >= others.nlargest(5).iloc[row.rank_no - 1] - 0.05
     assert good >= 0.95 * len(rows)
 
@@ -191,12 +200,13 @@ def test_a_third_of_the_series_being_identical_changes_no_answer(spark):
 
     found = similarity.nearest_series(vectors, 3, recall=1.0, block_rows=16)
 
-    correlations = as_pandas(found).pivot(index="watchlist_id", columns="rank_no", values="correlation")
+    correlations = as_pandas(found).pivot(index="watchlist_id", columns="rank_no")["correlation"]
     assert correlations.to_numpy() == pytest.approx(-np.sort(-truth)[:, :3])
 
 
 def test_with_few_other_series_all_of_them_are_returned(spark):
-    rows = [(1, slot, [1.0, 0.0]) for slot in range(1, 8)] + [(2, 1, [-1.0, 0.0]), (2, 2, [0.0, 1.0])]
+    rows = [(1, slot, [1.0, 0.0]) for slot in range(1, 8)]
+    rows += [(2, 1, [-1.0, 0.0]), (2, 2, [0.0, 1.0])]
     found = similarity.nearest_series(frame(spark, VECTOR_SCHEMA, rows), 5)
     assert bag(found, "watchlist_id", "other_watchlist_id") == {(1, 2): 7 * 2, (2, 1): 2 * 5}
 
@@ -223,7 +233,8 @@ def as_history(spark, tables):
     rows = []
     for watchlist_id, table in tables.items():
         rows += history_rows(watchlist_id, START, *(table + 0.5).astype(int).T.to_numpy().tolist())
-    return frame(spark, "date_history", [row for number, row in enumerate(rows) if number % 47 != 5])
+    with_gaps = [row for number, row in enumerate(rows) if number % 47 != 5]
+    return frame(spark, "date_history", with_gaps)
 
 
 def test_rescaling_recovers_the_series_that_daily_runs_distorted(spark):
@@ -234,7 +245,8 @@ def test_rescaling_recovers_the_series_that_daily_runs_distorted(spark):
     result = as_pandas(levels.rescale_history(as_history(spark, tables)))
 
     assert (result.window_months.fillna(0) == result.watchlist_id).all()
-    result["truth"] = [scaled.at[pd.Timestamp(row.score_day), row.slot] for row in result.itertuples()]
+    days = pd.to_datetime(result.score_day)
+    result["truth"] = [scaled.at[day, slot] for day, slot in zip(days, result.slot)]
     for (months, slot), rows in result.groupby(["watchlist_id", "slot"]):
         assert error(rows.rescaled, rows.truth) < 4
         assert months == 0 or slot == 1 or error(rows.score, rows.truth) > 10

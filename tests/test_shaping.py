@@ -21,7 +21,7 @@ def watchlists(spark):
     return frame(spark, "watchlists", [(1, [None, "a", "b"])])
 
 
-def test_a_day_missing_for_one_keyword_goes_but_null_scores_and_partial_days_stay(spark, watchlists):
+def test_a_day_one_keyword_lacks_goes_but_null_scores_and_partial_days_stay(spark, watchlists):
     points = [
         (1, "b", 1, 99),
         (2, "a", 1, 10),
@@ -34,7 +34,10 @@ def test_a_day_missing_for_one_keyword_goes_but_null_scores_and_partial_days_sta
     extracts = frame(
         spark,
         "series_extracts",
-        [(fetch, *RUN, word, datetime(2023, 8, day), score, day == 3) for fetch, word, day, score in points],
+        [
+            (fetch, *RUN, word, datetime(2023, 8, day), score, day == 3)
+            for fetch, word, day, score in points
+        ],
     )
     aligned = align_by_date(extracts, watchlists)
     assert bag(aligned, "score_date", "score_1", "score_2", "score_3") == Counter(
@@ -43,7 +46,7 @@ def test_a_day_missing_for_one_keyword_goes_but_null_scores_and_partial_days_sta
 
 
 def test_regions_join_on_name_keep_the_first_code_and_multiply(spark, watchlists):
-    first = [("Córdoba", "AR-X", 100), ("Salta", "AR-A", 40), ("Twin", "T-1", 1), ("Twin", "T-2", 2)]
+    first = [("Córdoba", "AR-X", 100), ("Salta", "AR-A", 4), ("Twin", "T-1", 1), ("Twin", "T-2", 2)]
     second = [("Córdoba", "XX-X", 55), ("Jujuy", "AR-Y", 9), ("Twin", "T-1", 3), ("Twin", "T-2", 3)]
     unnamed = (None, "AR-Z", 5)
     extracts = frame(
@@ -61,7 +64,8 @@ def test_regions_join_on_name_keep_the_first_code_and_multiply(spark, watchlists
 
 
 def test_widening_refuses_a_repeated_slot(spark):
-    long = frame(spark, "day int, slot int, score int, used_mask int", [(1, 1, 30, 2), (1, 1, 31, 2)])
+    rows = [(1, 1, 30, 2), (1, 1, 31, 2)]
+    long = frame(spark, "day int, slot int, score int, used_mask int", rows)
     with pytest.raises(Exception, match="a slot is repeated"):
         widen(long, ["day"]).collect()
 
@@ -85,7 +89,8 @@ def test_the_month_stamp_can_carry_the_year(spark):
 
 
 @pytest.mark.parametrize(
-    "row, problem", [({"score_2": 40000}, "score_2: overflow"), ({"geocode": "AR-XX"}, "geocode: too_long")]
+    "row, problem",
+    [({"score_2": 40000}, "score_2: overflow"), ({"geocode": "AR-XX"}, "geocode: too_long")],
 )
 def test_a_value_that_cannot_be_stored_is_reported_or_fails_the_job(spark, row, problem):
     rows = frame(spark, "region_batches", [row, {"geocode": "🌊" * 4, "score_2": -32768}])

@@ -55,10 +55,25 @@ def test_the_size_check_counts_the_bytes_of_long_values(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [lambda rows: delete_matching(rows, rows.where("id < 9"), ["key"]), lambda rows: keep_latest(rows, ["key"], "version")],
+    [
+        lambda rows: delete_matching(rows, rows.where("key between 1 and 9"), ["key"]),
+        lambda rows: keep_latest(rows, ["key"], "version"),
+    ],
     ids=["delete_matching", "keep_latest"],
 )
 def test_the_hot_key_of_an_upsert_is_split_over_tasks(spark, lopsided, operator):
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_on_a_cluster):
+        result = operator(lopsided.select("key", F.sign("key").alias("version")))
+        rows_per_task = bag(result, "key", F.spark_partition_id())
+    hot = [rows for (key, _), rows in rows_per_task.items() if key == 0]
+    assert sum(hot) == 10_000 and max(hot) <= 5_000
+
+
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, lopsided):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -66,7 +81,7 @@ def test_the_hot_key_of_an_upsert_is_split_over_tasks(spark, lopsided, operator)
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with session_settings(spark, scaled_down):
-        result = operator(lopsided.withColumn("version", F.col("id") % 3))
+        result = skew.join_summary(lopsided, lopsided.groupBy("key").count(), ["key"])
         result.collect()
     assert "skew=true" in physical_plan(result)
 
@@ -98,7 +113,8 @@ def test_consensus_is_the_same_when_popular_requests_stay_spread_out(spark, odd_
 
 def test_a_crawlers_switches_are_counted_once_across_slices(spark, odd_dir):
     start = datetime(2023, 8, 1, 0, 29, 59)
-    crawl = [search("ab"[step % 2], start + timedelta(minutes=30 * step), searcher_id=1) for step in range(100)]
+    moments = [start + timedelta(minutes=30 * step) for step in range(100)]
+    crawl = [search(word, moment, searcher_id=1) for word, moment in zip("ab" * 50, moments)]
     assert set(bag(arrivals(frame(spark, "searches", crawl * 2)))) == {
         (None, "a", 1),
         ("a", "b", 50),

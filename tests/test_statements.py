@@ -15,7 +15,9 @@ STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_for(jo
 def results(request, spark, odd_dir):
     """The selected jobs, started a few at a time: on small tables one job leaves cores idle."""
     selected = [
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
     ]
 
     def run(name):

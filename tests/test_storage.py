@@ -14,7 +14,8 @@ from tests.support import assert_matches_statement, august, bag, frame, physical
 
 
 @pytest.mark.parametrize(
-    "job", [audits.task_outcome_notices, upkeep.clustered_history, upkeep.lead_keyword_region_archive]
+    "job",
+    [audits.task_outcome_notices, upkeep.clustered_history, upkeep.lead_keyword_region_archive],
 )
 def test_a_second_run_adds_nothing_and_rewrites_nothing(spark, odd_dir, namespace, job):
     files = job(spark, odd_dir, namespace=namespace).inputFiles()
@@ -30,7 +31,8 @@ def test_overlapping_deliveries_land_once_and_can_be_read_by_day(spark, namespac
     later = [search("c", august(1), geo="UY", geocode="AR-X"), search("d", august(2))]
 
     ingest_searches(frame(spark, "searches", [placed, placed, undated]), places, namespace)
-    summary = ingest_searches(frame(spark, "searches", [placed, undated, *later]), places, namespace)
+    overlapping = frame(spark, "searches", [placed, undated, *later])
+    summary = ingest_searches(overlapping, places, namespace)
 
     assert set(bag(summary)) == {
         (august(1), "ok", 1, 1),
@@ -38,7 +40,8 @@ def test_overlapping_deliveries_land_once_and_can_be_read_by_day(spark, namespac
         (august(2), "unplaced", 1, 0),
         (None, "no_time", 1, 0),
     }
-    second_day = filter_range(spark.table(f"{namespace.name}.landed_searches"), august(2), august(2))
+    landed = spark.table(f"{namespace.name}.landed_searches")
+    second_day = filter_range(landed, august(2), august(2))
     assert bag(second_day, "keyword") == {("d",): 1}
     assert all("search_day=2023-08-02" in path for path in second_day.inputFiles())
 
@@ -47,14 +50,16 @@ def test_a_clustered_table_joins_its_staging_twin_without_a_shuffle(spark, odd_d
     table = write_clustered(read_table(spark, odd_dir, "region_history"), namespace, BY_REGION, 4)
     staging = namespace.ensure_staging(table)
     assert staging.read().isEmpty() and staging.read().schema == table.read().schema
-    assert "Exchange" not in physical_plan(table.read().join(staging.read().hint("merge"), "geocode"))
+    joined = table.read().join(staging.read().hint("merge"), "geocode")
+    assert "Exchange" not in physical_plan(joined)
 
 
 def test_repair_accounts_for_every_row_and_finds_nothing_the_second_time(spark, odd_dir):
     history = read_table(spark, odd_dir, "date_history")
     repaired, removed = repair_history(history)
     assert bag(repaired, *history.columns) + bag(removed, *history.columns) == bag(history)
-    assert set(bag(removed, "reason")) == {("unusable_date",), ("repeated_row",), ("conflicting_row",)}
+    reasons = {reason for (reason,) in bag(removed, "reason")}
+    assert reasons == {"unusable_date", "repeated_row", "conflicting_row"}
     assert repair_history(repaired.select(*history.columns))[1].isEmpty()
 
 

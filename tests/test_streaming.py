@@ -20,12 +20,16 @@ def seeded_refresh(namespace, read):
     return sink
 
 
+def with_watchlists(sink_class):
+    return lambda namespace, read: sink_class(namespace, read("watchlists"))
+
+
 SINKS = {
     streams.stream_region_refresh: ("region_batches", seeded_refresh),
-    streams.stream_run_assembly: ("series_extracts", lambda at, read: RunAssembly(at, read("watchlists"))),
-    streams.stream_handoff_intake: ("handoff_files", lambda at, read: HandoffIntake(at, read("watchlists"))),
+    streams.stream_run_assembly: ("series_extracts", with_watchlists(RunAssembly)),
+    streams.stream_handoff_intake: ("handoff_files", with_watchlists(HandoffIntake)),
     streams.stream_daily_counts: ("searches", lambda at, read: DailyCounts(at)),
-    streams.stream_daily_interest: ("searches", lambda at, read: DailyInterest(at, read("watchlists"))),
+    streams.stream_daily_interest: ("searches", with_watchlists(DailyInterest)),
     streams.stream_surge_alerts: ("searches", lambda at, read: SurgeAlerts(at)),
 }
 
@@ -67,7 +71,8 @@ def test_a_stale_snapshot_never_wins_and_bad_rows_are_quarantined_alone(spark, n
     for epoch, rows in enumerate([newer, stale]):
         sink.absorb(frame(spark, "date_batches", rows), epoch)
 
-    assert sorted(bag(sink.read(), "score_date", "score_1")) == [("2023-08-01", 40), ("2023-08-02", 80)]
+    stored = sorted(bag(sink.read(), "score_date", "score_1"))
+    assert stored == [("2023-08-01", 40), ("2023-08-02", 80)]
     assert set(bag(sink.quarantine.read(), "score_1", "problem")) == {
         (40000, "score_1: overflow"),
         (40, "score_date: null_key"),
