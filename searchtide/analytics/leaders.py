@@ -10,7 +10,7 @@ from searchtide.operators import scope
 from searchtide.operators.regional import in_scope_regions
 from searchtide.operators.scoring import REQUEST, request_counts
 from searchtide.operators.skew import top_ranked
-from searchtide.operators.watchlists import used_slots
+from searchtide.operators.watchlists import blank_untracked, used_slots
 
 
 def region_leaders(
@@ -63,7 +63,8 @@ def _listed_counts(
 ) -> DataFrame:
     """In-scope searches per watchlist, distinct listed keyword and bucket."""
     slots = used_slots(watchlists).where(~F.col("is_repeat"))
-    counts = scope.count_searches(searches, "geo", "category", "keyword", bucket.alias(name))
+    candidates = scope.having(blank_untracked(searches, watchlists), "keyword")
+    counts = scope.count_searches(candidates, "geo", "category", "keyword", bucket.alias(name))
     listings = slots.select("watchlist_id", "slot", *REQUEST)
     return request_counts(counts, slots, [name]).join(listings, REQUEST)
 

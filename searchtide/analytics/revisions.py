@@ -69,14 +69,14 @@ def reconcile_with_log(
 ) -> DataFrame:
     """The correlation of each slot's fetched scores with its daily shares in the raw log."""
     points = checkpointed(
-        slot_fetches(extracts.where(F.col("as_of") == as_of), watchlists)
+        slot_fetches(extracts.where(F.col("as_of") == as_of), watchlists, "scope")
         .where(on_scale(F.col("score")) & is_finished())
         .select("watchlist_id", "slot", *REQUEST, "series_ts", "score")
         .distinct()
         .withColumn("search_day", dates.to_day("series_ts"))
     )
     first, last = points.agg(F.min("search_day"), F.max("search_day")).first()
-    counts = daily_counts(searches, first or as_of, last or as_of)
+    counts = daily_counts(searches, watchlists, first or as_of, last or as_of)
     shares = request_shares(counts, used_slots(watchlists), ["search_day"])
     return (
         join_summary(points, shares, [*REQUEST, "search_day"], "left")

@@ -7,7 +7,7 @@ from searchtide.functions import dates
 from searchtide.operators import scope
 from searchtide.operators.scoring import scale_to_peak, with_share
 from searchtide.operators.skew import join_lookup
-from searchtide.operators.watchlists import only_tracked, tracked_keywords
+from searchtide.operators.watchlists import blank_untracked, only_tracked, tracked_keywords
 from searchtide.session import checkpointed
 
 
@@ -30,7 +30,8 @@ def interest_by_period(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
         *(F.lit("week"), dates.midnight(dates.week_start("hour"))),
         *(F.lit("month"), dates.midnight(dates.month_start("hour"))),
     )
-    periods = scope.count_searches(scope.having(searches, "ts"), "keyword", hour).select(
+    dated = blank_untracked(scope.having(searches, "ts"), watchlists)
+    periods = scope.count_searches(dated, "keyword", hour).select(
         "keyword", "search_count", F.explode(grains).alias("grain", "period_start")
     )
     counts = checkpointed(scope.sum_counts(periods, "grain", "period_start", "keyword"))

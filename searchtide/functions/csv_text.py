@@ -36,8 +36,11 @@ def whole_number(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
+    """Most records have neither quotes nor empty fields, and only need to be split."""
     terminated = F.concat(record, F.lit(","))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1), _unquote)
+    has_empty_field = record.startswith(",") | terminated.contains(",,")
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1), _unquote)
+    return F.when(has_empty_field | record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

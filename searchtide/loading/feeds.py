@@ -22,14 +22,13 @@ class Feed:
 
     Attributes:
         rows: The history table's columns and ``load_id``. An optional ``problem`` says why a
-            row is already known to be unusable.
-        manifest: Loads to record even if they have no rows, with an optional ``problem``.
+            row is already known to be unusable. An optional ``is_row`` is false for a mere
+            placeholder, by which a load is recorded even if it has no rows.
         reloads: Whether a load is applied again each time it is offered, rather than once.
     """
 
     name: str
     rows: DataFrame
-    manifest: DataFrame | None = None
     reloads: bool = False
 
 
@@ -46,20 +45,16 @@ def log_feed(scored: DataFrame) -> Feed:
 def extract_feed(aligned: DataFrame, extracts: DataFrame, watchlists: DataFrame) -> Feed:
     """Aligned extracts, with a load for every run that an existing watchlist fetched."""
     runs = extracts.select(*RUN).distinct().join(watchlists, "watchlist_id", "left_semi")
-    manifest = runs.select("watchlist_id", _run_number().alias("load_id"))
-    return Feed("extracts", aligned.withColumn("load_id", _run_number()), manifest)
+    rows = aligned.withColumn("is_row", F.lit(True)).unionByName(
+        runs.withColumn("is_row", F.lit(False)), allowMissingColumns=True
+    )
+    return Feed("extracts", rows.withColumn("load_id", _run_number()))
 
 
 def file_feed(files: DataFrame, watchlists: DataFrame, layout: Layout) -> Feed:
     """The CSV hand-off files of one dataset, one load per file."""
     checked = handoff.check_files(files.where(F.col("kind") == layout.dataset), watchlists)
-    manifest = checked.select(
-        "watchlist_id",
-        F.col("file_id").alias("load_id"),
-        F.nullif("status", F.lit("ok")).alias("problem"),
-    )
-    rows = handoff.file_rows(checked, layout).withColumnRenamed("file_id", "load_id")
-    return Feed("files", rows, manifest)
+    return Feed("files", handoff.file_rows(checked, layout).withColumnRenamed("file_id", "load_id"))
 
 
 def _run_number() -> Column:

@@ -60,7 +60,7 @@ class Loader(ABC):
         self._write_staging(join_lookup(rows, winners, winners.columns, "left_semi"))
         return (
             entries.groupBy(*LOAD)
-            .agg(F.count("is_row").alias("row_count"), F.min("problem").alias("error_text"))
+            .agg(F.count_if("is_row").alias("row_count"), F.min("problem").alias("error_text"))
             .join(applied, LOAD, "left_anti")
             .withColumns(_log_columns(feed.name))
         )
@@ -111,13 +111,11 @@ class Loader(ABC):
         return rows.withColumn("keyless_load", F.when(~self.layout.has_key(), load))
 
     def _entries(self, feed: Feed) -> DataFrame:
-        """The feed's checked rows, marked ``is_row``, together with its manifest."""
-        rows = conform_types(feed.rows, self.layout).select(
-            *self.layout.columns, "load_id", "problem", F.lit(True).alias("is_row")
+        """The feed's rows and placeholders, checked and with the stored types."""
+        is_row = F.col("is_row") if "is_row" in feed.rows.columns else F.lit(True)
+        return conform_types(feed.rows, self.layout).select(
+            *self.layout.columns, "load_id", "problem", is_row.alias("is_row")
         )
-        if feed.manifest is None:
-            return rows
-        return rows.unionByName(feed.manifest, allowMissingColumns=True)
 
     def _applied_loads(self, feed: Feed) -> DataFrame:
         """The loads to skip. Rejected and empty ones are not, so that they can be corrected."""
@@ -181,7 +179,9 @@ class WarehouseLoader(Loader):
     def __init__(self, warehouse: Warehouse, layout: Layout):
         super().__init__(warehouse.spark, layout)
         self.warehouse = warehouse
-        self.history = warehouse.ensure_table(layout.table, layout.schema, layout.keys)
+        self.history = warehouse.ensure_table(
+            layout.table, layout.schema, layout.keys, layout.dist_key, layout.time_key
+        )
         self.log = warehouse.ensure_table(f"{layout.table}_loads", LOG_SCHEMA, [*LOAD, "feed"])
 
     def publish(self, outcomes: DataFrame) -> None:
@@ -191,8 +191,7 @@ class WarehouseLoader(Loader):
         )
 
     def seed(self, history: DataFrame) -> None:
-        if self.history.is_empty():
-            self.history.upsert(history)
+        self.history.seed(history)
 
     def read(self) -> DataFrame:
         return self.history.read(split_by="watchlist_id")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
-from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS, slot_bit, slots_in
+from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS, SLOTS, slot_bit, slots_in
 from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import RUN, slot_fetches
-from searchtide.operators.skew import broadcast_if_small, join_summary
+from searchtide.operators.skew import broadcast_if_small, join_lookup, join_summary
 from searchtide.session import checkpointed
 
 _RUN_REGION = [*RUN, "geoname"]
@@ -32,6 +32,12 @@ def slots_present() -> Column:
     return F.bit_or(slot_bit(F.col("slot")))
 
 
+def slots_repeated(mask: Column) -> Column:
+    """An aggregate: the mask of the slots that are in the ``mask`` of more than one row."""
+    row_counts = {slot: F.sum(F.bit_get(mask, F.lit(slot))) for slot in SLOTS}
+    return sum(F.when(rows > 1, 1 << slot).otherwise(0) for slot, rows in row_counts.items())
+
+
 def widen(
     long: DataFrame, keys: Sequence[str], *extras: Column, allow_repeats: bool = False
 ) -> DataFrame:
@@ -70,20 +76,18 @@ def align_by_region(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
     one aggregation. The few that repeat are multiplied out by joins, so that a name's rows
     never have to fit in memory together.
     """
-    cells = checkpointed(_region_cells(extracts, watchlists))
-    cell_keys = [*_RUN_REGION, "slot"]
-    repeated = cells.groupBy(*cell_keys).count().where(F.col("count") > 1)
-    repeats = broadcast_if_small(
-        checkpointed(join_summary(cells.where(~_is_first_slot()), repeated, cell_keys, "left_semi"))
-    )
+    cells = _region_cells(extracts, watchlists)
+    wide = checkpointed(widen(cells, _RUN_REGION, _crowded_slots(), allow_repeats=True))
+    later = _crowded_rows(cells.where(~_is_first_slot()), wide)
+    later = broadcast_if_small(checkpointed(later))
 
     # The first slot is always joined, because it supplies the code as well.
-    first = cells.where(_is_first_slot()).drop("used_mask")
-    wide = widen(cells, _RUN_REGION, allow_repeats=True).join(first, _RUN_REGION)
+    first = cells.where(_is_first_slot()).drop("used_mask").distinct()
+    wide = join_summary(first, wide, _RUN_REGION)
     scores = []
     for slot, name in SCORE_COLUMN_OF.items():
         variant = f"variant_{slot}"
-        variants = repeats.where(F.col("slot") == slot)
+        variants = later.where(F.col("slot") == slot)
         variants = variants.select(*_RUN_REGION, F.struct("score").alias(variant))
         wide = wide.join(variants, _RUN_REGION, "left")
         scores.append(
@@ -119,43 +123,60 @@ def alignment_losses(
     """The days and regions that alignment drops or multiplies, with the slots that cause it."""
     days = (
         slot_fetches(series_extracts, watchlists)
-        .select(*RUN, "used_mask", "slot", "series_ts")
-        .distinct()
-        .withColumns({"dataset": F.lit("date"), "item": dates.iso_date("series_ts")})
+        .groupBy(*RUN, "used_mask", "series_ts")
+        .agg(slots_present().alias("slots"))
+        .groupBy(*RUN, "used_mask", dates.iso_date("series_ts").alias("item"))
+        .agg(F.bit_or("slots").alias("present"), slots_repeated(F.col("slots")).alias("repeated"))
+        .withColumn("dataset", F.lit("date"))
     )
-    regions = _region_cells(region_extracts, watchlists).withColumns(
-        {"dataset": F.lit("region"), "item": F.col("geoname")}
+    cells = _region_cells(region_extracts, watchlists)
+    names = checkpointed(
+        cells.groupBy(*_RUN_REGION, "used_mask").agg(
+            slots_present().alias("present"), _crowded_slots()
+        )
+    )
+    repeats = _crowded_rows(cells, names).groupBy(*_RUN_REGION).agg(_crowded_slots("repeated"))
+    regions = (
+        names.join(repeats, _RUN_REGION, "left")
+        .fillna(0, ["repeated"])
+        .withColumns({"item": F.col("geoname"), "dataset": F.lit("region")})
     )
-    keys = ["dataset", *RUN, "item"]
-    repeated_bit = F.when(F.col("count") > 1, slot_bit(F.col("slot"))).otherwise(0)
+    missing = F.col("used_mask").bitwiseXOR(F.col("present"))
     return (
-        days.unionByName(regions, allowMissingColumns=True)
-        .groupBy(*keys, "used_mask", "slot")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.max("used_mask").bitwiseXOR(slots_present()).alias("missing"),
-            F.bit_or(repeated_bit).alias("repeated"),
-        )
-        .where((F.col("missing") != 0) | (F.col("repeated") != 0))
+        days.union(regions.select(*days.columns))
+        .where((missing != 0) | (F.col("repeated") != 0))
         .select(
-            *keys,
-            slots_in(F.col("missing")).alias("missing_slots"),
+            "dataset",
+            *RUN,
+            "item",
+            slots_in(missing).alias("missing_slots"),
             slots_in(F.col("repeated")).alias("repeated_slots"),
         )
     )
 
 
 def _region_cells(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """The distinct named rows that each run has for each used slot."""
-    return (
+    """The named rows that each run has for each used slot, copies included, stored for reuse."""
+    return checkpointed(
         slot_fetches(extracts, watchlists)
         .where(F.col("geoname").isNotNull())
         .select(*_RUN_REGION, "used_mask", "slot", "geocode", "score")
-        .distinct()
     )
 
 
+def _crowded_slots(name: str = "crowded") -> Column:
+    """An aggregate: the mask of the slots that have more than one row, even if only a copy."""
+    return slots_repeated(slot_bit(F.col("slot"))).alias(name)
+
+
+def _crowded_rows(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct rows of just those slots that are ``crowded`` for one of ``names``."""
+    crowded = names.where(F.col("crowded") != 0).select(
+        *_RUN_REGION, F.explode(slots_in(F.col("crowded"))).alias("slot")
+    )
+    return join_lookup(cells, crowded, crowded.columns, "left_semi").distinct()
+
+
 def _is_first_slot() -> Column:
     earlier_slots = slot_bit(F.col("slot")) - 1
     return F.col("used_mask").bitwiseAND(earlier_slots) == 0

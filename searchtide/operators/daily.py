@@ -1,7 +1,7 @@
 """Interest by day: every watchlist's keywords scored over a trailing window.
 
 The log is scanned once and reduced to counts. Each request's days are then packed into one
-map, no longer than the window, so a keyword that many watchlists hold costs one joined row per
+array, as long as the window, so a keyword that many watchlists hold costs one joined row per
 slot, and quiet days are filled in without another shuffle.
 """
 
@@ -20,15 +20,20 @@ from searchtide.operators.alignment import slot_scores
 from searchtide.operators.scope import count_searches, filter_range, search_day, sum_counts
 from searchtide.operators.scoring import REQUEST
 from searchtide.operators.skew import join_summary, spread
-from searchtide.operators.watchlists import slot_keywords, used_slots, window_months
+from searchtide.operators.watchlists import all_slots, blank_untracked, used_slots, window_months
 from searchtide.session import checkpointed
 
 LONGEST_WINDOW_MONTHS = 3
 
 
-def daily_counts(searches: DataFrame, start: dates.Day, end: dates.Day) -> DataFrame:
-    """Searches per geo, category, keyword and ``search_day`` in a range, stored for reuse."""
-    in_range = filter_range(searches, start, end)
+def daily_counts(
+    searches: DataFrame, watchlists: DataFrame, start: dates.Day, end: dates.Day
+) -> DataFrame:
+    """Searches per geo, category, keyword and ``search_day`` in a range, stored for reuse.
+
+    Keywords that no watchlist tracks matter only to the totals, and are mostly counted as null.
+    """
+    in_range = blank_untracked(filter_range(searches, start, end), watchlists)
     return checkpointed(count_searches(in_range, "geo", "category", "keyword", search_day()))
 
 
@@ -42,7 +47,7 @@ def score_window(counts: DataFrame, watchlists: DataFrame, as_of: date, months:
     slots = used_slots(watchlists)
     in_window = counts.where(F.col("search_day").between(start, end))
     shares = scoring.request_shares(in_window, slots, ["search_day"])
-    scored = _score_days(_with_series(slots, shares, REQUEST), start, end, end)
+    scored = _score_days(_with_series(slots, shares, REQUEST, start, end))
     return scored.withColumn("is_partial", F.col("score_day") == end)
 
 
@@ -50,7 +55,7 @@ def interest_over_time(
     searches: DataFrame, watchlists: DataFrame, as_of: date, months: int
 ) -> DataFrame:
     """Daily interest in long form: one row per watchlist, used slot and day of the window."""
-    counts = daily_counts(searches, *dates.trailing_bounds(as_of, months))
+    counts = daily_counts(searches, watchlists, *dates.trailing_bounds(as_of, months))
     return score_window(counts, watchlists, as_of, months).select(
         "watchlist_id", "slot", "score_day", "keyword", "search_count", "score", "is_partial"
     )
@@ -61,7 +66,7 @@ def common_scale_interest(searches: DataFrame, watchlists: DataFrame, as_of: dat
 
     ``attention`` is the keyword's part of that day's searches for any keyword of the list.
     """
-    counts = daily_counts(searches, *dates.trailing_bounds(as_of))
+    counts = daily_counts(searches, watchlists, *dates.trailing_bounds(as_of))
     peak = F.max("share").over(Window.partitionBy("watchlist_id"))
     counted_once = F.when(~F.col("is_repeat"), F.col("search_count"))
     listed = F.sum(counted_once).over(Window.partitionBy("watchlist_id", "score_day"))
@@ -88,19 +93,27 @@ def replay_daily_runs(
     those are produced; its peak is still taken over its whole window. ``as_of`` names the run.
     """
     dates.require_ordered(first_run, last_run)
-    counts = daily_counts(searches, dates.months_before(first_run, LONGEST_WINDOW_MONTHS), last_run)
-    slots = used_slots(watchlists)
-    shares = scoring.request_shares(counts, slots, ["search_day"])
+    first_day = dates.months_before(first_run, LONGEST_WINDOW_MONTHS)
+    counts = daily_counts(searches, watchlists, first_day, last_run)
+    shares = scoring.request_shares(counts, used_slots(watchlists), ["search_day"])
     # A watchlist without a used slot still gets its days, with no score in any column.
-    unused = watchlists.where(F.size(F.array_compact(slot_keywords())) == 0)
-    series = _with_series(slots.unionByName(unused, allowMissingColumns=True), shares, REQUEST)
+    slots = _with_series(all_slots(watchlists), shares, REQUEST, first_day, F.lit(last_run)).select(
+        "watchlist_id",
+        F.when(F.col("keyword").isNotNull(), F.col("slot")).alias("slot"),
+        window_months().alias("months"),
+        F.col("series.share").alias("shares"),
+    )
 
-    start, as_of = dates.trailing_bounds(F.col("as_of"), window_months())
-    next_start = dates.months_before(F.date_add(as_of, 1), window_months())
+    start, as_of = dates.trailing_bounds(F.col("as_of"), F.col("months"))
+    next_start = dates.months_before(F.date_add(as_of, 1), F.col("months"))
     survives_until = F.when(as_of == last_run, as_of).otherwise(F.date_sub(next_start, 1))
-    runs = series.withColumn("as_of", dates.each_day(first_run, last_run))
+    window = F.slice("shares", F.datediff(start, first_day) + 1, F.datediff(as_of, start) + 1)
+    share = F.get("shares", F.datediff("score_day", first_day))
     return (
-        _score_days(runs, start, as_of, survives_until)
+        slots.withColumn("as_of", dates.each_day(first_run, last_run))
+        .withColumn("peak", F.array_max(window))
+        .withColumn("score_day", dates.each_day(start, survives_until))
+        .withColumn("score", peak_score(share, F.col("peak")))
         .groupBy("watchlist_id", "score_day", "as_of")
         .agg(*slot_scores())
         .withColumn("score_date", dates.iso_date("score_day"))
@@ -120,6 +133,7 @@ def local_day_interest(searches: DataFrame, watchlists: DataFrame, as_of: date)
     slots = used_slots(watchlists).withColumn("offset", offset)
 
     nearby = filter_range(searches, F.date_sub(start, 1), F.date_add(end, 1))
+    nearby = blank_untracked(nearby, watchlists)
     stretch = _stretch_start(slots).alias("stretch")
     counts = checkpointed(count_searches(nearby, "geo", "category", "keyword", stretch))
 
@@ -134,10 +148,8 @@ def local_day_interest(searches: DataFrame, watchlists: DataFrame, as_of: date)
         by_local_day(scoring.scope_totals(counts, ["stretch"]), ["scope"]),
         ["offset", "search_day"],
     )
-    series = _with_series(slots, shares, [*REQUEST, "offset"])
-    return _score_days(series, start, end, end).select(
-        "watchlist_id", "slot", "score_day", "search_count", "score"
-    )
+    scored = _score_days(_with_series(slots, shares, [*REQUEST, "offset"], start, end))
+    return scored.select("watchlist_id", "slot", "score_day", "search_count", "score")
 
 
 def _stretch_start(slots: DataFrame) -> Column:
@@ -151,25 +163,34 @@ def _stretch_start(slots: DataFrame) -> Column:
     return dates.midnight(dates.to_day("ts")) + dates.minutes(start_minute)
 
 
-def _with_series(slots: DataFrame, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each slot ``series``, its request's map from a day to the day's count and share.
+def _with_series(
+    slots: DataFrame, shares: DataFrame, keys: Sequence[str], start: Column, end: Column
+) -> DataFrame:
+    """Give each slot ``series``: its request's count and share on each day of a range, in order.
 
     The slots of a watchlist end up together, so whatever follows per watchlist is local.
     """
-    entry = F.struct("search_day", F.struct("search_count", "share"))
-    series = shares.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("series"))
-    return spread(join_summary(slots, series, keys, "left"), "watchlist_id")
+    calendar = F.sequence(start, end)
+    searched = F.collect_list(_point(F.col("search_day"), F.col("search_count"), F.col("share")))
+    quiet = F.transform(F.array_except(calendar, searched["score_day"]), _quiet_point)
+    series = shares.groupBy(*keys).agg(F.sort_array(F.concat(searched, quiet)).alias("series"))
+    joined = spread(join_summary(slots, series, keys, "left"), "watchlist_id")
+    return joined.withColumn("series", F.coalesce("series", F.transform(calendar, _quiet_point)))
+
+
+def _point(day: Column, count: Column, share: Column) -> Column:
+    return F.struct(day.alias("score_day"), count.alias("search_count"), share.alias("share"))
+
+
+def _quiet_point(day: Column) -> Column:
+    return _point(day, F.lit(0).cast("bigint"), F.lit(0.0))
 
 
-def _score_days(slots: DataFrame, start: Column, end: Column, keep_until: Column) -> DataFrame:
-    """Unpack ``series`` from ``start`` to ``keep_until``, scaled to its peak up to ``end``."""
-    window = F.map_filter("series", lambda day, _: day.between(start, end))
-    point = F.col("series")[F.col("score_day")]
+def _score_days(slots: DataFrame) -> DataFrame:
+    """Unpack ``series`` into one row per day, scored against its peak."""
     return (
-        slots.withColumn("peak", F.array_max(F.map_values(window)["share"]))
-        .withColumn("score_day", dates.each_day(start, keep_until))
-        .withColumn("search_count", F.coalesce(point["search_count"], F.lit(0)))
-        .withColumn("share", F.coalesce(point["share"], F.lit(0.0)))
+        slots.withColumn("peak", F.array_max("series.share"))
+        .select("*", F.inline("series"))
         .withColumn("score", peak_score(F.col("share"), F.col("peak")))
         .drop("series", "peak")
     )

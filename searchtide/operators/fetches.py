@@ -20,13 +20,15 @@ def latest_fetches(extracts: DataFrame) -> DataFrame:
     return keep_latest(extracts, FETCH_SERIES, "fetch_id")
 
 
-def slot_fetches(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
+def slot_fetches(extracts: DataFrame, watchlists: DataFrame, *slot_columns: str) -> DataFrame:
     """The rows of the last fetch for each run and used slot, copies included.
 
-    Adds ``slot``, ``scope`` and ``used_mask``. Slots are matched to whole fetches first, so the
-    rows themselves are joined only once.
+    Adds ``slot``, ``used_mask`` and any further ``slot_columns`` of :func:`used_slots`. Slots are
+    matched to whole fetches first, so the rows themselves are joined only once.
     """
-    slots = used_slots(watchlists).select("watchlist_id", "keyword", "slot", "scope", "used_mask")
+    slots = used_slots(watchlists).select(
+        "watchlist_id", "keyword", "slot", "used_mask", *slot_columns
+    )
     chosen = (
         extracts.groupBy(*FETCH_SERIES)
         .agg(F.max("fetch_id").alias("fetch_id"))

@@ -7,6 +7,7 @@ from searchtide.functions.csv_text import TYPE_PATTERNS, csv_records, whole_numb
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS
 from searchtide.layouts import LAYOUTS, Layout
 from searchtide.operators.conformance import Rule, first_problem
+from searchtide.operators.skew import spread
 from searchtide.operators.watchlists import slot_keyword, slot_keywords, with_keywords
 
 
@@ -51,13 +52,16 @@ def check_files(files: DataFrame, watchlists: DataFrame) -> DataFrame:
         .when(~F.forall(needed, _is_in_header_once), "bad_header")
         .otherwise("ok")
     )
-    return parse_files(with_keywords(files, watchlists, "left")).withColumn("status", status)
+    listed = spread(with_keywords(files, watchlists, "left"), "file_id")
+    return parse_files(listed).withColumn("status", status)
 
 
 def file_rows(checked: DataFrame, layout: Layout) -> DataFrame:
     """The records of the ``ok`` files as wide rows, their fields picked by header name.
 
-    A row with a score that is not a whole number says so in ``problem``.
+    A row with a score that is not a whole number says so in ``problem``. A file that gives no
+    record leaves one placeholder, whose ``is_row`` is false and whose ``problem`` is the file's
+    status unless that is ``ok``.
     """
     header_names = {
         **{column: F.lit(name) for column, name in layout.csv_names.items()},
@@ -72,13 +76,14 @@ def file_rows(checked: DataFrame, layout: Layout) -> DataFrame:
         Rule(name, "not_a_score", F.col(name).isNotNull() & number.isNull())
         for name, number in numbers.items()
     ]
+    records = F.when(F.col("status") == "ok", F.col("records"))
+    problem = F.coalesce(F.nullif("status", F.lit("ok")), first_problem(unreadable))
     return (
-        checked.where(F.col("status") == "ok")
-        .select("file_id", "watchlist_id", "records", *positions)
-        .withColumn("record", F.explode("records"))
+        checked.select("file_id", "watchlist_id", "status", "records", *positions)
+        .withColumn("record", F.explode_outer(records))
         .withColumns({column: F.get("record", F.col(column)) for column in header_names})
-        .withColumns({"problem": first_problem(unreadable), **numbers})
-        .select("file_id", *layout.columns, "problem")
+        .withColumns({"problem": problem, **numbers})
+        .select("file_id", *layout.columns, "problem", F.col("record").isNotNull().alias("is_row"))
     )
 
 
@@ -90,7 +95,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         inferred = inferred.when(_all_match(values, pattern), name)
     fields = F.transform("records", lambda record: F.get(record, F.col("position")))
     return (
-        parse_files(files)
+        parse_files(spread(files, "file_id"))
         .where("is_table")
         .select("file_id", "records", F.posexplode("header").alias("position", "column_name"))
         .where(F.col("column_name").isNotNull())

@@ -14,7 +14,7 @@ from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import FETCH_SERIES, latest_fetches
 from searchtide.operators.scoring import REQUEST
 from searchtide.operators.skew import broadcast_if_small, join_summary
-from searchtide.operators.watchlists import only_tracked, slot_keyword, used_slots
+from searchtide.operators.watchlists import blank_untracked, only_tracked, slot_keyword, used_slots
 from searchtide.session import checkpointed
 
 # The list of regions does not grow with the log; up to this size it is always broadcast.
@@ -48,10 +48,11 @@ def interest_by_region(
     All the runs are scored from one scan of the log.
     """
     in_range = scope.filter_range(searches, dates.months_before(min(run_dates)), max(run_dates))
+    placed = blank_untracked(scope.having(in_range, "geocode"), watchlists)
     groups = ["geo", "category", "keyword", "geocode"]
     in_window = F.col("search_day").between(*dates.trailing_bounds(F.col("as_of")))
     counts = checkpointed(
-        scope.distinct_searches(scope.having(in_range, "geocode"), *groups, scope.search_day())
+        scope.distinct_searches(placed, *groups, scope.search_day())
         .withColumn("as_of", F.explode(F.lit(sorted(set(run_dates)))))
         .where(in_window)
         .groupBy(*groups, "as_of")
@@ -131,6 +132,7 @@ def interest_by_resolution(
     searches: DataFrame, watchlists: DataFrame, places: DataFrame
 ) -> DataFrame:
     """Tracked keywords scored by city, region and area, where they were searched."""
+    searches = blank_untracked(searches, watchlists)
     by_city = scope.count_searches(searches, "geo", "geocode", "city", "keyword")
     resolutions = F.create_map(
         *(F.lit("city"), F.concat("geocode", F.lit("/"), "city")),
@@ -158,7 +160,8 @@ def region_week_interest(
     ``lift`` is the keyword's share in the region over its share in the whole country.
     """
     week = dates.week_start("ts").alias("week_start")
-    weekly = scope.count_searches(scope.having(searches, "ts"), "geo", "geocode", "keyword", week)
+    dated = blank_untracked(scope.having(searches, "ts"), watchlists)
+    weekly = scope.count_searches(dated, "geo", "geocode", "keyword", week)
     regions = as_dimension(places.select("geo", "geocode"))
     counts = checkpointed(weekly.join(regions, ["geo", "geocode"], "left_semi"))
 

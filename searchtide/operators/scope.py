@@ -70,9 +70,11 @@ def distinct_searches(searches: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per search, with ``search_id`` and the given columns.
 
     Copies of a search are identical, so a plain ``distinct`` over the few columns needed drops
-    them, and does so on the map side when one search has very many.
+    them, and does so on the map side when one search has very many. A landed log has dropped
+    its copies already and is not shuffled.
     """
-    return searches.select("search_id", *columns).distinct()
+    needed = searches.select("search_id", *columns)
+    return needed if "copies_dropped" in searches.columns else needed.distinct()
 
 
 def count_searches(searches: DataFrame, *groups: Column | str) -> DataFrame:

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from searchtide.functions.text import quoted
 from searchtide.session import broadcast_limit, checkpointed, shuffle_width
 
 MAX_HOT_KEYS = 2_000
 
+# What a row, and each value in it, takes up in memory apart from the text that it holds.
+ROW_BYTES = 16
+VALUE_BYTES = 8
+
 
 def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure ``frame`` against ``max_bytes``, by default the session's broadcast threshold.
@@ -22,13 +26,15 @@ def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
     comes after the other side of the join has been shuffled.
     """
     limit = broadcast_limit(frame.sparkSession) if max_bytes is None else max_bytes
-    row_bytes = sum((_value_bytes(column) for column in frame.schema), F.lit(0).cast("bigint"))
+    row_bytes = sum(map(_value_bytes, frame.schema), F.lit(ROW_BYTES).cast("bigint"))
     return limit >= 0 and (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Mark a cheap-to-read frame for broadcast if it is measured to be small."""
-    return F.broadcast(frame) if fits_broadcast(frame, max_bytes) else frame
+    if _planner_broadcasts(frame) or not fits_broadcast(frame, max_bytes):
+        return frame
+    return F.broadcast(frame)
 
 
 def join_lookup(
@@ -40,7 +46,7 @@ def join_lookup(
     at all. Where the planner cannot tell, the lookup is computed once and measured. Beyond the
     threshold the join is salted, which reads the keys of ``rows`` one more time.
     """
-    if _planned_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+    if _planner_broadcasts(lookup):
         return join_summary(rows, lookup, keys, how)
     lookup = checkpointed(lookup)
     if fits_broadcast(lookup):
@@ -62,7 +68,8 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_summary(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, the planner would broadcast ``rows`` whenever their files compress well.
+    return join_summary(salted, replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_summary(
@@ -99,15 +106,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def _planned_bytes(frame: DataFrame) -> int:
-    """The size by which Spark's planner decides whether to broadcast ``frame``."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _planner_broadcasts(frame: DataFrame) -> bool:
+    """Whether Spark's own estimate already puts ``frame`` within the broadcast threshold."""
+    planned_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return planned_bytes <= broadcast_limit(frame.sparkSession)
 
 
 def _value_bytes(column: StructField) -> Column:
-    value, slot_bytes = F.col(quoted(column.name)), F.lit(16)
-    if isinstance(column.dataType, StringType):
-        return slot_bytes + F.coalesce(F.octet_length(value), F.lit(0))
+    value, fixed = F.col(quoted(column.name)), F.lit(VALUE_BYTES)
+    if isinstance(column.dataType, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value) + VALUE_BYTES)
     if isinstance(column.dataType, AtomicType):
-        return slot_bytes
-    return slot_bytes + F.octet_length(F.to_json(F.struct(value)))
+        return fixed
+    # JSON spends at least two characters on every nested value.
+    return fixed + F.octet_length(F.to_json(F.struct(value))) * (VALUE_BYTES // 2)

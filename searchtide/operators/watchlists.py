@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from searchtide.functions import dates
 from searchtide.functions.scores import SLOTS
 from searchtide.functions.text import stored_name
-from searchtide.operators.skew import join_lookup, join_summary
+from searchtide.operators.skew import ROW_BYTES, VALUE_BYTES, join_lookup, join_summary
+from searchtide.session import broadcast_limit
 
 # Names that the history tables use for their own columns.
 RESERVED_NAMES = ("date", "geoname", "geocode", "mes")
@@ -34,18 +35,17 @@ def with_keywords(rows: DataFrame, watchlists: DataFrame, how: str = "inner") ->
     return join_lookup(rows, watchlists.select("watchlist_id", "keywords"), ["watchlist_id"], how)
 
 
-def used_slots(watchlists: DataFrame) -> DataFrame:
-    """One row per watchlist and used slot, with the watchlist's own columns and these:
+def all_slots(watchlists: DataFrame) -> DataFrame:
+    """At least one row per watchlist, and one for each entry that has a slot, used or not.
 
-    ``slot`` and ``keyword``; ``scope``, the struct of geo and category; ``used_mask``, the set
-    of all used slots; and ``is_repeat``, true if an earlier slot has the same keyword.
+    Adds ``slot`` and ``keyword``; ``scope``, the struct of geo and category; ``used_mask``, the
+    set of all used slots; and ``is_repeat``, true if an earlier slot has the same keyword.
     """
     used_mask = sum(F.when(slot_keyword(slot).isNull(), 0).otherwise(1 << slot) for slot in SLOTS)
     slot = F.col("position") + 1
     return (
         watchlists.withColumns({"scope": F.struct("geo", "category"), "used_mask": used_mask})
-        .select("*", F.posexplode(slot_keywords()).alias("position", "keyword"))
-        .where(F.col("keyword").isNotNull())
+        .select("*", F.posexplode_outer(slot_keywords()).alias("position", "keyword"))
         .withColumns(
             {"slot": slot, "is_repeat": F.array_position("keywords", F.col("keyword")) < slot}
         )
@@ -53,6 +53,11 @@ def used_slots(watchlists: DataFrame) -> DataFrame:
     )
 
 
+def used_slots(watchlists: DataFrame) -> DataFrame:
+    """The rows of :func:`all_slots` that have a keyword."""
+    return all_slots(watchlists).where(F.col("keyword").isNotNull())
+
+
 def tracked_keywords(watchlists: DataFrame) -> DataFrame:
     """The distinct keywords in any used slot."""
     return watchlists.select(F.explode(slot_keywords()).alias("keyword")).dropna().distinct()
@@ -63,6 +68,31 @@ def only_tracked(counts: DataFrame, watchlists: DataFrame) -> DataFrame:
     return join_summary(counts, tracked_keywords(watchlists), ["keyword"], "left_semi")
 
 
+def blank_untracked(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Set nearly all untracked keywords to null, so that the log's long tail is counted as one.
+
+    The tracked keywords are hashed into a bit set that is sized to the session's broadcast
+    threshold, however many they are. An untracked keyword that shares a bit keeps its text,
+    so the result still has to be matched against the watchlists.
+    """
+    word_count = broadcast_limit(searches.sparkSession) // (ROW_BYTES + 2 * VALUE_BYTES)
+    if word_count < 1:
+        return searches
+    digest = F.xxhash64("keyword")
+    word = F.pmod(F.shiftright(digest, 6), F.lit(word_count))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bit_set = (
+        watchlists.select(F.explode(slot_keywords()).alias("keyword"))
+        .groupBy(word.alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+    return (
+        searches.join(F.broadcast(bit_set), word == F.col("word"), "left")
+        .withColumn("keyword", F.when(F.col("bits").bitwiseAND(bit) != 0, F.col("keyword")))
+        .drop("word", "bits")
+    )
+
+
 def daily_runs(watchlists: DataFrame, first_run: date, last_run: date) -> DataFrame:
     """One row per watchlist and run date ``as_of`` in the range."""
     dates.require_ordered(first_run, last_run)
