@@ -63,6 +63,12 @@ def trailing_bounds(as_of: Day, months: int | Column = 1) -> tuple[Column, Colum
     return months_before(as_of, months), F.lit(as_of)
 
 
+def last_run_covering(day: Column, months: int) -> Column:
+    """The latest run date whose window still includes ``day``."""
+    same_day = F.add_months(day, months)
+    return F.when(day == F.last_day(day), F.last_day(same_day)).otherwise(same_day)
+
+
 def timeframe_label(start: Column | str, end: Column | str) -> Column:
     """An absolute timeframe: the two dates with a space between them."""
     return F.concat(iso_date(start), F.lit(" "), iso_date(end))

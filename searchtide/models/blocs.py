@@ -1,7 +1,7 @@
 """Grouping each watchlist's regions into blocs with similar interest."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +52,16 @@ def region_blocs(
 def _centres(points: DataFrame, keys: list[str], count: int) -> DataFrame:
     """Reduce each group of weighted profiles to at most ``count`` weighted centres."""
 
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        profiles, weights = np.stack(group["profile"]), group["weight"].to_numpy()
+    def fit(group: pa.Table) -> pa.Table:
+        profiles, weights = np.stack(group["profile"].to_numpy()), group["weight"].to_numpy()
         # Sorting makes the fit independent of the order in which the rows arrived.
         order = np.lexsort([weights, *profiles.T])
-        centres = kernels.k_means(profiles[order], weights[order], count)
-        return centres.assign(watchlist_id=group["watchlist_id"].iloc[0])
+        centres, weights = kernels.k_means(profiles[order], weights[order], count)
+        columns = [group["watchlist_id"][: len(centres)], kernels.list_column(centres), weights]
+        return pa.table(columns, ["watchlist_id", "profile", "weight"])
 
     schema = "watchlist_id bigint, profile array<double>, weight double"
-    return spread(points, *keys).groupBy(*keys).applyInPandas(fit, schema)
+    return spread(points, *keys).groupBy(*keys).applyInArrow(fit, schema)
 
 
 def _squared_distance_from_profile(centre: Column) -> Column:

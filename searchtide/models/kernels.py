@@ -1,5 +1,6 @@
 """The numeric steps that run inside tasks, each on one small block of numbers."""
 
+import statistics
 import sys
 
 import numpy as np
@@ -16,8 +17,9 @@ def group_numbers(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     numbers = np.zeros(len(keys), dtype="int64")
     for column in keys.columns:
         encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
-        refined = numbers * len(encoded.dictionary) + encoded.indices.to_numpy()
-        _, positions, numbers = np.unique(refined, return_index=True, return_inverse=True)
+        numbers, _ = pd.factorize(numbers * len(encoded.dictionary) + encoded.indices.to_numpy())
+    positions = np.empty(numbers.max() + 1, dtype="int64")
+    positions[numbers] = np.arange(len(numbers))
     return numbers, positions
 
 
@@ -59,44 +61,57 @@ def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd
     return matches[np.isfinite(matches["correlation"])]
 
 
-def k_means(points: np.ndarray, weights: np.ndarray, count: int, starts: int = 8) -> pd.DataFrame:
-    """Up to ``count`` centres with their weights: the best of several seeded k-means++ starts."""
+def k_means(
+    points: np.ndarray, weights: np.ndarray, count: int, starts: int = 8
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` centres and their weights: the best of several seeded k-means++ starts."""
+    if len(points) <= count:
+        return points, weights
     random = np.random.default_rng(0)
     fits = [_lloyd(points, weights, _seeds(points, weights, count, random)) for _ in range(starts)]
-    _, centres, centre_weights = min(fits, key=lambda fit: fit[0])
-    return pd.DataFrame({"profile": list(centres), "weight": centre_weights})
+    return min(fits, key=lambda fit: fit[0])[1:]
 
 
-def undo_window_scaling(stored: pd.DataFrame, months: int, top_score: int) -> pd.DataFrame:
-    """Put daily scores, one column per series, on the scale of their last window.
+def undo_window_scaling(
+    scores: np.ndarray, days: np.ndarray, window_ends: np.ndarray, top_score: int
+) -> np.ndarray:
+    """Put scores, one row per day and one column per series, on the scale of their last window.
 
     A day was last written by the run whose window starts on it, so it is stored relative to the
-    peak of the ``months`` after it. Going back in time, that peak is already known, unless the
-    day was the peak itself. Its height is then chosen so that the week before it continues into
-    the two weeks after.
+    peak of the days up to its window's end. Going back in time, that peak is already known,
+    unless the day was the peak itself. Its height is then chosen so that the week before it
+    continues into the two weeks after. ``days`` ascend and may have gaps.
     """
-    stored = stored.clip(0, top_score)
-    window_starts = stored.index - pd.DateOffset(months=months)
-    window_ends = window_starts.searchsorted(stored.index, side="right")
-    week_before = stored.rolling(7, min_periods=1).median().shift(1).to_numpy()
-    scores = stored.to_numpy()
     levels, peak = scores.copy(), np.full(scores.shape[1], float(top_score))
-    has_own_window = (window_ends < len(scores)) & ~np.isnan(scores).all(axis=1)
-    for day in np.flatnonzero(has_own_window)[::-1]:
-        later_peak = np.fmax.reduce(levels[day + 1 : window_ends[day]])
+    window_stops = days.searchsorted(window_ends, side="right")
+    week_starts, fortnight_stops = days.searchsorted(days - 7), days.searchsorted(days + 15)
+    for row in np.flatnonzero(window_ends < days[-1])[::-1]:
+        later_peak = np.fmax.reduce(levels[row + 1 : window_stops[row]], initial=0)
         peak = np.where(later_peak > 0, later_peak, peak)
-        for column in np.flatnonzero((scores[day] >= top_score) & (week_before[day] > 0)):
-            after = levels[day + 1 : day + 15, column]
-            if (after > 0).any():
-                continuous = top_score * np.median(after[after >= 0]) / week_before[day, column]
-                peak[column] = max(peak[column], continuous)
-        levels[day] = scores[day] * peak / top_score
-    return pd.DataFrame(levels, stored.index, stored.columns)
+        for column in (scores[row] >= top_score).nonzero()[0]:
+            if before := _median(scores[week_starts[row] : row, column]):
+                after = _median(levels[row + 1 : fortnight_stops[row], column])
+                peak[column] = max(peak[column], top_score * after / before)
+        levels[row] *= peak / top_score
+    return levels
 
 
-def roughness(levels: pd.DataFrame) -> float:
+def roughness(levels: np.ndarray, days: np.ndarray) -> float:
     """The total relative change of all series from each day to the same weekday a week later."""
-    return float(np.nansum(np.abs(np.log(levels.where(levels > 0)).diff(7).to_numpy())))
+    logs = np.log(np.where(levels > 0, levels, np.nan))
+    _, earlier, later = np.intersect1d(days + 7, days, assume_unique=True, return_indices=True)
+    return float(np.nansum(np.abs(logs[later] - logs[earlier])))
+
+
+def list_column(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of lists."""
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype="int32")
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _median(values: np.ndarray) -> float:
+    """The median of the values that are not missing, or 0 if all are."""
+    return statistics.median(values[~np.isnan(values)].tolist() or [0.0])
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 """The level of interest over long spans: undoing the window scales, and finding lasting shifts."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMNS, TOP_SCORE, median_of
 from searchtide.models import kernels
 from searchtide.operators import series
@@ -25,25 +27,33 @@ def rescale_history(history: DataFrame) -> DataFrame:
     restored. Spikes and lasting rises can.
     """
 
-    def rescale(rows: pd.DataFrame) -> pd.DataFrame:
-        days = pd.DatetimeIndex(rows["day_no"].to_numpy("int64").astype("datetime64[D]"))
-        stored = rows[list(SCORE_COLUMNS)].astype(float).set_axis(days).sort_index().asfreq("D")
-        outcomes = {None: stored}
+    def rescale(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("day_no")
+        days = rows["day_no"].to_numpy()
+        scores = np.column_stack([rows[name].to_numpy() for name in SCORE_COLUMNS])
+        scores = scores.astype(float).clip(0, TOP_SCORE)
+        outcomes = {None: scores}
         for months in WINDOW_MONTHS:
-            outcomes[months] = kernels.undo_window_scaling(stored, months, TOP_SCORE)
-        months = min(outcomes, key=lambda length: kernels.roughness(outcomes[length]))
-        return rows.assign(window_months=months, levels=list(outcomes[months].loc[days].to_numpy()))
-
-    wide = series.daily_rows(history).withColumn("day_no", series.day_number()).drop("score_day")
-    schema = f"{wide.schema.toDDL()}, window_months int, levels array<double>"
-    levelled = spread(wide, "watchlist_id").groupBy("watchlist_id").applyInPandas(rescale, schema)
-    level = F.greatest(F.get("levels", F.col("slot") - 1), F.lit(0.0))
-    rescaled = TOP_SCORE * F.try_divide(level, F.max(level).over(Window.partitionBy(*SERIES)))
-    return series.lengthen(spread(levelled, "watchlist_id")).select(
+            ends = rows[f"window_end_{months}"].to_numpy()
+            outcomes[months] = kernels.undo_window_scaling(scores, days, ends, TOP_SCORE)
+        months = min(outcomes, key=lambda length: kernels.roughness(outcomes[length], days))
+        peaks = np.fmax.reduce(outcomes[months], initial=0)
+        rescaled = TOP_SCORE * (outcomes[months] / np.where(peaks > 0, peaks, 1))
+        rows = rows.append_column("window_months", pa.array([months] * len(rows), pa.int32()))
+        return rows.append_column("rescaled", kernels.list_column(rescaled))
+
+    window_ends = {
+        f"window_end_{months}": F.unix_date(dates.last_run_covering(F.col("score_day"), months))
+        for months in WINDOW_MONTHS
+    }
+    wide = series.daily_rows(history).withColumns({"day_no": series.day_number(), **window_ends})
+    schema = f"{wide.schema.toDDL()}, window_months int, rescaled array<double>"
+    rescaled = spread(wide, "watchlist_id").groupBy("watchlist_id").applyInArrow(rescale, schema)
+    return series.lengthen(spread(rescaled, "watchlist_id")).select(
         *SERIES,
-        F.date_from_unix_date("day_no").alias("score_day"),
+        "score_day",
         "score",
-        F.coalesce(rescaled, F.lit(0.0)).alias("rescaled"),
+        F.get("rescaled", F.col("slot") - 1).alias("rescaled"),
         "window_months",
     )
 
