@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchtide.functions import dates
 from searchtide.operators.regional import as_dimension
 from searchtide.operators.scope import search_day
-from searchtide.sources.catalog import Namespace
+from searchtide.sources.catalog import Namespace, Table
 from searchtide.sources.inputs import SCHEMAS
 
 LANDED_SCHEMA = f"{SCHEMAS['searches']}, status string, copies_dropped bigint"
@@ -38,15 +38,14 @@ def ingest_searches(searches: DataFrame, places: DataFrame, namespace: Namespace
     Searches that are already there are skipped, so deliveries may overlap or be repeated.
     Returns what the two tables hold, counted by day and status.
     """
-    by_day = {"search_day": dates.to_day("ts")}
-    landed = namespace.ensure_table("landed_searches", LANDED_SCHEMA, by_day)
-    quarantine = namespace.ensure_table("landed_searches_quarantine", LANDED_SCHEMA)
+    landed = _landed_table(namespace)
+    quarantine = namespace.ensure_table(f"{landed.name}_quarantine", LANDED_SCHEMA)
 
     classified, undated = classify_searches(searches, places), F.col("ts").isNull()
     same_days = landed.read(landed.partitions_of(searches))
     new = classified.where(~undated).join(same_days, "search_id", "left_anti")
     # Rebalancing gathers a day into few files, yet splits one that is large.
-    landed.append(new.withColumns(by_day).hint("rebalance", *by_day))
+    landed.append(new.withColumns(landed.partitions).hint("rebalance", *landed.partitions))
     quarantine.append(classified.where(undated).join(quarantine.read(), "search_id", "left_anti"))
     return (
         landed.read()
@@ -54,3 +53,20 @@ def ingest_searches(searches: DataFrame, places: DataFrame, namespace: Namespace
         .groupBy(search_day(), "status")
         .agg(F.count("*").alias("search_count"), F.sum("copies_dropped").alias("copies_dropped"))
     )
+
+
+def landed_log(namespace: Namespace) -> DataFrame:
+    """The landed searches, which any operator takes in place of the raw log.
+
+    Operators then read only the days that they need, and count them without first shuffling
+    the searches to drop copies.
+    """
+    searches = namespace.spark.table(_landed_table(namespace).identifier)
+    if searches.isEmpty():
+        raise ValueError(f"no searches have been landed in {namespace.name}")
+    return searches
+
+
+def _landed_table(namespace: Namespace) -> Table:
+    by_day = {"search_day": dates.to_day("ts")}
+    return namespace.ensure_table("landed_searches", LANDED_SCHEMA, by_day)

@@ -2,6 +2,9 @@
 
 A history table that is still empty starts from the one in the data folder. Every load's outcome,
 with the reason for each rejection, is kept in the table ``<history>_loads`` beside it.
+
+With ``landed``, a job that scores searches takes them from the table that ``search_log_ingest``
+keeps in the same namespace instead of from the raw log.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.functions import dates
 from searchtide.layouts import BY_DATE, BY_REGION, Layout
-from searchtide.loading import backfill, feeds, maintenance
+from searchtide.loading import backfill, feeds, ingest, maintenance
 from searchtide.loading.daily_run import RetryPolicy, run_daily
 from searchtide.loading.loader import ParquetLoader, WarehouseLoader
 from searchtide.operators import alignment, daily, regional
@@ -85,10 +88,12 @@ def daily_interest_load(
     data_dir: str,
     *,
     as_of: date = RUN_DATE,
+    landed: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
     """Score every watchlist by day from the raw log and load the result into history."""
-    batch = daily.daily_interest(*read_tables(spark, data_dir, "searches", "watchlists"), as_of)
+    searches = _searches(spark, data_dir, namespace, landed)
+    batch = daily.daily_interest(searches, read_table(spark, data_dir, "watchlists"), as_of)
     return _load(spark, data_dir, namespace, BY_DATE, feeds.log_feed(batch))
 
 
@@ -97,11 +102,13 @@ def regional_interest_load(
     data_dir: str,
     *,
     as_of: date = RUN_DATE,
+    landed: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
     """Score every watchlist by region from the raw log and load the result into history."""
-    inputs = read_tables(spark, data_dir, "searches", "watchlists", "places")
-    batch = regional.regional_interest(*inputs, [as_of])
+    searches = _searches(spark, data_dir, namespace, landed)
+    watchlists, places = read_tables(spark, data_dir, "watchlists", "places")
+    batch = regional.regional_interest(searches, watchlists, places, [as_of])
     return _load(spark, data_dir, namespace, BY_REGION, feeds.log_feed(batch))
 
 
@@ -177,12 +184,14 @@ def date_backfill(
     *,
     first_run: date = FIRST_RUN,
     last_run: date = LAST_RUN,
+    landed: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
     """Catch up on a range of daily by-date runs, with the result of running them one by one."""
-    inputs = read_tables(spark, data_dir, "searches", "watchlists")
+    searches = _searches(spark, data_dir, namespace, landed)
+    watchlists = read_table(spark, data_dir, "watchlists")
     namespace = namespace or Namespace.scratch(spark)
-    return backfill.backfill_dates(*inputs, namespace, first_run, last_run)
+    return backfill.backfill_dates(searches, watchlists, namespace, first_run, last_run)
 
 
 def region_backfill(
@@ -191,12 +200,24 @@ def region_backfill(
     *,
     first_run: date = FIRST_RUN,
     last_run: date = LAST_RUN,
+    landed: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
     """Catch up on a range of daily by-region runs, leaving each month's last snapshot."""
-    inputs = read_tables(spark, data_dir, "searches", "watchlists", "places")
+    searches = _searches(spark, data_dir, namespace, landed)
+    watchlists, places = read_tables(spark, data_dir, "watchlists", "places")
     namespace = namespace or Namespace.scratch(spark)
-    return backfill.backfill_regions(*inputs, namespace, first_run, last_run)
+    return backfill.backfill_regions(searches, watchlists, places, namespace, first_run, last_run)
+
+
+def _searches(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None, landed: bool
+) -> DataFrame:
+    if not landed:
+        return read_table(spark, data_dir, "searches")
+    if namespace is None:
+        raise ValueError("name the namespace in which the searches were landed")
+    return ingest.landed_log(namespace)
 
 
 def _load(

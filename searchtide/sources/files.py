@@ -50,9 +50,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path, schema, enforceSchema=False, lineSep="\n", nullValue=uuid.uuid4().hex)
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file, with its whole text in ``body``."""
+    return spark.read.text(literal_path(path), wholetext=True).toDF("body")
+
+
 def land_series(extracts: DataFrame, folder: str) -> None:
-    """Add fetched series to a landing folder that is divided by run date."""
-    extracts.write.parquet(folder, mode="append", partitionBy="as_of")
+    """Write fetched series to a landing folder that is divided by run date.
+
+    Landing a run date again replaces it rather than doubling it; other run dates stay.
+    """
+    writer = extracts.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy="as_of")
 
 
 def scan_series(
