@@ -6,7 +6,7 @@ from searchtide.loading.loader import ParquetLoader, WarehouseLoader
 from searchtide.session import build_session
 from searchtide.sources.catalog import Namespace
 from searchtide.sources.inputs import read_table, stream_table
-from searchtide.sources.warehouse import Warehouse
+from searchtide.sources.warehouse import Warehouse, jdbc_upsert
 
 __all__ = [
     "BY_DATE",
@@ -17,6 +17,7 @@ __all__ = [
     "Warehouse",
     "WarehouseLoader",
     "build_session",
+    "jdbc_upsert",
     "read_table",
     "stream_table",
 ]

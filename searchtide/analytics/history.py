@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMNS, greatest_scores
-from searchtide.operators import series
+from searchtide.layouts import BY_DATE
+from searchtide.operators import handoff, series
 from searchtide.operators.scope import having
 from searchtide.operators.skew import top_ranked
-from searchtide.operators.watchlists import slot_keyword, with_keywords
+from searchtide.operators.watchlists import slot_keyword, window_months, with_keywords
 
 # The slots shown side by side in each of the three standard charts.
 CHART_GROUPS = ((1, 3, 4), (9, 6, 2), (4, 3, 2))
@@ -24,6 +25,18 @@ def long_history(history: DataFrame, watchlists: DataFrame) -> DataFrame:
     return having(named, "keyword").select(*series.SERIES, "score_day", "keyword", "score")
 
 
+def history_files(history: DataFrame, watchlists: DataFrame, as_of: date) -> DataFrame:
+    """Each watchlist's stored timeframe as a CSV file with one line per day, headed by keyword."""
+    longest = dates.trailing_bounds(as_of, max(dates.WINDOW_MONTHS))
+    days = (
+        series.daily_rows(series.stored_between(history, *longest))
+        .join(watchlists, "watchlist_id")
+        .where(F.col("score_day") >= dates.months_before(as_of, window_months()))
+        .withColumns({"as_of": F.lit(as_of), "score_date": dates.iso_date("score_day")})
+    )
+    return handoff.as_files(days, watchlists, BY_DATE)
+
+
 def comparison_groups(
     history: DataFrame,
     watchlists: DataFrame,
@@ -63,6 +76,24 @@ def history_gaps(history: DataFrame, last_day: date) -> DataFrame:
     )
 
 
+def refetch_plan(history: DataFrame, watchlists: DataFrame, last_day: date) -> DataFrame:
+    """The one-month runs that would fill the gaps of the watchlists that still exist.
+
+    There is one for each calendar month with a missing day. It is dated on the last such day,
+    from which a month's window reaches back over all the others.
+    """
+    first, last = F.greatest("gap_start", "month"), F.least("gap_end", F.last_day("month"))
+    label = dates.timeframe_label(*dates.trailing_bounds(F.col("as_of")))
+    return (
+        history_gaps(history, last_day)
+        .join(watchlists, "watchlist_id", "left_semi")
+        .withColumn("month", dates.each_month(F.col("gap_start"), F.col("gap_end")))
+        .groupBy("watchlist_id", "month")
+        .agg(F.max(last).alias("as_of"), F.sum(F.datediff(last, first) + 1).alias("missing_days"))
+        .select("watchlist_id", "as_of", label.alias("timeframe_label"), "missing_days")
+    )
+
+
 def region_month_movers(region_history: DataFrame, history_end: date, count: int) -> DataFrame:
     """The regions in which each series changed most from the month before.
 

@@ -30,6 +30,12 @@ def csv_records(body: Column) -> Column:
     return F.when(body.rlike(_FILE), F.transform(records, _fields))
 
 
+def csv_body(records: Column) -> Column:
+    """The text of a file whose records are arrays of fields; the inverse of :func:`csv_records`."""
+    lines = F.transform(records, lambda fields: F.array_join(F.transform(fields, _quote), ",", ""))
+    return F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+
+
 def whole_number(field: Column) -> Column:
     """The bigint that a field spells as ``37``, ``-37`` or ``37.0``; otherwise null."""
     return F.regexp_extract(field, r"\A(-?[0-9]++)(?:\.0)?\z", 1).try_cast("bigint")
@@ -43,6 +49,11 @@ def _fields(record: Column) -> Column:
     return F.when(has_empty_field | record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
+def _quote(field: Column) -> Column:
+    escaped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[",\r\n]'), escaped).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return (

@@ -14,9 +14,10 @@ Day = date | Column
 # The month labels of the by-region history, January first.
 MONTH_LABELS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# The timeframes that a watchlist can ask for.
+# The timeframes that a watchlist can ask for, and their lengths.
 ONE_MONTH = "today 1-m"
 THREE_MONTHS = "today 3-m"
+WINDOW_MONTHS = (1, 3)
 
 DAY_MINUTES = 24 * 60
 
@@ -80,6 +81,13 @@ def each_day(first: Day, last: Day) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def each_month(first: Column, last: Column) -> Column:
+    """A generator of the first day of each month from the one of ``first`` to that of ``last``."""
+    count = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    start = month_start(first)
+    return F.explode(F.transform(F.sequence(F.lit(0), count), lambda n: F.add_months(start, n)))
+
+
 def midnight(day: Day) -> Column:
     """The first instant of a day."""
     return F.lit(day).cast("timestamp_ntz")

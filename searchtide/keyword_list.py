@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMNS
-from searchtide.operators import daily, regional
+from searchtide.layouts import BY_DATE, BY_REGION, Layout
+from searchtide.operators import daily, handoff, regional
 from searchtide.operators.columns import map_columns
+from searchtide.operators.conformance import conform_types
 from searchtide.operators.scope import filter_scope, filter_trailing
+from searchtide.session import checkpointed
+from searchtide.sources.files import read_whole_files
 
 
 @dataclass(frozen=True)
@@ -42,14 +46,35 @@ class KeywordList:
         """One row per ``date`` of the timeframe, with one score column per keyword."""
         scoped = filter_trailing(self._in_scope(searches), self.timeframe, as_of)
         wide = daily.daily_interest(scoped, self.as_watchlist(searches.sparkSession), as_of)
-        return map_columns(wide, {"score_date": "date", **self.score_names()})
+        return self.named(wide, BY_DATE)
 
     def regional_interest(self, searches: DataFrame, places: DataFrame, as_of: date) -> DataFrame:
         """One row per region over the trailing month, with one score column per keyword."""
         watchlist = self.as_watchlist(searches.sparkSession)
         wide = regional.regional_interest(self._in_scope(searches), watchlist, places, [as_of])
-        names = {"geoname": "geoname", "geocode": "geocode", **self.score_names(), "mes": "mes"}
-        return map_columns(wide, names)
+        return self.named(wide, BY_REGION)
+
+    def read_handoff(self, spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+        """The rows of CSV files that are headed by these keywords, with the stored types.
+
+        A file or value that could not be loaded fails the job, with the reason.
+        """
+        files = read_whole_files(spark, path).withColumns(
+            {
+                "file_id": F.xxhash64("body"),
+                "watchlist_id": F.lit(0).cast("bigint"),
+                "kind": F.lit(layout.dataset),
+            }
+        )
+        rows = handoff.file_rows(handoff.check_files(files, self.as_watchlist(spark)), layout)
+        checked = checkpointed(conform_types(rows, layout, strict=True))
+        return self.named(checked.where("is_row"), layout)
+
+    def named(self, wide: DataFrame, layout: Layout) -> DataFrame:
+        """This list's rows of a wide table, with its used slots named after their keywords."""
+        names = {column: name.lower() for column, name in layout.csv_names.items()}
+        names |= self.score_names()
+        return map_columns(wide, {name: names[name] for name in layout.columns if name in names})
 
     def score_names(self) -> dict[str, str]:
         """The name for each used score column: its keyword, with underscores for spaces."""

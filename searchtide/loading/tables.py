@@ -1,8 +1,9 @@
-"""Two repeatable ways to add rows to a stored table."""
+"""Adding rows to a stored table in ways that can be repeated, and counting what it holds."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchtide.operators.upsert import delete_matching, upsert
 from searchtide.session import checkpointed
@@ -18,3 +19,8 @@ def upsert_table(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is not stored yet; stored rows are never rewritten."""
     table.append(delete_matching(rows, table.read(), keys))
+
+
+def row_count(table: Table) -> DataFrame:
+    """One row with a table's name and its number of rows."""
+    return table.read().agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.functions import dates
 from searchtide.loading.daily_run import RetryPolicy
 from searchtide.loading.tables import append_new
 from searchtide.operators.skew import top_ranked
@@ -85,3 +86,29 @@ def missed_runs(
         state.alias("run_state"),
         F.when(state == "retry", F.col("last_failure") + retry.delay).alias("retry_at"),
     )
+
+
+def task_reliability(attempts: DataFrame) -> DataFrame:
+    """Per task and week, how many runs succeeded at once, only after a retry or not at all.
+
+    ``lost_seconds`` is the time spent on attempts that failed.
+    """
+    first_success = F.min(F.when(F.col("status") == "success", F.col("try_number")))
+    seconds = dates.seconds_between(F.col("started_at"), F.col("ended_at"))
+    lost = F.when((F.col("status") == "failed") & (seconds > 0), F.floor(seconds)).otherwise(0)
+    return (
+        attempts.groupBy(*TASK_RUN)
+        .agg(
+            first_success.alias("first_success"),
+            F.count("*").alias("attempts"),
+            F.sum(lost).alias("lost_seconds"),
+        )
+        .groupBy("task", dates.week_start("run_date").alias("week_start"))
+        .agg(
+            F.count_if(F.col("first_success") <= 1).alias("succeeded_at_once"),
+            F.count_if(F.col("first_success") > 1).alias("saved_by_retry"),
+            F.count_if(F.col("first_success").isNull()).alias("never_succeeded"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("lost_seconds").alias("lost_seconds"),
+        )
+    )

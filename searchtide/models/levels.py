@@ -12,8 +12,6 @@ from searchtide.operators import series
 from searchtide.operators.series import SERIES, days_around
 from searchtide.operators.skew import spread
 
-WINDOW_MONTHS = (1, 3)
-
 
 def rescale_history(history: DataFrame) -> DataFrame:
     """Put each stored series on one scale, with its highest day at 100.
@@ -33,7 +31,7 @@ def rescale_history(history: DataFrame) -> DataFrame:
         scores = np.column_stack([rows[name].to_numpy() for name in SCORE_COLUMNS])
         scores = scores.astype(float).clip(0, TOP_SCORE)
         outcomes = {None: scores}
-        for months in WINDOW_MONTHS:
+        for months in dates.WINDOW_MONTHS:
             ends = rows[f"window_end_{months}"].to_numpy()
             outcomes[months] = kernels.undo_window_scaling(scores, days, ends, TOP_SCORE)
         months = min(outcomes, key=lambda length: kernels.roughness(outcomes[length], days))
@@ -44,7 +42,7 @@ def rescale_history(history: DataFrame) -> DataFrame:
 
     window_ends = {
         f"window_end_{months}": F.unix_date(dates.last_run_covering(F.col("score_day"), months))
-        for months in WINDOW_MONTHS
+        for months in dates.WINDOW_MONTHS
     }
     wide = series.daily_rows(history).withColumns({"day_no": series.day_number(), **window_ends})
     schema = f"{wide.schema.toDDL()}, window_months int, rescaled array<double>"

@@ -23,8 +23,6 @@ from searchtide.operators.skew import join_summary, spread
 from searchtide.operators.watchlists import all_slots, blank_untracked, used_slots, window_months
 from searchtide.session import checkpointed
 
-LONGEST_WINDOW_MONTHS = 3
-
 
 def daily_counts(
     searches: DataFrame, watchlists: DataFrame, start: dates.Day, end: dates.Day
@@ -93,7 +91,7 @@ def replay_daily_runs(
     those are produced; its peak is still taken over its whole window. ``as_of`` names the run.
     """
     dates.require_ordered(first_run, last_run)
-    first_day = dates.months_before(first_run, LONGEST_WINDOW_MONTHS)
+    first_day = dates.months_before(first_run, max(dates.WINDOW_MONTHS))
     counts = daily_counts(searches, watchlists, first_day, last_run)
     shares = scoring.request_shares(counts, used_slots(watchlists), ["search_day"])
     # A watchlist without a used slot still gets its days, with no score in any column.

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.functions.csv_text import TYPE_PATTERNS, csv_records, whole_number
+from searchtide.functions.csv_text import TYPE_PATTERNS, csv_body, csv_records, whole_number
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS
 from searchtide.layouts import LAYOUTS, Layout
 from searchtide.operators.conformance import Rule, first_problem
+from searchtide.operators.fetches import RUN
 from searchtide.operators.skew import spread
 from searchtide.operators.watchlists import slot_keyword, slot_keywords, with_keywords
 
@@ -87,6 +88,42 @@ def file_rows(checked: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def as_files(rows: DataFrame, watchlists: DataFrame, layout: Layout) -> DataFrame:
+    """One file per watchlist and ``as_of``, which :func:`file_rows` turns into ``rows`` again.
+
+    A file has an unnamed row number and one column for each distinct keyword, as a dataframe
+    library would export it. Its text is one value, so give it no more than a window's rows.
+    """
+    names = F.array_distinct(F.array_compact(slot_keywords()))
+    leading = layout.columns[1 : layout.columns.index(SCORE_COLUMNS[0])]
+    trailing = [name for name in layout.csv_names if name not in leading]
+
+    def header(columns: list[str]) -> Column:
+        return F.array(*(F.lit(layout.csv_names[name]) for name in columns))
+
+    def record(row: Column, number: Column) -> Column:
+        scores = F.array(*(row[name].cast("string") for name in SCORE_COLUMNS))
+        return F.concat(
+            F.array(number.cast("string"), *(row[name] for name in leading)),
+            F.filter(scores, lambda _, position: F.array_contains("slots", position + 1)),
+            F.array(*(row[name] for name in trailing)),
+        )
+
+    headers = watchlists.select(
+        "watchlist_id",
+        F.concat(F.array(F.lit("")), header(leading), names, header(trailing)).alias("header"),
+        F.transform(names, lambda name: F.array_position("keywords", name)).alias("slots"),
+    )
+    body = csv_body(F.array_prepend(F.transform("rows", record), F.col("header")))
+    return (
+        spread(rows, "watchlist_id")
+        .groupBy(*RUN)
+        .agg(F.sort_array(F.collect_list(F.struct(*layout.columns))).alias("rows"))
+        .join(headers, "watchlist_id")
+        .select(*RUN, F.lit(layout.dataset).alias("kind"), body.alias("body"))
+    )
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits each named column of each well-formed file."""
     values = F.col("values")

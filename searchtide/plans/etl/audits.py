@@ -65,3 +65,8 @@ def missed_run_plan(
     """Find the daily runs that are still owed, and the task at which each must resume."""
     tables = read_tables(spark, data_dir, "watchlists", "task_attempts")
     return tasks.missed_runs(*tables, first_run, last_run)
+
+
+def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show week by week how often each daily task needs its retries, and what failures cost."""
+    return tasks.task_reliability(read_table(spark, data_dir, "task_attempts"))

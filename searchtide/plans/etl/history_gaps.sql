@@ -1,11 +1,7 @@
-WITH calendar AS (
-    SELECT watchlist_id, first_day + unnest(range(DATE '2023-08-21' - first_day))::INT AS score_day
-    FROM (SELECT watchlist_id, min(score_day) AS first_day FROM {{dated_history}} GROUP BY ALL)
-), missing AS (
+WITH missing AS (
     SELECT *,
         score_day - row_number() OVER (PARTITION BY watchlist_id ORDER BY score_day)::INT AS gap
-    FROM calendar
-    ANTI JOIN {{dated_history}} USING (watchlist_id, score_day)
+    FROM {{missing_days}}
 )
 SELECT watchlist_id, min(score_day) AS gap_start, max(score_day) AS gap_end,
     count(*)::INT AS missing_days, gap_end = DATE '2023-08-20' AS is_open

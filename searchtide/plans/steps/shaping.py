@@ -8,17 +8,8 @@ from searchtide.analytics.history import CHART_GROUPS
 from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMN_OF
 from searchtide.layouts import BY_DATE, BY_REGION
-from searchtide.operators import (
-    alignment,
-    columns,
-    conformance,
-    regional,
-    scope,
-    scoring,
-    series,
-    upsert,
-)
-from searchtide.operators.watchlists import tracked_keywords, used_slots
+from searchtide.operators import alignment, columns, conformance, regional, scope, scoring, upsert
+from searchtide.operators.watchlists import tracked_keywords
 from searchtide.plans.defaults import CATEGORY, FIRST_RUN, GEO, LAST_RUN, RUN_DATE
 from searchtide.session import checkpointed
 from searchtide.sources.inputs import read_table, read_tables
@@ -99,14 +90,6 @@ def align_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.align_by_region(*read_tables(spark, data_dir, "region_extracts", "watchlists"))
 
 
-def widen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one wide row for each stored day on which every used slot has a value."""
-    history, watchlists = read_tables(spark, data_dir, "date_history", "watchlists")
-    slots = used_slots(watchlists).select(*series.SERIES, "used_mask")
-    values = series.series_values(history).join(slots, series.SERIES)
-    return alignment.widen(values, ["watchlist_id", "score_day"])
-
-
 def complete_regions(
     spark: SparkSession, data_dir: str, *, include_low_volume: bool = False
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from searchtide import BY_DATE, BY_REGION, KeywordList
 from searchtide.functions.csv_text import csv_records, whole_number
-from searchtide.operators.handoff import infer_column_types, parse_files
+from searchtide.operators.handoff import as_files, infer_column_types, parse_files
 from searchtide.sources.files import read_csv, write_csv
-from tests.support import bag, frame
+from tests.support import august, bag, frame
 
 AWKWARD = [
     *("", " ", " a ", "\t", "a\nb", "a\r\nb", "\r"),
@@ -100,3 +101,28 @@ def test_each_column_gets_the_narrowest_type_that_fits(spark):
         (5, "day", "string", 2, 0),
         (6, "none", "empty", 0, 2),
     ]
+
+
+def test_a_file_headed_by_keywords_reads_back_unchanged(spark, tmp_path):
+    tracked = KeywordList(['a,"b"', "two\nlines", "c d"])
+    regions = [(name, "AR-X", number, None, -7, "Aug") for number, name in enumerate(AWKWARD[1:])]
+    columns = ["geoname", "geocode", "score_1", "score_2", "score_3", "mes"]
+    rows = [{"watchlist_id": 0, "as_of": august(1), **dict(zip(columns, row))} for row in regions]
+    wide = frame(spark, BY_REGION.handoff_schema, rows)
+
+    (written,) = as_files(wide, tracked.as_watchlist(spark), BY_REGION).collect()
+    (tmp_path / "regions.csv").write_bytes(written.body.encode())
+    read_back = tracked.read_handoff(spark, str(tmp_path), BY_REGION)
+
+    assert written.body.startswith(',geoName,geoCode,"a,""b""","two\nlines",c d,Mes\n0,')
+    assert read_back.columns == ["geoname", "geocode", 'a,"b"', "two\nlines", "c_d", "mes"]
+    assert bag(read_back) == Counter(regions)
+
+
+@pytest.mark.parametrize(
+    "body, reason", [(",date,b\n0,2023-08-01,1\n", "bad_header"), ("date,a\nx,<1\n", "not_a_score")]
+)
+def test_a_file_that_could_not_be_loaded_is_refused(spark, tmp_path, body, reason):
+    (tmp_path / "days.csv").write_text(body)
+    with pytest.raises(Exception, match=reason):
+        KeywordList(["a"]).read_handoff(spark, str(tmp_path), BY_DATE)

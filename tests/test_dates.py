@@ -22,6 +22,14 @@ def test_going_back_clamps_to_the_end_of_a_shorter_month(spark, months):
         assert start == date(year, month + 1, min(end.day, calendar.monthrange(year, month + 1)[1]))
 
 
+@pytest.mark.parametrize("months", dates.WINDOW_MONTHS)
+def test_the_last_run_covering_a_day_is_followed_by_one_that_does_not(spark, months):
+    days = spark.range(1).select(dates.each_day(date(2023, 1, 1), date(2024, 12, 31)).alias("day"))
+    run = dates.last_run_covering(F.col("day"), months)
+    starts = [dates.months_before(as_of, months) for as_of in (run, F.date_add(run, 1))]
+    assert all(own <= day < following for day, own, following in bag(days, "day", *starts))
+
+
 def test_only_an_exact_valid_iso_date_parses(spark):
     invalid = ["2023-02-29", "2023-8-1", "2023-08-01 ", "2023-08-01\n", "0000-01-01", "2023"]
     invalid += ["", None]

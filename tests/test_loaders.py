@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from searchtide import BY_DATE, BY_REGION, Namespace, ParquetLoader, WarehouseLoader
 from searchtide.loading.feeds import batch_feed, file_feed, log_feed
-from searchtide.sources.warehouse import embedded_warehouse, jdbc_upsert
+from searchtide.sources.warehouse import Warehouse, embedded_warehouse, jdbc_upsert
 from tests.support import august, bag, frame
 
 HISTORY = [
@@ -193,3 +193,14 @@ def test_rows_staged_twice_by_a_repeated_task_arrive_once(spark, warehouse):
     warehouse.transaction(table.publish_statements())
 
     assert bag(table.read()) == Counter([("a ", 2), ("a", 3), ("a", 3), (None, 4)])
+
+
+def test_history_and_staging_are_declared_with_the_same_keys(warehouse, monkeypatch):
+    statements = []
+    monkeypatch.setattr(Warehouse, "transaction", lambda _, issued: statements.extend(issued))
+    distributed = replace(warehouse, layout_clause="DISTKEY({dist_key}) SORTKEY({sort_key})")
+
+    WarehouseLoader(distributed, BY_REGION)
+
+    history, staging = statements[:2]
+    assert all(sql.endswith('DISTKEY("geocode") SORTKEY("mes")') for sql in (history, staging))

@@ -14,6 +14,7 @@ from searchtide.models.consensus import consensus_series
 from searchtide.operators import running, skew
 from searchtide.operators.components import connected_components
 from searchtide.operators.upsert import delete_matching, keep_latest
+from searchtide.operators.watchlists import blank_untracked
 from searchtide.plans.etl import audits
 from searchtide.plans.insight import fetched
 from searchtide.sources.inputs import read_tables
@@ -47,6 +48,21 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, how):
         assert bag(salted) == bag(lopsided.join(lookup, "key", how))
 
 
+def test_the_large_side_of_a_salted_join_is_not_broadcast_however_small_it_looks(spark, lopsided):
+    lookup = spark.range(10**9).toDF("key")
+    assert "Broadcast" not in physical_plan(skew.join_salted(lopsided, lookup, ["key"], "inner"))
+
+
+@pytest.mark.parametrize("threshold, most_kept", [("10m", 100), ("1k", 300), ("-1", 2_000)])
+def test_blanking_never_loses_a_tracked_keyword(spark, threshold, most_kept):
+    searches = spark.range(2_000).withColumn("keyword", F.col("id").cast("string"))
+    watchlists = searches.where("id < 100").select(F.array("keyword").alias("keywords"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rows = blank_untracked(searches, watchlists).collect()
+    kept = {row.id for row in rows if row.keyword == str(row.id)}
+    assert len(rows) == 2_000 and kept >= set(range(100)) and len(kept) <= most_kept
+
+
 def test_the_size_check_counts_the_bytes_of_long_values(spark):
     for value in (F.repeat(F.lit("é"), 600), F.array_repeat(F.lit("abc"), 600)):
         assert not skew.fits_broadcast(spark.range(1).select(value.alias("value")), 1_000)

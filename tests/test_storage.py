@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtide import BY_REGION, read_table
-from searchtide.loading.ingest import ingest_searches
+from searchtide.loading.ingest import ingest_searches, landed_log
 from searchtide.loading.maintenance import repair_history, write_clustered
 from searchtide.loading.tables import upsert_table
-from searchtide.operators.scope import filter_range
-from searchtide.plans.etl import audits, upkeep
+from searchtide.operators.scope import count_searches, filter_range
+from searchtide.plans.etl import audits, extracts, loads, upkeep
 from searchtide.session import shared_folder
 from tests.support import assert_matches_statement, august, bag, frame, physical_plan, search
 
@@ -40,10 +40,25 @@ def test_overlapping_deliveries_land_once_and_can_be_read_by_day(spark, namespac
         (august(2), "unplaced", 1, 0),
         (None, "no_time", 1, 0),
     }
-    landed = spark.table(f"{namespace.name}.landed_searches")
-    second_day = filter_range(landed, august(2), august(2))
+    second_day = filter_range(landed_log(namespace), august(2), august(2))
     assert bag(second_day, "keyword") == {("d",): 1}
     assert all("search_day=2023-08-02" in path for path in second_day.inputFiles())
+    assert physical_plan(count_searches(second_day, "keyword")).count("Exchange") == 1
+
+
+def test_the_landed_log_gives_the_same_scores_as_the_raw_one(spark, odd_dir, namespace):
+    job = loads.daily_interest_load
+    with pytest.raises(ValueError, match="no searches have been landed"):
+        job(spark, odd_dir, landed=True, namespace=namespace)
+    extracts.search_log_ingest(spark, odd_dir, namespace=namespace)
+    history = job(spark, odd_dir, landed=True, namespace=namespace)
+    assert_matches_statement(history.toArrow(), job, odd_dir)
+
+
+def test_landing_series_again_doubles_nothing(spark, odd_dir, namespace):
+    job = extracts.landed_series_scan
+    job(spark, odd_dir, namespace=namespace)
+    assert_matches_statement(job(spark, odd_dir, namespace=namespace).toArrow(), job, odd_dir)
 
 
 def test_a_clustered_table_joins_its_staging_twin_without_a_shuffle(spark, odd_dir, namespace):
