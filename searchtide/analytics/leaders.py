@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
+from searchtide.functions.scores import SLOTS
 from searchtide.operators import scope
 from searchtide.operators.regional import in_scope_regions
-from searchtide.operators.scoring import REQUEST, request_counts
-from searchtide.operators.skew import top_ranked
+from searchtide.operators.scoring import hand_to_slots, request_counts
 from searchtide.operators.watchlists import blank_untracked, used_slots
 
 
@@ -18,10 +18,10 @@ def region_leaders(
 ) -> DataFrame:
     """Each watchlist's leader and runner-up in every region, over the month up to ``as_of``."""
     month = scope.having(scope.filter_trailing(searches, dates.ONE_MONTH, as_of), "geocode")
-    by_geocode = _listed_counts(month, watchlists, F.col("geocode"), "geocode")
-    listed = in_scope_regions(by_geocode, places)
+    by_geocode = _request_counts(month, watchlists, F.col("geocode"), "geocode")
+    listed = hand_to_slots(in_scope_regions(by_geocode, places), _first_listings(watchlists))
     region = Window.partitionBy("watchlist_id", "geocode")
-    standing = region.orderBy(*_by_lead())
+    standing = region.orderBy(F.desc("search_count"), "slot")
     return (
         listed.select(
             "watchlist_id",
@@ -40,11 +40,17 @@ def region_leaders(
 
 def lead_changes(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The spells in which one keyword led a watchlist; days without a search end no spell."""
-    listed = _listed_counts(scope.having(searches, "ts"), watchlists, dates.to_day("ts"), "day")
+    by_day = _request_counts(scope.having(searches, "ts"), watchlists, dates.to_day("ts"), "day")
+    # One number orders by count and then by slot, so finding the leader takes no sort.
+    lead = F.col("search_count") * len(SLOTS) - F.col("slot")
     timeline = Window.partitionBy("watchlist_id").orderBy("day")
     leader_before = F.lag("keyword").over(timeline)
     return (
-        top_ranked(listed, ["watchlist_id", "day"], _by_lead(), 1)
+        hand_to_slots(by_day, _first_listings(watchlists))
+        .groupBy("watchlist_id", "day")
+        .agg(F.max_by("slot", lead).alias("slot"))
+        .join(watchlists, "watchlist_id")
+        .withColumn("keyword", F.get("keywords", F.col("slot") - 1))
         .withColumn("ousted", F.nullif(leader_before, F.col("keyword")))
         .withColumn("spell", F.count("ousted").over(timeline))
         .groupBy("watchlist_id", "spell", F.col("keyword").alias("leader"))
@@ -58,16 +64,14 @@ def lead_changes(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
-def _listed_counts(
+def _request_counts(
     searches: DataFrame, watchlists: DataFrame, bucket: Column, name: str
 ) -> DataFrame:
-    """In-scope searches per watchlist, distinct listed keyword and bucket."""
-    slots = used_slots(watchlists).where(~F.col("is_repeat"))
+    """In-scope searches per request and bucket."""
     candidates = scope.having(blank_untracked(searches, watchlists), "keyword")
     counts = scope.count_searches(candidates, "geo", "category", "keyword", bucket.alias(name))
-    listings = slots.select("watchlist_id", "slot", *REQUEST)
-    return request_counts(counts, slots, [name]).join(listings, REQUEST)
+    return request_counts(counts, used_slots(watchlists), [name])
 
 
-def _by_lead() -> list[Column]:
-    return [F.desc("search_count"), F.asc("slot")]
+def _first_listings(watchlists: DataFrame) -> DataFrame:
+    return used_slots(watchlists).where(~F.col("is_repeat"))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.functions.scores import SCORE_COLUMNS, median_of
+from searchtide.functions.scores import SCORE_COLUMNS, median_of_sorted
 from searchtide.operators import series
+from searchtide.operators.columns import evaluate_once
 from searchtide.operators.series import SERIES, days_around, series_values
 from searchtide.operators.skew import spread
 
@@ -27,13 +28,14 @@ def interest_spikes(
 ) -> DataFrame:
     """The values far above the median of the days before, at least half of which must exist."""
     score, baseline = F.col("score"), F.col("baseline")
+    earlier = F.collect_list("score").over(days_around(-baseline_days, -1))
+    values = series_values(history).withColumn("earlier", earlier)
     return (
-        series_values(history)
-        .withColumn("earlier", F.collect_list("score").over(days_around(-baseline_days, -1)))
-        .where(F.size("earlier") * 2 >= baseline_days)
-        .withColumn("baseline", median_of(F.col("earlier")))
+        evaluate_once(values, ordered=F.sort_array("earlier"))
+        .where(F.size("ordered") * 2 >= baseline_days)
+        .withColumn("baseline", median_of_sorted(F.col("ordered")))
         .where((score >= baseline * min_ratio) & (score >= baseline + min_rise))
-        .drop("earlier")
+        .drop("earlier", "ordered")
     )
 
 

@@ -52,9 +52,9 @@ def slots_in(mask: Column) -> Column:
     return F.filter(F.lit(list(SLOTS)), lambda slot: F.bit_get(mask, slot) == 1)
 
 
-def median_of(values: Column) -> Column:
-    """The exact median of a short array without nulls; null if it is empty."""
-    ordered, count = F.sort_array(values), F.size(values)
+def median_of_sorted(ordered: Column) -> Column:
+    """The exact median of a sorted array without nulls; null if it is empty."""
+    count = F.size(ordered)
     lower, upper = (F.get(ordered, F.shiftright(end, 1)) for end in (count - 1, count))
     return (lower.cast("double") + upper) / 2
 

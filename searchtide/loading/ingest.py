@@ -1,9 +1,10 @@
-"""Landing the raw search log as a table that scoring jobs can read by date range."""
+"""Landing the raw search log and the fetched series as tables that can be read by date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
+from searchtide.loading.tables import append_new
 from searchtide.operators.regional import as_dimension
 from searchtide.operators.scope import search_day
 from searchtide.sources.catalog import Namespace, Table
@@ -67,6 +68,17 @@ def landed_log(namespace: Namespace) -> DataFrame:
     return searches
 
 
+def land_series(extracts: DataFrame, namespace: Namespace) -> str:
+    """Add new fetches to a landing folder that is divided by run date, and return its path.
+
+    Fetches that are already there are skipped, so deliveries may overlap or be repeated.
+    """
+    by_run_date = {"as_of": F.col("as_of")}
+    landed = namespace.ensure_table("landed_series", SCHEMAS["series_extracts"], by_run_date)
+    append_new(landed, extracts, ["as_of", "fetch_id"])
+    return namespace.path(landed.name)
+
+
 def _landed_table(namespace: Namespace) -> Table:
     by_day = {"search_day": dates.to_day("ts")}
     return namespace.ensure_table("landed_searches", LANDED_SCHEMA, by_day)

@@ -17,8 +17,12 @@ def upsert_table(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet; stored rows are never rewritten."""
-    table.append(delete_matching(rows, table.read(), keys))
+    """Append the rows whose key is not stored yet; stored rows are never rewritten.
+
+    If the table has partitions, they must follow from ``keys``.
+    """
+    stored = table.read(table.partitions_of(rows) if table.partitions else None)
+    table.append(delete_matching(rows, stored, keys))
 
 
 def row_count(table: Table) -> DataFrame:

@@ -11,6 +11,11 @@ from pyspark import cloudpickle
 # Tasks receive these functions themselves, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A scoring service's window may be this many days shorter or longer than the calendar's. That
+# matters only if one of those days is this many times higher than the rest of the window.
+WINDOW_SLACK_DAYS = 2
+HIGH_EDGE_RATIO = 1.2
+
 
 def group_numbers(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows of ``keys`` from 0; also give one row position for each number."""
@@ -78,20 +83,28 @@ def undo_window_scaling(
     """Put scores, one row per day and one column per series, on the scale of their last window.
 
     A day was last written by the run whose window starts on it, so it is stored relative to the
-    peak of the days up to its window's end. Going back in time, that peak is already known,
-    unless the day was the peak itself. Its height is then chosen so that the week before it
-    continues into the two weeks after. ``days`` ascend and may have gaps.
+    peak of the days up to its window's end. Going back in time, that peak is already known. Two
+    cases are settled by what best continues into the next two weeks: whether a high day at the
+    very edge was inside the window, and how high a day was that was the peak itself.
+
+    ``days`` ascend and may have gaps.
     """
     levels, peak = scores.copy(), np.full(scores.shape[1], float(top_score))
-    window_stops = days.searchsorted(window_ends, side="right")
-    week_starts, fortnight_stops = days.searchsorted(days - 7), days.searchsorted(days + 15)
-    for row in np.flatnonzero(window_ends < days[-1])[::-1]:
-        later_peak = np.fmax.reduce(levels[row + 1 : window_stops[row]], initial=0)
-        peak = np.where(later_peak > 0, later_peak, peak)
+    earliest_ends, latest_ends = window_ends - WINDOW_SLACK_DAYS, window_ends + WINDOW_SLACK_DAYS
+    short_stops, long_stops = days.searchsorted([earliest_ends, latest_ends], side="right")
+    week_starts, fortnight_stops = days.searchsorted([days - 7, days + 15])
+    for row in np.flatnonzero(earliest_ends < days[-1])[::-1]:
+        before, after = scores[week_starts[row] : row], levels[row + 1 : fortnight_stops[row]]
+        later_peak = np.fmax.reduce(levels[row + 1 : short_stops[row]], initial=0)
+        edge_peak = np.fmax.reduce(levels[short_stops[row] : long_stops[row]], initial=0)
+        for column in (edge_peak > HIGH_EDGE_RATIO * later_peak).nonzero()[0]:
+            midway = np.sqrt(later_peak[column] * edge_peak[column])
+            if scores[row, column] * midway / top_score < _median(after[:, column]):
+                later_peak[column] = edge_peak[column]
+        np.minimum(peak, later_peak, out=peak, where=later_peak > 0)
         for column in (scores[row] >= top_score).nonzero()[0]:
-            if before := _median(scores[week_starts[row] : row, column]):
-                after = _median(levels[row + 1 : fortnight_stops[row], column])
-                peak[column] = max(peak[column], top_score * after / before)
+            if usual := _median(before[:, column]):
+                peak[column] = max(peak[column], top_score * _median(after[:, column]) / usual)
         levels[row] *= peak / top_score
     return levels
 

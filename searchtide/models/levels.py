@@ -5,10 +5,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.functions import dates
-from searchtide.functions.scores import SCORE_COLUMNS, TOP_SCORE, median_of
+from searchtide.functions.dates import WINDOW_MONTHS, last_run_covering
+from searchtide.functions.scores import SCORE_COLUMNS, TOP_SCORE, median_of_sorted
 from searchtide.models import kernels
 from searchtide.operators import series
+from searchtide.operators.columns import evaluate_once
 from searchtide.operators.series import SERIES, days_around
 from searchtide.operators.skew import spread
 
@@ -31,7 +32,7 @@ def rescale_history(history: DataFrame) -> DataFrame:
         scores = np.column_stack([rows[name].to_numpy() for name in SCORE_COLUMNS])
         scores = scores.astype(float).clip(0, TOP_SCORE)
         outcomes = {None: scores}
-        for months in dates.WINDOW_MONTHS:
+        for months in WINDOW_MONTHS:
             ends = rows[f"window_end_{months}"].to_numpy()
             outcomes[months] = kernels.undo_window_scaling(scores, days, ends, TOP_SCORE)
         months = min(outcomes, key=lambda length: kernels.roughness(outcomes[length], days))
@@ -41,8 +42,8 @@ def rescale_history(history: DataFrame) -> DataFrame:
         return rows.append_column("rescaled", kernels.list_column(rescaled))
 
     window_ends = {
-        f"window_end_{months}": F.unix_date(dates.last_run_covering(F.col("score_day"), months))
-        for months in dates.WINDOW_MONTHS
+        f"window_end_{months}": F.unix_date(last_run_covering(F.col("score_day"), months))
+        for months in WINDOW_MONTHS
     }
     wide = series.daily_rows(history).withColumns({"day_no": series.day_number(), **window_ends})
     schema = f"{wide.schema.toDDL()}, window_months int, rescaled array<double>"
@@ -65,20 +66,24 @@ def change_points(values: DataFrame, days: int = 21, min_ratio: float = 1.5) ->
     """
     before, after = F.col("before"), F.col("after")
     low, high = F.least("level_before", "level_after"), F.greatest("level_before", "level_after")
-    scatter = _absolute_deviation(before) + _absolute_deviation(after)
-    candidates = (
-        values.select(
-            *SERIES,
-            "score_day",
-            F.collect_list("rescaled").over(days_around(-days, -1)).alias("before"),
-            F.collect_list("rescaled").over(days_around(0, days - 1)).alias("after"),
-        )
+    spans = values.select(
+        *SERIES,
+        "score_day",
+        F.collect_list("rescaled").over(days_around(-days, -1)).alias("earlier"),
+        F.collect_list("rescaled").over(days_around(0, days - 1)).alias("later"),
+    )
+    shifts = (
+        evaluate_once(spans, before=F.sort_array("earlier"), after=F.sort_array("later"))
         .where(F.least(F.size(before), F.size(after)) * 3 >= days * 2)
-        .withColumns({"level_before": median_of(before), "level_after": median_of(after)})
+        .withColumn("level_before", median_of_sorted(before))
+        .withColumn("level_after", median_of_sorted(after))
         .where(high > low * min_ratio)
-        .withColumn("scatter", scatter)
+    )
+    scatter_as_one = _absolute_deviation(F.sort_array(F.concat(before, after)))
+    candidates = (
+        evaluate_once(shifts, scatter=_absolute_deviation(before) + _absolute_deviation(after))
         .where((high - low) * (F.size(before) + F.size(after)) > 2 * F.col("scatter"))
-        .withColumn("gain", _absolute_deviation(F.concat(before, after)) - F.col("scatter"))
+        .withColumn("gain", scatter_as_one - F.col("scatter"))
     )
     fit = F.struct("gain", (-series.day_number()).alias("earliness"))
     return (
@@ -94,9 +99,9 @@ def change_points(values: DataFrame, days: int = 21, min_ratio: float = 1.5) ->
     )
 
 
-def _absolute_deviation(values: Column) -> Column:
-    """The summed distance of values from their median: the upper half less the lower half."""
-    ordered, half = F.sort_array(values), F.shiftright(F.size(values), 1)
+def _absolute_deviation(ordered: Column) -> Column:
+    """The summed distance of sorted values from their median: the upper half less the lower."""
+    half = F.shiftright(F.size(ordered), 1)
     lower, upper = F.slice(ordered, 1, half), F.slice(F.reverse(ordered), 1, half)
     return _sum(upper) - _sum(lower)
 

@@ -49,6 +49,16 @@ def stamp_period(
     return batch.withColumn("mes", label(F.col("as_of") if as_of is None else F.lit(as_of)))
 
 
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in a way that keeps Spark from computing them again.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it,
+    once for every mention. It cannot push one below a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(values)))
+
+
 def stack_histories(by_date: DataFrame, by_region: DataFrame) -> DataFrame:
     """Both history tables as one, told apart by ``dataset``, with the day or month as label."""
     days = by_date.withColumns({"dataset": F.lit("date"), "period_label": F.col("score_date")})

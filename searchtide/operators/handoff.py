@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.csv_text import TYPE_PATTERNS, csv_body, csv_records, whole_number
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS
 from searchtide.layouts import LAYOUTS, Layout
+from searchtide.operators.columns import evaluate_once
 from searchtide.operators.conformance import Rule, first_problem
 from searchtide.operators.fetches import RUN
 from searchtide.operators.skew import spread
@@ -20,9 +21,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     lines = F.col("lines")
     header = F.get(lines, 0)
     is_table = header.isNotNull() & F.forall(lines, lambda line: F.size(line) == F.size(header))
-    # Going through a generator keeps Spark from parsing again for each filter that follows.
     return (
-        files.withColumn("lines", F.explode(F.array(csv_records(F.col("body")))))
+        evaluate_once(files, lines=csv_records(F.col("body")))
         .withColumns(
             {
                 "header": header,

@@ -60,11 +60,8 @@ def interest_by_region(
     )
     slots = used_slots(watchlists)
     shares = in_scope_regions(scoring.request_shares(counts, slots, ["as_of", "geocode"]), places)
-    return (
-        scoring.scale_to_peak(shares, [*REQUEST, "as_of"])
-        .join(slots, REQUEST)
-        .select("watchlist_id", "as_of", "slot", "keyword", "geocode", "geoname", "score")
-    )
+    scored = scoring.hand_to_slots(scoring.scale_to_peak(shares, [*REQUEST, "as_of"]), slots)
+    return scored.select("watchlist_id", "as_of", "slot", "keyword", "geocode", "geoname", "score")
 
 
 def regional_interest(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.scores import peak_score
 from searchtide.operators.scope import in_each_scope, sum_counts
-from searchtide.operators.skew import join_lookup, join_summary
+from searchtide.operators.skew import join_lookup, join_summary, spread
 
 REQUEST = ["scope", "keyword"]
 
@@ -59,6 +59,18 @@ def request_shares(counts: DataFrame, slots: DataFrame, bucket: Sequence[str]) -
     return share_of_scope(hits, scope_totals(counts, bucket), bucket)
 
 
+def hand_to_slots(results: DataFrame, slots: DataFrame) -> DataFrame:
+    """Repeat each request's rows, one per day or region, for every slot that asked for it.
+
+    They travel as one array per slot and are unpacked where the slot's watchlist is, so a
+    popular request fans out on all tasks and whatever follows per watchlist is local.
+    """
+    values = F.struct(*(name for name in results.columns if name not in REQUEST))
+    packed = results.groupBy(*REQUEST).agg(F.collect_list(values).alias("packed"))
+    asked = join_summary(slots.select("watchlist_id", "slot", *REQUEST), packed, REQUEST)
+    return spread(asked, "watchlist_id").select("*", F.inline("packed")).drop("packed")
+
+
 def _divide(counts: DataFrame) -> DataFrame:
     share = F.col("search_count") / F.col("bucket_total")
     return counts.withColumn("share", share).drop("bucket_total")

@@ -32,8 +32,7 @@ def landed_series_scan(
 ) -> DataFrame:
     """Land the fetched series by run date and read back those of listed keywords as one table."""
     extracts, watchlists = read_tables(spark, data_dir, "series_extracts", "watchlists")
-    folder = (namespace or Namespace.scratch(spark)).path("landed_series")
-    files.land_series(extracts, folder)
+    folder = ingest.land_series(extracts, namespace or Namespace.scratch(spark))
     listing = ["watchlist_id", "keyword"]
     listed = used_slots(watchlists).select(*listing)
     return join_lookup(files.scan_series(spark, folder), listed, listing, "left_semi").select(

@@ -106,9 +106,8 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows = self._stored_form(rows)
         if self.clustering:
-            # Rebalancing gathers a bucket into few files, yet splits one that is large.
-            bucket = F.pmod(F.hash(self.clustering.dist_key), F.lit(self.clustering.buckets))
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+            # Rebalancing gathers a key's rows into few files, yet splits a key that is hot.
+            rows = rows.hint("rebalance", self.clustering.dist_key)
         rows.write.insertInto(self.identifier, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose caches are separate.
         self.namespace.spark.catalog.refreshTable(self.identifier)

@@ -55,15 +55,6 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(literal_path(path), wholetext=True).toDF("body")
 
 
-def land_series(extracts: DataFrame, folder: str) -> None:
-    """Write fetched series to a landing folder that is divided by run date.
-
-    Landing a run date again replaces it rather than doubling it; other run dates stay.
-    """
-    writer = extracts.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="as_of")
-
-
 def scan_series(
     spark: SparkSession, folder: str, schema: StructType | str = SCHEMAS["series_extracts"]
 ) -> DataFrame:

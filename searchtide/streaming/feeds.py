@@ -7,7 +7,7 @@ from searchtide.layouts import Layout
 from searchtide.loading.tables import upsert_table
 from searchtide.operators import conformance
 from searchtide.operators.alignment import run_progress
-from searchtide.operators.fetches import FETCH_SERIES, RUN
+from searchtide.operators.fetches import RUN
 from searchtide.operators.handoff import check_files
 from searchtide.operators.skew import join_lookup
 from searchtide.operators.upsert import append_rows, delete_matching, keep_latest
@@ -80,8 +80,7 @@ class RunAssembly(TableSink):
         )
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        arrived = batch.select(*FETCH_SERIES, "fetch_id", "series_ts").distinct()
-        self.points.overwrite(in_epoch(arrived, epoch))
+        self.points.overwrite(in_epoch(batch, epoch))
         same_run_dates = self.points.read(self.points.partitions_of(batch))
         known = join_lookup(same_run_dates, batch.select(*RUN).distinct(), RUN, "left_semi")
         upsert_table(self.status, run_progress(known, self.watchlists), RUN)

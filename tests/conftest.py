@@ -25,18 +25,19 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.maxMetadataStringLength": "1000",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Far from UTC, with a clock change at midnight in the data's range: it must not matter.
-            "spark.sql.session.timeZone": "America/Santiago",
-        },
-    )
+    options = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Far from UTC, with a clock change at midnight in the data's range: it must not matter.
+        "spark.sql.session.timeZone": "America/Santiago",
+    }
+    # Started from another folder, Python workers cannot import the package, as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("elsewhere"))
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

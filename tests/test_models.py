@@ -221,10 +221,10 @@ def planted_levels():
     return truth
 
 
-def as_stored_by_daily_runs(truth, months):
+def as_stored_by_daily_runs(truth, months=0, days=0):
     history = truth.copy()
     for as_of in truth.index:
-        window = truth.loc[as_of - pd.DateOffset(months=months) : as_of]
+        window = truth.loc[as_of - pd.DateOffset(months=months, days=days) : as_of]
         history.loc[window.index] = 100 * window / window.max()
     return history
 
@@ -252,6 +252,12 @@ def test_rescaling_recovers_the_series_that_daily_runs_distorted(spark):
         assert months == 0 or slot == 1 or error(rows.score, rows.truth) > 10
 
 
+def test_a_window_of_thirty_days_leaves_no_false_shift_before_a_spike(spark):
+    history = as_history(spark, {1: as_stored_by_daily_runs(planted_levels(), days=30)})
+    changes = levels.change_points(levels.rescale_history(history))
+    assert bag(changes, "slot", "change_day") == {(3, START + timedelta(150)): 1}
+
+
 def test_rescaling_keeps_every_stored_value_and_peaks_at_a_hundred(spark, odd_dir):
     values = stored_values(odd_dir)
     result = as_pandas(stored.history_rescale(spark, odd_dir))

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtide import BY_REGION, read_table
-from searchtide.loading.ingest import ingest_searches, landed_log
+from searchtide.loading.ingest import ingest_searches, land_series, landed_log
 from searchtide.loading.maintenance import repair_history, write_clustered
 from searchtide.loading.tables import upsert_table
 from searchtide.operators.scope import count_searches, filter_range
 from searchtide.plans.etl import audits, extracts, loads, upkeep
 from searchtide.session import shared_folder
+from searchtide.sources.files import scan_series
 from tests.support import assert_matches_statement, august, bag, frame, physical_plan, search
 
 
@@ -55,10 +56,11 @@ def test_the_landed_log_gives_the_same_scores_as_the_raw_one(spark, odd_dir, nam
     assert_matches_statement(history.toArrow(), job, odd_dir)
 
 
-def test_landing_series_again_doubles_nothing(spark, odd_dir, namespace):
-    job = extracts.landed_series_scan
-    job(spark, odd_dir, namespace=namespace)
-    assert_matches_statement(job(spark, odd_dir, namespace=namespace).toArrow(), job, odd_dir)
+def test_landing_keeps_earlier_fetches_and_doubles_none(spark, namespace):
+    first, second, third = ((fetch_id, 1, august(1), "a") for fetch_id in (1, 2, 3))
+    land_series(frame(spark, "series_extracts", [first, first, second]), namespace)
+    folder = land_series(frame(spark, "series_extracts", [second, third]), namespace)
+    assert bag(scan_series(spark, folder), "fetch_id") == {(1,): 2, (2,): 1, (3,): 1}
 
 
 def test_a_clustered_table_joins_its_staging_twin_without_a_shuffle(spark, odd_dir, namespace):
