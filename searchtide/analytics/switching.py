@@ -3,56 +3,75 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchtide.analytics.estimates import sample_searches
 from searchtide.functions import dates
 from searchtide.functions.scores import peak_score
 from searchtide.operators import scope
 from searchtide.operators.components import connected_components
 from searchtide.operators.skew import join_summary, top_ranked
 from searchtide.operators.watchlists import only_tracked, tracked_keywords
-from searchtide.session import checkpointed
+from searchtide.session import checkpointed, shuffle_width
 
 SWITCH_MINUTES = 30
-SLICE_MINUTES = 120
+
+# Timelines are cut at about this many searches for each shuffle partition.
+CUTS_PER_TASK = 16
+MAX_CUTS = 2**16
 
 # Two keywords are linked by at least this many switches, and one per this many of their searches.
 MIN_LINK_SWITCHES = 2
 SEARCHES_PER_LINK_SWITCH = 100
 
 
-def arrivals(searches: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
+def arrivals(searches: DataFrame, cut_count: int | None = None) -> DataFrame:
     """Count the searches for each ``next_keyword`` by the ``keyword`` they switched from.
 
     ``keyword`` is null for searches that are no switch. Anonymous searches are left out.
-
-    A crawler can make a large part of the log, so a searcher's timeline is never sorted whole.
-    It is cut into slices, and a search near the end of one is also shown to the next, where it
-    can precede others but is not counted again.
     """
-    if slice_minutes < SWITCH_MINUTES:
-        raise ValueError(f"a slice must be at least {SWITCH_MINUTES} minutes long")
-    columns = ["searcher_id", "ts", "keyword"]
-    minute = dates.epoch_minute("ts")
-    home_slice = F.floor(minute / slice_minutes)
-    last_slice = F.floor((minute + SWITCH_MINUTES) / slice_minutes)
-
-    timeline = Window.partitionBy("searcher_id", "slice").orderBy("ts", "search_id")
+    timeline = Window.partitionBy("searcher_id", "piece").orderBy("ts", "search_id")
     previous = F.lag("keyword").over(timeline)
     pause = F.col("ts") - F.lag("ts").over(timeline)
     is_switch = (previous != F.col("keyword")) & (pause <= dates.minutes(SWITCH_MINUTES))
     return (
-        scope.distinct_searches(scope.having(searches, *columns), *columns)
-        .withColumn("slice", F.explode(F.sequence(home_slice, last_slice)))
-        .select(
-            F.when(is_switch, previous).alias("switched_from"),
-            F.col("keyword").alias("next_keyword"),
-            (F.col("slice") == home_slice).alias("is_home"),
-        )
+        timeline_pieces(searches, cut_count)
+        .withColumn("switched_from", F.when(is_switch, previous))
         .where("is_home")
-        .groupBy(F.col("switched_from").alias("keyword"), "next_keyword")
+        .groupBy(F.col("switched_from").alias("keyword"), F.col("keyword").alias("next_keyword"))
         .agg(F.count("*").alias("search_count"))
     )
 
 
+def timeline_pieces(searches: DataFrame, cut_count: int | None = None) -> DataFrame:
+    """The distinct searches of known searchers, each with the ``piece`` of its timeline.
+
+    A crawler can make a large part of the log, even within one second, so a timeline is never
+    sorted whole. It is cut after searches drawn at random from the whole log, which gives busy
+    searchers many cuts and the rest none. A search at a cut also opens the next piece, with
+    ``is_home`` false, so every two neighbours meet in exactly one piece wherever the cuts fall.
+    """
+    cut_count = cut_count or min(CUTS_PER_TASK * shuffle_width(searches.sparkSession), MAX_CUTS)
+    columns = ["searcher_id", "ts", "keyword"]
+    usable, place = scope.having(searches, *columns), F.struct("ts", "search_id")
+    one_in, most_cuts = max(searches.count() // cut_count, 1), 2 * cut_count - 1
+    cuts = (
+        sample_searches(usable.select("searcher_id", "ts", "search_id"), one_in)
+        .limit(most_cuts)
+        .groupBy("searcher_id")
+        .agg(F.sort_array(F.collect_list(place)).alias("cuts"))
+    )
+    rows = scope.distinct_searches(usable, *columns).join(F.broadcast(cuts), "searcher_id", "left")
+
+    # A binary search for the number of cuts that come before the search.
+    rows, home = rows.withColumn("home", F.lit(0)), F.col("home")
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        is_past = F.get("cuts", home + step - 1) < place
+        rows = rows.withColumn("home", F.when(is_past, home + step).otherwise(home))
+    pieces = F.when(F.get("cuts", home) == place, F.array(home, home + 1)).otherwise(F.array(home))
+    return rows.withColumn("piece", F.explode(pieces)).select(
+        "search_id", *columns, "piece", (F.col("piece") == home).alias("is_home")
+    )
+
+
 def related_searches(searches: DataFrame, watchlists: DataFrame, count: int) -> DataFrame:
     """What people most often switch to from each tracked keyword, scored against the first."""
     switches = scope.having(arrivals(searches), "keyword")

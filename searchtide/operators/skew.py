@@ -1,6 +1,7 @@
 """Joins and rankings that stay parallel when one key holds a large part of the rows.
 
 The joins are inner, left, semi or anti joins on equal names, in which null matches null.
+Unlike ``DataFrame.join`` they leave the left side's columns in their order.
 """
 
 from collections.abc import Sequence

@@ -9,7 +9,6 @@ from searchtide.operators import conformance
 from searchtide.operators.alignment import run_progress
 from searchtide.operators.fetches import RUN
 from searchtide.operators.handoff import check_files
-from searchtide.operators.skew import join_lookup
 from searchtide.operators.upsert import append_rows, delete_matching, keep_latest
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
@@ -59,7 +58,7 @@ class RunAssembly(TableSink):
     """Keeps a table that tells which runs have all their keywords and can be loaded.
 
     The days of every fetch are kept by run date. A micro-batch recomputes the status of only
-    the runs that it has rows for.
+    the watchlists and run dates that it has rows for.
     """
 
     def __init__(self, namespace: Namespace, watchlists: DataFrame):
@@ -82,8 +81,9 @@ class RunAssembly(TableSink):
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         self.points.overwrite(in_epoch(batch, epoch))
         same_run_dates = self.points.read(self.points.partitions_of(batch))
-        known = join_lookup(same_run_dates, batch.select(*RUN).distinct(), RUN, "left_semi")
-        upsert_table(self.status, run_progress(known, self.watchlists), RUN)
+        fetched_for = batch.select("watchlist_id").distinct()
+        affected = self.watchlists.join(fetched_for, "watchlist_id", "left_semi")
+        upsert_table(self.status, run_progress(same_run_dates, affected), RUN)
 
     def read(self) -> DataFrame:
         return self.status.read()

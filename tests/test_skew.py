@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtide import BY_DATE, read_table
-from searchtide.analytics.switching import arrivals
+from searchtide.analytics.switching import arrivals, timeline_pieces
 from searchtide.loading import audit
 from searchtide.models.consensus import consensus_series
 from searchtide.operators import running, skew
@@ -45,7 +45,9 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, how):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         salted = skew.join_lookup(lopsided, lookup, ["key"], how)
         assert "Broadcast" not in physical_plan(salted) and "_salt" in physical_plan(salted)
-        assert bag(salted) == bag(lopsided.join(lookup, "key", how))
+        plain = lopsided.join(lookup, "key", how)
+        assert salted.columns == ["id", "key", *plain.columns[2:]]
+        assert bag(salted) == bag(plain, *salted.columns)
 
 
 def test_the_large_side_of_a_salted_join_is_not_broadcast_however_small_it_looks(spark, lopsided):
@@ -127,17 +129,25 @@ def test_consensus_is_the_same_when_popular_requests_stay_spread_out(spark, odd_
     assert_matches_statement(result.toArrow(), fetched.consensus_series, odd_dir)
 
 
-def test_a_crawlers_switches_are_counted_once_across_slices(spark, odd_dir):
+def test_a_crawlers_switches_are_counted_once_across_pieces(spark, odd_dir):
     start = datetime(2023, 8, 1, 0, 29, 59)
     moments = [start + timedelta(minutes=30 * step) for step in range(100)]
     crawl = [search(word, moment, searcher_id=1) for word, moment in zip("ab" * 50, moments)]
-    assert set(bag(arrivals(frame(spark, "searches", crawl * 2)))) == {
+    assert set(bag(arrivals(frame(spark, "searches", crawl * 2), cut_count=20))) == {
         (None, "a", 1),
         ("a", "b", 50),
         ("b", "a", 49),
     }
     searches = read_table(spark, odd_dir, "searches")
-    assert bag(arrivals(searches, slice_minutes=30)) == bag(arrivals(searches, slice_minutes=10**9))
+    assert bag(arrivals(searches, cut_count=1)) == bag(arrivals(searches, cut_count=10_000))
+
+
+def test_a_burst_within_one_instant_is_cut_into_small_pieces(spark, lopsided):
+    searches = lopsided.toDF("search_id", "searcher_id").withColumns(
+        {"ts": F.lit("2023-08-01 12:00:00").cast("timestamp_ntz"), "keyword": F.lit("a")}
+    )
+    sizes = bag(timeline_pieces(searches).where("searcher_id = 0 and is_home"), "piece")
+    assert sizes.total() == 10_000 and max(sizes.values()) < 2_000
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
