@@ -45,9 +45,11 @@ class Loader(ABC):
     def stage(self, feed: Feed) -> DataFrame:
         """Validate the pending loads and put their net effect in staging, over any leftovers.
 
-        Returns the loads' outcomes, for :meth:`publish`. History is not touched.
+        Returns the outcomes that the log lacks, for :meth:`publish`. History is not touched.
         """
-        entries, applied = checkpointed(self._entries(feed)), self._applied_loads(feed)
+        entries = checkpointed(self._entries(feed))
+        logged = self._logged_outcomes(feed, entries)
+        applied = _applied_loads(feed, logged)
         rejected = entries.where(F.col("problem").isNotNull()).select(*LOAD).distinct()
         rows = self._with_keyless_load(entries.where("is_row").withColumn("feed", F.lit(feed.name)))
         winners = (
@@ -58,12 +60,13 @@ class Loader(ABC):
             .agg(F.max("load_id").alias("load_id"))
         )
         self._write_staging(join_lookup(rows, winners, winners.columns, "left_semi"))
-        return (
+        outcomes = (
             entries.groupBy(*LOAD)
             .agg(F.count_if("is_row").alias("row_count"), F.min("problem").alias("error_text"))
             .join(applied, LOAD, "left_anti")
-            .withColumns(_log_columns(feed.name))
         )
+        unlogged = join_summary(outcomes, logged, outcomes.columns, "left_anti")
+        return unlogged.withColumns(_log_columns(feed.name))
 
     @abstractmethod
     def publish(self, outcomes: DataFrame) -> None:
@@ -117,12 +120,11 @@ class Loader(ABC):
             *self.layout.columns, "load_id", "problem", is_row.alias("is_row")
         )
 
-    def _applied_loads(self, feed: Feed) -> DataFrame:
-        """The loads to skip. Rejected and empty ones are not, so that they can be corrected."""
-        applied = self.read_log().where(
-            (F.col("feed") == feed.name) & (F.col("status") == "success") & (F.col("row_count") > 0)
-        )
-        return (applied.limit(0) if feed.reloads else applied).select(*LOAD)
+    def _logged_outcomes(self, feed: Feed, entries: DataFrame) -> DataFrame:
+        """The log from the feed's first load on; older parts are skipped by the scan."""
+        (first_load,) = entries.agg(F.min("load_id")).first()
+        is_recent = F.col("load_id") >= F.lit(first_load)
+        return self.read_log().where((F.col("feed") == feed.name) & is_recent)
 
     def _crash_record(self, feed_name: str, error: Exception) -> DataFrame:
         summary = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
@@ -153,8 +155,7 @@ class ParquetLoader(Loader):
         replaced = staged.select(*self._match_keys).distinct()
         kept = join_lookup(stored, replaced, self._match_keys, "left_anti")
         self.history.overwrite(append_rows(kept, staged))
-        same_outcome = ["feed", *LOAD, "row_count", "error_text"]
-        self._write_log(join_summary(outcomes, self.read_log(), same_outcome, "left_anti"))
+        self._write_log(outcomes)
         self.staging.clear()
 
     def seed(self, history: DataFrame) -> None:
@@ -206,6 +207,12 @@ class WarehouseLoader(Loader):
         self.log.upsert(outcomes)
 
 
+def _applied_loads(feed: Feed, logged: DataFrame) -> DataFrame:
+    """The loads to skip. Rejected and empty ones are not, so that they can be corrected."""
+    took_effect = (F.col("status") == "success") & (F.col("row_count") > 0)
+    return logged.where(took_effect & F.lit(not feed.reloads)).select(*LOAD)
+
+
 def _log_columns(feed_name: str) -> dict[str, Column]:
     return {
         "feed": F.lit(feed_name),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searchtide.functions import dates
 from searchtide.operators.daily import score_window
 from searchtide.operators.scope import arrived_too_late, having
+from searchtide.operators.skew import join_lookup
 from searchtide.operators.upsert import upsert
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
@@ -113,12 +114,17 @@ class SurgeAlerts(TableSink):
 
 
 def surges(counts: DataFrame) -> DataFrame:
-    """The daily counts that are a surge, with ``prior_count``, the sum of the days before."""
-    timeline = Window.partitionBy("geo", "keyword").orderBy(F.unix_date("search_day"))
+    """The stored daily counts that are a surge, with ``prior_count``, the sum of the days before.
+
+    Most keywords never reach the minimum on any day, and are left out before the shuffle.
+    """
+    keys, count = ["geo", "keyword"], F.col("search_count")
+    busy = counts.where(count >= SURGE_MIN_SEARCHES).select(*keys).distinct()
+    timeline = Window.partitionBy(*keys).orderBy(F.unix_date("search_day"))
     prior_days = timeline.rangeBetween(-SURGE_PRIOR_DAYS, -1)
-    count = F.col("search_count")
     return (
-        counts.withColumn("prior_count", F.coalesce(F.sum(count).over(prior_days), F.lit(0)))
+        join_lookup(counts, busy, keys, "left_semi")
+        .withColumn("prior_count", F.coalesce(F.sum(count).over(prior_days), F.lit(0)))
         .where(count >= SURGE_MIN_SEARCHES)
         .where(count * SURGE_PRIOR_DAYS >= F.col("prior_count") * SURGE_FACTOR)
     )
