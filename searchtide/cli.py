@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -19,6 +20,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then write or show its result."""
     options = vars(_parser().parse_args(argv))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, data_dir, **_with_destinations(spark, options))
     if output:

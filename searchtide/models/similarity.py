@@ -21,6 +21,12 @@ from searchtide.operators.series import SERIES
 from searchtide.operators.skew import broadcast_if_small, spread, top_ranked
 from searchtide.session import checkpointed
 
+# With n series there are this many times the square root of n cells.
+CELL_FACTOR = 4
+
+# Calibration looks at this many times the wanted number of neighbours.
+CALIBRATION_DEPTH = 10
+
 # These bound what is sent to every task, and the side of the largest matrix that a task forms.
 MAX_PIVOTS = 16_384
 CALIBRATION_SERIES = 256
@@ -52,21 +58,26 @@ def unit_vectors(history: DataFrame, first: date, last: date, min_values: int) -
 
 
 def nearest_series(
-    vectors: DataFrame, count: int, recall: float = 0.97, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    count: int,
+    recall: float = 0.97,
+    tolerance: float = 0.0,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each vector, ``count`` close ones of other watchlists, with their true correlation.
 
-    About ``recall`` of the truly nearest are among them.
+    About ``recall`` of them are within ``tolerance`` of the correlation that the true neighbour
+    of the same rank has. Even a small tolerance saves most of the search.
     """
     vectors = checkpointed(vectors)
-    cell_count = min(math.isqrt(vectors.count()), MAX_PIVOTS)
+    cell_count = min(CELL_FACTOR * math.isqrt(vectors.count()), MAX_PIVOTS)
     pivots = np.array(_draw(vectors, cell_count, "pivots")["vector"].tolist())
-    members = checkpointed(_in_nearest_cells(vectors, pivots, 1))
-    probes = _probes_needed(members, pivots, count, recall)
+    members = _in_nearest_cells(vectors, pivots, 1)
+    probes = _probes_needed(members, pivots, count, recall, tolerance)
 
-    reserves = _reserves(vectors, count).withColumn("cell", _each_below(F.lit(cell_count)))
+    reserves = _reserves(vectors, count).withColumn("cell", _each_below(F.lit(len(pivots))))
     matches = _match_within_cells(
-        checkpointed(_in_nearest_cells(vectors, pivots, probes)),
+        _in_nearest_cells(vectors, pivots, probes),
         members.join(reserves, SERIES, "left_anti").unionByName(reserves),
         count,
         block_rows,
@@ -93,24 +104,34 @@ def _in_nearest_cells(vectors: DataFrame, pivots: np.ndarray, count: int) -> Dat
         nearest = [kernels.largest_per_row(block @ pivots.T, count) for block in blocks]
         return pd.Series(list(np.concatenate(nearest).astype("int32")))
 
-    return vectors.withColumn("cell", F.explode(nearest_cells("vector")))
+    placed = checkpointed(vectors.withColumn("cell", nearest_cells("vector")))
+    return placed.withColumn("cell", F.explode("cell"))
 
 
-def _probes_needed(members: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
-    """How many of its nearest cells a series must search to find ``recall`` of its neighbours."""
-    trial = _draw(members, CALIBRATION_SERIES, "calibration")
+def _probes_needed(
+    members: DataFrame, pivots: np.ndarray, count: int, recall: float, tolerance: float
+) -> int:
+    """How many of its nearest cells a series must search to fill ``recall`` of its ranks well."""
+    trial, kept = _draw(members, CALIBRATION_SERIES, "calibration"), CALIBRATION_DEPTH * count
 
     def match_trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (kernels.best_matches(trial, batch, count) for batch in batches if len(batch))
+        return (kernels.best_matches(trial, batch, kept) for batch in batches if len(batch))
 
     matches = members.mapInPandas(match_trial, _MATCH_SCHEMA)
-    exact = top_ranked(matches, SERIES, [F.desc("correlation"), "other_cell"], count).collect()
+    exact = (
+        top_ranked(matches, SERIES, [F.desc("correlation"), "other_cell"], kept)
+        .groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_list(F.struct("correlation", "other_cell")), asc=False))
+    )
     closeness = {(row.watchlist_id, row.slot): pivots @ row.vector for row in trial.itertuples()}
-    depths = []
-    for match in exact:
-        to_pivots = closeness[match.watchlist_id, match.slot]
-        depths.append((to_pivots >= to_pivots[match.other_cell]).sum())
-    return math.ceil(np.quantile(depths, recall)) if depths else 1
+    needed = []
+    for watchlist_id, slot, neighbours in exact.collect():
+        correlations, cells = map(np.array, zip(*neighbours))
+        to_pivots = closeness[watchlist_id, slot]
+        found_at = (to_pivots >= to_pivots[cells, None]).sum(axis=1)
+        for rank, best in enumerate(correlations[:count]):
+            needed.append(np.sort(found_at[correlations >= best - tolerance])[rank])
+    return math.ceil(np.quantile(needed, recall)) if needed else 1
 
 
 def _reserves(vectors: DataFrame, count: int) -> DataFrame:

@@ -62,11 +62,15 @@ def similar_series(
     last_day: date = HISTORY_END,
     min_values: int = 60,
     count: int = 5,
+    tolerance: float = 0.03,
 ) -> DataFrame:
-    """For each stored series, find the series in other watchlists that moved most alike."""
+    """For each stored series, find the series in other watchlists that moved most alike.
+
+    A neighbour may be passed over for one whose correlation is up to ``tolerance`` lower.
+    """
     stored = read_table(spark, data_dir, "date_history")
     vectors = similarity.unit_vectors(stored, first_day, last_day, min_values)
-    return similarity.nearest_series(vectors, count)
+    return similarity.nearest_series(vectors, count, tolerance=tolerance)
 
 
 def interest_forecast(

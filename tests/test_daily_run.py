@@ -8,6 +8,7 @@ import pytest
 from searchtide import BY_DATE, ParquetLoader
 from searchtide.loading.daily_run import RetryPolicy
 from searchtide.plans.etl.loads import daily_run
+from searchtide.sources.warehouse import embedded_warehouse
 from tests.odd_tables import RUN_DATES
 from tests.support import assert_matches_statement, bag
 
@@ -48,3 +49,9 @@ def test_runs_survive_a_crash_and_later_starts_load_nothing_twice(
     assert bag(log.where("load_id is null"), "error_text") == {("OSError: disk detached",): 1}
 
     assert_matches_statement(daily_run(spark, odd_dir, **options).toArrow(), daily_run, odd_dir)
+
+
+def test_history_can_be_kept_in_a_warehouse(spark, odd_dir, namespace):
+    with embedded_warehouse(spark) as warehouse:
+        options = {"namespace": namespace, "warehouse": warehouse, "retry": RetryPolicy(retries=0)}
+        assert_matches_statement(daily_run(spark, odd_dir, **options).toArrow(), daily_run, odd_dir)
