@@ -4,6 +4,10 @@ A watermark would let copies through once they are far enough apart, and without
 state store would hold every id ever seen on the executors. The ids are kept in a table instead.
 Copies share their arrival time, so a micro-batch is checked only against the ids of its own
 arrival days, and its cost does not grow with the age of the stream.
+
+Nearly every micro-batch has late searches for each day of the last two months. Rewriting those
+days would cost far more than the batch itself, so its counts are stored beside the earlier ones
+and added up when they are read. No stored row is ever rewritten, so a crash cannot lose one.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchtide.functions import dates
-from searchtide.operators.scope import distinct_searches, having, search_day
+from searchtide.operators.scope import distinct_searches, having, search_day, sum_counts
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
 from searchtide.streaming.sink import in_epoch
@@ -25,7 +29,7 @@ class DailyCounter:
         self.table = namespace.ensure_table(
             name,
             f"search_day date, {group_schema}, search_count bigint, epoch bigint",
-            {"month": dates.month_start("search_day")},
+            {"month": dates.month_start("search_day"), "epoch": F.col("epoch")},
         )
         self.seen = namespace.ensure_table(
             f"{name}_seen",
@@ -33,35 +37,31 @@ class DailyCounter:
             {"month": dates.month_start("arrival_day"), "epoch": F.col("epoch")},
         )
 
-    def read(self, first: dates.Day | None = None, last: dates.Day | None = None) -> DataFrame:
-        """The counts, or only those of a range of days."""
-        if first is None:
-            return self.table.read().drop("epoch")
+    def totals(self) -> DataFrame:
+        """One row per day and group, with all its searches so far."""
+        return sum_counts(self.table.read(), "search_day", *self.groups)
+
+    def parts(self, first: dates.Day, last: dates.Day) -> DataFrame:
+        """The counts of a range of days as stored, one row for each micro-batch that had some."""
         in_months = F.col("month").between(dates.month_start(F.lit(first)), last)
         return self.table.read(in_months & F.col("search_day").between(first, last)).drop("epoch")
 
     def add(self, searches: DataFrame, epoch: int) -> DataFrame:
-        """Count the searches that no earlier epoch brought, and return those searches.
+        """Count the searches that no earlier epoch brought, and return those counts.
 
-        Each count remembers the last epoch added to it, so repeating an epoch changes nothing.
+        An epoch has partitions of its own, so repeating it changes nothing.
         """
-        fresh = checkpointed(in_epoch(self._unseen(having(searches, "ts"), epoch), epoch))
-        self.seen.overwrite(fresh)
-
-        keys = ["search_day", *self.groups]
-        stored = self.table.read(self.table.partitions_of(fresh))
-        added = fresh.select(*keys, F.lit(1).alias("added"))
-        not_yet_added = F.when(F.max("epoch") == epoch, 0).otherwise(F.count("added"))
-        updated = (
-            stored.unionByName(added, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg((F.zeroifnull(F.sum("search_count")) + not_yet_added).alias("search_count"))
-        )
-        self.table.overwrite(in_epoch(updated, epoch))
-        return fresh
+        fresh = checkpointed(self._unseen(having(searches, "ts"), epoch))
+        self.seen.overwrite(in_epoch(fresh, epoch))
+        counts = fresh.groupBy("search_day", *self.groups).agg(F.count("*").alias("search_count"))
+        self.table.overwrite(in_epoch(counts, epoch))
+        return self.table.read(F.col("epoch") == epoch)
 
     def _unseen(self, searches: DataFrame, epoch: int) -> DataFrame:
         arrival_day = dates.to_day("received_at").alias("arrival_day")
+        once = distinct_searches(searches, arrival_day, search_day(), *self.groups)
+        if epoch == 0:
+            return once
         # At most one value per calendar day.
         days = [day for (day,) in searches.select(arrival_day).distinct().collect()]
         seen = self.seen.read(
@@ -69,5 +69,4 @@ class DailyCounter:
             & F.col("arrival_day").isin(days)
             & (F.col("epoch") < epoch)
         )
-        once = distinct_searches(searches, arrival_day, search_day(), *self.groups)
         return once.join(seen.select("search_id"), "search_id", "left_anti")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from searchtide.functions import dates
 from searchtide.operators.daily import score_window
-from searchtide.operators.scope import arrived_too_late, having
-from searchtide.operators.skew import join_lookup
+from searchtide.operators.scope import arrived_too_late, having, sum_counts
+from searchtide.operators.skew import spread
 from searchtide.operators.upsert import upsert
+from searchtide.operators.watchlists import blank_untracked
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
 from searchtide.streaming.counter import DailyCounter
@@ -37,7 +38,7 @@ class DailyCounts(TableSink):
         self.counter.add(batch.where(~arrived_too_late()), epoch)
 
     def read(self) -> DataFrame:
-        return self.counter.read()
+        return self.counter.totals()
 
 
 class DailyInterest(TableSink):
@@ -61,7 +62,8 @@ class DailyInterest(TableSink):
         self.counter.add(batch, epoch)
         today = self._advance_clock(batch)
         if today is not None:
-            counts = self.counter.read(*dates.trailing_bounds(today))
+            month = self.counter.parts(*dates.trailing_bounds(today))
+            counts = blank_untracked(month, self.watchlists)
             self.scores.overwrite(score_window(counts, self.watchlists, today, months=1))
 
     def read(self) -> DataFrame:
@@ -95,8 +97,8 @@ class SurgeAlerts(TableSink):
         )
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        fresh = self.counter.add(having(batch, "geo", "keyword"), epoch)
-        first, last = fresh.agg(F.min("search_day"), F.max("search_day")).first()
+        added = self.counter.add(having(batch, "geo", "keyword"), epoch)
+        first, last = added.agg(F.min("search_day"), F.max("search_day")).first()
         if first is not None:
             self._reassess(first, last + timedelta(SURGE_PRIOR_DAYS))
 
@@ -105,7 +107,7 @@ class SurgeAlerts(TableSink):
 
     def _reassess(self, first: date, last: date) -> None:
         affected = F.col("search_day").between(first, last)
-        counts = self.counter.read(first - timedelta(SURGE_PRIOR_DAYS), last)
+        counts = self.counter.parts(first - timedelta(SURGE_PRIOR_DAYS), last)
         standing = checkpointed(surges(counts).where(affected))
         standing = standing.withColumn("withdrawn", F.lit(False))
         stored = self.alerts.read(F.col("month").between(first.replace(day=1), last))
@@ -114,16 +116,15 @@ class SurgeAlerts(TableSink):
 
 
 def surges(counts: DataFrame) -> DataFrame:
-    """The stored daily counts that are a surge, with ``prior_count``, the sum of the days before.
+    """The days that are a surge, with ``prior_count``, the sum of the days before.
 
-    Most keywords never reach the minimum on any day, and are left out before the shuffle.
+    A day's count may come in several parts. Adding them up shares a shuffle with the window.
     """
     keys, count = ["geo", "keyword"], F.col("search_count")
-    busy = counts.where(count >= SURGE_MIN_SEARCHES).select(*keys).distinct()
     timeline = Window.partitionBy(*keys).orderBy(F.unix_date("search_day"))
     prior_days = timeline.rangeBetween(-SURGE_PRIOR_DAYS, -1)
     return (
-        join_lookup(counts, busy, keys, "left_semi")
+        sum_counts(spread(counts, *keys), *keys, "search_day")
         .withColumn("prior_count", F.coalesce(F.sum(count).over(prior_days), F.lit(0)))
         .where(count >= SURGE_MIN_SEARCHES)
         .where(count * SURGE_PRIOR_DAYS >= F.col("prior_count") * SURGE_FACTOR)

@@ -1,7 +1,7 @@
 """Streaming jobs give their batch result however the input is cut, stopped and restarted."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,3 +90,15 @@ def test_late_searches_in_the_month_before_withdraw_an_alert(spark, namespace):
     sink.absorb(frame(spark, "searches", late), 1)
     assert bag(sink.read()) == {("AR", "a", date(2023, 7, 25), 12, 0): 1}
     assert bag(sink.alerts.read().where("withdrawn"), "search_day") == {(august(1),): 1}
+
+
+def test_counting_late_searches_rewrites_no_stored_counts(spark, namespace):
+    sink, first = DailyCounts(namespace), search("a", august(1))
+    late = {**search("a", august(1)), "received_at": datetime(2023, 8, 20)}
+
+    sink.absorb(frame(spark, "searches", [first]), 0)
+    stored_files = set(sink.read().inputFiles())
+    sink.absorb(frame(spark, "searches", [first, late]), 1)
+
+    assert bag(sink.read(), "search_day", "search_count") == {(august(1), 2): 1}
+    assert stored_files < set(sink.read().inputFiles())
