@@ -5,11 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from searchtide.loading.daily_run import RetryPolicy
 from searchtide.plans.registry import all_jobs
 from searchtide.session import build_session, shared_folder
 from searchtide.sources.catalog import Namespace
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, data_dir, **_with_destinations(spark, options))
+    result = job(spark, data_dir, **_as_arguments(spark, options))
     if output:
         result.write.parquet(output)
     else:
@@ -63,6 +64,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--location", help="its folder (default: in the shared folder)")
     elif parameter.name == "warehouse":
         command.add_argument("--warehouse", type=Path, help="JSON file of url, schema and options")
+    elif parameter.name == "retry":
+        retries, delay = parameter.default.retries, parameter.default.delay
+        command.add_argument("--retries", type=int, default=retries, help="default: %(default)s")
+        command.add_argument("--retry-delay", type=_seconds, default=delay, help="in seconds")
     elif parameter.annotation in forms:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
@@ -76,9 +81,15 @@ def _or_none(parse: Callable[[str], object]) -> Callable[[str], object]:
     return lambda text: parse(text) if text else None
 
 
-def _with_destinations(spark: SparkSession, options: dict) -> dict:
-    """Turn the options that name a namespace or a warehouse into the objects that jobs take."""
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _as_arguments(spark: SparkSession, options: dict) -> dict:
+    """Turn the options for retries, a namespace or a warehouse into the objects that jobs take."""
     options = dict(options)
+    if "retries" in options:
+        options["retry"] = RetryPolicy(options.pop("retries"), options.pop("retry_delay"))
     name, location = options.pop("namespace", None), options.pop("location", None)
     if name or location:
         name = name or "searchtide"

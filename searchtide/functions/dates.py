@@ -103,11 +103,6 @@ def minute_of_day(moment: Column | str) -> Column:
     return F.hour(moment) * 60 + F.minute(moment)
 
 
-def epoch_minute(moment: Column | str) -> Column:
-    """Whole minutes since the start of 1970."""
-    return F.unix_date(to_day(moment)).cast("bigint") * DAY_MINUTES + minute_of_day(moment)
-
-
 def hour_start(moment: Column | str) -> Column:
     """The first instant of the hour that holds ``moment``."""
     return midnight(to_day(moment)) + minutes(F.hour(moment) * 60)

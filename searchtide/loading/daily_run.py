@@ -22,6 +22,12 @@ from searchtide.sources.inputs import read_table
 
 logger = logging.getLogger(__name__)
 
+# The tasks of a daily run, in order.
+TASKS = ("extract_region", "extract_date", "load_region", "load_date")
+
+# Told a task's name when it is over, with its last error if it failed for good.
+Notifier = Callable[[str, Exception | None], None]
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -97,15 +103,29 @@ def run_daily(
     date_loader: Loader,
     run_dates: Sequence[date] | None = None,
     retry: RetryPolicy = RetryPolicy(),
+    notify: Notifier | None = None,
 ) -> None:
     """Run the four tasks for some run dates, by default for all that have been fetched.
 
     The loaders say where history is kept, in Parquet or in a warehouse. A history table that is
-    still empty starts from the one in ``data_dir``.
+    still empty starts from the one in ``data_dir``. A task that fails for good ends the run.
     """
     regions = DatasetTasks(REGION_EXTRACT, region_loader, data_dir, handoff_folder, run_dates)
     days = DatasetTasks(DATE_EXTRACT, date_loader, data_dir, handoff_folder, run_dates)
-    retry.run("extract_region", regions.extract)
-    retry.run("extract_date", days.extract)
-    retry.run("load_region", regions.load)
-    retry.run("load_date", days.load)
+    for name, task in zip(TASKS, [regions.extract, days.extract, regions.load, days.load]):
+        try:
+            retry.run(name, task)
+        except Exception as error:
+            _report(notify, name, error)
+            raise
+        _report(notify, name, None)
+
+
+def _report(notify: Notifier | None, task: str, error: Exception | None) -> None:
+    """A notice that cannot be delivered must not change the outcome of the run."""
+    if notify is None:
+        return
+    try:
+        notify(task, error)
+    except Exception:
+        logger.exception("could not report the outcome of task %s", task)

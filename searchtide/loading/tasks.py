@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
-from searchtide.loading.daily_run import RetryPolicy
+from searchtide.loading.daily_run import TASKS, RetryPolicy
 from searchtide.loading.tables import append_new
 from searchtide.operators.skew import top_ranked
 from searchtide.operators.watchlists import daily_runs
 from searchtide.sources.catalog import Namespace
 
-# The tasks of a daily run, in order.
-TASKS = ("extract_region", "extract_date", "load_region", "load_date")
-
 TASK_RUN = ["watchlist_id", "run_date", "task"]
 
 

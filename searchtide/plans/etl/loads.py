@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtide.functions import dates
 from searchtide.layouts import BY_DATE, BY_REGION, Layout
 from searchtide.loading import backfill, feeds, ingest, maintenance
-from searchtide.loading.daily_run import RetryPolicy, run_daily
+from searchtide.loading.daily_run import Notifier, RetryPolicy, run_daily
 from searchtide.loading.loader import ParquetLoader, WarehouseLoader
 from searchtide.operators import alignment, daily, regional
 from searchtide.operators.columns import stack_histories, stamp_period
@@ -34,6 +34,7 @@ def daily_run(
     namespace: Namespace | None = None,
     warehouse: Warehouse | None = None,
     retry: RetryPolicy = RetryPolicy(),
+    notify: Notifier | None = None,
 ) -> DataFrame:
     """The scheduled job: extract by region and by date, hand over as CSV and load both tables.
 
@@ -45,7 +46,7 @@ def daily_run(
         WarehouseLoader(warehouse, layout) if warehouse else ParquetLoader(namespace, layout)
         for layout in (BY_REGION, BY_DATE)
     )
-    run_daily(data_dir, namespace.path("handoff"), by_region, by_date, run_dates, retry)
+    run_daily(data_dir, namespace.path("handoff"), by_region, by_date, run_dates, retry, notify)
     return stack_histories(by_date.read(), by_region.read())
 
 

@@ -1,9 +1,11 @@
 """The scheduled job: task order, retries and resuming. The crashes are made up for the tests."""
 
 import logging
+import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from searchtide import BY_DATE, ParquetLoader
 from searchtide.loading.daily_run import RetryPolicy
@@ -55,3 +57,17 @@ def test_history_can_be_kept_in_a_warehouse(spark, odd_dir, namespace):
     with embedded_warehouse(spark) as warehouse:
         options = {"namespace": namespace, "warehouse": warehouse, "retry": RetryPolicy(retries=0)}
         assert_matches_statement(daily_run(spark, odd_dir, **options).toArrow(), daily_run, odd_dir)
+
+
+def test_each_outcome_is_reported_even_if_reporting_fails(spark, odd_dir, namespace, tmp_path):
+    data_dir = tmp_path / "without_series"
+    shutil.copytree(odd_dir, data_dir, ignore=shutil.ignore_patterns("series_extracts.parquet"))
+    notices = []
+
+    def notify(task, error):
+        notices.append((task, error))
+        raise ConnectionError("the mail server is down")
+
+    with pytest.raises(AnalysisException, match="series_extracts") as failure:
+        daily_run(spark, str(data_dir), namespace=namespace, retry=RetryPolicy(0), notify=notify)
+    assert notices == [("extract_region", None), ("extract_date", failure.value)]
