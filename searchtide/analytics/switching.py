@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.analytics.estimates import sample_searches
 from searchtide.functions import dates
 from searchtide.functions.scores import peak_score
 from searchtide.operators import scope
@@ -14,7 +13,7 @@ from searchtide.session import checkpointed, shuffle_width
 
 SWITCH_MINUTES = 30
 
-# Timelines are cut at about this many searches for each shuffle partition.
+# Timelines are cut at this many searches for each shuffle partition. The cuts are broadcast.
 CUTS_PER_TASK = 16
 MAX_CUTS = 2**16
 
@@ -52,18 +51,12 @@ def timeline_pieces(searches: DataFrame, cut_count: int | None = None) -> DataFr
     cut_count = cut_count or min(CUTS_PER_TASK * shuffle_width(searches.sparkSession), MAX_CUTS)
     columns = ["searcher_id", "ts", "keyword"]
     usable, place = scope.having(searches, *columns), F.struct("ts", "search_id")
-    one_in, most_cuts = max(searches.count() // cut_count, 1), 2 * cut_count - 1
-    cuts = (
-        sample_searches(usable.select("searcher_id", "ts", "search_id"), one_in)
-        .limit(most_cuts)
-        .groupBy("searcher_id")
-        .agg(F.sort_array(F.collect_list(place)).alias("cuts"))
-    )
-    rows = scope.distinct_searches(usable, *columns).join(F.broadcast(cuts), "searcher_id", "left")
+    cuts = F.broadcast(_draw_cuts(usable, cut_count))
+    rows = scope.distinct_searches(usable, *columns).join(cuts, "searcher_id", "left")
 
     # A binary search for the number of cuts that come before the search.
     rows, home = rows.withColumn("home", F.lit(0)), F.col("home")
-    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
         is_past = F.get("cuts", home + step - 1) < place
         rows = rows.withColumn("home", F.when(is_past, home + step).otherwise(home))
     pieces = F.when(F.get("cuts", home) == place, F.array(home, home + 1)).otherwise(F.array(home))
@@ -120,3 +113,16 @@ def keyword_topics(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     return join_summary(topics, others, ["topic"], "left").select(
         "keyword", "topic", (F.zeroifnull("other_members") + 1).alias("topic_size")
     )
+
+
+def _draw_cuts(searches: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` searches, the first by hash in each of as many lots, listed by searcher."""
+    # No two 64-bit ids have the same hash, so all three values come from one search.
+    draw = F.xxhash64("search_id")
+    drawn = [F.min_by(name, draw).alias(name) for name in ("searcher_id", "ts", "search_id")]
+    return (
+        searches.groupBy(F.pmod(draw, F.lit(count)))
+        .agg(*drawn)
+        .groupBy("searcher_id")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "search_id"))).alias("cuts"))
+    )

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from searchtide.functions.text import quoted
 from searchtide.session import shared_folder
+from searchtide.sources.inputs import literal_path
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,11 @@ class Table:
             stored = stored.where(condition)
         return stored.select(*map(quoted, self.schema.names))
 
+    def read_unbucketed(self) -> DataFrame:
+        """The stored rows in even splits; :meth:`read` may give a task a whole bucket."""
+        folder = literal_path(self.namespace.path(self.name))
+        return self.namespace.spark.read.schema(self.schema).parquet(folder)
+
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition for :meth:`read` that selects the partitions which ``rows`` belong to.
 
@@ -106,8 +112,13 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows = self._stored_form(rows)
         if self.clustering:
-            # Rebalancing gathers a key's rows into few files, yet splits a key that is hot.
-            rows = rows.hint("rebalance", self.clustering.dist_key)
+            # Ranges gather a key's rows into few files, yet split a hot key, even of equal rows.
+            tie_break = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
+            rows = (
+                rows.withColumn("_tie_break", tie_break)
+                .repartitionByRange(quoted(self.clustering.dist_key), "_tie_break")
+                .drop("_tie_break")
+            )
         rows.write.insertInto(self.identifier, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose caches are separate.
         self.namespace.spark.catalog.refreshTable(self.identifier)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import count
 
@@ -80,6 +81,18 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings that are otherwise at their defaults for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def _close(left, right):
     if left is None or right is None:
         return left is right

@@ -1,7 +1,6 @@
 """The paths that large or lopsided data takes give the same results as the plain ones."""
 
 import random
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -18,18 +17,14 @@ from searchtide.operators.watchlists import blank_untracked
 from searchtide.plans.etl import audits
 from searchtide.plans.insight import fetched
 from searchtide.sources.inputs import read_tables
-from tests.support import assert_matches_statement, bag, frame, physical_plan, search
-
-
-@contextmanager
-def session_settings(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+from tests.support import (
+    assert_matches_statement,
+    bag,
+    frame,
+    physical_plan,
+    search,
+    session_settings,
+)
 
 
 @pytest.fixture

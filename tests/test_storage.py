@@ -11,7 +11,15 @@ from searchtide.operators.scope import count_searches, filter_range
 from searchtide.plans.etl import audits, extracts, loads, upkeep
 from searchtide.session import shared_folder
 from searchtide.sources.files import scan_series
-from tests.support import assert_matches_statement, august, bag, frame, physical_plan, search
+from tests.support import (
+    assert_matches_statement,
+    august,
+    bag,
+    frame,
+    physical_plan,
+    search,
+    session_settings,
+)
 
 
 @pytest.mark.parametrize(
@@ -71,6 +79,17 @@ def test_a_clustered_table_joins_its_staging_twin_without_a_shuffle(spark, odd_d
     assert "Exchange" not in physical_plan(joined)
 
 
+def test_a_hot_bucket_is_written_and_read_by_several_tasks(spark, namespace):
+    one_row = frame(spark, "region_history", [(1, "Salta", "AR-A")]).first().asDict()
+    copies = spark.range(8_000, numPartitions=8).withColumns(
+        {name: F.lit(value) for name, value in one_row.items()}
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = write_clustered(copies, namespace, BY_REGION, 4)
+    rows_per_task = bag(table.read_unbucketed(), F.spark_partition_id())
+    assert rows_per_task.total() == 8_000 and max(rows_per_task.values()) <= 4_000
+
+
 def test_repair_accounts_for_every_row_and_finds_nothing_the_second_time(spark, odd_dir):
     history = read_table(spark, odd_dir, "date_history")
     repaired, removed = repair_history(history)
