@@ -7,6 +7,7 @@ from searchtide.functions import dates
 from searchtide.functions.scores import peak_score
 from searchtide.operators import scope
 from searchtide.operators.components import connected_components
+from searchtide.operators.running import count_below
 from searchtide.operators.skew import join_summary, top_ranked
 from searchtide.operators.watchlists import only_tracked, tracked_keywords
 from searchtide.session import checkpointed, shuffle_width
@@ -53,12 +54,7 @@ def timeline_pieces(searches: DataFrame, cut_count: int | None = None) -> DataFr
     usable, place = scope.having(searches, *columns), F.struct("ts", "search_id")
     cuts = F.broadcast(_draw_cuts(usable, cut_count))
     rows = scope.distinct_searches(usable, *columns).join(cuts, "searcher_id", "left")
-
-    # A binary search for the number of cuts that come before the search.
-    rows, home = rows.withColumn("home", F.lit(0)), F.col("home")
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        is_past = F.get("cuts", home + step - 1) < place
-        rows = rows.withColumn("home", F.when(is_past, home + step).otherwise(home))
+    rows, home = count_below(rows, "cuts", place, cut_count), F.col("below")
     pieces = F.when(F.get("cuts", home) == place, F.array(home, home + 1)).otherwise(F.array(home))
     return rows.withColumn("piece", F.explode(pieces)).select(
         "search_id", *columns, "piece", (F.col("piece") == home).alias("is_home")

@@ -85,6 +85,6 @@ def _fit_spread_out(points: DataFrame, sweeps: int) -> DataFrame:
     levels = mean_levels(points.withColumn("offset", F.lit(0.0)))
     offset = F.avg(F.col("log_score") - F.col("level")).alias("offset")
     for _ in range(sweeps - 1):
-        offsets = join_lookup(points, checkpointed(levels), _DAY).groupBy(*_FETCH).agg(offset)
+        offsets = join_lookup(points, levels, _DAY).groupBy(*_FETCH).agg(offset)
         levels = mean_levels(join_lookup(points, offsets, _FETCH))
     return levels

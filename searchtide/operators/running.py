@@ -50,10 +50,10 @@ def fold_preceding(
         return rows.withColumns(_over(folds, _preceding(keys, order)))
 
     piece_keys = [*keys, "_piece"]
-    piece = F.size(F.filter(F.lit(list(cuts)), lambda cut: cut < order))
+    numbered = count_below(rows.withColumn("_cuts", F.lit(sorted(cuts))), "_cuts", order, len(cuts))
     is_last = F.lead(order).over(Window.partitionBy(*piece_keys).orderBy(order)).isNull()
     pieces = checkpointed(
-        rows.withColumn("_piece", piece).withColumns(
+        numbered.select(*rows.columns, F.col("below").alias("_piece")).withColumns(
             {**_over(folds, _preceding(piece_keys, order)), "_is_last": is_last}
         )
     )
@@ -92,6 +92,19 @@ def cut_points(
     return sorted(set(join_summary(steps, overlong, keys, "left_semi").agg(quantiles).first()[0]))
 
 
+def count_below(rows: DataFrame, cuts: str, value: Column, max_cuts: int) -> DataFrame:
+    """Add ``below``: how many values of the sorted array ``cuts`` are less than ``value``.
+
+    This is a binary search with one column expression per step, which Spark compiles; filtering
+    the array would interpret a comparison for every cut. A null array counts as empty.
+    """
+    rows, below = rows.withColumn("below", F.lit(0)), F.col("below")
+    for step in (2**power for power in reversed(range(max_cuts.bit_length()))):
+        is_past = F.get(cuts, below + step - 1) < value
+        rows = rows.withColumn("below", F.when(is_past, below + step).otherwise(below))
+    return rows
+
+
 def _preceding(keys: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -1,6 +1,7 @@
 """The paths that large or lopsided data takes give the same results as the plain ones."""
 
 import random
+from bisect import bisect_left
 from datetime import datetime, timedelta
 
 import pytest
@@ -104,6 +105,13 @@ def test_a_ranking_is_cut_before_the_shuffle(lopsided):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("cuts", [[5], [1, 3], [0, 2, 4, 6], [1, 2, 3, 4, 5, 6, 7]])
+def test_a_value_is_placed_among_any_number_of_cuts(spark, cuts):
+    values = spark.range(9).withColumn("cuts", F.lit(cuts))
+    placed = running.count_below(values, "cuts", F.col("id"), len(cuts))
+    assert set(bag(placed, "id", "below")) == {(n, bisect_left(cuts, n)) for n in range(9)}
+
+
 def test_only_overlong_groups_are_cut(lopsided):
     assert running.cut_points(lopsided, ["key"], "id", max_group_rows=10_000) == []
     cuts = running.cut_points(lopsided, ["key"], "id", max_group_rows=9_999)
