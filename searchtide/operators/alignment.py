@@ -22,7 +22,7 @@ _RUN_REGION = [*RUN, "geoname"]
 def slot_scores() -> list[Column]:
     """Aggregates that move each row's ``score`` into the column of its ``slot``."""
     return [
-        F.max(F.when(F.col("slot") == slot, F.col("score"))).alias(name)
+        F.expr(f"max(CASE WHEN slot = {slot} THEN score END) AS {name}")
         for slot, name in SCORE_COLUMN_OF.items()
     ]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.scores import SCORE_COLUMNS, on_scale
 from searchtide.layouts import Layout
 
-SMALLINT_RANGE = (-32768, 32767)
+SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
 class Rule(NamedTuple):
@@ -48,7 +48,7 @@ def first_problem(rules: list[Rule]) -> Column:
 
 def narrow_scores(rows: DataFrame) -> DataFrame:
     """Give the scores their stored type. One that does not fit becomes null, so check first."""
-    return rows.withColumns({name: F.col(name).try_cast("smallint") for name in SCORE_COLUMNS})
+    return rows.withColumns({name: F.expr(f"try_cast({name} AS short)") for name in SCORE_COLUMNS})
 
 
 def conform_types(rows: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
@@ -89,4 +89,4 @@ def rule_breaches(batches: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _fits_smallint(name: str) -> Column:
-    return F.col(name).between(*SMALLINT_RANGE)
+    return F.expr(f"{name} >= {SMALLINT_MIN} AND {name} <= {SMALLINT_MAX}")

@@ -41,7 +41,8 @@ def all_slots(watchlists: DataFrame) -> DataFrame:
     Adds ``slot`` and ``keyword``; ``scope``, the struct of geo and category; ``used_mask``, the
     set of all used slots; and ``is_repeat``, true if an earlier slot has the same keyword.
     """
-    used_mask = sum(F.when(slot_keyword(slot).isNull(), 0).otherwise(1 << slot) for slot in SLOTS)
+    bits = (f"if(get(keywords, {slot - 1}) IS NULL, 0, {1 << slot})" for slot in SLOTS)
+    used_mask = F.expr(" + ".join(bits))
     slot = F.col("position") + 1
     return (
         watchlists.withColumns({"scope": F.struct("geo", "category"), "used_mask": used_mask})

@@ -8,6 +8,7 @@ one writer at a time.
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,18 @@ class Table:
         return f"{quoted(self.namespace.name)}.{quoted(self.name)}"
 
     def create_if_missing(self) -> "Table":
-        """Register the table, adopting any files that are already in its folder."""
+        """Register the table, adopting any files that are already in its folder.
+
+        A table of the same name that lives elsewhere is refused rather than written to.
+        """
         spark = self.namespace.spark
+        location = _make_folder(spark, self.namespace.path(self.name))
         if not spark.catalog.tableExists(self.identifier):
-            spark.sql(self._definition(_make_folder(spark, self.namespace.path(self.name))))
+            spark.sql(self._definition(location))
             if self.partitions:
                 spark.catalog.recoverPartitions(self.identifier)
+        elif urlsplit(registered := self._registered_location()) != urlsplit(location):
+            raise ValueError(f"{self.identifier} is already kept at {registered!r}, not {location}")
         return self
 
     def read(self, condition: Column | None = None) -> DataFrame:
@@ -60,7 +67,7 @@ class Table:
         stored = self.namespace.spark.table(self.identifier)
         if condition is not None:
             stored = stored.where(condition)
-        return stored.select(*map(quoted, self.schema.names))
+        return stored.selectExpr(*map(quoted, self.schema.names))
 
     def read_unbucketed(self) -> DataFrame:
         """The stored rows in even splits; :meth:`read` may give a task a whole bucket."""
@@ -101,13 +108,23 @@ class Table:
             raise ValueError(f"{self.identifier} is partitioned and cannot be cleared")
         self.overwrite(self._no_rows())
 
+    def _registered_location(self) -> str:
+        details = self.namespace.spark.sql(f"DESCRIBE EXTENDED {self.identifier}").collect()
+        return {name: value for name, value, _ in details}.get("Location", "")
+
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.namespace.spark.range(1).select(*nulls).limit(0)
+        nulls = (
+            f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+            for column in self.schema
+        )
+        return self.namespace.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        data = [quoted(name) for name in self.schema.names if name not in self.partitions]
-        return rows.select(*data, *(value.alias(name) for name, value in self.partitions.items()))
+        """The data columns followed by the partition columns, as an insert expects them."""
+        data = [name for name in self.schema.names if name not in self.partitions]
+        if self.partitions:
+            rows = rows.withColumns(dict(self.partitions))
+        return rows.selectExpr(*map(quoted, [*data, *self.partitions]))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows = self._stored_form(rows)

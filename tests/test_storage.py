@@ -1,5 +1,7 @@
 """Stored tables: their layout, and jobs that may be run again without harm."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +109,13 @@ def test_an_upsert_keeps_the_other_rows_of_the_null_partition(spark, namespace):
     assert set(bag(table.read())) == {(1, 1), (2, 0), (3, 0), (None, 0), (None, 1)}
 
 
+def test_a_table_of_the_same_name_in_another_folder_is_left_alone(namespace, tmp_path):
+    namespace.ensure_table("numbers", "value int")
+    namespace.ensure_table("numbers", "value int")
+    with pytest.raises(ValueError, match="already kept at"):
+        replace(namespace, location=str(tmp_path / "other")).ensure_table("numbers", "value int")
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
