@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.llm.decontamination import decontaminate
+from searchtide.llm.jaccard_join import similarity_classes
 from searchtide.llm.line_dedup import remove_boilerplate
 from searchtide.llm.quality_rules import apply_rules
 from searchtide.llm.sharding import assign_shards, text_size
+from searchtide.llm.substring_dedup import remove_repeats
 from searchtide.llm.tables import read_corpus_table
 
 
@@ -48,3 +51,33 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, and from which items."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return decontaminate(documents, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated 400-byte passages are removed."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    classes = similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id")
