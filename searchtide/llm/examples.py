@@ -1,8 +1,10 @@
 """Drawing the bounded samples on which classifiers are fitted."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.llm.batches import Kernel, annotate
 from searchtide.llm.frames import settled
 from searchtide.operators.skew import spread
 
@@ -32,6 +34,13 @@ def labelled_sample(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
+        .agg(F.make_valid_utf8(F.min("text")).alias("text"))
     )
     return spread(examples.select("text", "label").distinct(), "text")
+
+
+def collect_described(sample: DataFrame, kernel: Kernel, schema: str, *inputs: str) -> pa.Table:
+    """Fetch a sample in a fixed order, with what ``kernel`` makes of each text in place of it."""
+    described = annotate(sample, kernel, schema, "text", *inputs)
+    examples = described.withColumn("text_hash", F.xxhash64("text")).drop("text").toArrow()
+    return examples.sort_by([("text_hash", "ascending"), ("label", "ascending")])

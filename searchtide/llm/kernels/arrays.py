@@ -15,6 +15,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where rows of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype="int64")])

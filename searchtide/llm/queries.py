@@ -4,12 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.llm.decontamination import decontaminate
+from searchtide.llm.examples import in_fold
 from searchtide.llm.jaccard_join import similarity_classes
+from searchtide.llm.language_id import fit_languages, identify_languages
 from searchtide.llm.line_dedup import remove_boilerplate
+from searchtide.llm.quality_classifier import fit_quality, grade_documents, label_grade
 from searchtide.llm.quality_rules import apply_rules
 from searchtide.llm.sharding import assign_shards, text_size
 from searchtide.llm.substring_dedup import remove_repeats
 from searchtide.llm.tables import read_corpus_table
+from searchtide.llm.tokenization import encode, load_tokenizer
+from searchtide.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each text as SentencePiece ids, and whether decoding them gives the text back."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode(documents, load_tokenizer(model), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability of being toxic, with a fifth of the labels held out for testing."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's expected grade and its chance of being no junk, with a fifth held out."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
+    ratings = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return grade_documents(documents, fit_quality(documents, ratings, label_grade())).select(
+        "doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "kept"
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language, with a quarter of the documents held out for testing."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
+    return identify_languages(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy"
+    )
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:

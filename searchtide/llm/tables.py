@@ -9,6 +9,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
 }
+DOCUMENT_COLUMNS = [field.split()[0] for field in SCHEMAS["documents"].split(", ")]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
