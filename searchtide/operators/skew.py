@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from searchtide.functions.text import quoted
-from searchtide.session import broadcast_limit, checkpointed, shuffle_width
+from searchtide.session import broadcast_limit, checkpointed, planned_bytes, shuffle_width
 
 MAX_HOT_KEYS = 2_000
 
@@ -109,8 +109,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _planner_broadcasts(frame: DataFrame) -> bool:
     """Whether Spark's own estimate already puts ``frame`` within the broadcast threshold."""
-    planned_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return planned_bytes <= broadcast_limit(frame.sparkSession)
+    return planned_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def _value_bytes(column: StructField) -> Column:

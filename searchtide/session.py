@@ -2,12 +2,17 @@
 
 import re
 import tempfile
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchtide.sources.inputs import literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+RUNAWAY_ESTIMATE = 10**200
+
 # Results depend on none of these; the jobs also run in a session built elsewhere.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,9 +64,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of ``frame``."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    A checkpoint keeps its plan's size estimate, which every self-join squares, so in a loop that
+    number alone would stall the planner. A written table starts again from its true size.
+    """
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    if planned_bytes(frame) < RUNAWAY_ESTIMATE:
+        return frame.checkpoint()
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
