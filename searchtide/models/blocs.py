@@ -1,67 +1,71 @@
-"""Grouping each watchlist's regions into blocs with similar interest."""
+"""Grouping each watchlist's regions into blocs with similar interest, by k-means.
+
+Every step is an aggregate keyed by watchlist and cluster, and a join of the few centres back to the
+regions. The method is the same whether a watchlist has ten regions or a billion.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.scores import SCORE_COLUMNS
-from searchtide.models import kernels
 from searchtide.operators.scope import having
-from searchtide.operators.skew import join_summary, spread
+from searchtide.operators.skew import join_summary
 from searchtide.session import checkpointed
 
-MAX_PIECE_REGIONS = 10_000
+LLOYD_STEPS = 4
+
+# Profiles are whole multiples of one in this many points, so that sums are the same in any order.
+RESOLUTION = 1024
 
 
-def region_blocs(
-    region_history: DataFrame, count: int, max_piece_regions: int = MAX_PIECE_REGIONS
-) -> DataFrame:
-    """Cluster each watchlist's regions by k-means on their mean scores.
+def region_blocs(region_history: DataFrame, count: int, steps: int = LLOYD_STEPS) -> DataFrame:
+    """Cluster each watchlist's regions on their mean scores, numbering from the lowest centre.
 
-    A watchlist with very many regions is clustered in pieces, whose weighted centres are then
-    clustered in turn, so every region counts and no task has to hold them all.
+    The first centres are regions far from each other, which ``steps`` of Lloyd's method improve.
     """
-    profile = F.array(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in SCORE_COLUMNS))
+    means = (F.rint(F.zeroifnull(F.avg(name)) * RESOLUTION) for name in SCORE_COLUMNS)
     regions = checkpointed(
         having(region_history, "geocode")
         .groupBy("watchlist_id", "geocode")
-        .agg(F.count("*").alias("stored_rows"), profile.alias("profile"))
-    )
-    pieces = regions.groupBy("watchlist_id").agg(
-        F.ceil(F.count("*") / max_piece_regions).alias("pieces")
-    )
-    points = join_summary(regions, pieces, ["watchlist_id"]).select(
-        "watchlist_id",
-        F.pmod(F.xxhash64("geocode"), F.col("pieces")).alias("piece"),
-        "profile",
-        F.lit(1.0).alias("weight"),
-    )
-    centres = (
-        _centres(_centres(points, ["watchlist_id", "piece"], count), ["watchlist_id"], count)
-        .groupBy("watchlist_id")
-        .agg(F.sort_array(F.collect_list("profile")).alias("centres"))
-    )
-    distances = F.transform("centres", _squared_distance_from_profile)
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    return join_summary(regions, centres, ["watchlist_id"]).select(
-        "watchlist_id", "geocode", "stored_rows", nearest.alias("cluster_no")
+        .agg(F.count("*").alias("stored_rows"), F.array(*means).alias("profile"))
     )
+    centres = _far_apart(regions, count)
+    for _ in range(steps):
+        centres = _centres_of(_assigned(regions, centres))
+    clustered = _assigned(regions, centres)
+    return clustered.select("watchlist_id", "geocode", "stored_rows", "cluster_no")
+
+
+def _far_apart(regions: DataFrame, count: int) -> DataFrame:
+    """The profile farthest from the mean, then each time the one farthest from those chosen."""
+    centres = _centres_of(regions.withColumn("cluster_no", F.lit(1)))
+    farthest = F.max(F.struct("distance", "profile"))["profile"]
+    for chosen in range(count):
+        extended = F.array_append(F.slice(F.first("centres"), 1, chosen), farthest)
+        by_watchlist = _assigned(regions, centres).groupBy("watchlist_id")
+        centres = checkpointed(by_watchlist.agg(extended.alias("centres")))
+    return centres
 
 
-def _centres(points: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Reduce each group of weighted profiles to at most ``count`` weighted centres."""
+def _centres_of(clustered: DataFrame) -> DataFrame:
+    """Per watchlist, the sorted mean profiles of its clusters."""
+    mean = F.array(*(F.expr(f"avg(profile[{place}])") for place in range(len(SCORE_COLUMNS))))
+    return checkpointed(
+        clustered.groupBy("watchlist_id", "cluster_no")
+        .agg(mean.alias("centre"))
+        .groupBy("watchlist_id")
+        .agg(F.sort_array(F.collect_list("centre")).alias("centres"))
+    )
 
-    def fit(group: pa.Table) -> pa.Table:
-        profiles, weights = np.stack(group["profile"].to_numpy()), group["weight"].to_numpy()
-        # Sorting makes the fit independent of the order in which the rows arrived.
-        order = np.lexsort([weights, *profiles.T])
-        centres, weights = kernels.k_means(profiles[order], weights[order], count)
-        columns = [group["watchlist_id"][: len(centres)], kernels.list_column(centres), weights]
-        return pa.table(columns, ["watchlist_id", "profile", "weight"])
 
-    schema = "watchlist_id bigint, profile array<double>, weight double"
-    return spread(points, *keys).groupBy(*keys).applyInArrow(fit, schema)
+def _assigned(regions: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the ``cluster_no`` of each region's nearest centre, and its squared ``distance``."""
+    return (
+        join_summary(regions, centres, ["watchlist_id"])
+        .withColumn("distances", F.transform("centres", _squared_distance_from_profile))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster_no", F.array_position("distances", F.col("distance")).cast("int"))
+    )
 
 
 def _squared_distance_from_profile(centre: Column) -> Column:

@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOW_SLACK_DAYS = 2
 HIGH_EDGE_RATIO = 1.2
 
+# Correlations this close count as a tie.
+TIE_BREAK = 1e-9
+
 
 def group_numbers(keys: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows of ``keys`` from 0; also give one row position for each number."""
@@ -46,35 +49,33 @@ def largest_per_row(values: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-values, count - 1, axis=1)[:, :count]
 
 
-def best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each query vector, the ``count`` closest member vectors of other watchlists."""
-    correlations = np.stack(queries["vector"]) @ np.stack(members["vector"]).T
-    same_watchlist = queries["watchlist_id"].values[:, None] == members["watchlist_id"].values
-    correlations[same_watchlist] = -np.inf
+def best_matches(queries: pa.Table, members: pa.Table, count: int, is_final: bool) -> pa.Table:
+    """For each query vector, the ``count`` closest member vectors.
+
+    Final matches are of other watchlists. On the way there, ties are broken differently for each
+    query, which spreads equal vectors over equal pivots.
+    """
+    correlations = _matrix(queries["vector"]) @ _matrix(members["vector"]).T
+    if is_final:
+        own, others = queries["watchlist_id"].to_numpy(), members["watchlist_id"].to_numpy()
+        correlations[own[:, None] == others] = -np.inf
+    else:
+        own, others = queries["node"].to_numpy(), members["node"].to_numpy()
+        correlations += (own[:, None] | 1) * (others | 1) * (TIE_BREAK / 2**63)
     best = largest_per_row(correlations, count)
     rows, columns = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
-    matches = pd.DataFrame(
-        {
-            "watchlist_id": queries["watchlist_id"].values[rows],
-            "slot": queries["slot"].values[rows],
-            "other_watchlist_id": members["watchlist_id"].values[columns],
-            "other_slot": members["slot"].values[columns],
-            "other_cell": members["cell"].values[columns],
-            "correlation": correlations[rows, columns],
-        }
-    )
-    return matches[np.isfinite(matches["correlation"])]
-
-
-def k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, starts: int = 8
-) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` centres and their weights: the best of several seeded k-means++ starts."""
-    if len(points) <= count:
-        return points, weights
-    random = np.random.default_rng(0)
-    fits = [_lloyd(points, weights, _seeds(points, weights, count, random)) for _ in range(starts)]
-    return min(fits, key=lambda fit: fit[0])[1:]
+    matches = {
+        "watchlist_id": queries["watchlist_id"].take(rows),
+        "slot": queries["slot"].take(rows),
+        "other_watchlist_id": members["watchlist_id"].take(columns),
+        "other_slot": members["slot"].take(columns),
+        "correlation": correlations[rows, columns],
+    }
+    return pa.table(matches).filter(np.isfinite(matches["correlation"]))
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def undo_window_scaling(
@@ -125,32 +126,3 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
 def _median(values: np.ndarray) -> float:
     """The median of the values that are not missing, or 0 if all are."""
     return statistics.median(values[~np.isnan(values)].tolist() or [0.0])
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _seeds(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < count and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    cost = np.inf
-    while True:
-        distances = _squared_distances(points, centres)
-        labels = distances.argmin(axis=1)
-        membership = (labels == np.unique(labels)[:, None]) * weights
-        totals = membership.sum(axis=1)
-        centres = membership @ points / totals[:, None]
-        previous_cost, cost = cost, distances.min(axis=1) @ weights
-        if cost >= previous_cost:
-            return cost, centres, totals

@@ -1,7 +1,7 @@
 """Predicting the score that an unfinished day will have once the next run corrects it.
 
 The prediction is ``a * partial score + b * mean of the week before``. The two weights are
-fitted by least squares for each run date, over all keywords, to the corrections that were
+fitted by least squares for each run date, over all keywords, to all the corrections that were
 already known on that date.
 """
 
@@ -16,8 +16,6 @@ from searchtide.operators.fetches import FETCH_SERIES, is_finished, latest_fetch
 from searchtide.operators.skew import join_lookup
 from searchtide.session import checkpointed
 
-TRAINING_DAYS = 28
-
 # How strongly the weights are drawn to (0, 1), which predicts last week's mean. This is about
 # as much as one typical example counts.
 RIDGE = 1_000.0
@@ -25,8 +23,7 @@ RIDGE = 1_000.0
 
 def nowcast_partial_days(extracts: DataFrame, first_run: date) -> DataFrame:
     """One prediction per partial point from ``first_run`` on, with ``final_score`` if known."""
-    recent = extracts.where(F.col("as_of") >= F.date_sub(F.lit(first_run), TRAINING_DAYS))
-    cases = checkpointed(_cases(recent))
+    cases = checkpointed(_cases(extracts))
     from_partial = F.col("partial_weight") * F.col("partial_score")
     fitted = from_partial + F.col("usual_weight") * F.col("usual")
     asked = cases.where(F.col("as_of") >= first_run)
@@ -69,7 +66,7 @@ def _cases(extracts: DataFrame) -> DataFrame:
 
 
 def _weights(cases: DataFrame) -> DataFrame:
-    """Per run date, the solution of the two normal equations over the preceding runs."""
+    """Per run date, the solution of the two normal equations over all earlier runs."""
     partial, usual, final = F.col("partial_score"), F.col("usual"), F.col("final_score")
     products = {
         "partial_partial": partial * partial,
@@ -78,18 +75,18 @@ def _weights(cases: DataFrame) -> DataFrame:
         "partial_final": partial * final,
         "usual_final": usual * final,
     }
-    known_on = dates.each_day(F.date_add("as_of", 1), F.date_add("as_of", TRAINING_DAYS))
-    sums = (
-        cases.where(final.isNotNull())
-        .groupBy("as_of")
-        .agg(*(F.sum(product).alias(name) for name, product in products.items()))
-        .withColumn("as_of", known_on)
+    sums = cases.groupBy("as_of").agg(
+        *(F.sum(F.when(final.isNotNull(), each)).alias(name) for name, each in products.items())
     )
-    own, cross = F.sum("partial_partial") + RIDGE, F.sum("partial_usual").cast("double")
-    other = F.sum("usual_usual") + RIDGE
-    own_target, other_target = F.sum("partial_final"), F.sum("usual_final") + RIDGE
+    # The sums have one row per run date, so the calendar bounds this window.
+    earlier_runs = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    known = {name: F.sum(name).over(earlier_runs).cast("double") for name in products}
+    own, other = known["partial_partial"] + RIDGE, known["usual_usual"] + RIDGE
+    own_target, other_target = known["partial_final"], known["usual_final"] + RIDGE
+    cross = known["partial_usual"]
     determinant = F.nullifzero(own * other - cross * cross)
-    return sums.groupBy("as_of").agg(
+    return sums.select(
+        "as_of",
         ((own_target * other - other_target * cross) / determinant).alias("partial_weight"),
         ((other_target * own - own_target * cross) / determinant).alias("usual_weight"),
     )

@@ -1,40 +1,46 @@
 """Finding the series that moved most alike, without comparing all pairs.
 
 Centred and scaled to unit length, two series have their Pearson correlation as dot product.
-The vectors are sorted into cells around randomly drawn pivots, which lie densest where the
-series do, and each series searches only the cells of its nearest pivots. How many it has to
-search is measured on the data at hand, against exact answers for a few series.
+The search runs down a hierarchy of nested random samples, after Houle and Sakuma, "Fast
+Approximate Similarity Search in Extremely High-Dimensional Data Sets" (2005). Each level is
+``BRANCHING`` times larger than the one above, and the last holds all series. A level's series lie
+in the *cell* of their nearest *pivot*, a series of the level above, and a search looks only into
+the cells of its best few pivots so far, its *beam*.
+
+Cells keep their size as the data grows, so for a given beam the work is n log n. All levels are
+DataFrames. The beam is widened until the answers are good enough, as measured against exact ones
+for a few series.
 """
 
-import math
+import itertools
 from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from searchtide.models import kernels
 from searchtide.operators import series
 from searchtide.operators.series import SERIES
-from searchtide.operators.skew import broadcast_if_small, spread, top_ranked
+from searchtide.operators.skew import join_lookup, spread, top_ranked
 from searchtide.session import checkpointed
 
-# With n series there are this many times the square root of n cells.
-CELL_FACTOR = 4
-
-# Calibration looks at this many times the wanted number of neighbours.
-CALIBRATION_DEPTH = 10
+BRANCHING = 16
+FIRST_BEAM = 24
 
 # These bound what is sent to every task, and the side of the largest matrix that a task forms.
-MAX_PIVOTS = 16_384
 CALIBRATION_SERIES = 256
 BLOCK_ROWS = 4_096
 
+# The cell that every search visits, which holds the top level and at last a few reserves.
+COMMON_CELL = 0
+
+_OTHER = ["other_watchlist_id", "other_slot"]
 _MATCH_SCHEMA = (
-    "watchlist_id bigint, slot int, other_watchlist_id bigint, other_slot int, "
-    "other_cell int, correlation double"
+    "watchlist_id bigint, slot int, other_watchlist_id bigint, other_slot int, correlation double"
 )
 
 
@@ -69,73 +75,61 @@ def nearest_series(
     About ``recall`` of them are within ``tolerance`` of the correlation that the true neighbour
     of the same rank has. Even a small tolerance saves most of the search.
     """
-    vectors = checkpointed(vectors)
-    cell_count = min(CELL_FACTOR * math.isqrt(vectors.count()), MAX_PIVOTS)
-    pivots = np.array(_draw(vectors, cell_count, "pivots")["vector"].tolist())
-    members = _in_nearest_cells(vectors, pivots, 1)
-    probes = _probes_needed(members, pivots, count, recall, tolerance)
-
-    reserves = _reserves(vectors, count).withColumn("cell", _each_below(F.lit(len(pivots))))
-    matches = _match_within_cells(
-        _in_nearest_cells(vectors, pivots, probes),
-        members.join(reserves, SERIES, "left_anti").unionByName(reserves),
-        count,
-        block_rows,
-    )
-    other = ["other_watchlist_id", "other_slot"]
-    pairs = matches.groupBy(*SERIES, *other).agg(F.max("correlation").alias("correlation"))
-    return top_ranked(pairs, SERIES, [F.desc("correlation"), *other], count).select(
-        *SERIES, "rank_no", *other, "correlation"
+    vectors = checkpointed(vectors.withColumn("node", F.xxhash64(*SERIES)))
+    size, exact = vectors.count(), _exact_for_a_few(vectors, count)
+    reserves = _reserves(vectors, count)
+    for beam in (FIRST_BEAM * 2**doubling for doubling in itertools.count()):
+        found = checkpointed(_search(vectors, reserves, size, count, beam, block_rows))
+        is_close = F.col("correlation") >= F.col("exact") - tolerance - kernels.TIE_BREAK
+        compared = found.join(F.broadcast(exact), [*SERIES, "rank_no"])
+        (reached,) = compared.agg(F.avg(is_close.cast("int"))).first()
+        if reached is None or reached >= recall or beam >= size:
+            return found
+
+
+def _search(
+    vectors: DataFrame, reserves: DataFrame, size: int, count: int, beam: int, block_rows: int
+) -> DataFrame:
+    """Each vector's best ``count`` at the end of a beam search through all levels."""
+    common = F.lit(COMMON_CELL).cast("bigint")
+    placed, stride = vectors.withColumn("cells", F.array(common)), 1
+    while size > stride * BRANCHING**2:
+        stride *= BRANCHING
+    while stride > 1:
+        pivots = placed.where(F.col("node") % stride == 0)
+        matches = _match_within_cells(placed, pivots, beam, block_rows, is_final=False)
+        ranked = F.struct("rank_no", F.xxhash64(*_OTHER).alias("cell"))
+        cells = F.sort_array(F.collect_list(ranked))["cell"].alias("cells")
+        beams = _best(matches, beam).groupBy(*SERIES).agg(cells)
+        placed = checkpointed(vectors.join(beams, SERIES))
+        stride //= BRANCHING
+
+    queries = placed.withColumn("cells", F.array_union("cells", F.array(common)))
+    members = placed.join(F.broadcast(reserves), SERIES, "left_anti").unionByName(
+        reserves.withColumn("cells", F.array(common))
     )
+    return _best(_match_within_cells(queries, members, count, block_rows, is_final=True), count)
 
 
-def _draw(vectors: DataFrame, count: int, purpose: str) -> pd.DataFrame:
-    """``count`` vectors picked by a hash of their keys."""
-    drawn = vectors.orderBy(F.xxhash64(F.lit(purpose), *SERIES)).limit(count)
-    return pd.DataFrame(drawn.collect(), columns=vectors.columns)
-
-
-def _in_nearest_cells(vectors: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    """Repeat each vector for the ``cell`` of each of its ``count`` nearest pivots."""
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    ranked = top_ranked(matches, SERIES, [F.desc("correlation"), *_OTHER], count)
+    return ranked.select(*SERIES, "rank_no", *_OTHER, "correlation")
 
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        blocks = np.array_split(np.stack(batch), math.ceil(len(batch) / 512))
-        nearest = [kernels.largest_per_row(block @ pivots.T, count) for block in blocks]
-        return pd.Series(list(np.concatenate(nearest).astype("int32")))
 
-    placed = checkpointed(vectors.withColumn("cell", nearest_cells("vector")))
-    return placed.withColumn("cell", F.explode("cell"))
+def _exact_for_a_few(vectors: DataFrame, count: int) -> DataFrame:
+    """The ``exact`` correlation at each rank, for a fixed number of series picked by hash."""
+    trial = vectors.orderBy(F.xxhash64("node")).limit(CALIBRATION_SERIES).toArrow()
 
+    def match_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from kernels.best_matches(trial, pa.table(batch), count, True).to_batches()
 
-def _probes_needed(
-    members: DataFrame, pivots: np.ndarray, count: int, recall: float, tolerance: float
-) -> int:
-    """How many of its nearest cells a series must search to fill ``recall`` of its ranks well."""
-    trial, kept = _draw(members, CALIBRATION_SERIES, "calibration"), CALIBRATION_DEPTH * count
-
-    def match_trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (kernels.best_matches(trial, batch, kept) for batch in batches if len(batch))
-
-    matches = members.mapInPandas(match_trial, _MATCH_SCHEMA)
-    exact = (
-        top_ranked(matches, SERIES, [F.desc("correlation"), "other_cell"], kept)
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("correlation", "other_cell")), asc=False))
-    )
-    closeness = {(row.watchlist_id, row.slot): pivots @ row.vector for row in trial.itertuples()}
-    needed = []
-    for watchlist_id, slot, neighbours in exact.collect():
-        correlations, cells = map(np.array, zip(*neighbours))
-        to_pivots = closeness[watchlist_id, slot]
-        found_at = (to_pivots >= to_pivots[cells, None]).sum(axis=1)
-        for rank, best in enumerate(correlations[:count]):
-            needed.append(np.sort(found_at[correlations >= best - tolerance])[rank])
-    return math.ceil(np.quantile(needed, recall)) if needed else 1
+    exact = _best(vectors.mapInArrow(match_trial, _MATCH_SCHEMA), count)
+    return checkpointed(exact.select(*SERIES, "rank_no", F.col("correlation").alias("exact")))
 
 
 def _reserves(vectors: DataFrame, count: int) -> DataFrame:
-    """A few series to put in every cell, so that no search comes back short.
+    """A few series for every search to see, so that none comes back short.
 
     With at most ``count`` from any one watchlist, twice as many leave ``count`` for everyone.
     """
@@ -144,37 +138,39 @@ def _reserves(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def _match_within_cells(
-    queries: DataFrame, members: DataFrame, count: int, block_rows: int
+    queries: DataFrame, members: DataFrame, count: int, block_rows: int, is_final: bool
 ) -> DataFrame:
-    """Each query's best members in each of its cells.
+    """Each query's best members in each of its ``cells``; a member lies in the first of its own.
 
     A crowded cell is cut into blocks on both sides, and every two blocks meet in their own group.
     """
+    queries = queries.withColumn("cell", F.explode("cells")).drop("cells")
+    members = members.withColumn("cell", F.col("cells")[0]).drop("cells")
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
-    sizes = broadcast_if_small(
-        checkpointed(blocks(queries, "query_block").join(blocks(members, "member_block"), "cell"))
-    )
     tile = ["cell", "query_block", "member_block"]
+    sizes = checkpointed(blocks(queries, tile[1]).join(blocks(members, tile[2]), "cell"))
 
     def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
-        placed = side.join(sizes, "cell").withColumn(own, F.pmod(F.hash(*SERIES), F.col(own)))
+        placed = join_lookup(side, sizes, ["cell"]).withColumn(own, F.pmod(F.hash("node"), own))
         repeated = placed.withColumn(opposite, _each_below(F.col(opposite)))
         # Both sides descend from the same vectors; new aliases let Spark tell their columns apart.
         return spread(repeated.toDF(*repeated.columns), *tile)
 
-    def match(query_block: pd.DataFrame, member_block: pd.DataFrame) -> pd.DataFrame:
-        if query_block.empty or member_block.empty:
-            return pd.DataFrame()
-        return kernels.best_matches(query_block, member_block, count)
+    no_matches = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA)).empty_table()
+
+    def match(query_block: pa.Table, member_block: pa.Table) -> pa.Table:
+        if not (len(query_block) and len(member_block)):
+            return no_matches
+        return kernels.best_matches(query_block, member_block, count, is_final)
 
     return (
         tiled(queries, "query_block", "member_block")
         .groupBy(*tile)
         .cogroup(tiled(members, "member_block", "query_block").groupBy(*tile))
-        .applyInPandas(match, _MATCH_SCHEMA)
+        .applyInArrow(match, _MATCH_SCHEMA)
     )
 
 

@@ -1,7 +1,7 @@
 """Models against held-out values, brute force and series whose truth is planted."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtide import read_table
-from searchtide.models import blocs, categories, levels, nowcast, similarity, smoothing
+from searchtide.models import blocs, categories, kernels, levels, nowcast, similarity, smoothing
 from searchtide.plans.insight import fetched, search_log, stored
 from tests.support import august, bag, frame, history_rows, run_sql, search
 
@@ -120,6 +120,19 @@ def test_every_partial_point_is_predicted_without_later_runs(spark, odd_dir):
     assert {(row[:4], row[-1]) for row in early} < {(row[:4], row[-1]) for row in full}
 
 
+def test_a_correction_from_months_ago_still_teaches_the_nowcast(spark):
+    def point(as_of, day, score):
+        return as_of.toordinal(), 1, as_of, "a", datetime.combine(day, time()), score, as_of == day
+
+    asked = [point(august(1), august(1), 30)]
+    lesson = [point(START, START, 40), point(START + timedelta(1), START, 80)]
+    untaught, taught = (
+        nowcast.nowcast_partial_days(frame(spark, "series_extracts", rows), august(1)).first()
+        for rows in (asked, asked + lesson)
+    )
+    assert untaught.predicted == 30 and taught.predicted > 45
+
+
 def test_categories_beat_the_most_common_one(spark, sample_dir):
     rows = as_pandas(search_log.search_category_model(spark, sample_dir))
     assert rows.search_id.is_unique and rows.predicted_category.notna().all()
@@ -157,11 +170,11 @@ def test_blocs_explain_most_of_the_variation_in_any_row_order(spark, sample_dir)
     assert as_pandas(reordered).set_index(keys).sort_index().equals(clusters)
 
 
-def test_planted_blocs_are_found_even_in_pieces(spark):
+def test_planted_blocs_are_found(spark):
     planted = [(1, None, f"{base}/{n}", base + n % 3) for base in (10, 50, 90) for n in range(20)]
     alike = [(2, None, "a", None), (2, None, "b", 0), (2, None, "b", 0), (2, None, None, 7)]
     history = frame(spark, "region_history", planted + alike)
-    result = blocs.region_blocs(history, 3, max_piece_regions=8)
+    result = blocs.region_blocs(history, 3)
     base = F.left("geocode", F.lit(2))
     assert bag(result, "watchlist_id", base, "stored_rows", "cluster_no") == {
         (1, "10", 1, 1): 20,
@@ -172,6 +185,36 @@ def test_planted_blocs_are_found_even_in_pieces(spark):
     }
 
 
+def test_a_watchlist_of_any_size_is_clustered_by_the_same_method(spark):
+    profiles = np.random.default_rng(0).integers(0, 100, (60, 3)).tolist()
+    rows = [
+        (copies, None, f"{number}/{copy}", *profile)
+        for number, profile in enumerate(profiles)
+        for copies in (1, 400)
+        for copy in range(copies)
+    ]
+    result = blocs.region_blocs(frame(spark, "region_history", rows), 3)
+    assert len(bag(result, F.substring_index("geocode", "/", 1), "cluster_no")) == len(profiles)
+
+
+def test_the_pairs_scored_grow_nearly_in_proportion_to_the_series(spark, monkeypatch):
+    scored, best_matches = spark.sparkContext.accumulator(0), kernels.best_matches
+
+    def counting(queries, members, *options):
+        scored.add(len(queries) * len(members))
+        return best_matches(queries, members, *options)
+
+    def pairs_scored(size):
+        points = np.random.default_rng(0).normal(size=(size, 5))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        scored.value, rows = 0, [(n, 1, point) for n, point in enumerate(points.tolist())]
+        similarity.nearest_series(frame(spark, VECTOR_SCHEMA, rows), 5)
+        return scored.value
+
+    monkeypatch.setattr(kernels, "best_matches", counting)
+    assert pairs_scored(20_000) < 16 * pairs_scored(2_000)
+
+
 def test_similar_series_are_close_to_brute_force(spark, sample_dir):
     values = stored_values(sample_dir).loc["2023-06-01":"2023-08-20"]
     values = values.loc[:, (values.count() >= 60) & (values.nunique() > 1)]
