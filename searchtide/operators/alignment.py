@@ -13,8 +13,11 @@ from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS, SLOTS, slot_bit, slots_in
 from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import RUN, slot_fetches
-from searchtide.operators.skew import broadcast_if_small, join_lookup, join_summary
-from searchtide.session import checkpointed
+from searchtide.operators.skew import fits_broadcast, join_lookup, join_salted
+from searchtide.session import checkpointed, shuffle_width
+
+# The most rows that one row may be multiplied into before they are spread over the tasks.
+MAX_FAN_OUT = 2_000
 
 _RUN_REGION = [*RUN, "geoname"]
 
@@ -72,31 +75,42 @@ def align_by_date(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
 def align_by_region(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The wide by-region batch of every run, matched on region name and stamped with the month.
 
-    The code is the first used slot's. Nearly all names occur once per fetch and are settled by
-    one aggregation. The few that repeat are multiplied out by joins, so that a name's rows
-    never have to fit in memory together.
+    The code is the first used slot's. Nearly all names have one distinct row per fetch and are
+    settled by one aggregation. Only the others are multiplied out.
     """
     cells = _region_cells(extracts, watchlists)
-    wide = checkpointed(widen(cells, _RUN_REGION, _crowded_slots(), allow_repeats=True))
-    later = _crowded_rows(cells.where(~_is_first_slot()), wide)
-    later = broadcast_if_small(checkpointed(later))
-
-    # The first slot is always joined, because it supplies the code as well.
-    first = cells.where(_is_first_slot()).drop("used_mask").distinct()
-    wide = join_summary(first, wide, _RUN_REGION)
-    scores = []
-    for slot, name in SCORE_COLUMN_OF.items():
-        variant = f"variant_{slot}"
-        variants = later.where(F.col("slot") == slot)
-        variants = variants.select(*_RUN_REGION, F.struct("score").alias(variant))
-        wide = wide.join(variants, _RUN_REGION, "left")
-        scores.append(
-            F.when(F.col("slot") == slot, F.col("score"))
-            .when(F.col(variant).isNotNull(), F.col(variant)["score"])
-            .otherwise(F.col(name))
-            .alias(name)
-        )
-    return stamp_period(wide.select(*_RUN_REGION, "geocode", *scores))
+    geocode = F.max(F.when(_is_first_slot(), F.col("geocode"))).alias("geocode")
+    wide = checkpointed(widen(cells, _RUN_REGION, geocode, _crowded_slots(), allow_repeats=True))
+    variants = checkpointed(_crowded_rows(cells, wide))
+    multiplied = _multiply(wide.where(F.col("crowded") != 0), variants)
+    aligned = wide.where(F.col("crowded") == 0).unionByName(multiplied)
+    return stamp_period(aligned.select(*_RUN_REGION, "geocode", *SCORE_COLUMNS))
+
+
+def _multiply(names: DataFrame, variants: DataFrame) -> DataFrame:
+    """Repeat each wide row for every combination of its slots' ``variants``, slot after slot.
+
+    The rows are dealt out anew whenever one of them could grow into too many for a task.
+    """
+    sizes = variants.groupBy(*_RUN_REGION, "slot").count().groupBy("slot").max("count")
+    is_small, fan_out = fits_broadcast(variants), 1
+    for slot, most in sorted(sizes.where(F.col("max(count)") > 1).collect()):
+        if fan_out * most > MAX_FAN_OUT:
+            names, fan_out = names.repartition(shuffle_width(names.sparkSession)), 1
+        fan_out *= most
+        variant = F.struct("score", "geocode", _is_first_slot().alias("is_first"))
+        own = variants.where(F.col("slot") == slot).select(*_RUN_REGION, variant.alias("variant"))
+        if is_small:
+            names = names.join(F.broadcast(own), _RUN_REGION, "left")
+        else:
+            names = join_salted(checkpointed(names), own, _RUN_REGION, "left")
+        score = SCORE_COLUMN_OF[slot]
+        chosen = {
+            score: F.expr(f"if(variant IS NULL, {score}, variant.score)"),
+            "geocode": F.expr("if(variant.is_first, variant.geocode, geocode)"),
+        }
+        names = names.withColumns(chosen).drop("variant")
+    return names
 
 
 def run_progress(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
-from searchtide.functions.scores import SCORE_COLUMN_OF
+from searchtide.functions.scores import SCORE_COLUMN_OF, peak_score
 from searchtide.operators import scope, scoring
 from searchtide.operators.alignment import slot_scores
 from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import FETCH_SERIES, latest_fetches
 from searchtide.operators.scoring import REQUEST
-from searchtide.operators.skew import broadcast_if_small, join_summary
+from searchtide.operators.skew import broadcast_if_small, join_lookup, join_summary
 from searchtide.operators.watchlists import blank_untracked, only_tracked, slot_keyword, used_slots
 from searchtide.session import checkpointed
 
@@ -70,11 +70,13 @@ def regional_interest(
     places: DataFrame,
     run_dates: Sequence[date],
     include_low_volume: bool = True,
+    year_labels: bool = False,
 ) -> DataFrame:
     """The wide by-region batch of each run, stamped with the month of the run.
 
     A keyword scores 0 where nobody searched for it. Without ``include_low_volume``, regions in
-    which nobody searched for any keyword of the list are left out.
+    which nobody searched for any keyword of the list are left out. The stamp is like ``Aug``, or
+    with ``year_labels`` like ``2023-08``.
     """
     keys = ["watchlist_id", "as_of", "geocode"]
     searched = interest_by_region(searches, watchlists, places, run_dates)
@@ -85,12 +87,13 @@ def regional_interest(
         .alias(name)
         for slot, name in SCORE_COLUMN_OF.items()
     ]
-    return stamp_period(
+    batch = (
         with_regions(watchlists, places)
         .withColumn("as_of", F.explode(F.lit(sorted(set(run_dates)))))
         .join(wide, keys, "left" if include_low_volume else "inner")
         .select("watchlist_id", "as_of", "geoname", "geocode", *zero_filled)
     )
+    return stamp_period(batch, label=dates.year_month if year_labels else dates.month_label)
 
 
 def complete_regions(
@@ -143,9 +146,12 @@ def interest_by_resolution(
     )
     counts = checkpointed(scope.sum_counts(placed, "resolution", "place", "keyword"))
     shares = scoring.with_share(counts, ["resolution", "place"])
-    tracked = only_tracked(shares, watchlists)
-    return scoring.scale_to_peak(tracked, ["resolution", "keyword"]).select(
-        "resolution", "place", "keyword", "search_count", "score"
+    # Cities are free text, so a keyword may have too many for a window; the peak is joined back.
+    tracked, series = checkpointed(only_tracked(shares, watchlists)), ["resolution", "keyword"]
+    peaks = tracked.groupBy(*series).agg(F.max("share").alias("peak"))
+    score = peak_score(F.col("share"), F.col("peak")).alias("score")
+    return join_lookup(tracked, peaks, series).select(
+        "resolution", "place", "keyword", "search_count", score
     )
 
 

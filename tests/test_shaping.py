@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchtide import BY_REGION
 from searchtide.functions import dates
@@ -11,9 +12,13 @@ from searchtide.operators import columns
 from searchtide.operators.alignment import align_by_date, align_by_region, widen
 from searchtide.operators.conformance import conform_types
 from searchtide.operators.upsert import upsert
-from tests.support import august, bag, frame
+from tests.support import august, bag, frame, physical_plan, session_settings
 
 RUN = (1, august(3))
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -63,6 +68,26 @@ def test_regions_join_on_name_keep_the_first_code_and_multiply(spark, watchlists
     }
 
 
+def test_names_that_do_not_repeat_need_no_join(spark, watchlists):
+    rows = [(1, *RUN, "a", "Salta", "AR-A", 4), *[(2, *RUN, "b", "Salta", None, 5)] * 2]
+    aligned = align_by_region(frame(spark, "region_extracts", rows), watchlists)
+    assert bag(aligned, "geocode", "score_2", "score_3") == {("AR-A", 4, 5): 1}
+    assert "Join" not in physical_plan(aligned)
+
+
+@pytest.mark.parametrize("slots, settings", [(10, {}), (6, AS_ON_A_CLUSTER)])
+def test_a_name_that_repeats_in_every_slot_is_multiplied_by_many_tasks(spark, slots, settings):
+    keywords = list("abcdefghij"[:slots])
+    rows = [(1, *RUN, word, "Twin", str(score), score) for word in keywords for score in range(4)]
+    tables = frame(spark, "region_extracts", rows), frame(spark, "watchlists", [(1, keywords)])
+    with session_settings(spark, settings):
+        aligned = align_by_region(*tables).withColumn("task", F.spark_partition_id())
+        per_task = aligned.where("geocode = score_1").groupBy("task").count().collect()
+        assert aligned.drop("task").distinct().count() == 4**slots
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == 4**slots and max(sizes) < 4**slots / 4
+
+
 def test_widening_refuses_a_repeated_slot(spark):
     rows = [(1, 1, 30, 2), (1, 1, 31, 2)]
     long = frame(spark, "day int, slot int, score int, used_mask int", rows)
