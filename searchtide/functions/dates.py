@@ -29,6 +29,11 @@ def to_day(moment: Column | str) -> Column:
     return F.to_date(moment)
 
 
+def day_literal(day: date) -> Column:
+    """A day that came from the data as a constant; ``lit`` fails on years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def iso_date(moment: Column | str) -> Column:
     """A date or timestamp as ``yyyy-MM-dd``, the text that keys the by-date history."""
     return to_day(moment).cast("string")

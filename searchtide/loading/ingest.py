@@ -45,8 +45,7 @@ def ingest_searches(searches: DataFrame, places: DataFrame, namespace: Namespace
     classified, undated = classify_searches(searches, places), F.col("ts").isNull()
     same_days = landed.read(landed.partitions_of(searches))
     new = classified.where(~undated).join(same_days, "search_id", "left_anti")
-    # Rebalancing gathers a day into few files, yet splits one that is large.
-    landed.append(new.withColumns(landed.partitions).hint("rebalance", *landed.partitions))
+    landed.append(new)
     quarantine.append(classified.where(undated).join(quarantine.read(), "search_id", "left_anti"))
     return (
         landed.read()

@@ -13,7 +13,7 @@ from searchtide.sources.catalog import Table
 def upsert_table(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Upsert into a table whose partitions follow from ``keys``, rewriting only those touched."""
     batch = checkpointed(batch)
-    table.overwrite(upsert(table.read(table.partitions_of(batch)), batch, keys))
+    table.rewrite(upsert(table.read(table.partitions_of(batch)), batch, keys))
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

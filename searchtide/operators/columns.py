@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMNS
@@ -36,6 +37,17 @@ def map_columns(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return frame.select(*(F.col(quoted(old)).alias(new) for old, new in mapping.items()))
 
 
+def select_schema(frame: DataFrame, schema: StructType) -> DataFrame:
+    """The columns that ``schema`` names, in its order; one that ``frame`` lacks is null."""
+    present = set(frame.columns)
+
+    def expression(column: StructField) -> str:
+        null = f"CAST(NULL AS {column.dataType.simpleString()}) AS "
+        return ("" if column.name in present else null) + quoted(column.name)
+
+    return frame.selectExpr(*map(expression, schema))
+
+
 def stamp_period(
     batch: DataFrame,
     as_of: dates.Day | None = None,
@@ -59,13 +71,13 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
-def stack_histories(by_date: DataFrame, by_region: DataFrame) -> DataFrame:
+def stack_histories(by_date: DataFrame, by_region: DataFrame, *more_columns: str) -> DataFrame:
     """Both history tables as one, told apart by ``dataset``, with the day or month as label."""
     days = by_date.withColumns({"dataset": F.lit("date"), "period_label": F.col("score_date")})
     regions = by_region.withColumns({"dataset": F.lit("region"), "period_label": F.col("mes")})
-    return days.unionByName(regions, allowMissingColumns=True).select(
-        "dataset", "watchlist_id", "period_label", "geoname", "geocode", *SCORE_COLUMNS
-    )
+    labels = ["dataset", "watchlist_id", "period_label", "geoname", "geocode"]
+    stacked = days.unionByName(regions, allowMissingColumns=True)
+    return stacked.select(*labels, *SCORE_COLUMNS, *more_columns)
 
 
 def _require_columns(frame: DataFrame, names: Iterable[str]) -> None:

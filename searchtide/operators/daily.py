@@ -35,7 +35,9 @@ def daily_counts(
     return checkpointed(count_searches(in_range, "geo", "category", "keyword", search_day()))
 
 
-def score_window(counts: DataFrame, watchlists: DataFrame, as_of: date, months: int) -> DataFrame:
+def score_window(
+    counts: DataFrame, watchlists: DataFrame, as_of: dates.Day, months: int
+) -> DataFrame:
     """Score every used slot on every day of one window, from stored :func:`daily_counts`.
 
     Adds ``score_day``, ``search_count``, ``share``, ``score`` and ``is_partial`` to the columns
@@ -83,14 +85,21 @@ def daily_interest(searches: DataFrame, watchlists: DataFrame, as_of: date) -> D
 
 
 def replay_daily_runs(
-    searches: DataFrame, watchlists: DataFrame, first_run: date, last_run: date
+    searches: DataFrame,
+    watchlists: DataFrame,
+    first_run: date,
+    last_run: date,
+    run_dates: Column | None = None,
 ) -> DataFrame:
     """The wide by-date rows that remain after one run per day, each overwriting the last.
 
     A run's scores survive only on the days that the next window no longer covers, so only
     those are produced; its peak is still taken over its whole window. ``as_of`` names the run.
+    ``run_dates`` can give each watchlist an ascending array of only some days of the range.
     """
     dates.require_ordered(first_run, last_run)
+    if run_dates is None:
+        run_dates = F.sequence(F.lit(first_run), F.lit(last_run))
     first_day = dates.months_before(first_run, max(dates.WINDOW_MONTHS))
     counts = daily_counts(searches, watchlists, first_day, last_run)
     shares = scoring.request_shares(counts, used_slots(watchlists), ["search_day"])
@@ -99,16 +108,17 @@ def replay_daily_runs(
         "watchlist_id",
         F.when(F.col("keyword").isNotNull(), F.col("slot")).alias("slot"),
         window_months().alias("months"),
+        run_dates.alias("runs"),
         F.col("series.share").alias("shares"),
     )
 
     start, as_of = dates.trailing_bounds(F.col("as_of"), F.col("months"))
-    next_start = dates.months_before(F.date_add(as_of, 1), F.col("months"))
-    survives_until = F.when(as_of == last_run, as_of).otherwise(F.date_sub(next_start, 1))
+    next_start = dates.months_before(F.get("runs", F.col("run_no") + 1), F.col("months"))
+    survives_until = F.least(as_of, F.date_sub(next_start, 1))
     window = F.slice("shares", F.datediff(start, first_day) + 1, F.datediff(as_of, start) + 1)
     share = F.get("shares", F.datediff("score_day", first_day))
     return (
-        slots.withColumn("as_of", dates.each_day(first_run, last_run))
+        slots.select("*", F.posexplode("runs").alias("run_no", "as_of"))
         .withColumn("peak", F.array_max(window))
         .withColumn("score_day", dates.each_day(start, survives_until))
         .withColumn("score", peak_score(share, F.col("peak")))

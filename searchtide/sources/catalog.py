@@ -6,15 +6,18 @@ one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchtide.functions.text import quoted
+from searchtide.operators.columns import select_schema
 from searchtide.session import shared_folder
 from searchtide.sources.inputs import literal_path
 
@@ -33,7 +36,8 @@ class Table:
     """A handle on one stored table.
 
     ``partitions`` maps each partition column to the expression that derives it from a row,
-    so callers read and write only the columns of ``schema``.
+    so callers read and write only the columns of ``schema``; one that written rows lack is null.
+    A partition's rows are gathered into few files, each in ``sort_keys`` order.
     """
 
     namespace: "Namespace"
@@ -41,6 +45,7 @@ class Table:
     schema: StructType
     partitions: Mapping[str, Column] = field(default_factory=dict)
     clustering: Clustering | None = None
+    sort_keys: Sequence[str] = ()
 
     @property
     def identifier(self) -> str:
@@ -50,7 +55,8 @@ class Table:
     def create_if_missing(self) -> "Table":
         """Register the table, adopting any files that are already in its folder.
 
-        A table of the same name that lives elsewhere is refused rather than written to.
+        A table of the same name that lives elsewhere is refused rather than written to. A
+        :meth:`rewrite` that was cut short is finished.
         """
         spark = self.namespace.spark
         location = _make_folder(spark, self.namespace.path(self.name))
@@ -60,6 +66,8 @@ class Table:
                 spark.catalog.recoverPartitions(self.identifier)
         elif urlsplit(registered := self._registered_location()) != urlsplit(location):
             raise ValueError(f"{self.identifier} is already kept at {registered!r}, not {location}")
+        if self.partitions and self.namespace.read_note(self._rewrite_name):
+            self._publish_rewrite()
         return self
 
     def read(self, condition: Column | None = None) -> DataFrame:
@@ -77,13 +85,15 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition for :meth:`read` that selects the partitions which ``rows`` belong to.
 
-        It tests the first partition column, always a day or a month, so the list of values
-        that is fetched for it is bounded by the calendar.
+        Partitions are days or months, perhaps cut into a fixed number of buckets, so the list
+        that is fetched is bounded by the calendar.
         """
-        name, expression = next(iter(self.partitions.items()))
-        values = [value for (value,) in rows.select(expression).distinct().collect()]
-        listed = F.col(name).isin([value for value in values if value is not None])
-        return listed | F.col(name).isNull() if None in values else listed
+
+        def label(values: Iterable[Column]) -> Column:
+            return F.concat_ws("/", *(value.cast("string") for value in values))
+
+        labels = rows.select(label(self.partitions.values())).distinct().collect()
+        return label(map(F.col, self.partitions)).isin([text for (text,) in labels])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored ones as they are."""
@@ -92,15 +102,34 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, or all of an unpartitioned table.
 
-        For a partitioned table ``rows`` may be computed from the table itself: the old files
-        go only when the write has succeeded.
+        If this is cut short, the old rows may be gone before the new ones are there. Use
+        :meth:`rewrite` if ``rows`` are computed from the table itself.
         """
         self._insert(rows, overwrite=True)
 
+    def rewrite(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, in a way that a crash cannot lose.
+
+        The rows are first stored as a copy. A note marks the copy as due until all its partitions
+        are in place, so that whoever opens the table next can repeat that step. A partition of
+        ``removed`` that gets no rows is emptied afterwards.
+        """
+        copy = select_schema(rows, self.schema)
+        copy.write.parquet(self.namespace.path(self._rewrite_name), mode="overwrite")
+        self.namespace.write_note(self._rewrite_name, "due")
+        self._publish_rewrite()
+        if removed is not None:
+            values = [value.cast("string") for value in self.partitions.values()]
+            for emptied in removed.select(values).subtract(self._copy().select(values)).collect():
+                self._empty_partition(emptied)
+
     def seed(self, rows: DataFrame) -> None:
-        """Fill the table if it is empty; columns that ``rows`` lacks start as null."""
-        if self.read().isEmpty():
-            self.overwrite(self._no_rows().unionByName(rows, allowMissingColumns=True))
+        """Fill the table if it is empty or was left half filled."""
+        unfinished = f"{self.name}_seed"
+        if self.namespace.read_note(unfinished) or self.read().isEmpty():
+            self.namespace.write_note(unfinished, "due")
+            self.overwrite(rows)
+            self.namespace.write_note(unfinished, "")
 
     def clear(self) -> None:
         """Empty an unpartitioned table."""
@@ -108,23 +137,41 @@ class Table:
             raise ValueError(f"{self.identifier} is partitioned and cannot be cleared")
         self.overwrite(self._no_rows())
 
+    @property
+    def _rewrite_name(self) -> str:
+        return f"{self.name}_rewrite"
+
+    def _copy(self) -> DataFrame:
+        folder = literal_path(self.namespace.path(self._rewrite_name))
+        return self.namespace.spark.read.schema(self.schema).parquet(folder)
+
+    def _publish_rewrite(self) -> None:
+        self.overwrite(self._copy())
+        self.namespace.write_note(self._rewrite_name, "")
+
+    def _empty_partition(self, values: Sequence[str]) -> None:
+        named = zip(map(quoted, self.partitions), map(_string_literal, values))
+        partition = ", ".join(f"{name} = {value}" for name, value in named)
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partitions)
+        self.namespace.spark.sql(
+            f"INSERT OVERWRITE {self.identifier} PARTITION ({partition}) SELECT {nulls} LIMIT 0"
+        )
+
     def _registered_location(self) -> str:
         details = self.namespace.spark.sql(f"DESCRIBE EXTENDED {self.identifier}").collect()
         return {name: value for name, value, _ in details}.get("Location", "")
 
     def _no_rows(self) -> DataFrame:
-        nulls = (
-            f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for column in self.schema
-        )
-        return self.namespace.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return select_schema(self.namespace.spark.range(0).select(), self.schema)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         """The data columns followed by the partition columns, as an insert expects them."""
+        rows = select_schema(rows, self.schema)
+        if not self.partitions:
+            return rows
         data = [name for name in self.schema.names if name not in self.partitions]
-        if self.partitions:
-            rows = rows.withColumns(dict(self.partitions))
-        return rows.selectExpr(*map(quoted, [*data, *self.partitions]))
+        derived = rows.withColumns(dict(self.partitions))
+        return derived.selectExpr(*map(quoted, [*data, *self.partitions]))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         rows = self._stored_form(rows)
@@ -136,6 +183,10 @@ class Table:
                 .repartitionByRange(quoted(self.clustering.dist_key), "_tie_break")
                 .drop("_tie_break")
             )
+        elif self.partitions:
+            # Rebalancing gathers a partition into few files, yet splits one that is large.
+            order = map(quoted, [*self.partitions, *self.sort_keys])
+            rows = rows.hint("rebalance", *self.partitions).sortWithinPartitions(*order)
         rows.write.insertInto(self.identifier, overwrite=overwrite)
         # A micro-batch writes through a session of its own, whose caches are separate.
         self.namespace.spark.catalog.refreshTable(self.identifier)
@@ -182,6 +233,7 @@ class Namespace:
         schema: StructType | str,
         partitions: Mapping[str, Column] | None = None,
         clustering: Clustering | None = None,
+        sort_keys: Sequence[str] = (),
     ) -> Table:
         """Return a table, first creating it and the namespace if they are missing."""
         if not self.spark.catalog.databaseExists(quoted(self.name)):
@@ -189,7 +241,8 @@ class Namespace:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return Table(self, name, schema, partitions or {}, clustering).create_if_missing()
+        table = Table(self, name, schema, partitions or {}, clustering, sort_keys)
+        return table.create_if_missing()
 
     def ensure_staging(self, table: Table) -> Table:
         """Return the staging twin of ``table``, with the same columns and clustering.
@@ -198,6 +251,20 @@ class Namespace:
         """
         return replace(table, name=f"{table.name}_staging", partitions={}).create_if_missing()
 
+    def read_note(self, name: str) -> str:
+        """A few characters of state that are kept beside the tables; empty if there are none."""
+        file_system, path = _hadoop_path(self.spark, self.path(f"{name}.note"))
+        if not file_system.exists(path):
+            return ""
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Replace a note. If this is cut short, the note may be empty."""
+        file_system, path = _hadoop_path(self.spark, self.path(f"{name}.note"))
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(text.encode())
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table and return what it then holds."""
         table = self.ensure_table(name, rows.schema)
@@ -205,10 +272,14 @@ class Namespace:
         return table.read()
 
 
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder on any Hadoop file system and return its absolute address."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _hadoop_path(spark, location)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 

@@ -7,7 +7,7 @@ arrival days, and its cost does not grow with the age of the stream.
 
 Nearly every micro-batch has late searches for each day of the last two months. Rewriting those
 days would cost far more than the batch itself, so its counts are stored beside the earlier ones
-and added up when they are read. No stored row is ever rewritten, so a crash cannot lose one.
+and added up when they are read, and only now and then folded into one row per day and group.
 """
 
 from pyspark.sql import DataFrame
@@ -18,55 +18,60 @@ from searchtide.functions import dates
 from searchtide.operators.scope import distinct_searches, having, search_day, sum_counts
 from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
-from searchtide.streaming.sink import in_epoch
+from searchtide.streaming.sink import FOLD_EVERY, EpochLog
 
 
 class DailyCounter:
     """A stored table of ``search_count`` per ``search_day`` and the columns of ``group_schema``."""
 
-    def __init__(self, namespace: Namespace, name: str, group_schema: str):
+    def __init__(
+        self, namespace: Namespace, name: str, group_schema: str, fold_every: int = FOLD_EVERY
+    ):
         self.groups = StructType.fromDDL(group_schema).names
         self.table = namespace.ensure_table(
             name,
             f"search_day date, {group_schema}, search_count bigint, epoch bigint",
-            {"month": dates.month_start("search_day"), "epoch": F.col("epoch")},
+            {"month": dates.month_start("search_day")},
         )
         self.seen = namespace.ensure_table(
             f"{name}_seen",
             "search_id bigint, arrival_day date, epoch bigint",
-            {"month": dates.month_start("arrival_day"), "epoch": F.col("epoch")},
+            {"week": dates.week_start("arrival_day")},
+            sort_keys=["arrival_day"],
         )
+        self._count_log = EpochLog(self.table, self._summed, fold_every)
+        self._seen_log = EpochLog(self.seen, fold_every=fold_every)
 
     def totals(self) -> DataFrame:
         """One row per day and group, with all its searches so far."""
-        return sum_counts(self.table.read(), "search_day", *self.groups)
+        return self._summed(self.table.read())
 
     def parts(self, first: dates.Day, last: dates.Day) -> DataFrame:
-        """The counts of a range of days as stored, one row for each micro-batch that had some."""
+        """The counts of a range of days as stored, perhaps several rows for a day and group."""
         in_months = F.col("month").between(dates.month_start(F.lit(first)), last)
         return self.table.read(in_months & F.col("search_day").between(first, last)).drop("epoch")
 
     def add(self, searches: DataFrame, epoch: int) -> DataFrame:
         """Count the searches that no earlier epoch brought, and return those counts.
 
-        An epoch has partitions of its own, so repeating it changes nothing.
+        Repeating an epoch changes nothing.
         """
         fresh = checkpointed(self._unseen(having(searches, "ts"), epoch))
-        self.seen.overwrite(in_epoch(fresh, epoch))
+        self._seen_log.put(fresh, epoch)
         counts = fresh.groupBy("search_day", *self.groups).agg(F.count("*").alias("search_count"))
-        self.table.overwrite(in_epoch(counts, epoch))
-        return self.table.read(F.col("epoch") == epoch)
+        self._count_log.put(counts, epoch)
+        return counts
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return sum_counts(counts, "search_day", *self.groups)
 
     def _unseen(self, searches: DataFrame, epoch: int) -> DataFrame:
         arrival_day = dates.to_day("received_at").alias("arrival_day")
         once = distinct_searches(searches, arrival_day, search_day(), *self.groups)
         if epoch == 0:
             return once
-        # At most one value per calendar day.
-        days = [day for (day,) in searches.select(arrival_day).distinct().collect()]
-        seen = self.seen.read(
-            F.col("month").isin(list({day.replace(day=1) for day in days}))
-            & F.col("arrival_day").isin(days)
-            & (F.col("epoch") < epoch)
-        )
-        return once.join(seen.select("search_id"), "search_id", "left_anti")
+        # At most one row per calendar day.
+        days = checkpointed(searches.select(arrival_day).distinct())
+        listed = [dates.day_literal(day) for (day,) in days.collect()]
+        seen = self.seen.read(self.seen.partitions_of(days) & F.col("arrival_day").isin(listed))
+        return once.join(seen.where(F.col("epoch") < epoch), "search_id", "left_anti")

@@ -7,13 +7,14 @@ from searchtide.layouts import Layout
 from searchtide.loading.tables import upsert_table
 from searchtide.operators import conformance
 from searchtide.operators.alignment import run_progress
-from searchtide.operators.fetches import RUN
+from searchtide.operators.fetches import RUN, latest_fetches
 from searchtide.operators.handoff import check_files
-from searchtide.operators.upsert import append_rows, delete_matching, keep_latest
-from searchtide.session import checkpointed
+from searchtide.operators.skew import join_lookup
+from searchtide.operators.upsert import append_rows, keep_latest
+from searchtide.session import checkpointed, shuffle_width
 from searchtide.sources.catalog import Namespace
 from searchtide.sources.inputs import SCHEMAS
-from searchtide.streaming.sink import TableSink, in_epoch
+from searchtide.streaming.sink import EpochLog, TableSink
 
 
 class HistoryRefresh(TableSink):
@@ -22,14 +23,25 @@ class HistoryRefresh(TableSink):
     Each key holds the rows of its newest run, and of that run's last batch. Stored rows keep
     that version, so the order of arrival does not matter and a stale snapshot never wins. A row
     that cannot be stored or has a null key goes to the quarantine by itself.
+
+    Each month is cut into ``buckets`` of watchlists, and a micro-batch rewrites only those that it
+    has rows for. Their number, by default the shuffle width, is fixed when the table is created.
     """
 
-    def __init__(self, namespace: Namespace, layout: Layout):
+    def __init__(self, namespace: Namespace, layout: Layout, buckets: int | None = None):
         super().__init__(namespace, f"live_{layout.table}")
         self.layout = layout
-        schema = f"{layout.schema}, as_of date, batch_id bigint"
-        self.history = namespace.ensure_table(self.name, schema, layout.partitions())
-        self.quarantine = self._epoch_table(
+        note = f"{self.name}_buckets"
+        if not namespace.read_note(note):
+            namespace.write_note(note, str(buckets or shuffle_width(namespace.spark)))
+        bucket = F.pmod(F.xxhash64("watchlist_id"), int(namespace.read_note(note)))
+        self.history = namespace.ensure_table(
+            self.name,
+            f"{layout.schema}, as_of date, batch_id bigint",
+            {**layout.partitions(), "bucket": bucket},
+            sort_keys=layout.keys,
+        )
+        self.quarantine = self._dated_log(
             "quarantine", f"{SCHEMAS[layout.batch_table]}, problem string"
         )
 
@@ -39,16 +51,18 @@ class HistoryRefresh(TableSink):
             [*conformance.key_rules(self.layout), *conformance.storage_rules(self.layout)]
         )
         set_aside = batch.where(problem.isNotNull()).withColumn("problem", problem)
-        self.quarantine.overwrite(in_epoch(set_aside, epoch))
+        self.quarantine.put(set_aside, epoch)
 
         arrived = checkpointed(conformance.narrow_scores(batch.where(problem.isNull())))
+        arrived_keys = arrived.select(*keys, F.lit(True).alias("is_contested")).distinct()
         stored = self.history.read(self.history.partitions_of(arrived))
-        is_original = F.col("batch_id").isNull()
-        contenders = append_rows(stored.where(~is_original), arrived)
+        marked = join_lookup(stored, arrived_keys, keys, "left")
+        rivals = marked.where(F.col("is_contested") & F.col("batch_id").isNotNull())
+        contenders = append_rows(arrived, rivals)
         versioned = contenders.withColumn("version", F.struct("as_of", "batch_id"))
         winners = keep_latest(versioned, keys, "version").drop("version").distinct()
-        originals = delete_matching(stored.where(is_original), arrived, keys)
-        self.history.overwrite(append_rows(originals, winners))
+        untouched = marked.where(F.col("is_contested").isNull())
+        self.history.rewrite(append_rows(winners, untouched))
 
     def read(self) -> DataFrame:
         return self.history.read()
@@ -58,19 +72,21 @@ class RunAssembly(TableSink):
     """Keeps a table that tells which runs have all their keywords and can be loaded.
 
     The days of every fetch are kept by run date. A micro-batch recomputes the status of only
-    the watchlists and run dates that it has rows for.
+    the runs that it has rows for.
     """
 
     def __init__(self, namespace: Namespace, watchlists: DataFrame):
         super().__init__(namespace, "run_status")
         self.watchlists = watchlists
         by_run_date = {"as_of": F.col("as_of")}
-        self.points = namespace.ensure_table(
+        points = namespace.ensure_table(
             f"{self.name}_points",
             "watchlist_id bigint, as_of date, keyword string, fetch_id bigint, "
             "series_ts timestamp_ntz, epoch bigint",
-            {**by_run_date, "epoch": F.col("epoch")},
+            by_run_date,
+            sort_keys=["watchlist_id"],
         )
+        self.points = EpochLog(points, latest_fetches)
         self.status = namespace.ensure_table(
             self.name,
             "watchlist_id bigint, as_of date, slots_used int, slots_arrived int, "
@@ -79,11 +95,11 @@ class RunAssembly(TableSink):
         )
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        self.points.overwrite(in_epoch(batch, epoch))
-        same_run_dates = self.points.read(self.points.partitions_of(batch))
-        fetched_for = batch.select("watchlist_id").distinct()
-        affected = self.watchlists.join(fetched_for, "watchlist_id", "left_semi")
-        upsert_table(self.status, run_progress(same_run_dates, affected), RUN)
+        self.points.put(batch, epoch)
+        runs = checkpointed(batch.select(*RUN).distinct())
+        same_run_dates = self.points.read(self.status.partitions_of(runs))
+        affected = join_lookup(same_run_dates, runs, RUN, "left_semi")
+        upsert_table(self.status, run_progress(affected, self.watchlists), RUN)
 
     def read(self) -> DataFrame:
         return self.status.read()
@@ -96,16 +112,16 @@ class HandoffIntake(TableSink):
         super().__init__(namespace, "handoff")
         self.watchlists = watchlists
         schema = f"{SCHEMAS['handoff_files']}, status string, record_count bigint"
-        self.accepted = self._epoch_table("accepted", schema)
-        self.quarantine = self._epoch_table("quarantine", schema)
+        self.accepted = self._dated_log("accepted", schema)
+        self.quarantine = self._dated_log("quarantine", schema)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         is_ok = F.col("status") == "ok"
         record_count = F.when(is_ok, F.size("records").cast("bigint")).alias("record_count")
         checked = check_files(batch, self.watchlists).select(*batch.columns, "status", record_count)
-        checked = checkpointed(in_epoch(checked, epoch))
-        self.accepted.overwrite(checked.where(is_ok))
-        self.quarantine.overwrite(checked.where(~is_ok))
+        checked = checkpointed(checked)
+        self.accepted.put(checked.where(is_ok), epoch)
+        self.quarantine.put(checked.where(~is_ok), epoch)
 
     def read(self) -> DataFrame:
         files = self.accepted.read().unionByName(self.quarantine.read())

@@ -1,14 +1,14 @@
 """Streaming jobs over the live search log. How the log is ordered or cut never matters."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions import dates
 from searchtide.operators.daily import score_window
 from searchtide.operators.scope import arrived_too_late, having, sum_counts
-from searchtide.operators.skew import spread
+from searchtide.operators.skew import join_lookup, spread
 from searchtide.operators.upsert import upsert
 from searchtide.operators.watchlists import blank_untracked
 from searchtide.session import checkpointed
@@ -22,6 +22,7 @@ SCOPE_GROUPS = "geo string, category int, keyword string"
 SURGE_MIN_SEARCHES = 5
 SURGE_FACTOR = 3
 SURGE_PRIOR_DAYS = 7
+SURGE_SERIES = ["geo", "keyword"]
 
 
 class DailyCounts(TableSink):
@@ -60,8 +61,8 @@ class DailyInterest(TableSink):
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         self.counter.add(batch, epoch)
-        today = self._advance_clock(batch)
-        if today is not None:
+        if latest := self._advance_clock(batch):
+            today = dates.day_literal(latest)
             month = self.counter.parts(*dates.trailing_bounds(today))
             counts = blank_untracked(month, self.watchlists)
             self.scores.overwrite(score_window(counts, self.watchlists, today, months=1))
@@ -75,7 +76,8 @@ class DailyInterest(TableSink):
         (arrived,) = batch.agg(dates.to_day(F.max("received_at"))).first()
         if arrived is None or (stored is not None and arrived <= stored):
             return stored
-        self.clock.append(self.namespace.spark.range(1).select(F.lit(arrived).alias("arrival_day")))
+        tick = dates.day_literal(arrived).alias("arrival_day")
+        self.clock.append(self.namespace.spark.range(1).select(tick))
         return arrived
 
 
@@ -83,7 +85,8 @@ class SurgeAlerts(TableSink):
     """Alerts for the days on which a keyword's searches in a country jump.
 
     Late searches can make an alert untrue. It then stays in the table, marked ``withdrawn``, so
-    that whoever acted on it can find out.
+    that whoever acted on it can find out. A micro-batch reassesses only the keywords that it has
+    searches for, on the days of those searches and the week after.
     """
 
     def __init__(self, namespace: Namespace):
@@ -97,22 +100,40 @@ class SurgeAlerts(TableSink):
         )
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        added = self.counter.add(having(batch, "geo", "keyword"), epoch)
-        first, last = added.agg(F.min("search_day"), F.max("search_day")).first()
-        if first is not None:
-            self._reassess(first, last + timedelta(SURGE_PRIOR_DAYS))
+        added = self.counter.add(having(batch, *SURGE_SERIES), epoch)
+        changed = checkpointed(
+            added.groupBy(*SURGE_SERIES).agg(F.collect_list("search_day").alias("changed_days"))
+        )
+        in_reach = self.alerts.partitions_of(_days_in_reach(changed))
+        keywords = changed.select(*SURGE_SERIES)
+        counts = join_lookup(self.counter.table.read(in_reach), keywords, SURGE_SERIES, "left_semi")
+        standing = checkpointed(surges(counts).join(changed, SURGE_SERIES).where(_is_affected()))
+        lapsed = (
+            self.alerts.read(in_reach)
+            .join(changed, SURGE_SERIES, "left")
+            .withColumn("withdrawn", F.col("withdrawn") | _is_affected().eqNullSafe(True))
+            .drop("changed_days")
+        )
+        raised = standing.withColumn("withdrawn", F.lit(False))
+        self.alerts.rewrite(upsert(lapsed, raised, [*SURGE_SERIES, "search_day"]))
 
     def read(self) -> DataFrame:
         return self.alerts.read(~F.col("withdrawn")).drop("withdrawn")
 
-    def _reassess(self, first: date, last: date) -> None:
-        affected = F.col("search_day").between(first, last)
-        counts = self.counter.parts(first - timedelta(SURGE_PRIOR_DAYS), last)
-        standing = checkpointed(surges(counts).where(affected))
-        standing = standing.withColumn("withdrawn", F.lit(False))
-        stored = self.alerts.read(F.col("month").between(first.replace(day=1), last))
-        lapsed = stored.withColumn("withdrawn", F.col("withdrawn") | affected)
-        self.alerts.overwrite(upsert(lapsed, standing, ["geo", "keyword", "search_day"]))
+
+def _days_in_reach(changed: DataFrame) -> DataFrame:
+    """The days whose alerts can have changed, and those whose counts decide them."""
+    day = F.col("changed_day")
+    nearby = dates.each_day(F.date_sub(day, SURGE_PRIOR_DAYS), F.date_add(day, SURGE_PRIOR_DAYS))
+    days = changed.select(F.explode("changed_days").alias("changed_day")).distinct()
+    return days.select(nearby.alias("search_day"))
+
+
+def _is_affected() -> Column:
+    """Whether ``search_day`` or a day that it is compared with is among the ``changed_days``."""
+    return F.exists(
+        "changed_days", lambda day: F.datediff("search_day", day).between(0, SURGE_PRIOR_DAYS)
+    )
 
 
 def surges(counts: DataFrame) -> DataFrame:
@@ -120,7 +141,7 @@ def surges(counts: DataFrame) -> DataFrame:
 
     A day's count may come in several parts. Adding them up shares a shuffle with the window.
     """
-    keys, count = ["geo", "keyword"], F.col("search_count")
+    keys, count = SURGE_SERIES, F.col("search_count")
     timeline = Window.partitionBy(*keys).orderBy(F.unix_date("search_day"))
     prior_days = timeline.rangeBetween(-SURGE_PRIOR_DAYS, -1)
     return (

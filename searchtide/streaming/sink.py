@@ -1,13 +1,21 @@
 """The shape that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from searchtide.functions import dates
+from searchtide.operators.upsert import append_rows
 from searchtide.sources.catalog import Namespace, Table
 
+FOLD_EVERY = 32
+
+# The epoch of rows that have been folded, which is before all others.
+FOLDED = -1
+
 
 class TableSink(ABC):
     """Keeps stored tables current from a stream, one micro-batch at a time.
@@ -43,11 +51,44 @@ class TableSink(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _epoch_table(self, suffix: str, schema: str) -> Table:
-        """A table with one partition per micro-batch, which a repeated batch overwrites."""
-        return self.namespace.ensure_table(
-            f"{self.name}_{suffix}", f"{schema}, epoch bigint", {"epoch": F.col("epoch")}
-        )
+    def _dated_log(self, suffix: str, schema: str) -> "EpochLog":
+        """A log of rows that have a run date, kept by the week of that date."""
+        name, by_week = f"{self.name}_{suffix}", {"week": dates.week_start("as_of")}
+        return EpochLog(self.namespace.ensure_table(name, f"{schema}, epoch bigint", by_week))
+
+
+class EpochLog:
+    """A table to which every micro-batch adds its rows exactly once, marked with its ``epoch``.
+
+    A batch is appended in files of its own. Every ``fold_every`` epochs, the partitions that got
+    such files are rewritten from what ``fold`` makes of their earlier rows, so neither the files
+    nor the partitions grow in number with the epochs.
+    """
+
+    def __init__(
+        self,
+        table: Table,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold_every: int = FOLD_EVERY,
+    ):
+        self.table, self.fold, self.fold_every = table, fold, fold_every
+
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """The rows of all epochs so far."""
+        return self.table.read(condition)
+
+    def put(self, rows: DataFrame, epoch: int) -> None:
+        """Add the rows of an epoch, in place of any that an earlier try left."""
+        table, rows, note = self.table, in_epoch(rows, epoch), f"{self.table.name}_epoch"
+        is_repeated = table.namespace.read_note(note) == str(epoch)
+        if not is_repeated:
+            table.namespace.write_note(note, str(epoch))
+        if not is_repeated and (epoch + 1) % self.fold_every:
+            table.append(rows)
+            return
+        unfolded = append_rows(table.read(F.col("epoch") != FOLDED), rows)
+        earlier = table.read(table.partitions_of(unfolded) & (F.col("epoch") < epoch))
+        table.rewrite(append_rows(in_epoch(self.fold(earlier), FOLDED), rows))
 
 
 def in_epoch(rows: DataFrame, epoch: int) -> DataFrame:

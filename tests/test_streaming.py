@@ -9,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from searchtide import BY_DATE, BY_REGION, read_table, stream_table
 from searchtide.plans.live import streams
+from searchtide.sources.catalog import Table
+from searchtide.streaming import searches
+from searchtide.streaming.counter import DailyCounter
 from searchtide.streaming.feeds import HandoffIntake, HistoryRefresh, RunAssembly
 from searchtide.streaming.searches import DailyCounts, DailyInterest, SurgeAlerts
 from tests.support import assert_matches_statement, august, bag, frame, search
@@ -102,3 +105,64 @@ def test_counting_late_searches_rewrites_no_stored_counts(spark, namespace):
 
     assert bag(sink.read(), "search_day", "search_count") == {(august(1), 2): 1}
     assert stored_files < set(sink.read().inputFiles())
+
+
+def test_a_one_row_batch_rewrites_one_bucket_of_one_month(spark, odd_dir, namespace):
+    HistoryRefresh(namespace, BY_DATE, 3).history.seed(read_table(spark, odd_dir, "date_history"))
+    sink = HistoryRefresh(namespace, BY_DATE)
+    files_before = set(sink.read().inputFiles())
+
+    sink.absorb(frame(spark, "date_batches", [(1, 1, august(21), "2023-08-20", 77)]), 0)
+
+    (replaced,) = files_before - set(sink.read().inputFiles())
+    assert "month=2023-08/bucket=" in replaced
+    key = "watchlist_id = 1 and score_date = '2023-08-20'"
+    assert bag(sink.read().where(key), "score_1") == {(77,): 1}
+
+
+def test_searches_at_both_ends_of_the_calendar_raise_alerts(spark, namespace):
+    sink, ends = SurgeAlerts(namespace), [date.min, date.max]
+    for epoch, count in enumerate([2, 3]):
+        rows = [search("a", day, geo="AR") for day in ends for _ in range(count)]
+        sink.absorb(frame(spark, "searches", rows), epoch)
+    assert bag(sink.read()) == {("AR", "a", day, 5, 0): 1 for day in ends}
+
+
+def test_only_the_keywords_of_a_batch_are_reassessed(spark, namespace, monkeypatch):
+    sink, surges, assessed = SurgeAlerts(namespace), searches.surges, []
+
+    def recording(counts):
+        assessed.append({keyword for (keyword,) in bag(counts, "keyword")})
+        return surges(counts)
+
+    monkeypatch.setattr(searches, "surges", recording)
+    for epoch, typed in enumerate(["ab" * 5, "b"]):
+        rows = [search(word, august(1), geo="AR") for word in typed]
+        sink.absorb(frame(spark, "searches", rows), epoch)
+
+    assert assessed == [{"a", "b"}, {"b"}]
+    assert set(bag(sink.read(), "keyword", "search_count")) == {("a", 5), ("b", 6)}
+
+
+def test_counts_stay_exact_and_in_few_files_through_a_crash_while_folding(spark, namespace):
+    overwrite, first = Table.overwrite, search("a", august(1))
+
+    def lose_the_counts(table, rows):
+        if table.name != "counts":
+            return overwrite(table, rows)
+        table._empty_partition(["2023-08-01"])
+        raise OSError("made-up crash")
+
+    def add(epoch):
+        counter = DailyCounter(namespace, "counts", "keyword string", fold_every=3)
+        counter.add(frame(spark, "searches", [first, {**first, "search_id": -epoch}]), epoch)
+        return counter
+
+    for epoch in range(7):
+        if epoch == 2:
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+                patch.setattr(Table, "overwrite", lose_the_counts)
+                add(epoch)
+        counter = add(epoch)
+        assert all(len(table.read().inputFiles()) <= 3 for table in (counter.table, counter.seen))
+    assert bag(counter.totals()) == {(august(1), "a", 8): 1}
