@@ -1,5 +1,6 @@
 """Checking wide rows against the types and widths of the history tables."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from searchtide.layouts import Layout
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
+Measure = Callable[[Column], Column]
+
 
 class Rule(NamedTuple):
     """One check of one column; ``broken`` is true for the rows that fail it."""
@@ -19,11 +22,11 @@ class Rule(NamedTuple):
     broken: Column
 
 
-def storage_rules(layout: Layout) -> list[Rule]:
-    """The rules without which a value cannot be stored at all."""
+def storage_rules(layout: Layout, length: Measure = F.length) -> list[Rule]:
+    """The rules without which a value cannot be stored at all, where text has this ``length``."""
     widths = layout.widths.items()
     return [
-        *(Rule(name, "too_long", F.length(name) > width) for name, width in widths),
+        *(Rule(name, "too_long", length(F.col(name)) > width) for name, width in widths),
         *(Rule(name, "overflow", ~_fits_smallint(name)) for name in SCORE_COLUMNS),
     ]
 
@@ -64,9 +67,10 @@ def conform_types(rows: DataFrame, layout: Layout, strict: bool = False) -> Data
     return narrow_scores(rows.withColumn("problem", problem))
 
 
-def storable_rows(rows: DataFrame, layout: Layout) -> DataFrame:
+def storable_rows(rows: DataFrame, layout: Layout, length: Measure = F.length) -> DataFrame:
     """The single rows that can be stored, with exactly the history table's columns and types."""
-    return conform_types(rows, layout).where(F.col("problem").isNull()).select(*layout.columns)
+    fits = first_problem(storage_rules(layout, length)).isNull()
+    return narrow_scores(rows.where(fits)).select(*layout.columns)
 
 
 def rule_breaches(batches: DataFrame, layout: Layout) -> DataFrame:
