@@ -8,12 +8,13 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from searchtide import Namespace, build_session
+from searchtide.sources.warehouse import embedded_warehouse
 from tests.odd_tables import write_odd_tables
 
 # Every example runs Spark jobs, so there are few of them and each holds many cases.
 settings.register_profile(
     "spark",
-    max_examples=3,
+    max_examples=10,
     deadline=None,
     derandomize=True,
     database=None,
@@ -62,3 +63,9 @@ def odd_dir(sample_root, tmp_path_factory):
 @pytest.fixture
 def namespace(spark, tmp_path):
     return Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "the team's tables"))
+
+
+@pytest.fixture
+def warehouse(spark):
+    with embedded_warehouse(spark) as database:
+        yield database

@@ -17,11 +17,16 @@ from searchtide.sources.inputs import SCHEMAS
 _search_ids = count(1)
 
 
-def frame(spark, schema, rows):
-    """A frame of tuples or dicts. ``schema`` is DDL or the name of an input table."""
+def arrow_table(schema, rows):
+    """A table of tuples or dicts. ``schema`` is DDL or the name of an input table."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark, schema, rows):
+    """An :func:`arrow_table` as a frame."""
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def bag(result, *columns):
