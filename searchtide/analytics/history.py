@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMNS, greatest_scores
-from searchtide.layouts import BY_DATE
-from searchtide.operators import handoff, series
+from searchtide.operators import series
 from searchtide.operators.scope import having
 from searchtide.operators.skew import top_ranked
 from searchtide.operators.watchlists import slot_keyword, window_months, with_keywords
@@ -25,16 +24,15 @@ def long_history(history: DataFrame, watchlists: DataFrame) -> DataFrame:
     return having(named, "keyword").select(*series.SERIES, "score_day", "keyword", "score")
 
 
-def history_files(history: DataFrame, watchlists: DataFrame, as_of: date) -> DataFrame:
-    """Each watchlist's stored timeframe as a CSV file with one line per day, headed by keyword."""
+def stored_windows(history: DataFrame, watchlists: DataFrame, as_of: date) -> DataFrame:
+    """Each watchlist's stored timeframe up to ``as_of``, with one row per day."""
     longest = dates.trailing_bounds(as_of, max(dates.WINDOW_MONTHS))
-    days = (
+    return (
         series.daily_rows(series.stored_between(history, *longest))
         .join(watchlists, "watchlist_id")
         .where(F.col("score_day") >= dates.months_before(as_of, window_months()))
-        .withColumns({"as_of": F.lit(as_of), "score_date": dates.iso_date("score_day")})
+        .select("watchlist_id", dates.iso_date("score_day").alias("score_date"), *SCORE_COLUMNS)
     )
-    return handoff.as_files(days, watchlists, BY_DATE)
 
 
 def comparison_groups(

@@ -50,7 +50,6 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer one keyword argument of a job as an option, if its type can be written as text."""
     forms = {
-        date: {"type": date.fromisoformat},
         Sequence[date] | None: {"type": date.fromisoformat, "nargs": "+"},
         int: {"type": int},
         float: {"type": float},
@@ -59,7 +58,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         int | None: {"type": _or_none(int)},
         str | None: {"type": _or_none(str)},
     }
-    if parameter.name == "namespace":
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation in (date, date | None):
+        opens_range = parameter.name.startswith("first_")
+        fallback = {"required": True} if opens_range else {"default": date.today()}
+        hint = "yyyy-mm-dd" if opens_range else "yyyy-mm-dd (default: today)"
+        command.add_argument(flag, type=date.fromisoformat, help=hint, **fallback)
+    elif parameter.name == "namespace":
         command.add_argument("--namespace", help="where to keep tables (default: a scratch one)")
         command.add_argument("--location", help="its folder (default: in the shared folder)")
     elif parameter.name == "warehouse":
@@ -69,12 +74,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--retries", type=int, default=retries, help="default: %(default)s")
         command.add_argument("--retry-delay", type=_seconds, default=delay, help="in seconds")
     elif parameter.annotation in forms:
-        command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            default=parameter.default,
-            help="default: %(default)s",
-            **forms[parameter.annotation],
-        )
+        form = forms[parameter.annotation]
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
 
 
 def _or_none(parse: Callable[[str], object]) -> Callable[[str], object]:

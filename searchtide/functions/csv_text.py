@@ -30,10 +30,9 @@ def csv_records(body: Column) -> Column:
     return F.when(body.rlike(_FILE), F.transform(records, _fields))
 
 
-def csv_body(records: Column) -> Column:
-    """The text of a file whose records are arrays of fields; the inverse of :func:`csv_records`."""
-    lines = F.transform(records, lambda fields: F.array_join(F.transform(fields, _quote), ",", ""))
-    return F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+def csv_line(fields: Column) -> Column:
+    """The text of one record, without its line end; :func:`csv_records` gives the fields back."""
+    return F.array_join(F.transform(fields, _quote), ",", "")
 
 
 def whole_number(field: Column) -> Column:

@@ -20,7 +20,7 @@ from searchtide.sources.files import read_whole_files
 
 @dataclass(frozen=True)
 class KeywordList:
-    """Up to ten keywords to compare, within a country and category (``None`` means any)."""
+    """Any number of keywords to compare, within a country and category (``None`` means any)."""
 
     keywords: Sequence[str]
     geo: str | None = None
@@ -28,14 +28,19 @@ class KeywordList:
     timeframe: str = dates.ONE_MONTH
 
     def __post_init__(self) -> None:
-        if isinstance(self.keywords, str) or not 1 <= len(self.keywords) <= len(SCORE_COLUMNS):
-            raise ValueError(f"give a list of 1 to {len(SCORE_COLUMNS)} keywords")
-
-    def as_watchlist(self, spark: SparkSession, watchlist_id: int = 0) -> DataFrame:
-        """The list as a watchlists table of one row, which every operator accepts."""
-        return spark.range(1).select(
-            F.lit(watchlist_id).cast("bigint").alias("watchlist_id"),
-            F.lit(list(self.keywords)).alias("keywords"),
+        if isinstance(self.keywords, str) or not self.keywords:
+            raise ValueError("give a list of one or more keywords")
+
+    def as_watchlist(self, spark: SparkSession) -> DataFrame:
+        """The list as a watchlists table, which every operator accepts.
+
+        Each ten keywords make one row, numbered from 0.
+        """
+        parts = F.array(*(F.lit(list(part)) for part in self._parts()))
+        numbered = spark.range(1).select(F.posexplode(parts).alias("part", "keywords"))
+        return numbered.select(
+            F.col("part").cast("bigint").alias("watchlist_id"),
+            "keywords",
             F.lit(self.geo).cast("string").alias("geo"),
             F.lit(self.category).cast("int").alias("category"),
             F.lit(self.timeframe).alias("timeframe"),
@@ -59,26 +64,42 @@ class KeywordList:
 
         A file or value that could not be loaded fails the job, with the reason.
         """
-        files = read_whole_files(spark, path).withColumns(
-            {
-                "file_id": F.xxhash64("body"),
-                "watchlist_id": F.lit(0).cast("bigint"),
-                "kind": F.lit(layout.dataset),
-            }
+        each_part = F.explode(F.sequence(F.lit(0), F.lit(len(self._parts()) - 1).cast("bigint")))
+        files = read_whole_files(spark, path).select(
+            "*", each_part.alias("watchlist_id"), F.lit(layout.dataset).alias("kind")
         )
         rows = handoff.file_rows(handoff.check_files(files, self.as_watchlist(spark)), layout)
         checked = checkpointed(conform_types(rows, layout, strict=True))
-        return self.named(checked.where("is_row"), layout)
+        return self.named(checked.where("is_row"), layout, "file_id", "record_no")
 
-    def named(self, wide: DataFrame, layout: Layout) -> DataFrame:
-        """This list's rows of a wide table, with its used slots named after their keywords."""
-        names = {column: name.lower() for column, name in layout.csv_names.items()}
-        names |= self.score_names()
-        return map_columns(wide, {name: names[name] for name in layout.columns if name in names})
+    def named(self, wide: DataFrame, layout: Layout, *row_id: str) -> DataFrame:
+        """Wide rows of :meth:`as_watchlist` with one column per keyword, spaces as underscores.
+
+        The parts of a long list are put side by side where their labels and ``row_id`` agree.
+        """
+        scores = {
+            (part, column): keyword.replace(" ", "_")
+            for part, keywords in enumerate(self._parts())
+            for column, keyword in zip(SCORE_COLUMNS, keywords)
+        }
+        own = {
+            f"{column}_{part}": F.when(F.col("watchlist_id") == part, F.col(column))
+            for part, column in scores
+        }
+        side_by_side = wide.groupBy(*row_id, *layout.csv_names).agg(
+            *(F.max(score).alias(name) for name, score in own.items())
+        )
+        names = {}
+        for column in layout.columns:
+            if column in layout.csv_names:
+                names[column] = layout.csv_names[column].lower()
+            elif column == SCORE_COLUMNS[0]:
+                names.update(zip(own, scores.values()))
+        return map_columns(side_by_side, names)
 
-    def score_names(self) -> dict[str, str]:
-        """The name for each used score column: its keyword, with underscores for spaces."""
-        return dict(zip(SCORE_COLUMNS, (keyword.replace(" ", "_") for keyword in self.keywords)))
+    def _parts(self) -> list[Sequence[str]]:
+        size = len(SCORE_COLUMNS)
+        return [self.keywords[start : start + size] for start in range(0, len(self.keywords), size)]
 
     def _in_scope(self, searches: DataFrame) -> DataFrame:
         return filter_scope(searches, self.geo, self.category)

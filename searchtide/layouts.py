@@ -3,15 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.dates import MONTH_LABELS
 from searchtide.sources.inputs import SCHEMAS
 
 _MONTH = rf"\A(?:[0-9]{{4}}-(?:0[1-9]|1[0-2])|{'|'.join(MONTH_LABELS)})"
+_NO_MONTH = "other"
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,15 @@ class Layout:
         It follows from the key, so a load finds all rows to replace in its own months.
         """
         month = F.nullif(F.regexp_extract(self.time_key, _MONTH, 0), F.lit(""))
-        return {"month": F.coalesce(month, F.lit("other"))}
+        return {"month": F.coalesce(month, F.lit(_NO_MONTH))}
+
+    def in_months_of(self, rows: DataFrame) -> Column:
+        """A filter, which a database can apply, that keeps at least the months of ``rows``."""
+        month = self.partitions()["month"]
+        months = [label for (label,) in rows.select(month).distinct().collect()]
+        if _NO_MONTH in months:
+            return F.lit(True)
+        return reduce(or_, map(F.col(self.time_key).startswith, months), F.lit(False))
 
 
 BY_DATE = Layout(

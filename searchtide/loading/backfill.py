@@ -1,48 +1,74 @@
-"""Catching up on a range of daily runs in one job instead of one job per day."""
+"""Catching up on a range of daily runs in one job instead of one job per day.
 
+The runs go into the same history as all others, where they never replace a later run's rows.
+"""
+
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from searchtide.functions.dates import require_ordered
-from searchtide.layouts import BY_DATE, BY_REGION, Layout
-from searchtide.loading.tables import upsert_table
+from searchtide.functions import dates
+from searchtide.loading.feeds import EXTRACTS, LANDED, LOAD, as_loads, landed_run_feed, log_feed
+from searchtide.loading.loader import Loader
 from searchtide.operators.daily import replay_daily_runs
+from searchtide.operators.fetches import RUN
 from searchtide.operators.regional import regional_interest
-from searchtide.sources.catalog import Namespace
+from searchtide.operators.watchlists import daily_runs
+from searchtide.session import checkpointed
 
 
 def backfill_dates(
-    searches: DataFrame,
-    watchlists: DataFrame,
-    namespace: Namespace,
-    first_run: date,
-    last_run: date,
-) -> DataFrame:
-    """Store what the by-date runs of a range leave behind, and return the table."""
-    return _store(replay_daily_runs(searches, watchlists, first_run, last_run), namespace, BY_DATE)
+    loader: Loader, searches: DataFrame, watchlists: DataFrame, first_run: date, last_run: date
+) -> None:
+    """Load what the by-date runs of a range leave behind, scored from the log."""
+    loader.load(log_feed(replay_daily_runs(searches, watchlists, first_run, last_run)))
 
 
 def backfill_regions(
+    loader: Loader,
     searches: DataFrame,
     watchlists: DataFrame,
     places: DataFrame,
-    namespace: Namespace,
     first_run: date,
     last_run: date,
-) -> DataFrame:
-    """Store what the by-region runs of a range leave behind, and return the table.
+    year_labels: bool = False,
+) -> None:
+    """Load what the by-region runs of a range leave behind, whatever the length of their names.
 
     A run replaces every row with its month label, so only each label's last run is scored.
     """
-    require_ordered(first_run, last_run)
+    dates.require_ordered(first_run, last_run)
     runs = (first_run + timedelta(days) for days in range((last_run - first_run).days + 1))
-    last_of_month = {run.month: run for run in runs}
-    rows = regional_interest(searches, watchlists, places, list(last_of_month.values()))
-    return _store(rows.select(*BY_REGION.columns, "as_of"), namespace, BY_REGION)
+    last_runs = list({(year_labels and run.year, run.month): run for run in runs}.values())
+    rows = regional_interest(searches, watchlists, places, last_runs, year_labels=year_labels)
+    loader.load(replace(log_feed(rows), checks_widths=False))
+
 
+def catch_up(
+    loader: Loader,
+    searches: DataFrame,
+    watchlists: DataFrame,
+    batches: DataFrame,
+    first_run: date,
+    last_run: date | None = None,
+) -> None:
+    """Give a by-date history every daily run of a range, which by default ends today.
+
+    A run is loaded from its last landed batch. If it has none that can be stored, and was not
+    loaded from fetched series either, it is made up from the log.
+    """
+    last_run = last_run or date.today()
+    owed = as_loads(daily_runs(watchlists, first_run, last_run))
+    in_range = batches.where(F.col("as_of").between(first_run, last_run))
+    loader.load(landed_run_feed(in_range, watchlists))
 
-def _store(rows: DataFrame, namespace: Namespace, layout: Layout) -> DataFrame:
-    table = namespace.ensure_table(f"{layout.table}_backfill", rows.schema, layout.partitions())
-    upsert_table(table, rows, layout.keys)
-    return table.read()
+    loaded = loader.last_outcomes(LANDED, EXTRACTS).where("took_effect")
+    missed = checkpointed(owed.join(loaded, LOAD, "left_anti").select(*RUN))
+    run_dates = F.sort_array(F.collect_list("as_of")).alias("run_dates")
+    schedules = missed.groupBy("watchlist_id").agg(run_dates)
+    behind = checkpointed(watchlists.join(schedules, "watchlist_id"))
+    if not behind.isEmpty():
+        made_up = replay_daily_runs(searches, behind, first_run, last_run, F.col("run_dates"))
+        loader.load(log_feed(made_up, missed))

@@ -13,10 +13,9 @@ from time import sleep
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.layouts import BY_DATE, BY_REGION, Layout
-from searchtide.loading.feeds import extract_feed
+from searchtide.loading.feeds import EXTRACTS, extract_feed
 from searchtide.loading.loader import Loader
-from searchtide.operators.alignment import align_by_date, align_by_region
+from searchtide.loading.refresh import DATE_EXTRACT, Extract, region_extract
 from searchtide.sources import files
 from searchtide.sources.inputs import read_table
 
@@ -25,6 +24,8 @@ logger = logging.getLogger(__name__)
 # The tasks of a daily run, in order.
 TASKS = ("extract_region", "extract_date", "load_region", "load_date")
 
+RUNS_SCHEMA = "watchlist_id bigint, as_of date, revision bigint"
+
 # Told a task's name when it is over, with its last error if it failed for good.
 Notifier = Callable[[str, Exception | None], None]
 
@@ -51,22 +52,13 @@ class RetryPolicy:
                 return
 
 
-@dataclass(frozen=True)
-class Extract:
-    """Where one dataset's fetches lie and how they are aligned."""
-
-    layout: Layout
-    source: str
-    align: Callable[[DataFrame, DataFrame], DataFrame]
-
-
-DATE_EXTRACT = Extract(BY_DATE, "series_extracts", align_by_date)
-REGION_EXTRACT = Extract(BY_REGION, "region_extracts", align_by_region)
-
-
 @dataclass(frozen=True)
 class DatasetTasks:
-    """The extract task and the load task of one dataset, which share only the CSV hand-off."""
+    """The extract task and the load task of one dataset, which share only the CSV hand-off.
+
+    It lists the runs as well as their rows, so a fetch that lands between the two tasks is left
+    for the next start and not mistaken for loaded.
+    """
 
     dataset: Extract
     loader: Loader
@@ -75,25 +67,28 @@ class DatasetTasks:
     run_dates: Sequence[date] | None
 
     def extract(self) -> None:
-        """Align the fetches of the run dates and write them as the hand-off."""
-        with self.loader.recording_crashes("extracts"):
-            aligned = self.dataset.align(*self._inputs())
-            files.write_csv(aligned, self.handoff_folder, self.dataset.layout.dataset)
+        """Align the runs that are new or have new fetches, and write them as the hand-off."""
+        spark, name = self.loader.spark, self.dataset.layout.dataset
+        with self.loader.recording_crashes(EXTRACTS):
+            fetches = read_table(spark, self.data_dir, self.dataset.source)
+            watchlists = read_table(spark, self.data_dir, "watchlists")
+            if self.run_dates is not None:
+                fetches = fetches.where(F.col("as_of").isin(list(self.run_dates)))
+            aligned, runs = self.dataset.align_pending(self.loader, fetches, watchlists)
+            files.write_csv(aligned, self.handoff_folder, name)
+            files.write_csv(runs, self.handoff_folder, f"{name}_runs")
 
     def load(self) -> None:
         """Load the hand-off into the history table."""
-        spark, layout = self.loader.spark, self.dataset.layout
-        with self.loader.recording_crashes("extracts"):
-            self.loader.seed(read_table(spark, self.data_dir, layout.table))
-            path = files.csv_path(self.handoff_folder, layout.dataset)
-            feed = extract_feed(files.read_csv(spark, path, layout.handoff_schema), *self._inputs())
-        self.loader.load(feed)
+        layout = self.dataset.layout
+        with self.loader.recording_crashes(EXTRACTS):
+            self.loader.seed(read_table(self.loader.spark, self.data_dir, layout.table))
+            aligned = self._handed_over(layout.dataset, layout.handoff_schema)
+            runs = self._handed_over(f"{layout.dataset}_runs", RUNS_SCHEMA)
+        self.loader.load(extract_feed(aligned, runs))
 
-    def _inputs(self) -> tuple[DataFrame, DataFrame]:
-        extracts = read_table(self.loader.spark, self.data_dir, self.dataset.source)
-        if self.run_dates is not None:
-            extracts = extracts.where(F.col("as_of").isin(list(self.run_dates)))
-        return extracts, read_table(self.loader.spark, self.data_dir, "watchlists")
+    def _handed_over(self, name: str, schema: str) -> DataFrame:
+        return files.read_csv(self.loader.spark, files.csv_path(self.handoff_folder, name), schema)
 
 
 def run_daily(
@@ -104,13 +99,15 @@ def run_daily(
     run_dates: Sequence[date] | None = None,
     retry: RetryPolicy = RetryPolicy(),
     notify: Notifier | None = None,
+    year_labels: bool = False,
 ) -> None:
     """Run the four tasks for some run dates, by default for all that have been fetched.
 
     The loaders say where history is kept, in Parquet or in a warehouse. A history table that is
     still empty starts from the one in ``data_dir``. A task that fails for good ends the run.
     """
-    regions = DatasetTasks(REGION_EXTRACT, region_loader, data_dir, handoff_folder, run_dates)
+    by_region = region_extract(year_labels)
+    regions = DatasetTasks(by_region, region_loader, data_dir, handoff_folder, run_dates)
     days = DatasetTasks(DATE_EXTRACT, date_loader, data_dir, handoff_folder, run_dates)
     for name, task in zip(TASKS, [regions.extract, days.extract, regions.load, days.load]):
         try:

@@ -1,20 +1,25 @@
 """Feeds: the ways in which wide rows reach a history table.
 
 A *load* is the unit that is accepted or rejected whole: the rows of a feed that share a
-``watchlist_id`` and a ``load_id``. Loads take effect in ``load_id`` order.
+``watchlist_id`` and a ``load_id``. Loads take effect in ``load_id`` order. In a feed of *runs*, a
+load is one run, and its id is the run date as the number ``yyyyMMdd``.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.layouts import Layout
 from searchtide.operators import handoff
-from searchtide.operators.fetches import RUN
+from searchtide.operators.fetches import FETCH_SERIES, RUN
+from searchtide.operators.skew import join_lookup
 
 LOAD = ["watchlist_id", "load_id"]
 
+# The names of the feeds of runs.
+EXTRACTS, LANDED, LOG = "extracts", "landed", "log"
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -24,12 +29,22 @@ class Feed:
         rows: The history table's columns and ``load_id``. An optional ``problem`` says why a
             row is already known to be unusable. An optional ``is_row`` is false for a mere
             placeholder, by which a load is recorded even if it has no rows.
+        of_runs: Whether the loads are runs, with their date in ``as_of``. A run never replaces
+            the rows of a later one, whichever feed brought that and whenever it came.
         reloads: Whether a load is applied again each time it is offered, rather than once.
+        checks_widths: Whether a load with too long a text is rejected.
     """
 
     name: str
     rows: DataFrame
+    of_runs: bool = False
     reloads: bool = False
+    checks_widths: bool = True
+
+    @property
+    def is_revisable(self) -> bool:
+        """Whether runs have a ``revision``. Another revision takes the place of the whole run."""
+        return "revision" in self.rows.columns
 
 
 def batch_feed(batches: DataFrame) -> Feed:
@@ -37,18 +52,34 @@ def batch_feed(batches: DataFrame) -> Feed:
     return Feed("batches", batches.withColumnRenamed("batch_id", "load_id"))
 
 
-def log_feed(scored: DataFrame) -> Feed:
-    """Runs scored from the log. Scoring a run again replaces it, to take in late searches."""
-    return Feed("log", scored.withColumn("load_id", _run_number()), reloads=True)
+def landed_run_feed(batches: DataFrame, watchlists: DataFrame) -> Feed:
+    """The last landed batch of every run of an existing watchlist."""
+    latest = batches.groupBy(*RUN).agg(F.max("batch_id").alias("batch_id"))
+    listed = latest.join(watchlists, "watchlist_id", "left_semi")
+    rows = join_lookup(batches, listed, listed.columns, "left_semi")
+    return Feed(LANDED, as_loads(rows.withColumnRenamed("batch_id", "revision")), of_runs=True)
 
 
-def extract_feed(aligned: DataFrame, extracts: DataFrame, watchlists: DataFrame) -> Feed:
-    """Aligned extracts, with a load for every run that an existing watchlist fetched."""
-    runs = extracts.select(*RUN).distinct().join(watchlists, "watchlist_id", "left_semi")
-    rows = aligned.withColumn("is_row", F.lit(True)).unionByName(
-        runs.withColumn("is_row", F.lit(False)), allowMissingColumns=True
+def log_feed(scored: DataFrame, runs: DataFrame | None = None) -> Feed:
+    """Runs scored from the log. Scoring a run again replaces it, to take in late searches."""
+    rows = scored if runs is None else _with_placeholders(scored, runs)
+    return Feed(LOG, as_loads(rows), of_runs=True, reloads=True)
+
+
+def fetched_runs(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The runs of existing watchlists, with a ``revision`` that any newly landed row changes."""
+    return (
+        extracts.groupBy(*FETCH_SERIES, "fetch_id")
+        .count()
+        .groupBy(*RUN)
+        .agg(F.bit_xor(F.xxhash64("keyword", "fetch_id", "count")).alias("revision"))
+        .join(watchlists, "watchlist_id", "left_semi")
     )
-    return Feed("extracts", rows.withColumn("load_id", _run_number()))
+
+
+def extract_feed(aligned: DataFrame, runs: DataFrame) -> Feed:
+    """Aligned extracts, with a load for each of the :func:`fetched_runs` that they stand for."""
+    return Feed(EXTRACTS, as_loads(_with_placeholders(aligned, runs)), of_runs=True)
 
 
 def file_feed(files: DataFrame, watchlists: DataFrame, layout: Layout) -> Feed:
@@ -57,6 +88,13 @@ def file_feed(files: DataFrame, watchlists: DataFrame, layout: Layout) -> Feed:
     return Feed("files", handoff.file_rows(checked, layout).withColumnRenamed("file_id", "load_id"))
 
 
-def _run_number() -> Column:
-    """The run date as the number ``yyyyMMdd``."""
-    return (F.year("as_of") * 10_000 + F.month("as_of") * 100 + F.day("as_of")).cast("bigint")
+def as_loads(runs: DataFrame) -> DataFrame:
+    """Add the ``load_id`` that belongs to each ``as_of``."""
+    number = F.year("as_of") * 10_000 + F.month("as_of") * 100 + F.day("as_of")
+    return runs.withColumn("load_id", number.cast("bigint"))
+
+
+def _with_placeholders(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return rows.withColumn("is_row", F.lit(True)).unionByName(
+        runs.withColumn("is_row", F.lit(False)), allowMissingColumns=True
+    )

@@ -1,35 +1,62 @@
 """Loading a feed into a history table: validate, stage, publish, record.
 
-Any number of loads is applied in one pass, with the result of applying them one by one. The
-load log beside each history table lists every load's outcome, with the reason for each
-rejection, and makes a load take effect only once however often it is offered.
+Any number of loads is applied in one pass, with the result of applying them one by one. Three
+things let that hold from one pass to the next as well:
+
+- Every stored row remembers the feed, the load and the run that brought it.
+- The *load log* lists every load's outcome, with the reason for each rejection, and makes a load
+  take effect only once however often it is offered.
+- A revised run may no longer have a key that it once replaced. The *versions* table keeps what
+  such a key falls back to: the rows of the feed's other runs, and those that were there before.
 """
 
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.layouts import Layout
-from searchtide.loading.feeds import LOAD, Feed
+from searchtide.loading.feeds import LOAD, Feed, as_loads
 from searchtide.operators.conformance import conform_types
 from searchtide.operators.skew import join_lookup, join_summary
-from searchtide.operators.upsert import append_rows
+from searchtide.operators.upsert import append_rows, keep_latest
 from searchtide.session import checkpointed
-from searchtide.sources.catalog import Namespace
-from searchtide.sources.warehouse import Warehouse
+from searchtide.sources.catalog import Namespace, Table
+from searchtide.sources.inputs import read_table
+from searchtide.sources.warehouse import Warehouse, WarehouseTable
 
 LOG_SCHEMA = (
     "feed string, watchlist_id bigint, load_id bigint, status string, row_count bigint, "
-    "error_text string, logged_at timestamp"
+    "error_text string, logged_at timestamp, revision bigint"
 )
 
+# Where a stored row came from. All are null for the first rows, and ``as_of`` is set only by runs.
+SOURCE_FIELDS = "feed string, load_id bigint, as_of date"
+
+# For a row whose scores were moved between slots: its first list, and the one it now follows.
+MIGRATION_FIELDS = "version_id bigint, slot_keywords array<string>"
+
+VERSION_FIELDS = "revision bigint, kept_at timestamp"
+
+_OUTCOME = ["revision", "row_count", "error_text"]
+_FEED_LOAD = ["feed", *LOAD]
+
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True, eq=False)
+class Staged:
+    """What is published with staging: the outcomes to log, and revised runs' rows to take out."""
+
+    outcomes: DataFrame
+    withdrawn: DataFrame | None
+
+
 class Loader(ABC):
     """The steps of a load that do not depend on where the history is kept."""
 
@@ -42,48 +69,70 @@ class Loader(ABC):
         with self.recording_crashes(feed.name):
             self.publish(self.stage(feed))
 
-    def stage(self, feed: Feed) -> DataFrame:
+    def stage(self, feed: Feed) -> Staged:
         """Validate the pending loads and put their net effect in staging, over any leftovers.
 
-        Returns the outcomes that the log lacks, for :meth:`publish`. History is not touched.
+        History is not touched until the result is passed to :meth:`publish`.
         """
         entries = checkpointed(self._entries(feed))
-        logged = self._logged_outcomes(feed, entries)
-        applied = _applied_loads(feed, logged)
-        rejected = entries.where(F.col("problem").isNotNull()).select(*LOAD).distinct()
-        rows = self._with_keyless_load(entries.where("is_row").withColumn("feed", F.lit(feed.name)))
-        winners = (
-            rows.select(*self._match_keys, "load_id")
-            .distinct()
-            .join(rejected.union(applied), LOAD, "left_anti")
-            .groupBy(*self._match_keys)
-            .agg(F.max("load_id").alias("load_id"))
-        )
-        self._write_staging(join_lookup(rows, winners, winners.columns, "left_semi"))
-        outcomes = (
-            entries.groupBy(*LOAD)
-            .agg(F.count_if("is_row").alias("row_count"), F.min("problem").alias("error_text"))
-            .join(applied, LOAD, "left_anti")
-        )
-        unlogged = join_summary(outcomes, logged, outcomes.columns, "left_anti")
-        return unlogged.withColumns(_log_columns(feed.name))
+        first_load, first_run = entries.agg(F.min("load_id"), F.min("as_of")).first()
+        due = checkpointed(self._due_loads(feed, entries, first_load))
+        accepted = due.where(F.col("error_text").isNull()).select(*LOAD, "revision")
+        rows = join_summary(entries.where("is_row").drop("revision"), accepted, LOAD)
+        if feed.is_revisable:
+            rows = checkpointed(rows)
+            self._keep_versions(feed, rows)
+
+        rows = self._with_keyless_load(rows)
+        winners = rows.groupBy(*self._match_keys).agg(F.max("load_id").alias("load_id"))
+        rivals = self.read_sourced().where(F.col("as_of") >= F.lit(first_run))
+        restored = withdrawn = None
+        # As a rule all runs are newer than the stored ones, and this is all there is to do.
+        if feed.of_runs and not rivals.isEmpty():
+            if feed.is_revisable:
+                winners, restored, withdrawn = self._revise(feed, due, winners, rivals)
+            else:
+                winners = self._unbeaten(winners, rivals)
+        net = join_lookup(rows, winners, [*self._match_keys, "load_id"], "left_semi")
+        self._write_staging(net if restored is None else _union(net, restored))
+        return Staged(due.where(~F.col("is_logged")).withColumns(log_columns()), withdrawn)
 
     @abstractmethod
-    def publish(self, outcomes: DataFrame) -> None:
-        """Move the staged rows into history, log ``outcomes`` and leave staging empty."""
+    def publish(self, staged: Staged) -> None:
+        """Move the staged rows into history, log the outcomes and leave staging empty."""
 
     @abstractmethod
     def seed(self, history: DataFrame) -> None:
         """Start the history table from existing rows, unless it already has some."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """What the history table holds."""
+        return self.read_sourced().select(*self.layout.columns)
+
+    @abstractmethod
+    def read_sourced(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their source: all, or at least those in the months of ``near``."""
 
     @abstractmethod
     def read_log(self) -> DataFrame:
         """The load log. A row without a load stands for a crash that stopped a whole feed."""
 
+    def last_outcomes(self, *feed_names: str) -> DataFrame:
+        """Each load's latest ``revision``, ``row_count``, ``error_text`` and ``took_effect``."""
+        return (
+            self.read_log()
+            .where(F.col("feed").isin(*feed_names))
+            .groupBy(*_FEED_LOAD)
+            .agg(F.max_by(F.struct(*_OUTCOME), "logged_at").alias("last"))
+            .select(*_FEED_LOAD, "last.*")
+            .withColumn("took_effect", F.col("error_text").isNull() & (F.col("row_count") > 0))
+        )
+
+    def new_or_revised(self, feed_name: str, runs: DataFrame) -> DataFrame:
+        """The ``runs`` whose ``revision`` is not the one that was loaded last."""
+        loaded = self.last_outcomes(feed_name)
+        return as_loads(runs).join(loaded, [*LOAD, "revision"], "left_anti").select(*runs.columns)
+
     @contextmanager
     def recording_crashes(self, feed_name: str) -> Iterator[None]:
         """Log an error raised in the block as a failure of the feed, and raise it again."""
@@ -91,7 +140,8 @@ class Loader(ABC):
             yield
         except Exception as error:
             try:
-                self._write_log(self._crash_record(feed_name, error))
+                record = crash_record(self.spark, error)
+                self._write_log(record.withColumn("feed", F.lit(feed_name)))
             except Exception:
                 logger.exception("could not log the crash of feed %s", feed_name)
             raise
@@ -104,6 +154,14 @@ class Loader(ABC):
     def _write_log(self, outcomes: DataFrame) -> None:
         """Add rows to the load log."""
 
+    @abstractmethod
+    def _write_versions(self, rows: DataFrame) -> None:
+        """Add rows to the versions table."""
+
+    @abstractmethod
+    def _read_versions(self, near: DataFrame) -> DataFrame:
+        """At least the kept versions in the months of ``near``."""
+
     @property
     def _match_keys(self) -> list[str]:
         return [*self.layout.keys, "keyless_load"]
@@ -115,64 +173,128 @@ class Loader(ABC):
 
     def _entries(self, feed: Feed) -> DataFrame:
         """The feed's rows and placeholders, checked and with the stored types."""
-        is_row = F.col("is_row") if "is_row" in feed.rows.columns else F.lit(True)
-        return conform_types(feed.rows, self.layout).select(
-            *self.layout.columns, "load_id", "problem", is_row.alias("is_row")
+        layout = self.layout if feed.checks_widths else replace(self.layout, widths={})
+        return conform_types(feed.rows.withColumn("feed", F.lit(feed.name)), layout).selectExpr(
+            *layout.columns,
+            "feed",
+            "load_id",
+            "problem",
+            "as_of" if feed.of_runs else "CAST(NULL AS date) AS as_of",
+            "revision" if feed.is_revisable else "CAST(NULL AS bigint) AS revision",
+            "is_row" if "is_row" in feed.rows.columns else "true AS is_row",
+        )
+
+    def _due_loads(self, feed: Feed, entries: DataFrame, first_load: int | None) -> DataFrame:
+        """The outcomes of the loads to apply, and whether the log has just that already.
+
+        A load without a revision stays due while it is rejected or empty, so that it can be
+        corrected. The scan skips the log from before the feed's first load.
+        """
+        logged = self.last_outcomes(feed.name).where(F.col("load_id") >= F.lit(first_load))
+        last = logged.select(*_FEED_LOAD, "took_effect", F.struct(*_OUTCOME).alias("last"))
+        if feed.is_revisable:
+            is_done = F.col("last.revision").eqNullSafe(F.col("revision"))
+        else:
+            is_done = F.col("took_effect").eqNullSafe(True) & F.lit(not feed.reloads)
+        return (
+            entries.groupBy(*_FEED_LOAD)
+            .agg(F.max("revision"), F.count_if("is_row"), F.min("problem"))
+            .toDF(*_FEED_LOAD, *_OUTCOME)
+            .join(last, _FEED_LOAD, "left")
+            .where(~is_done)
+            .withColumn("is_logged", F.struct(*_OUTCOME).eqNullSafe(F.col("last")))
+            .drop("last", "took_effect")
+        )
+
+    def _unbeaten(self, winners: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The ``winners`` for whose key no row of ``rivals`` comes from a later run."""
+        of_runs = rivals.where(F.col("as_of").isNotNull())
+        newest = of_runs.groupBy(*self.layout.keys).agg(F.max("load_id").alias("rival"))
+        stands = F.col("rival").isNull() | (F.col("load_id") >= F.col("rival"))
+        return winners.join(newest, self.layout.keys, "left").where(stands).drop("rival")
+
+    def _revise(
+        self, feed: Feed, due: DataFrame, winners: DataFrame, stored: DataFrame
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The winners that stand, the rows that come back and the ``stored`` rows that go."""
+        keys, redone = self.layout.keys, due.select(*_FEED_LOAD)
+        withdrawn = checkpointed(join_summary(stored, redone, _FEED_LOAD, "left_semi"))
+        in_force = self.last_outcomes(feed.name).join(redone, _FEED_LOAD, "left_anti")
+        earlier = (
+            self._read_versions(withdrawn)
+            .join(withdrawn.select(*keys).distinct(), keys, "left_semi")
+            .join(in_force, [*_FEED_LOAD, "revision"], "left")
+            .where(F.col("took_effect") | F.col("revision").isNull())
+            .withColumn("version", F.struct("as_of", "kept_at"))
         )
+        fallback = checkpointed(keep_latest(checkpointed(earlier), keys, "version"))
+        rivals = _union(join_summary(stored, redone, _FEED_LOAD, "left_anti"), fallback)
+        winners = checkpointed(self._unbeaten(winners, rivals))
+        return winners, fallback.join(winners.select(*keys), keys, "left_anti"), withdrawn
 
-    def _logged_outcomes(self, feed: Feed, entries: DataFrame) -> DataFrame:
-        """The log from the feed's first load on; older parts are skipped by the scan."""
-        (first_load,) = entries.agg(F.min("load_id")).first()
-        is_recent = F.col("load_id") >= F.lit(first_load)
-        return self.read_log().where((F.col("feed") == feed.name) & is_recent)
+    def _keep_versions(self, feed: Feed, rows: DataFrame) -> None:
+        """Keep ``rows``, and the rows from elsewhere that hold their keys now.
 
-    def _crash_record(self, feed_name: str, error: Exception) -> DataFrame:
-        summary = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
-        unknown = [F.lit(None).cast("bigint").alias(name) for name in [*LOAD, "row_count"]]
-        record = self.spark.range(1).select(*unknown, F.lit(summary).alias("error_text"))
-        return record.withColumns(_log_columns(feed_name))
+        Only a key's latest ``kept_at`` is ever restored, so a repeated attempt does no harm.
+        """
+        keyed = rows.where(self.layout.has_key())
+        foreign = self.read_sourced(keyed).where(~F.col("feed").eqNullSafe(feed.name))
+        keys = keyed.select(*self.layout.keys).distinct()
+        displaced = join_summary(foreign, keys, self.layout.keys, "left_semi")
+        self._write_versions(_union(keyed, displaced).withColumn("kept_at", F.current_timestamp()))
 
 
 class ParquetLoader(Loader):
     """Keeps history in a month-partitioned Parquet table and rewrites only the months loaded.
 
-    History and log are written one after the other. Each row remembers the load that brought
-    it, so a job that stops between the two merely replaces those rows by themselves when it
-    is started again, even the ones with a null key.
+    History and log are written one after the other. A job that stops between the two merely
+    replaces those rows by themselves when it is started again, even the ones with a null key.
     """
 
     def __init__(self, namespace: Namespace, layout: Layout, name: str | None = None):
         super().__init__(namespace.spark, layout)
-        name = name or layout.table
-        schema = f"{layout.schema}, feed string, load_id bigint"
-        self.history = namespace.ensure_table(name, schema, layout.partitions())
+        self.history = history_table(namespace, layout, name)
         self.staging = namespace.ensure_staging(self.history)
-        self.log = namespace.ensure_table(f"{name}_loads", LOG_SCHEMA)
-
-    def publish(self, outcomes: DataFrame) -> None:
-        staged = self._with_keyless_load(self.staging.read())
-        stored = self._with_keyless_load(self.history.read(self.history.partitions_of(staged)))
-        replaced = staged.select(*self._match_keys).distinct()
-        kept = join_lookup(stored, replaced, self._match_keys, "left_anti")
-        self.history.overwrite(append_rows(kept, staged))
-        self._write_log(outcomes)
+        self.log = namespace.ensure_table(f"{self.history.name}_loads", LOG_SCHEMA)
+
+    def publish(self, staged: Staged) -> None:
+        arrived = self._with_keyless_load(self.staging.read())
+        replaced = arrived.select(*self._match_keys)
+        if staged.withdrawn is not None:
+            replaced = append_rows(replaced, self._with_keyless_load(staged.withdrawn))
+        stored = self._with_keyless_load(self.read_sourced(replaced))
+        kept = join_lookup(stored, replaced.distinct(), self._match_keys, "left_anti")
+        self.history.rewrite(append_rows(kept, arrived), removed=staged.withdrawn)
+        self._write_log(staged.outcomes)
         self.staging.clear()
 
     def seed(self, history: DataFrame) -> None:
         self.history.seed(history)
 
-    def read(self) -> DataFrame:
-        return self.history.read().select(*self.layout.columns)
+    def read_sourced(self, near: DataFrame | None = None) -> DataFrame:
+        return self.history.read(None if near is None else self.history.partitions_of(near))
 
     def read_log(self) -> DataFrame:
         return self.log.read()
 
+    @cached_property
+    def _versions(self) -> Table:
+        schema = f"{self.history.schema.toDDL()}, {VERSION_FIELDS}"
+        name = f"{self.history.name}_versions"
+        return self.history.namespace.ensure_table(name, schema, self.history.partitions)
+
     def _write_staging(self, rows: DataFrame) -> None:
         self.staging.overwrite(rows)
 
     def _write_log(self, outcomes: DataFrame) -> None:
         self.log.append(outcomes)
 
+    def _write_versions(self, rows: DataFrame) -> None:
+        self._versions.append(rows)
+
+    def _read_versions(self, near: DataFrame) -> DataFrame:
+        return self._versions.read(self._versions.partitions_of(near))
+
 
 class WarehouseLoader(Loader):
     """Keeps history in a SQL warehouse, where history and log change in one transaction."""
@@ -180,42 +302,78 @@ class WarehouseLoader(Loader):
     def __init__(self, warehouse: Warehouse, layout: Layout):
         super().__init__(warehouse.spark, layout)
         self.warehouse = warehouse
-        self.history = warehouse.ensure_table(
-            layout.table, layout.schema, layout.keys, layout.dist_key, layout.time_key
-        )
+        self.history = self._ensure_table(layout.table, SOURCE_FIELDS)
         self.log = warehouse.ensure_table(f"{layout.table}_loads", LOG_SCHEMA, [*LOAD, "feed"])
 
-    def publish(self, outcomes: DataFrame) -> None:
-        self.log.stage(outcomes)
+    def publish(self, staged: Staged) -> None:
+        self.log.stage(staged.outcomes)
+        withdrawals = [] if staged.withdrawn is None else self.history.delete_matching(self.log)
         self.warehouse.transaction(
-            [*self.history.publish_statements(), *self.log.publish_statements()]
+            [*withdrawals, *self.history.publish_statements(), *self.log.append_statements()]
         )
 
     def seed(self, history: DataFrame) -> None:
         self.history.seed(history)
 
-    def read(self) -> DataFrame:
-        return self.history.read(split_by="watchlist_id")
+    def read_sourced(self, near: DataFrame | None = None) -> DataFrame:
+        stored = self.history.read(split_by="watchlist_id")
+        return stored if near is None else stored.where(self.layout.in_months_of(near))
 
     def read_log(self) -> DataFrame:
         return self.log.read(split_by="watchlist_id")
 
+    @cached_property
+    def _versions(self) -> WarehouseTable:
+        name = f"{self.layout.table}_versions"
+        return self._ensure_table(name, f"{SOURCE_FIELDS}, {VERSION_FIELDS}")
+
+    def _ensure_table(self, name: str, more_fields: str) -> WarehouseTable:
+        layout = self.layout
+        return self.warehouse.ensure_table(
+            name, f"{layout.schema}, {more_fields}", layout.keys, layout.dist_key, layout.time_key
+        )
+
     def _write_staging(self, rows: DataFrame) -> None:
         self.history.stage(rows)
 
     def _write_log(self, outcomes: DataFrame) -> None:
-        self.log.upsert(outcomes)
+        self.log.append(outcomes)
+
+    def _write_versions(self, rows: DataFrame) -> None:
+        self._versions.append(rows)
+
+    def _read_versions(self, near: DataFrame) -> DataFrame:
+        return self._versions.read(split_by="watchlist_id").where(self.layout.in_months_of(near))
+
 
+def history_table(namespace: Namespace, layout: Layout, name: str | None = None) -> Table:
+    """The Parquet history that all loads, backfills and reports of a namespace share."""
+    schema = f"{layout.schema}, {SOURCE_FIELDS}, {MIGRATION_FIELDS}"
+    return namespace.ensure_table(
+        name or layout.table, schema, layout.partitions(), sort_keys=layout.keys
+    )
 
-def _applied_loads(feed: Feed, logged: DataFrame) -> DataFrame:
-    """The loads to skip. Rejected and empty ones are not, so that they can be corrected."""
-    took_effect = (F.col("status") == "success") & (F.col("row_count") > 0)
-    return logged.where(took_effect & F.lit(not feed.reloads)).select(*LOAD)
 
+def seeded_loader(namespace: Namespace, data_dir: str, layout: Layout) -> ParquetLoader:
+    """A loader whose history, if it is still empty, starts from the one in a data folder."""
+    loader = ParquetLoader(namespace, layout)
+    loader.seed(read_table(namespace.spark, data_dir, layout.table))
+    return loader
 
-def _log_columns(feed_name: str) -> dict[str, Column]:
+
+def crash_record(spark: SparkSession, error: Exception) -> DataFrame:
+    """One row for a load log that tells of an error."""
+    summary = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
+    return spark.range(1).select(F.lit(summary).alias("error_text")).withColumns(log_columns())
+
+
+def log_columns() -> dict[str, Column]:
+    """What a load log adds to an outcome's ``error_text``."""
     return {
-        "feed": F.lit(feed_name),
         "status": F.when(F.col("error_text").isNull(), "success").otherwise("failed"),
         "logged_at": F.current_timestamp(),
     }
+
+
+def _union(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)

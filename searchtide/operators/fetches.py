@@ -20,20 +20,23 @@ def latest_fetches(extracts: DataFrame) -> DataFrame:
     return keep_latest(extracts, FETCH_SERIES, "fetch_id")
 
 
+def first_fetches(extracts: DataFrame) -> DataFrame:
+    """The rows of each keyword's first fetch in each run: the extracts before any re-fetch."""
+    firsts = extracts.groupBy(*FETCH_SERIES).agg(F.min("fetch_id").alias("fetch_id"))
+    return join_lookup(extracts, firsts, firsts.columns, "left_semi")
+
+
 def slot_fetches(extracts: DataFrame, watchlists: DataFrame, *slot_columns: str) -> DataFrame:
     """The rows of the last fetch for each run and used slot, copies included.
 
     Adds ``slot``, ``used_mask`` and any further ``slot_columns`` of :func:`used_slots`. Slots are
-    matched to whole fetches first, so the rows themselves are joined only once.
+    matched to whole fetches first, so the rows themselves are joined only once. If ``watchlists``
+    has an ``as_of``, with a row for each run, only those runs are taken.
     """
-    slots = used_slots(watchlists).select(
-        "watchlist_id", "keyword", "slot", "used_mask", *slot_columns
-    )
-    chosen = (
-        extracts.groupBy(*FETCH_SERIES)
-        .agg(F.max("fetch_id").alias("fetch_id"))
-        .join(slots, ["watchlist_id", "keyword"])
-    )
+    listing = FETCH_SERIES if "as_of" in watchlists.columns else ["watchlist_id", "keyword"]
+    slots = used_slots(watchlists).select(*listing, "slot", "used_mask", *slot_columns)
+    latest = extracts.groupBy(*FETCH_SERIES).agg(F.max("fetch_id").alias("fetch_id"))
+    chosen = latest.join(slots, listing)
     return join_lookup(extracts, chosen, [*FETCH_SERIES, "fetch_id"])
 
 

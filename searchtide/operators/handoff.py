@@ -1,14 +1,13 @@
 """CSV hand-off files, one per row, whose score columns are named after a watchlist's keywords."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.functions.csv_text import TYPE_PATTERNS, csv_body, csv_records, whole_number
+from searchtide.functions.csv_text import TYPE_PATTERNS, csv_line, csv_records, whole_number
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS
 from searchtide.layouts import LAYOUTS, Layout
 from searchtide.operators.columns import evaluate_once
 from searchtide.operators.conformance import Rule, first_problem
-from searchtide.operators.fetches import RUN
 from searchtide.operators.skew import spread
 from searchtide.operators.watchlists import slot_keyword, slot_keywords, with_keywords
 
@@ -81,46 +80,46 @@ def file_rows(checked: DataFrame, layout: Layout) -> DataFrame:
     problem = F.coalesce(F.nullif("status", F.lit("ok")), first_problem(unreadable))
     return (
         checked.select("file_id", "watchlist_id", "status", "records", *positions)
-        .withColumn("record", F.explode_outer(records))
+        .select("*", F.posexplode_outer(records).alias("record_no", "record"))
         .withColumns({column: F.get("record", F.col(column)) for column in header_names})
-        .withColumns({"problem": problem, **numbers})
-        .select("file_id", *layout.columns, "problem", F.col("record").isNotNull().alias("is_row"))
+        .withColumns({"problem": problem, "is_row": F.col("record").isNotNull(), **numbers})
+        .select("file_id", "record_no", *layout.columns, "problem", "is_row")
     )
 
 
-def as_files(rows: DataFrame, watchlists: DataFrame, layout: Layout) -> DataFrame:
-    """One file per watchlist and ``as_of``, which :func:`file_rows` turns into ``rows`` again.
+def as_lines(rows: DataFrame, watchlists: DataFrame, layout: Layout) -> DataFrame:
+    """The numbered lines of one file per watchlist that has rows, for :func:`file_rows` to read.
 
     A file has an unnamed row number and one column for each distinct keyword, as a dataframe
-    library would export it. Its text is one value, so give it no more than a window's rows.
+    library would export it.
     """
     names = F.array_distinct(F.array_compact(slot_keywords()))
     leading = layout.columns[1 : layout.columns.index(SCORE_COLUMNS[0])]
     trailing = [name for name in layout.csv_names if name not in leading]
 
-    def header(columns: list[str]) -> Column:
+    def headings(columns: list[str]) -> Column:
         return F.array(*(F.lit(layout.csv_names[name]) for name in columns))
 
-    def record(row: Column, number: Column) -> Column:
-        scores = F.array(*(row[name].cast("string") for name in SCORE_COLUMNS))
-        return F.concat(
-            F.array(number.cast("string"), *(row[name] for name in leading)),
-            F.filter(scores, lambda _, position: F.array_contains("slots", position + 1)),
-            F.array(*(row[name] for name in trailing)),
-        )
+    header = F.concat(F.array(F.lit("")), headings(leading), names, headings(trailing))
+    slots = F.transform(names, lambda name: F.array_position("keywords", name)).alias("slots")
+    files = watchlists.select("watchlist_id", csv_line(header).alias("header"), slots)
 
-    headers = watchlists.select(
-        "watchlist_id",
-        F.concat(F.array(F.lit("")), header(leading), names, header(trailing)).alias("header"),
-        F.transform(names, lambda name: F.array_position("keywords", name)).alias("slots"),
+    number, scores = F.col("line_no"), F.array(*SCORE_COLUMNS).cast("array<string>")
+    record = F.concat(
+        F.array((number - 1).cast("string"), *leading),
+        F.filter(scores, lambda _, position: F.array_contains("slots", position + 1)),
+        F.array(*trailing),
     )
-    body = csv_body(F.array_prepend(F.transform("rows", record), F.col("header")))
+    in_file = Window.partitionBy("watchlist_id").orderBy(*layout.columns[1:])
+    # The first record also brings the header, as line 0.
+    with_header = F.when(number == 1, F.lit([0, 1])).otherwise(F.array(number))
+    line = F.when(number == 0, F.col("header")).otherwise(csv_line(record))
     return (
-        spread(rows, "watchlist_id")
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(F.struct(*layout.columns))).alias("rows"))
-        .join(headers, "watchlist_id")
-        .select(*RUN, F.lit(layout.dataset).alias("kind"), body.alias("body"))
+        spread(rows.select(*layout.columns), "watchlist_id")
+        .withColumn("line_no", F.row_number().over(in_file))
+        .join(files, "watchlist_id")
+        .withColumn("line_no", F.explode(with_header))
+        .select("watchlist_id", "line_no", line.alias("line"))
     )
 
 

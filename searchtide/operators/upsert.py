@@ -35,3 +35,15 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     """
     latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
     return join_lookup(rows, latest, [*keys, version], "left_semi")
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``rows_before``, and the ``row_change`` since."""
+    was_there = F.col("was_there")
+    both = append_rows(
+        before.withColumn("was_there", F.lit(True)), after.withColumn("was_there", F.lit(False))
+    )
+    return both.groupBy(*before.columns).agg(
+        F.count_if(was_there).alias("rows_before"),
+        (F.count_if(~was_there) - F.count_if(was_there)).alias("row_change"),
+    )

@@ -1,7 +1,18 @@
-"""The dates and scope that jobs use unless they are given others."""
+"""What jobs assume when they are not told: their dates, their scope and which history to read.
+
+The fixed dates describe the sample data and serve only for trials that keep nothing. A job that
+writes to a namespace of yours, and any job started from the command line, runs as of today.
+"""
 
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
+from searchtide.layouts import BY_DATE, Layout
+from searchtide.loading.loader import history_table
+from searchtide.sources.catalog import Namespace
+from searchtide.sources.inputs import read_table
+
 LOG_START = date(2023, 4, 1)
 HISTORY_START = date(2022, 9, 1)
 HISTORY_END = date(2023, 8, 20)
@@ -13,3 +24,28 @@ LAST_RUN = date(2023, 9, 5)
 # The default scope: Argentina, in the politics category.
 GEO = "AR"
 CATEGORY = 396
+
+
+def day_or_today(day: date | None, namespace: Namespace | None, in_trial: date) -> date:
+    """``day`` if given; otherwise today where results are kept, and ``in_trial`` where not."""
+    return day or (in_trial if namespace is None else date.today())
+
+
+def run_range(
+    first_run: date | None,
+    last_run: date | None,
+    namespace: Namespace | None,
+    first_in_trial: date = FIRST_RUN,
+) -> tuple[date, date]:
+    """The ends of a range of runs. Where results are kept, it is by default only today."""
+    last_run = day_or_today(last_run, namespace, LAST_RUN)
+    return first_run or (first_in_trial if namespace is None else last_run), last_run
+
+
+def history_in(
+    namespace: Namespace | None, spark: SparkSession, data_dir: str, layout: Layout = BY_DATE
+) -> DataFrame:
+    """The history that loads keep in ``namespace``, or until there is one, that of ``data_dir``."""
+    if namespace is not None and not (kept := history_table(namespace, layout).read()).isEmpty():
+        return kept.select(*layout.columns)
+    return read_table(spark, data_dir, layout.table)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.functions import dates
 from searchtide.loading import ingest
-from searchtide.loading.daily_run import DATE_EXTRACT, REGION_EXTRACT, Extract
+from searchtide.loading.refresh import DATE_EXTRACT, Extract, region_extract
 from searchtide.operators import regional
 from searchtide.operators.skew import join_lookup
 from searchtide.operators.watchlists import used_slots
@@ -21,10 +21,14 @@ def date_extract_to_csv(
 
 
 def region_extract_to_csv(
-    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year_labels: bool = False,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Align each run's breakdowns on region name, stamp the month and write the CSV hand-off."""
-    return _hand_over(spark, data_dir, REGION_EXTRACT, namespace)
+    return _hand_over(spark, data_dir, region_extract(year_labels), namespace)
 
 
 def landed_series_scan(

@@ -4,26 +4,32 @@ A history table that is still empty starts from the one in the data folder. Ever
 with the reason for each rejection, is kept in the table ``<history>_loads`` beside it.
 
 With ``landed``, a job that scores searches takes them from the table that ``search_log_ingest``
-keeps in the same namespace instead of from the raw log.
+keeps in the same namespace instead of from the raw log. With ``year_labels``, a by-region job
+stamps its rows like ``2023-08`` instead of ``Aug``, so that no month replaces last year's. A job
+that is given a namespace but no run date runs as of today.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from searchtide.analytics.history import history_gaps
 from searchtide.functions import dates
-from searchtide.layouts import BY_DATE, BY_REGION, Layout
-from searchtide.loading import backfill, feeds, ingest, maintenance
+from searchtide.functions.scores import SCORE_COLUMNS
+from searchtide.layouts import BY_DATE, BY_REGION, LAYOUTS, Layout
+from searchtide.loading import backfill, feeds, ingest, maintenance, refresh, sync
 from searchtide.loading.daily_run import Notifier, RetryPolicy, run_daily
-from searchtide.loading.loader import ParquetLoader, WarehouseLoader
-from searchtide.operators import alignment, daily, regional
+from searchtide.loading.keyword_history import KeywordHistory
+from searchtide.loading.loader import ParquetLoader, WarehouseLoader, seeded_loader
+from searchtide.operators import daily, regional
 from searchtide.operators.columns import stack_histories, stamp_period
-from searchtide.plans.defaults import FIRST_RUN, HISTORY_END, LAST_RUN, RUN_DATE
-from searchtide.session import checkpointed
+from searchtide.plans.defaults import HISTORY_END, RUN_DATE, day_or_today, run_range
 from searchtide.sources.catalog import Namespace
+from searchtide.sources.files import read_keyword_files
 from searchtide.sources.inputs import read_table, read_tables
-from searchtide.sources.warehouse import Warehouse, embedded_warehouse
+from searchtide.sources.warehouse import Warehouse, in_warehouse
 
 
 def daily_run(
@@ -35,18 +41,20 @@ def daily_run(
     warehouse: Warehouse | None = None,
     retry: RetryPolicy = RetryPolicy(),
     notify: Notifier | None = None,
+    year_labels: bool = False,
 ) -> DataFrame:
     """The scheduled job: extract by region and by date, hand over as CSV and load both tables.
 
-    By default every fetched run date is processed. History is kept in ``warehouse`` if one is
-    given, and otherwise in ``namespace``, whose folder also takes the hand-off.
+    By default every run that is new or has new fetches is processed. History is kept in
+    ``warehouse`` if one is given, and otherwise in ``namespace``, whose folder takes the hand-off.
     """
     namespace = namespace or Namespace.scratch(spark)
     by_region, by_date = (
         WarehouseLoader(warehouse, layout) if warehouse else ParquetLoader(namespace, layout)
         for layout in (BY_REGION, BY_DATE)
     )
-    run_daily(data_dir, namespace.path("handoff"), by_region, by_date, run_dates, retry, notify)
+    folder = namespace.path("handoff")
+    run_daily(data_dir, folder, by_region, by_date, run_dates, retry, notify, year_labels)
     return stack_histories(by_date.read(), by_region.read())
 
 
@@ -54,46 +62,67 @@ def date_history_refresh(
     spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
 ) -> DataFrame:
     """Align the fetched daily series and replace their dates in the by-date history."""
-    inputs = read_tables(spark, data_dir, "series_extracts", "watchlists")
-    feed = feeds.extract_feed(alignment.align_by_date(*inputs), *inputs)
-    return _load(spark, data_dir, namespace, BY_DATE, feed)
+    return _refresh(spark, data_dir, namespace, refresh.DATE_EXTRACT)
 
 
 def region_history_refresh(
-    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year_labels: bool = False,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Align the fetched regional breakdowns and replace their month in the by-region history."""
-    inputs = read_tables(spark, data_dir, "region_extracts", "watchlists")
-    feed = feeds.extract_feed(alignment.align_by_region(*inputs), *inputs)
-    return _load(spark, data_dir, namespace, BY_REGION, feed)
+    return _refresh(spark, data_dir, namespace, refresh.region_extract(year_labels))
 
 
-def date_csv_load(
+def late_fetch_corrections(
     spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Load by-date CSV hand-off files, mapping their keyword columns by name."""
-    feed = feeds.file_feed(*read_tables(spark, data_dir, "handoff_files", "watchlists"), BY_DATE)
-    return _load(spark, data_dir, namespace, BY_DATE, feed)
+    """Correct the by-date history for keywords fetched again, and list the rows that changed.
+
+    A run that was never loaded is first loaded as it was first fetched, so that ``row_change``
+    shows only what the later fetches did.
+    """
+    extracts, watchlists = read_tables(spark, data_dir, "series_extracts", "watchlists")
+    loader = _seeded_loader(spark, data_dir, namespace, BY_DATE)
+    refresh.load_as_first_fetched(loader, extracts, watchlists)
+    return refresh.correct_dates(loader, extracts, watchlists)
+
+
+def date_csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    namespace: Namespace | None = None,
+) -> DataFrame:
+    """Load by-date CSV hand-offs, or the files in ``folder``, mapping keyword columns by name."""
+    return _load_files(spark, data_dir, folder, namespace, BY_DATE)
 
 
 def region_csv_load(
-    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
-    """Load by-region CSV hand-off files, mapping their keyword columns by name."""
-    feed = feeds.file_feed(*read_tables(spark, data_dir, "handoff_files", "watchlists"), BY_REGION)
-    return _load(spark, data_dir, namespace, BY_REGION, feed)
+    """Load by-region CSV hand-offs, or the files in ``folder``, mapping keyword columns by name."""
+    return _load_files(spark, data_dir, folder, namespace, BY_REGION)
 
 
 def daily_interest_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = RUN_DATE,
+    as_of: date | None = None,
     landed: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
     """Score every watchlist by day from the raw log and load the result into history."""
     searches = _searches(spark, data_dir, namespace, landed)
+    as_of = day_or_today(as_of, namespace, RUN_DATE)
     batch = daily.daily_interest(searches, read_table(spark, data_dir, "watchlists"), as_of)
     return _load(spark, data_dir, namespace, BY_DATE, feeds.log_feed(batch))
 
@@ -102,17 +131,36 @@ def regional_interest_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date = RUN_DATE,
+    as_of: date | None = None,
     landed: bool = False,
+    year_labels: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
     """Score every watchlist by region from the raw log and load the result into history."""
     searches = _searches(spark, data_dir, namespace, landed)
     watchlists, places = read_tables(spark, data_dir, "watchlists", "places")
-    batch = regional.regional_interest(searches, watchlists, places, [as_of])
+    runs = [day_or_today(as_of, namespace, RUN_DATE)]
+    batch = regional.regional_interest(searches, watchlists, places, runs, year_labels=year_labels)
     return _load(spark, data_dir, namespace, BY_REGION, feeds.log_feed(batch))
 
 
+def long_list_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | None = None,
+    landed: bool = False,
+    year_labels: bool = False,
+    namespace: Namespace | None = None,
+) -> DataFrame:
+    """Score lists of any length by day and by region, into a history that is keyed by keyword."""
+    searches = _searches(spark, data_dir, namespace, landed)
+    tables = read_tables(spark, data_dir, "watchlists", "places")
+    history = KeywordHistory(namespace or Namespace.scratch(spark))
+    history.run(searches, *tables, day_or_today(as_of, namespace, RUN_DATE), year_labels)
+    return history.table.read()
+
+
 def upsert_by_date(
     spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
 ) -> DataFrame:
@@ -143,6 +191,35 @@ def warehouse_region_load(
     return _load_warehouse(spark, data_dir, warehouse, BY_REGION)
 
 
+def warehouse_history_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    namespace: Namespace | None = None,
+) -> DataFrame:
+    """Make existing warehouse tables agree with the landed batches, sending only what differs.
+
+    Both tables change in one transaction. The batches and rows that were left out are listed with
+    their reason in the namespace's ``<history>_set_aside``.
+    """
+    namespace = namespace or Namespace.scratch(spark)
+
+    def stage(database: Warehouse, layout: Layout) -> sync.Sync:
+        history, batches = read_tables(spark, data_dir, layout.table, layout.batch_table)
+        table = sync.plain_history(database, layout, history)
+        staged = sync.stage_differences(table, batches, layout)
+        namespace.save(f"{layout.table}_set_aside", staged.set_aside)
+        return staged
+
+    def reconcile(database: Warehouse) -> DataFrame:
+        days, regions = (stage(database, layout) for layout in LAYOUTS)
+        database.transaction(days.table.publish_statements() + regions.table.publish_statements())
+        return stack_histories(days.read(), regions.read(), "sync_action")
+
+    return in_warehouse(spark, warehouse, reconcile)
+
+
 def interrupted_load_restart(
     spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
 ) -> DataFrame:
@@ -160,7 +237,7 @@ def interrupted_load_restart(
 
     restarted = ParquetLoader(namespace, BY_DATE)
     restarted.load(feeds.batch_feed(batches))
-    return restarted.history.read().drop("feed").withColumnRenamed("load_id", "loaded_by")
+    return restarted.read_sourced().select(*BY_DATE.columns, F.col("load_id").alias("loaded_by"))
 
 
 def region_upsert_by_year_month(
@@ -183,32 +260,71 @@ def date_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_run: date = FIRST_RUN,
-    last_run: date = LAST_RUN,
+    first_run: date | None = None,
+    last_run: date | None = None,
     landed: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
-    """Catch up on a range of daily by-date runs, with the result of running them one by one."""
+    """Catch up on a range of daily by-date runs, with the result of running them one by one.
+
+    Returns the rows of the history that runs wrote. Without a namespace, it starts empty.
+    """
     searches = _searches(spark, data_dir, namespace, landed)
     watchlists = read_table(spark, data_dir, "watchlists")
-    namespace = namespace or Namespace.scratch(spark)
-    return backfill.backfill_dates(searches, watchlists, namespace, first_run, last_run)
+    loader = _backfill_loader(spark, data_dir, namespace, BY_DATE)
+    runs = run_range(first_run, last_run, namespace)
+    backfill.backfill_dates(loader, searches, watchlists, *runs)
+    return _written_by_runs(loader).select(*BY_DATE.keys, "as_of", *SCORE_COLUMNS)
 
 
 def region_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_run: date = FIRST_RUN,
-    last_run: date = LAST_RUN,
+    first_run: date | None = None,
+    last_run: date | None = None,
     landed: bool = False,
+    year_labels: bool = False,
     namespace: Namespace | None = None,
 ) -> DataFrame:
-    """Catch up on a range of daily by-region runs, leaving each month's last snapshot."""
+    """Catch up on a range of daily by-region runs, leaving each month's last snapshot.
+
+    Returns the rows of the history that runs wrote. Without a namespace, it starts empty.
+    """
     searches = _searches(spark, data_dir, namespace, landed)
-    watchlists, places = read_tables(spark, data_dir, "watchlists", "places")
-    namespace = namespace or Namespace.scratch(spark)
-    return backfill.backfill_regions(searches, watchlists, places, namespace, first_run, last_run)
+    tables = read_tables(spark, data_dir, "watchlists", "places")
+    loader = _backfill_loader(spark, data_dir, namespace, BY_REGION)
+    runs = run_range(first_run, last_run, namespace)
+    backfill.backfill_regions(loader, searches, *tables, *runs, year_labels)
+    return _written_by_runs(loader).select(*BY_REGION.columns, "as_of")
+
+
+def shared_history_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_run: date | None = None,
+    last_run: date | None = None,
+    landed: bool = False,
+    namespace: Namespace | None = None,
+) -> DataFrame:
+    """Load the by-date runs that landed, and make up the missed or rejected ones from the log.
+
+    ``source`` tells which of the two wrote a row, or is ``stored`` if no run did. The days that
+    are still missing afterwards are listed in the table ``date_history_gaps``.
+    """
+    searches = _searches(spark, data_dir, namespace, landed)
+    tables = read_tables(spark, data_dir, "watchlists", "date_batches")
+    loader = _seeded_loader(spark, data_dir, namespace, BY_DATE)
+    first_run, last_run = run_range(first_run, last_run, namespace, HISTORY_END + timedelta(1))
+    backfill.catch_up(loader, searches, *tables, first_run, last_run)
+    loader.history.namespace.save("date_history_gaps", history_gaps(loader.read(), last_run))
+    source = (
+        F.when(F.col("as_of").isNull(), "stored")
+        .when(F.col("feed") == feeds.LOG, "log")
+        .otherwise("landed")
+    )
+    return loader.read_sourced().select(*BY_DATE.columns, "as_of", source.alias("source"))
 
 
 def _searches(
@@ -221,6 +337,24 @@ def _searches(
     return ingest.landed_log(namespace)
 
 
+def _seeded_loader(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None, layout: Layout
+) -> ParquetLoader:
+    return seeded_loader(namespace or Namespace.scratch(spark), data_dir, layout)
+
+
+def _backfill_loader(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None, layout: Layout
+) -> ParquetLoader:
+    if namespace is None:
+        return ParquetLoader(Namespace.scratch(spark), layout)
+    return seeded_loader(namespace, data_dir, layout)
+
+
+def _written_by_runs(loader: ParquetLoader) -> DataFrame:
+    return loader.read_sourced().where(F.col("as_of").isNotNull())
+
+
 def _load(
     spark: SparkSession,
     data_dir: str,
@@ -228,20 +362,41 @@ def _load(
     layout: Layout,
     feed: feeds.Feed,
 ) -> DataFrame:
-    loader = ParquetLoader(namespace or Namespace.scratch(spark), layout)
-    loader.seed(read_table(spark, data_dir, layout.table))
+    loader = _seeded_loader(spark, data_dir, namespace, layout)
     loader.load(feed)
     return loader.read()
 
 
+def _refresh(
+    spark: SparkSession, data_dir: str, namespace: Namespace | None, dataset: refresh.Extract
+) -> DataFrame:
+    loader = _seeded_loader(spark, data_dir, namespace, dataset.layout)
+    dataset.refresh(loader, *read_tables(spark, data_dir, dataset.source, "watchlists"))
+    return loader.read()
+
+
+def _load_files(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None,
+    namespace: Namespace | None,
+    layout: Layout,
+) -> DataFrame:
+    if folder:
+        files = read_keyword_files(spark, folder)
+    else:
+        files = read_table(spark, data_dir, "handoff_files")
+    feed = feeds.file_feed(files, read_table(spark, data_dir, "watchlists"), layout)
+    return _load(spark, data_dir, namespace, layout, feed)
+
+
 def _load_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, layout: Layout
 ) -> DataFrame:
-    """Load into ``warehouse``, or else into an embedded database that lasts for this call."""
-    if warehouse is None:
-        with embedded_warehouse(spark) as embedded:
-            return checkpointed(_load_warehouse(spark, data_dir, embedded, layout))
-    loader = WarehouseLoader(warehouse, layout)
-    loader.seed(read_table(spark, data_dir, layout.table))
-    loader.load(feeds.batch_feed(read_table(spark, data_dir, layout.batch_table)))
-    return loader.read()
+    def load(database: Warehouse) -> DataFrame:
+        loader = WarehouseLoader(database, layout)
+        loader.seed(read_table(spark, data_dir, layout.table))
+        loader.load(feeds.batch_feed(read_table(spark, data_dir, layout.batch_table)))
+        return loader.read()
+
+    return in_warehouse(spark, warehouse, load)

@@ -1,57 +1,81 @@
-"""Reports and models over the stored history tables."""
+"""Reports and models over the stored history tables.
+
+With a ``namespace`` they read the history that the loads keep there, and else the data folder's.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide.analytics import history, patterns
+from searchtide.layouts import BY_REGION
 from searchtide.models import blocs, levels, similarity, smoothing
-from searchtide.plans.defaults import HISTORY_END, HISTORY_START
-from searchtide.sources.inputs import read_table, read_tables
+from searchtide.plans.defaults import HISTORY_END, HISTORY_START, history_in
+from searchtide.sources.catalog import Namespace
+from searchtide.sources.inputs import read_table
 
 # The days of each month that gap filling hides from itself, to measure its error on them.
 HIDDEN_DAYS = (7, 17, 27)
 
 
 def comparison_groups(
-    spark: SparkSession, data_dir: str, *, history_end: date = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_end: date = HISTORY_END,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Give the data behind the comparison charts: three keywords side by side over three months."""
-    tables = read_tables(spark, data_dir, "date_history", "watchlists")
+    tables = history_in(namespace, spark, data_dir), read_table(spark, data_dir, "watchlists")
     return history.comparison_groups(*tables, history_end)
 
 
-def rolling_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_interest(
+    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+) -> DataFrame:
     """Smooth each stored series over a week and show its change against the week before."""
-    return patterns.rolling_interest(read_table(spark, data_dir, "date_history"))
+    return patterns.rolling_interest(history_in(namespace, spark, data_dir))
 
 
-def interest_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def interest_spikes(
+    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+) -> DataFrame:
     """Find the days on which a stored series jumps far above its usual level."""
-    return patterns.interest_spikes(read_table(spark, data_dir, "date_history"))
+    return patterns.interest_spikes(history_in(namespace, spark, data_dir))
 
 
-def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_seasonality(
+    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+) -> DataFrame:
     """Measure each stored series' weekly rhythm apart from its trend."""
-    return patterns.weekday_seasonality(read_table(spark, data_dir, "date_history"))
+    return patterns.weekday_seasonality(history_in(namespace, spark, data_dir))
 
 
-def keyword_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_lead_lag(
+    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+) -> DataFrame:
     """Show which of a watchlist's keywords move together, and which follow others by some days."""
-    return patterns.keyword_lead_lag(read_table(spark, data_dir, "date_history"))
+    return patterns.keyword_lead_lag(history_in(namespace, spark, data_dir))
 
 
 def region_month_movers(
-    spark: SparkSession, data_dir: str, *, history_end: date = HISTORY_END, count: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_end: date = HISTORY_END,
+    count: int = 3,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Find the regions where each keyword's score changed most from one month to the next."""
-    stored = read_table(spark, data_dir, "region_history")
+    stored = history_in(namespace, spark, data_dir, BY_REGION)
     return history.region_month_movers(stored, history_end, count)
 
 
-def region_profile_clusters(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def region_profile_clusters(
+    spark: SparkSession, data_dir: str, *, count: int = 3, namespace: Namespace | None = None
+) -> DataFrame:
     """Group each watchlist's regions into blocs with similar interest across its keywords."""
-    return blocs.region_blocs(read_table(spark, data_dir, "region_history"), count)
+    return blocs.region_blocs(history_in(namespace, spark, data_dir, BY_REGION), count)
 
 
 def similar_series(
@@ -63,21 +87,26 @@ def similar_series(
     min_values: int = 60,
     count: int = 5,
     tolerance: float = 0.03,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """For each stored series, find the series in other watchlists that moved most alike.
 
     A neighbour may be passed over for one whose correlation is up to ``tolerance`` lower.
     """
-    stored = read_table(spark, data_dir, "date_history")
+    stored = history_in(namespace, spark, data_dir)
     vectors = similarity.unit_vectors(stored, first_day, last_day, min_values)
     return similarity.nearest_series(vectors, count, tolerance=tolerance)
 
 
 def interest_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = HISTORY_END - timedelta(weeks=2)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = HISTORY_END - timedelta(weeks=2),
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Forecast each stored series two weeks past ``cutoff``, beside what really happened."""
-    return smoothing.forecast_interest(read_table(spark, data_dir, "date_history"), cutoff)
+    return smoothing.forecast_interest(history_in(namespace, spark, data_dir), cutoff)
 
 
 def history_gap_fill(
@@ -86,20 +115,27 @@ def history_gap_fill(
     *,
     first_day: date = HISTORY_START,
     last_day: date = HISTORY_END,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Estimate the scores missing inside each stored series, and test that on hidden days."""
-    stored = read_table(spark, data_dir, "date_history")
+    stored = history_in(namespace, spark, data_dir)
     return smoothing.fill_gaps(stored, first_day, last_day, HIDDEN_DAYS)
 
 
-def history_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_rescale(
+    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+) -> DataFrame:
     """Bring stored days, scaled to different windows' peaks, back onto one scale per series."""
-    return levels.rescale_history(read_table(spark, data_dir, "date_history"))
+    return levels.rescale_history(history_in(namespace, spark, data_dir))
 
 
-def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_change_points(
+    spark: SparkSession, data_dir: str, *, namespace: Namespace | None = None
+) -> DataFrame:
     """Find the days on which interest moved to a lasting new level, rather than spiked.
 
-    History is rescaled first; as stored, every spike would look like a fall and a recovery.
+    History is rescaled first; as stored, every spike would look like a fall and a recovery. In
+    history that daily runs wrote, only rises can be relied on: each day is scaled to the peak of
+    the days after it, so a lasting fall leaves no trace. Falls show in ``stitched_series`` instead.
     """
-    return levels.change_points(history_rescale(spark, data_dir))
+    return levels.change_points(history_rescale(spark, data_dir, namespace=namespace))

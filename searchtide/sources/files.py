@@ -2,9 +2,11 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searchtide.operators.skew import spread
 from searchtide.sources.inputs import SCHEMAS, literal_path
 
 # RFC 4180 quoting, with white space kept as part of the value.
@@ -18,6 +20,8 @@ _CSV_OPTIONS = {
 # The name that Spark gives to a first column whose header is empty.
 _UNNAMED_FIRST_COLUMN = "_c0"
 
+_IDS_PER_MILLI = 1 << 20
+
 
 def csv_path(folder: str, dataset: str) -> str:
     """The sub-folder of a hand-off folder that belongs to one dataset."""
@@ -51,8 +55,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, with its whole text in ``body``."""
-    return spark.read.text(literal_path(path), wholetext=True).toDF("body")
+    """One row per file at or under ``path``: its own ``path``, ``file_id`` and text as ``body``.
+
+    The id rises with the time at which a file was written, and tells simultaneous ones apart.
+    """
+    reader = spark.read.options(wholetext=True, recursiveFileLookup=True)
+    address, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    file_id = F.unix_millis(written) * _IDS_PER_MILLI + F.pmod(F.hash(address), _IDS_PER_MILLI)
+    files = reader.format("text").load(literal_path(path))
+    return files.select(address, file_id, "value").toDF("path", "file_id", "body")
+
+
+def write_keyword_files(lines: DataFrame, folder: str, dataset: str) -> None:
+    """Write each watchlist's numbered lines as one file in ``<dataset>/watchlist_id=<id>/``.
+
+    The dataset's sub-folder must be new; nothing is replaced.
+    """
+    ordered = spread(lines, "watchlist_id").sortWithinPartitions("watchlist_id", "line_no")
+    ordered.drop("line_no").write.partitionBy("watchlist_id").text(f"{folder}/{dataset}")
+
+
+def read_keyword_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder with the layout of :func:`write_keyword_files`, as hand-offs."""
+
+    def named_in_path(group: int) -> Column:
+        return F.regexp_extract("path", r"/([^/]+)/watchlist_id=([^/]+)/[^/]+$", group)
+
+    return read_whole_files(spark, folder).withColumns(
+        {"kind": named_in_path(1), "watchlist_id": named_in_path(2).try_cast("bigint")}
+    )
 
 
 def scan_series(

@@ -45,6 +45,10 @@ SCHEMAS = {
         "attempt_id bigint, watchlist_id bigint, run_date date, task string, try_number int, "
         "started_at timestamp_ntz, ended_at timestamp_ntz, status string, error_text string"
     ),
+    "watchlist_versions": (
+        "version_id bigint, watchlist_id bigint, valid_from date, valid_to date, "
+        "keywords array<string>"
+    ),
 }
 
 

@@ -65,6 +65,7 @@ def write_odd_tables(source, target, seed=0):
         "region_batches": _batches(rng, _region_row),
         "handoff_files": _handoff_files(rng),
         "task_attempts": _task_attempts(rng),
+        "watchlist_versions": _watchlist_versions(rng),
     }
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
@@ -227,3 +228,11 @@ def _task_attempts(rng):
                 rng.choice(statuses),
                 rng.choice(["timed out at 100%", "", None]),
             )
+
+
+def _watchlist_versions(rng):
+    days = [date(2022, 12, 31), date(2023, 7, 30), date(2023, 7, 31), date(2023, 8, 19)]
+    version_ids = iter(rng.sample(range(-99, 0), 99))
+    for watchlist_id, _ in product(WATCHLIST_IDS, range(4)):
+        keywords = rng.choices([*KEYWORDS, "k9", "k11", None], k=rng.choice([0, 3, 10, 12]))
+        yield next(version_ids), watchlist_id, rng.choice([None, *days]), rng.choice(days), keywords

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -28,6 +29,13 @@ def test_options_reach_the_job_and_existing_output_is_never_replaced(spark, odd_
         main(arguments)
 
 
+def test_a_run_date_is_today_unless_given_and_a_range_needs_its_start(spark, odd_dir, tmp_path):
+    main(["daily_interest", odd_dir, "--output", str(tmp_path / "result")])
+    assert set(bag(spark.read.parquet(str(tmp_path / "result")), "as_of")) == {(date.today(),)}
+    with pytest.raises(SystemExit):
+        main(["date_backfill", odd_dir])
+
+
 def test_tables_go_to_the_named_namespace(spark, odd_dir, namespace):
     main(["history_long", odd_dir, "--namespace", namespace.name, "--location", namespace.location])
     assert not spark.read.parquet(namespace.path("date_history_long")).isEmpty()

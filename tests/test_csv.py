@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from searchtide import BY_DATE, BY_REGION, KeywordList
 from searchtide.functions.csv_text import csv_records, whole_number
-from searchtide.operators.handoff import as_files, infer_column_types, parse_files
-from searchtide.sources.files import read_csv, write_csv
+from searchtide.operators.handoff import as_lines, infer_column_types, parse_files
+from searchtide.sources.files import read_csv, read_keyword_files, write_csv, write_keyword_files
 from tests.support import august, bag, frame
 
 AWKWARD = [
@@ -110,8 +110,9 @@ def test_a_file_headed_by_keywords_reads_back_unchanged(spark, tmp_path):
     rows = [{"watchlist_id": 0, "as_of": august(1), **dict(zip(columns, row))} for row in regions]
     wide = frame(spark, BY_REGION.handoff_schema, rows)
 
-    (written,) = as_files(wide, tracked.as_watchlist(spark), BY_REGION).collect()
-    (tmp_path / "regions.csv").write_bytes(written.body.encode())
+    lines = as_lines(wide, tracked.as_watchlist(spark), BY_REGION)
+    write_keyword_files(lines, str(tmp_path), "region")
+    (written,) = read_keyword_files(spark, str(tmp_path)).collect()
     read_back = tracked.read_handoff(spark, str(tmp_path), BY_REGION)
 
     assert written.body.startswith(',geoName,geoCode,"a,""b""","two\nlines",c d,Mes\n0,')
@@ -119,6 +120,14 @@ def test_a_file_headed_by_keywords_reads_back_unchanged(spark, tmp_path):
     assert bag(read_back) == Counter(regions)
 
 
+def test_a_file_with_more_than_ten_keywords_keeps_its_repeated_days(spark, tmp_path):
+    names, scores = "abcdefghijkl", [range(12), range(50, 62)]
+    lines = [["date", *names], *(["2023-08-01", *map(str, row)] for row in scores)]
+    (tmp_path / "days.csv").write_text("\n".join(map(",".join, lines)))
+    read_back = KeywordList(list(names)).read_handoff(spark, str(tmp_path), BY_DATE)
+    assert bag(read_back) == {("2023-08-01", *row): 1 for row in scores}
+
+
 @pytest.mark.parametrize(
     "body, reason", [(",date,b\n0,2023-08-01,1\n", "bad_header"), ("date,a\nx,<1\n", "not_a_score")]
 )

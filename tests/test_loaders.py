@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from searchtide import BY_DATE, BY_REGION, Namespace, ParquetLoader, WarehouseLoader
 from searchtide.loading.feeds import batch_feed, file_feed, log_feed
-from searchtide.sources.warehouse import Warehouse, embedded_warehouse, jdbc_upsert
-from tests.support import august, bag, frame
+from searchtide.plans.etl.loads import warehouse_history_sync
+from searchtide.sources.warehouse import Warehouse, WarehouseTable, jdbc_upsert
+from tests.support import assert_matches_statement, august, bag, frame
 
 HISTORY = [
     ("2023-06-30", 5),
@@ -58,12 +59,6 @@ def stored(loader):
     return bag(loader.read(), "score_date", "score_1")
 
 
-@pytest.fixture
-def warehouse(spark):
-    with embedded_warehouse(spark) as database:
-        yield database
-
-
 @pytest.mark.parametrize("place", ["namespace", "warehouse"])
 def test_loads_are_validated_logged_and_applied_once(spark, request, place):
     kind = ParquetLoader if place == "namespace" else WarehouseLoader
@@ -204,3 +199,47 @@ def test_history_and_staging_are_declared_with_the_same_keys(warehouse, monkeypa
 
     history, staging = statements[:2]
     assert all(sql.endswith('DISTKEY("geocode") SORTKEY("mes")') for sql in (history, staging))
+
+
+@pytest.fixture
+def narrow_table(warehouse):
+    """A table that was made by hand, with a plain staging twin and one row."""
+    names = [warehouse.qualified(name) for name in ("scores", "scores_staging")]
+    created = [f'CREATE TABLE {name} ("code" VARCHAR(4), "score" SMALLINT)' for name in names]
+    warehouse.transaction([*created, f"INSERT INTO {names[0]} VALUES ('AR-A', 1), ('AR-X', 2)"])
+    return warehouse.ensure_table("scores", "code string, score smallint", ["code"])
+
+
+@pytest.mark.parametrize("too_wide", ["AR-XX", "AR-X ", "🌊🌊🌊"])
+def test_an_existing_table_loads_but_refuses_what_is_too_wide(spark, narrow_table, too_wide):
+    def upsert(rows):
+        rows = frame(spark, "code string, score smallint", rows)
+        return jdbc_upsert(rows, narrow_table.warehouse, "scores", ["code"])
+
+    with pytest.raises(Exception, match="code is wider than the 4"):
+        upsert([("AR-A", 9), (too_wide, 9)])
+    assert bag(upsert([("AR-X", 3)] * 2).read()) == {("AR-A", 1): 1, ("AR-X", 3): 2}
+
+
+def test_rows_doubled_in_a_plain_twin_are_sent_again(spark, narrow_table, monkeypatch):
+    staging, count = narrow_table.warehouse.qualified("scores_staging"), WarehouseTable.staged_count
+    repeated_task = [f"INSERT INTO {staging} SELECT * FROM {staging}"]
+
+    def count_after_a_repeated_task(table):
+        table.warehouse.transaction(repeated_task)
+        repeated_task.clear()
+        return count(table)
+
+    monkeypatch.setattr(WarehouseTable, "staged_count", count_after_a_repeated_task)
+    narrow_table.upsert(frame(spark, "code string, score smallint", [("AR-X", 3)]))
+    assert bag(narrow_table.read()) == {("AR-A", 1): 1, ("AR-X", 3): 1}
+
+
+def test_a_second_sync_sends_nothing(spark, odd_dir, warehouse, namespace):
+    def sync():
+        return warehouse_history_sync(spark, odd_dir, warehouse=warehouse, namespace=namespace)
+
+    assert_matches_statement(sync().toArrow(), warehouse_history_sync, odd_dir)
+    assert set(bag(sync(), "sync_action")) == {("kept",), ("same",)}
+    reasons = set(bag(spark.read.parquet(namespace.path("date_history_set_aside")), "reason"))
+    assert {("score_date: too_long",), ("score_date: null_key",)} < reasons

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from searchtide import BY_DATE, KeywordList
+from searchtide.loading.keyword_history import KeywordHistory
 from searchtide.operators.daily import daily_interest, replay_daily_runs
 from searchtide.operators.regional import regional_interest
 from searchtide.plans.etl.loads import date_backfill, region_backfill
@@ -56,12 +57,46 @@ def test_regional_scores_cover_quiet_regions_and_ignore_foreign_codes(spark):
     assert set(bag(searched, "geocode")) == {("AR-X",), ("AR-A",)}
 
 
-@pytest.mark.parametrize("keywords", [[], "one", list("abcdefghijk")])
-def test_a_keyword_list_holds_one_to_ten_keywords(keywords):
-    with pytest.raises(ValueError, match="1 to 10"):
+@pytest.mark.parametrize("keywords", [[], "one"])
+def test_a_keyword_list_needs_a_list_of_keywords(keywords):
+    with pytest.raises(ValueError, match="one or more"):
         KeywordList(keywords)
 
 
+def test_the_twenty_fifth_keyword_is_scored_like_the_first(spark):
+    tracked = KeywordList([f"k {number}" for number in range(1, 26)], geo="AR")
+    typed = {(1, "AR-X"): ["k 25", "k 1"], (2, "AR-A"): ["k 25", "k 1", "k 1", "k 11"]}
+    rows = [
+        search(word, august(day), geo="AR", geocode=code)
+        for (day, code), words in typed.items()
+        for word in words
+    ]
+    log, chosen = frame(spark, "searches", rows), ["k_1", "k_11", "k_24", "k_25"]
+
+    days = tracked.daily_interest(log, august(2))
+    regions = tracked.regional_interest(log, frame(spark, "places", PLACES), august(2))
+
+    assert days.columns == ["date", *(f"k_{number}" for number in range(1, 26))]
+    assert sorted(bag(days, "date", *chosen))[-2:] == [
+        ("2023-08-01", 100, 0, 0, 100),
+        ("2023-08-02", 100, 100, 0, 50),
+    ]
+    assert sorted(bag(regions, "geocode", "k_25")) == [("AR-A", 50), ("AR-X", 100), ("AR-Y", 0)]
+
+
+def test_the_keyword_history_replaces_null_keys_too_and_keeps_older_days(spark, namespace):
+    history, places = KeywordHistory(namespace), frame(spark, "places", PLACES[:1])
+    watchlists = frame(spark, "watchlists", [(1, [None] * 24 + ["a"]), (2, ["a"])])
+    for as_of in (august(1), august(2)):
+        log = frame(spark, "searches", [search("a", as_of, geocode="AR-X")])
+        history.run(log, watchlists, places, as_of)
+
+    stored = history.table.read()
+    assert bag(stored, "dataset") == {("date",): 33, ("region",): 1}
+    assert set(bag(stored.where("score > 0"), "period_label")) == {("2023-08-02",), ("Aug",)}
+    assert bag(history.log.read(), "status", "row_count") == {("success", 32): 2, ("success", 1): 2}
+
+
 def test_replaying_runs_at_once_equals_running_them_one_by_one(spark):
     days = [date(2023, 2, 25) + timedelta(offset) for offset in range(37)]
     rows = [search(word, day) for day in days for word in "a" * (day.toordinal() % 11) + "zzz"]
@@ -79,6 +114,7 @@ def test_replaying_runs_at_once_equals_running_them_one_by_one(spark):
 
 @pytest.mark.parametrize("job", [date_backfill, region_backfill])
 def test_a_backfill_in_two_pieces_gives_the_same_table(spark, odd_dir, namespace, job):
-    job(spark, odd_dir, last_run=august(17), namespace=namespace)
-    table = job(spark, odd_dir, first_run=august(18), namespace=namespace)
+    job(spark, odd_dir, first_run=august(1), last_run=august(17), namespace=namespace)
+    rest = {"first_run": august(18), "last_run": date(2023, 9, 5)}
+    table = job(spark, odd_dir, **rest, namespace=namespace)
     assert_matches_statement(table.toArrow(), job, odd_dir)

@@ -1,17 +1,21 @@
 """Stored tables: their layout, and jobs that may be run again without harm."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from searchtide import BY_REGION, read_table
+from searchtide import BY_DATE, BY_REGION, read_table
 from searchtide.loading.ingest import ingest_searches, land_series, landed_log
+from searchtide.loading.loader import history_table
 from searchtide.loading.maintenance import repair_history, write_clustered
 from searchtide.loading.tables import upsert_table
 from searchtide.operators.scope import count_searches, filter_range
 from searchtide.plans.etl import audits, extracts, loads, upkeep
 from searchtide.session import shared_folder
+from searchtide.sources.catalog import Table
 from searchtide.sources.files import scan_series
 from tests.support import (
     assert_matches_statement,
@@ -62,7 +66,7 @@ def test_the_landed_log_gives_the_same_scores_as_the_raw_one(spark, odd_dir, nam
     with pytest.raises(ValueError, match="no searches have been landed"):
         job(spark, odd_dir, landed=True, namespace=namespace)
     extracts.search_log_ingest(spark, odd_dir, namespace=namespace)
-    history = job(spark, odd_dir, landed=True, namespace=namespace)
+    history = job(spark, odd_dir, as_of=august(31), landed=True, namespace=namespace)
     assert_matches_statement(history.toArrow(), job, odd_dir)
 
 
@@ -109,6 +113,31 @@ def test_an_upsert_keeps_the_other_rows_of_the_null_partition(spark, namespace):
     assert set(bag(table.read())) == {(1, 1), (2, 0), (3, 0), (None, 0), (None, 1)}
 
 
+def test_a_month_is_one_sorted_file_however_its_rows_arrive(spark, odd_dir, namespace):
+    history = read_table(spark, odd_dir, "date_history").repartition(8)
+    history_table(namespace, BY_DATE).seed(history)
+    (path,) = Path(namespace.path("date_history", "month=2023-08")).glob("*.parquet")
+    keys = [tuple(row.values()) for row in pq.read_table(path, columns=BY_DATE.keys).to_pylist()]
+    assert keys == sorted(keys)
+
+
+def test_a_partition_that_a_crash_removed_is_restored_on_the_next_start(spark, namespace):
+    def lose_a_partition(table, rows):
+        table._empty_partition(["1"])
+        raise OSError("made-up crash")
+
+    schema, by_parity = "key int, value int", {"parity": F.col("key") % 2}
+    table = namespace.ensure_table("numbers", schema, by_parity)
+    table.append(frame(spark, schema, [(1, 0), (2, 0), (3, 0)]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite", lose_a_partition)
+        upsert_table(table, frame(spark, schema, [(1, 1)]), ["key"])
+    assert set(bag(table.read())) == {(2, 0)}
+
+    reopened = namespace.ensure_table("numbers", schema, by_parity)
+    assert bag(reopened.read()) == {(1, 1): 1, (2, 0): 1, (3, 0): 1}
+
+
 def test_a_table_of_the_same_name_in_another_folder_is_left_alone(namespace, tmp_path):
     namespace.ensure_table("numbers", "value int")
     namespace.ensure_table("numbers", "value int")
