@@ -234,11 +234,12 @@ def _signatures(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFram
             "set_id", "typicality", load, active.alias("active"), signature
         )
 
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), prefix), pairs_ending_at))
+    seconds = F.sequence(F.lit(1), F.least(prefix, F.size(shared) - 1))
+    pairs = F.flatten(F.transform(seconds, pairs_ending_at))
     # Sets that one shingle can link have no pair in common, and so use the lists too.
     scans = (size >= boundary) | (_needed_overlap(threshold) < 2)
     may_meet_heavy = size * threshold.denominator >= boundary * threshold.numerator
-    light = posted(size < boundary, pairs, F.lit(True))
+    light = posted((size < boundary) & (F.size(shared) > 1), pairs, F.lit(True))
     return light.unionByName(posted(scans | may_meet_heavy, F.slice(shared, 1, prefix), scans))
 
 
