@@ -23,9 +23,11 @@ def settled(frame: DataFrame) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return checkpointed(frame)
+        # Spark reads the setting when a frame is made, not when it is run.
+        self_cleaning = frame.select("*")
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
+    return checkpointed(self_cleaning)
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:
