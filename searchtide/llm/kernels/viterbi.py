@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from searchtide.llm.kernels.arrays import GOLDEN, changes, find, mixed, offsets_of, ranges
+from searchtide.llm.kernels.arrays import GOLDEN, changes, find, mixed, offsets_of
 
 NO_PIECE = -1
 

@@ -99,7 +99,8 @@ class Tokenizer:
             library = SentencePieceProcessor(model_proto=self._normaliser)
             texts = pa.array(library.normalize(texts.to_pylist()), pa.string())
         elif self._adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _with_unknowns_folded(self, column: pa.ListArray) -> pa.ListArray:
@@ -117,11 +118,12 @@ def load_tokenizer(path: str | os.PathLike | None = None) -> Tokenizer:
     """
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     model, kind = ModelProto.FromString(path.read_bytes()), ModelProto.SentencePiece
-    if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+    spec = model.trainer_spec
+    if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError(f"{path} is neither a unigram nor a BPE model")
     if any(entry.type in (kind.USER_DEFINED, kind.UNUSED) for entry in model.pieces):
         raise ValueError(f"{path} has user-defined or unused pieces, which are not supported")
-    if model.trainer_spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
+    if spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
         raise ValueError(f"{path} does not mark spaces at the start of pieces")
     return Tokenizer(model)
 
