@@ -87,6 +87,26 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def mark_possible_matches(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true for all rows whose ``key`` is in ``lookup``, and for few others.
+
+    The keys are hashed into a bit set that is sized to the session's broadcast threshold, however
+    many they are, so ``rows`` is never shuffled. The fuller the set, the less it rules out.
+    """
+    word_count = broadcast_limit(rows.sparkSession) // (ROW_BYTES + 2 * VALUE_BYTES)
+    if word_count < 1:
+        return rows.withColumn(flag, F.lit(True))
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(word_count))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bit_set = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        rows.join(F.broadcast(bit_set), word == F.col("_word"), "left")
+        .withColumn(flag, F.zeroifnull("_bits").bitwiseAND(bit) != 0)
+        .drop("_word", "_bits")
+    )
+
+
 def top_ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from searchtide.functions import dates
 from searchtide.functions.scores import SLOTS
 from searchtide.functions.text import stored_name
-from searchtide.operators.skew import ROW_BYTES, VALUE_BYTES, join_lookup, join_summary
-from searchtide.session import broadcast_limit
+from searchtide.operators.skew import join_lookup, join_summary, mark_possible_matches
 
 # Names that the history tables use for their own columns.
 RESERVED_NAMES = ("date", "geoname", "geocode", "mes")
@@ -72,25 +71,13 @@ def only_tracked(counts: DataFrame, watchlists: DataFrame) -> DataFrame:
 def blank_untracked(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Set nearly all untracked keywords to null, so that the log's long tail is counted as one.
 
-    The tracked keywords are hashed into a bit set that is sized to the session's broadcast
-    threshold, however many they are. An untracked keyword that shares a bit keeps its text,
-    so the result still has to be matched against the watchlists.
+    A few keep their text, so the result still has to be matched against the watchlists.
     """
-    word_count = broadcast_limit(searches.sparkSession) // (ROW_BYTES + 2 * VALUE_BYTES)
-    if word_count < 1:
-        return searches
-    digest = F.xxhash64("keyword")
-    word = F.pmod(F.shiftright(digest, 6), F.lit(word_count))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
-    bit_set = (
-        watchlists.select(F.explode(slot_keywords()).alias("keyword"))
-        .groupBy(word.alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-    )
+    listed = watchlists.select(F.explode(slot_keywords()).alias("keyword"))
     return (
-        searches.join(F.broadcast(bit_set), word == F.col("word"), "left")
-        .withColumn("keyword", F.when(F.col("bits").bitwiseAND(bit) != 0, F.col("keyword")))
-        .drop("word", "bits")
+        mark_possible_matches(searches, listed, "keyword", "may_be_tracked")
+        .withColumn("keyword", F.when(F.col("may_be_tracked"), F.col("keyword")))
+        .drop("may_be_tracked")
     )
 
 
