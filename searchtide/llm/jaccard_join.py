@@ -17,6 +17,7 @@ Texts and shingles are identified by 64-bit hashes; nothing else is approximate.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import annotate, map_blocks
-from searchtide.llm.frames import settled, spare_name
+from searchtide.llm.frames import settled, spare_name, with_fields
 from searchtide.llm.kernels.arrays import lists
-from searchtide.llm.kernels.shingles import first_linked, shingle_sets
+from searchtide.llm.kernels.shingles import first_linked, links, overlaps, shingle_sets
 from searchtide.operators.components import connected_components
 from searchtide.operators.skew import join_lookup, join_summary, spread
 
@@ -44,6 +45,16 @@ PROBE_FACTOR = 1.4
 SUBSET_COST = 100
 
 
+class _Candidates(NamedTuple):
+    """All texts, their distinct sets, the sets that may link, and the cells in which those meet."""
+
+    threshold: Fraction
+    texts: DataFrame
+    census: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
 def similarity_classes(
     documents: DataFrame,
     threshold: float = THRESHOLD,
@@ -90,16 +101,39 @@ def drop_near_duplicates(
     return kept.where(~is_repeated).unionByName(repeated).drop(name)
 
 
+def count_links(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    block_load: int = BLOCK_LOAD,
+) -> DataFrame:
+    """Add ``n_links``, the number of other rows that each document links with directly.
+
+    No pair is emitted, but every two blocks of a cell have to meet. Unlike with
+    :func:`similarity_classes`, the work grows with the square of a group's distinct texts.
+    """
+    found = _candidates(documents, threshold, shingle_words, None, block_load)
+    copies = settled(found.texts.groupBy("set_id").agg(F.count("*").alias("copies")))
+    partners = F.col("copies") - 1 + F.zeroifnull("partners")
+    counts = (
+        found.census.join(copies, "set_id")
+        .join(_partners(found, copies), "set_id", "left")
+        .select("set_id", F.when(F.col("size") > 0, partners).otherwise(0).alias("n_links"))
+    )
+    name = spare_name(documents, "class")
+    return with_fields(_with_class(documents, counts, name), F.col(name)).drop(name)
+
+
 def _with_class(documents: DataFrame, classes: DataFrame, name: str) -> DataFrame:
-    key = spare_name(documents, "set_id")
-    lookup = classes.select(F.col("set_id").alias(key), F.struct("size", "first").alias(name))
+    """Add what ``classes`` holds for each document's set, as the struct ``name``."""
+    key, values = spare_name(documents, "set_id"), classes.drop("set_id").columns
+    lookup = classes.select(F.col("set_id").alias(key), F.struct(*values).alias(name))
     return join_lookup(documents.withColumn(key, F.xxhash64("text")), lookup, [key]).drop(key)
 
 
-def _classes(
+def _candidates(
     documents: DataFrame, threshold: float, words: int, boundary: int | None, block_load: int
-) -> DataFrame:
-    """Per ``set_id``: its ``size``, and the ``first`` document of its component."""
+) -> _Candidates:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator()
@@ -108,16 +142,23 @@ def _classes(
     sets = settled(_ranked_sets(texts, census, exact, words))
     boundary = cheapest_boundary(sets) if boundary is None else boundary
     members = settled(_cells(settled(_signatures(sets, exact, boundary)), block_load))
-    roots = _components(members, sets, exact, block_load)
+    return _Candidates(exact, texts, census, sets, members)
+
 
+def _classes(
+    documents: DataFrame, threshold: float, words: int, boundary: int | None, block_load: int
+) -> DataFrame:
+    """Per ``set_id``: its ``size``, and the ``first`` document of its component."""
+    found = _candidates(documents, threshold, words, boundary, block_load)
+    roots = _components(found.members, found.sets, found.threshold, block_load)
     first = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "set_id", "rows")
     firsts = (
-        texts.groupBy("set_id", "doc_id")
+        found.texts.groupBy("set_id", "doc_id")
         .agg(F.count("*").alias("rows"))
         .groupBy("set_id")
         .agg(F.min(first).alias("first"))
     )
-    rooted = settled(_with_root(firsts.join(census, "set_id"), roots))
+    rooted = settled(_with_root(firsts.join(found.census, "set_id"), roots))
     groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("sets"))
     led = join_lookup(rooted, groups.where(F.col("sets") > 1).drop("sets"), ["root"], "left")
     return settled(led.select("set_id", "size", F.coalesce("leader", "first").alias("first")))
@@ -268,6 +309,11 @@ def _own_block(blocks: str) -> Column:
     return F.pmod(F.hash("set_id"), F.col(blocks))
 
 
+def _tile(block: Column, other: Column) -> Column:
+    """The number of the tile in which two blocks of a cell meet."""
+    return F.shiftleft(F.least(block, other).cast("bigint"), 32) + F.greatest(block, other)
+
+
 def _components(
     members: DataFrame, sets: DataFrame, threshold: Fraction, block_load: int
 ) -> DataFrame:
@@ -304,10 +350,7 @@ def _tiles_for_strays(members: DataFrame, block_load: int) -> DataFrame:
     strays, total = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
     own = F.when(is_stray, _own_block("stray_blocks")).otherwise(strays + _own_block("main_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1)
-    tiles = F.transform(
-        F.array_remove(partners, own),
-        lambda other: F.least(own, other).cast("bigint") * total + F.greatest(own, other),
-    )
+    tiles = F.transform(F.array_remove(partners, own), lambda other: _tile(own, other))
     return join_lookup(divided, sizes, ["cell"]).select("cell", "set_id", tiles.alias("tiles"))
 
 
@@ -317,7 +360,7 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     def span(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
         ids, sizes = tile["set_id"].to_numpy(), tile["size"].to_numpy()
-        firsts = ids[first_linked(tile["shared"].combine_chunks(), sizes, threshold)]
+        firsts = ids[first_linked(links(tile["shared"].combine_chunks(), sizes, threshold))]
         return pa.table({"set_id": ids[ids != firsts], "other_id": firsts[ids != firsts]})
 
     placed = join_summary(members, sets, ["set_id"]).select(
@@ -325,3 +368,30 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     )
     groups = spread(placed, "cell", "tile").groupBy("cell", "tile")
     return groups.applyInArrow(span, "set_id bigint, other_id bigint")
+
+
+def _partners(found: _Candidates, copies: DataFrame) -> DataFrame:
+    """Per set, the rows of the other sets that it links with.
+
+    Two sets may share several cells, and are counted in the first.
+    """
+    threshold = found.threshold
+
+    def count(tile: pa.Table) -> pa.Table:
+        sizes, blocks, others = (tile[name].to_numpy() for name in ("size", "block", "other"))
+        is_counted = (others[:, None] == blocks) & (overlaps(tile["earlier"].combine_chunks()) == 0)
+        linked = links(tile["shared"].combine_chunks(), sizes, threshold) & is_counted
+        return pa.table({"set_id": tile["set_id"], "partners": linked @ tile["copies"].to_numpy()})
+
+    cells = found.members.groupBy("set_id").agg(F.collect_list("cell").alias("cells"))
+    described = found.sets.join(cells, "set_id").join(copies, "set_id")
+    placed = (
+        join_summary(found.members, described, ["set_id"])
+        .withColumn("earlier", F.filter("cells", lambda cell: cell < F.col("cell")))
+        .withColumn("block", _own_block("blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("tile", _tile(F.col("block"), F.col("other")))
+    )
+    groups = spread(placed, "cell", "tile").groupBy("cell", "tile")
+    counted = groups.applyInArrow(count, "set_id bigint, partners bigint")
+    return counted.groupBy("set_id").agg(F.sum("partners").alias("partners"))

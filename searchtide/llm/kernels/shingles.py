@@ -50,15 +50,20 @@ def overlaps(sets: pa.ListArray) -> np.ndarray:
     return shared
 
 
-def first_linked(sets: pa.ListArray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that a chain of links leads to, which may be itself.
+def links(sets: pa.ListArray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether the Jaccard similarity of every two different sets reaches ``threshold``.
 
     ``sizes`` are the sets' true sizes; elements that no other set has may be left out of ``sets``.
     """
     shared = overlaps(sets)
+    np.fill_diagonal(shared, 0)
     unions = sizes[:, None] + sizes - shared
-    linked = shared * threshold.denominator >= unions * threshold.numerator
-    labels = np.arange(len(sets))
+    return shared * threshold.denominator >= unions * threshold.numerator
+
+
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each set, the first one that a chain of :func:`links` leads to, which may be itself."""
+    labels = np.arange(len(linked))
     while True:
         lowest = np.where(linked, labels, labels[:, None]).min(axis=1)
         if np.array_equal(lowest, labels):

@@ -16,17 +16,24 @@ from tests.support import bag, frame, session_settings
 SMALL_BLOCKS = 8 * jaccard_join.SET_LOAD
 
 
-def brute_force(rows, percent=75, size=5):
-    sets = []
+def all_links(rows, percent=75, size=5):
+    """Each row's shingles, and the pairs of row numbers that link."""
+    sets, pairs = [], []
     for row in rows:
         words = (row[1] or "").encode().lower().split()
         starts = range(max(len(words) - size + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + size]) for start in starts})
-    groups = list(range(len(rows)))
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         shared = len(first & second)
         if shared and 100 * shared >= percent * (len(first) + len(second) - shared):
-            groups = [groups[a] if group == groups[b] else group for group in groups]
+            pairs.append((a, b))
+    return sets, pairs
+
+
+def brute_force(rows, *options):
+    (sets, pairs), groups = all_links(rows, *options), list(range(len(rows)))
+    for a, b in pairs:
+        groups = [groups[a] if group == groups[b] else group for group in groups]
     named = sorted((row[0], group) for row, group in zip(rows, groups) if row[0] is not None)
     smallest = {group: doc_id for doc_id, group in reversed(named)}
     return Counter(
@@ -65,6 +72,14 @@ def test_small_blocks_and_a_low_threshold_lose_no_link(spark):
         assert classes(found) == brute_force(rows, 50, 6)
 
 
+def test_each_link_is_counted_once_however_many_cells_and_blocks_it_is_in(spark):
+    rows = families(2) + ODD_ROWS[:4] + ODD_ROWS[5:]
+    degrees = Counter(number for pair in all_links(rows)[1] for number in pair)
+    counted = jaccard_join.count_links(documents(spark, rows), block_load=SMALL_BLOCKS)
+    expected = Counter((row[0], degrees[number]) for number, row in enumerate(rows))
+    assert bag(counted, "doc_id", "n_links") == expected
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_space_are_ignored(spark):
     texts = [prose(0, 8), prose(0, 7), prose(1, 8), prose(1, 6)]
     texts += ["A\x0bb", " a b", "É", "é", "", " ", None]
