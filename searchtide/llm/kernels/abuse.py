@@ -1,7 +1,7 @@
 """Dense signs of abuse in a text, and the lexicon terms that most of them rest on.
 
-A *term* is the hash of a whole word, or a *stem*: the first few bytes of a word, which also match
-its other forms.
+A *term* is the hash of a whole word, or a *stem*: a few bytes that match every longer word which
+starts with them.
 """
 
 from collections.abc import Iterable
@@ -58,7 +58,7 @@ class Wording:
         examples[self.spelling_of] = np.arange(len(self.spelling_of))
         heads = octets(self.words.data)[self.words.starts[examples], None]
         whole = encoded.dictionary.to_numpy()[:, None]
-        has_stem = self.words.lengths[examples, None] >= STEM_BYTES
+        has_stem = self.words.lengths[examples, None] > STEM_BYTES
         stems = np.where(has_stem, heads & BYTE_MASKS[STEM_BYTES], whole)
         self.terms = np.hstack([whole, stems]).view("int64")
 
