@@ -46,6 +46,6 @@ def history_in(
     namespace: Namespace | None, spark: SparkSession, data_dir: str, layout: Layout = BY_DATE
 ) -> DataFrame:
     """The history that loads keep in ``namespace``, or until there is one, that of ``data_dir``."""
-    if namespace is not None and not (kept := history_table(namespace, layout).read()).isEmpty():
+    if namespace is not None and not (kept := history_table(namespace, layout).peek()).isEmpty():
         return kept.select(*layout.columns)
     return read_table(spark, data_dir, layout.table)

@@ -12,7 +12,9 @@ from importlib import resources
 
 def statement_for(job: Callable) -> str | None:
     """The SQL that gives the same rows as ``job`` with its default options, if there is any."""
-    source = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    source = resources.files(package) / f"{job.__name__}.sql"
     return _expand(source.read_text("utf-8")) if source.is_file() else None
 
 

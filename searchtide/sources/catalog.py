@@ -55,8 +55,7 @@ class Table:
     def create_if_missing(self) -> "Table":
         """Register the table, adopting any files that are already in its folder.
 
-        A table of the same name that lives elsewhere is refused rather than written to. A
-        :meth:`rewrite` that was cut short is finished.
+        A table of the same name that lives elsewhere is refused rather than written to.
         """
         spark = self.namespace.spark
         location = _make_folder(spark, self.namespace.path(self.name))
@@ -66,16 +65,23 @@ class Table:
                 spark.catalog.recoverPartitions(self.identifier)
         elif urlsplit(registered := self._registered_location()) != urlsplit(location):
             raise ValueError(f"{self.identifier} is already kept at {registered!r}, not {location}")
-        if self.partitions and self.namespace.read_note(self._rewrite_name):
-            self._publish_rewrite()
         return self
 
     def read(self, condition: Column | None = None) -> DataFrame:
-        """The stored rows; ``condition`` may also name partition columns."""
-        stored = self.namespace.spark.table(self.identifier)
-        if condition is not None:
-            stored = stored.where(condition)
-        return stored.selectExpr(*map(quoted, self.schema.names))
+        """The stored rows; ``condition`` may also name partition columns.
+
+        This is for the table's writer, as it first finishes a :meth:`rewrite` that was cut short.
+        """
+        if self._is_rewrite_due():
+            self._publish_rewrite()
+        return self._scan(condition)
+
+    def peek(self) -> DataFrame:
+        """The stored rows for a mere reader, with a rewrite that is due taken from its copy."""
+        self.namespace.spark.catalog.refreshTable(self.identifier)
+        if not self._is_rewrite_due():
+            return self._scan()
+        return self._scan(~self.partitions_of(self._copy())).union(self._copy())
 
     def read_unbucketed(self) -> DataFrame:
         """The stored rows in even splits; :meth:`read` may give a task a whole bucket."""
@@ -111,7 +117,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, in a way that a crash cannot lose.
 
         The rows are first stored as a copy. A note marks the copy as due until all its partitions
-        are in place, so that whoever opens the table next can repeat that step. A partition of
+        are in place, so that the next :meth:`read` can repeat that step. A partition of
         ``removed`` that gets no rows is emptied afterwards.
         """
         copy = select_schema(rows, self.schema)
@@ -141,6 +147,15 @@ class Table:
     def _rewrite_name(self) -> str:
         return f"{self.name}_rewrite"
 
+    def _is_rewrite_due(self) -> bool:
+        return bool(self.partitions and self.namespace.read_note(self._rewrite_name))
+
+    def _scan(self, condition: Column | None = None) -> DataFrame:
+        stored = self.namespace.spark.table(self.identifier)
+        if condition is not None:
+            stored = stored.where(condition)
+        return stored.selectExpr(*map(quoted, self.schema.names))
+
     def _copy(self) -> DataFrame:
         folder = literal_path(self.namespace.path(self._rewrite_name))
         return self.namespace.spark.read.schema(self.schema).parquet(folder)

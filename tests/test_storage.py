@@ -132,10 +132,11 @@ def test_a_partition_that_a_crash_removed_is_restored_on_the_next_start(spark, n
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "overwrite", lose_a_partition)
         upsert_table(table, frame(spark, schema, [(1, 1)]), ["key"])
-    assert set(bag(table.read())) == {(2, 0)}
 
-    reopened = namespace.ensure_table("numbers", schema, by_parity)
-    assert bag(reopened.read()) == {(1, 1): 1, (2, 0): 1, (3, 0): 1}
+    reopened, whole = namespace.ensure_table("numbers", schema, by_parity), [(1, 1), (2, 0), (3, 0)]
+    assert sorted(bag(reopened.peek()).elements()) == whole
+    assert set(bag(spark.table(table.identifier), "key")) == {(2,)}
+    assert sorted(bag(reopened.read()).elements()) == whole
 
 
 def test_a_table_of_the_same_name_in_another_folder_is_left_alone(namespace, tmp_path):
