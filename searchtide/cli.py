@@ -11,15 +11,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from searchtide.loading.daily_run import RetryPolicy
-from searchtide.plans.registry import all_jobs
+from searchtide.plans.registry import Jobs, all_jobs
 from searchtide.session import build_session, shared_folder
 from searchtide.sources.catalog import Namespace
 from searchtide.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, then write or show its result."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -31,10 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="searchtide", description="Run a search-interest job.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="searchtide", description="Run a job on a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

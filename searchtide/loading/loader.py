@@ -78,13 +78,17 @@ class Loader(ABC):
         first_load, first_run = entries.agg(F.min("load_id"), F.min("as_of")).first()
         due = checkpointed(self._due_loads(feed, entries, first_load))
         accepted = due.where(F.col("error_text").isNull()).select(*LOAD, "revision")
-        rows = join_summary(entries.where("is_row").drop("revision"), accepted, LOAD)
+        rows = self._with_keyless_load(entries.where("is_row").drop("revision"))
         if feed.is_revisable:
-            rows = checkpointed(rows)
-            self._keep_versions(feed, rows)
-
-        rows = self._with_keyless_load(rows)
-        winners = rows.groupBy(*self._match_keys).agg(F.max("load_id").alias("load_id"))
+            self._keep_versions(feed, checkpointed(join_summary(rows, accepted, LOAD)))
+
+        winners = (
+            rows.select(*self._match_keys, "load_id")
+            .distinct()
+            .join(accepted, LOAD)
+            .groupBy(*self._match_keys)
+            .agg(F.max("load_id").alias("load_id"))
+        )
         rivals = self.read_sourced().where(F.col("as_of") >= F.lit(first_run))
         restored = withdrawn = None
         # As a rule all runs are newer than the stored ones, and this is all there is to do.

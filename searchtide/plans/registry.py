@@ -4,19 +4,29 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from searchtide import plans
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function under :mod:`searchtide.plans` that takes ``(spark, data_dir)``."""
+
+def all_jobs() -> Jobs:
+    """The jobs of every module under :mod:`searchtide.plans`."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's own public functions that take ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
