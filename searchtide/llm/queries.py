@@ -17,7 +17,7 @@ from searchtide.llm.tokenization import encode, load_tokenizer
 from searchtide.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def encoded_documents(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
     """Each text as SentencePiece ids, and whether decoding them gives the text back."""
     documents = read_corpus_table(spark, data_dir, "documents")
     encoded = encode(documents, load_tokenizer(model), verify=True)
@@ -55,7 +55,7 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
-def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
     """Each document's place among shards of near-equal bytes, with a checksum of its text."""
     entries = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
