@@ -29,7 +29,7 @@ from searchtide.llm.frames import settled, spare_name, with_fields
 from searchtide.llm.kernels.arrays import lists
 from searchtide.llm.kernels.shingles import first_linked, links, overlaps, shingle_sets
 from searchtide.operators.components import connected_components
-from searchtide.operators.skew import join_lookup, join_summary, spread
+from searchtide.operators.skew import join_lookup, join_summary, mark_possible_matches, spread
 
 THRESHOLD = 0.75
 SHINGLE_WORDS = 5
@@ -212,8 +212,9 @@ def _ranked_sets(texts: DataFrame, census: DataFrame, threshold: Fraction, words
 
     needed = _needed_overlap(threshold)
     hopeful = census.where((F.col("size") > 0) & (F.col("size") - F.col("private") >= needed))
+    likely = mark_possible_matches(texts, hopeful, "set_id", "is_likely").where("is_likely")
     distinct = (
-        join_lookup(texts, hopeful.select("set_id"), ["set_id"], "left_semi")
+        join_lookup(likely, hopeful.select("set_id"), ["set_id"], "left_semi")
         .groupBy("set_id")
         .agg(F.first("text").alias("text"))
     )
