@@ -38,6 +38,9 @@ SHINGLE_WORDS = 5
 BLOCK_LOAD = 1 << 20
 SET_LOAD = 1 << 11
 
+# Most sets of a large cell only need to meet its pivot, so its first blocks are this much smaller.
+PIVOT_BLOCKS = 4
+
 # The first look covers this many times the share of a set's shingles that a link may leave out.
 PROBE_FACTOR = 1.4
 
@@ -149,7 +152,7 @@ def _classes(
     documents: DataFrame, threshold: float, words: int, boundary: int | None, block_load: int
 ) -> DataFrame:
     """Per ``set_id``: its ``size``, and the ``first`` document of its component."""
-    found = _candidates(documents, threshold, words, boundary, block_load)
+    found = _candidates(documents, threshold, words, boundary, block_load // PIVOT_BLOCKS)
     roots = _components(found.members, found.sets, found.threshold, block_load)
     first = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "set_id", "rows")
     firsts = (

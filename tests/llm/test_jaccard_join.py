@@ -96,7 +96,7 @@ def test_a_large_group_of_near_copies_is_joined_without_pairing_its_blocks(spark
 
     monkeypatch.setattr(jaccard_join, "_links", counting_links)
     rows = documents(spark, [f"{prose(0, 200)} page {number}" for number in range(2_000)])
-    found = similarity_classes(rows, block_load=SMALL_BLOCKS)
+    found = similarity_classes(rows, block_load=SMALL_BLOCKS * jaccard_join.PIVOT_BLOCKS)
     assert bag(found, "component_id") == {(0,): 2_000}
     assert sum(placements) < 3_000
 
