@@ -19,7 +19,6 @@ from searchtide.llm.batches import annotate
 from searchtide.llm.frames import settled
 from searchtide.llm.kernels.automaton import Lanes, SuffixAutomaton
 from searchtide.llm.kernels.texts import Texts
-from searchtide.operators.skew import top_ranked
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -91,9 +90,9 @@ def fit_languages(
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
         "lang", "text", F.xxhash64("text").alias("text_hash")
     )
-    distinct = usable.select("lang", "text_hash").distinct()
-    chosen = settled(top_ranked(distinct, ["lang"], ["text_hash"], max_passages))
-    if (found := chosen.where(F.col("rank_no") == 1).count()) > max_languages:
+    lots = usable.groupBy("lang", F.pmod("text_hash", max_passages).alias("lot"))
+    chosen = settled(lots.agg(F.min("text_hash").alias("text_hash")))
+    if (found := chosen.select("lang").distinct().count()) > max_languages:
         raise ValueError(f"there are {found} languages, but max_languages is {max_languages}")
 
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
@@ -101,10 +100,10 @@ def fit_languages(
         usable.join(F.broadcast(chosen), ["lang", "text_hash"], "left_semi")
         .select("lang", F.explode(parts).alias("passage"))
         .where(F.col("passage").rlike(LETTER))
-        .distinct()
     )
     references = (
-        top_ranked(passages, ["lang"], [F.xxhash64("passage")], max_passages)
+        passages.groupBy("lang", F.pmod(F.xxhash64("passage"), max_passages))
+        .agg(F.min_by("passage", F.xxhash64("passage")).alias("passage"))
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
     )
