@@ -38,8 +38,8 @@ SHINGLE_WORDS = 5
 BLOCK_LOAD = 1 << 20
 SET_LOAD = 1 << 11
 
-# Most sets of a large cell only need to meet its pivot, so its first blocks are this much smaller.
-PIVOT_BLOCKS = 4
+# Most sets of a large cell need to meet only a few, so at first it has this many times more blocks.
+PIVOT_BLOCKS = 8
 
 # The first look covers this many times the share of a set's shingles that a link may leave out.
 PROBE_FACTOR = 1.4
@@ -309,8 +309,8 @@ def _blocks_for(load: Column, block_load: int) -> Column:
     return F.least(F.ceil(F.sum(load) / block_load), F.count(load)).cast("int")
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.hash("set_id"), F.col(blocks))
+def _own_block(blocks: str, draw: int = 0) -> Column:
+    return F.pmod(F.hash("set_id", F.lit(draw)), F.col(blocks))
 
 
 def _tile(block: Column, other: Column) -> Column:
@@ -321,10 +321,14 @@ def _tile(block: Column, other: Column) -> Column:
 def _components(
     members: DataFrame, sets: DataFrame, threshold: Fraction, block_load: int
 ) -> DataFrame:
-    """Map each linked set to the root of its component."""
+    """Map each linked set to the root of its component.
+
+    A set goes to two blocks, which ties a group together even if its pivot is no part of it.
+    """
     is_pivot = F.col("set_id") == F.col("cell")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(is_pivot, every_block).otherwise(F.array(_own_block("blocks")))
+    two_blocks = F.array_distinct(F.array(_own_block("blocks"), _own_block("blocks", draw=1)))
+    tiles = F.when(is_pivot, every_block).otherwise(two_blocks)
     roots = connected_components(_links(members.withColumn("tiles", tiles), sets, threshold))
 
     scattered = members.where(F.col("blocks") > 1)

@@ -98,7 +98,8 @@ def test_a_large_group_of_near_copies_is_joined_without_pairing_its_blocks(spark
     rows = documents(spark, [f"{prose(0, 200)} page {number}" for number in range(2_000)])
     found = similarity_classes(rows, block_load=SMALL_BLOCKS * jaccard_join.PIVOT_BLOCKS)
     assert bag(found, "component_id") == {(0,): 2_000}
-    assert sum(placements) < 3_000
+    # Each set is in two blocks and the pivot in all; no second pass is needed.
+    assert len(placements) == 1 and placements[0] < 2 * 2_000 + 300
 
 
 def test_the_boundary_is_where_scanning_gets_cheaper_than_enumerating(spark):
