@@ -54,6 +54,13 @@ def year_month(moment: Column | str) -> Column:
     return F.substring(iso_date(moment), 1, 7)
 
 
+def with_year(label: Column, until: date) -> Column:
+    """A label like ``Sep`` as the latest such ``yyyy-MM`` up to ``until``; others as they are."""
+    months = [f"{until.year - (month > until.month):04}-{month:02}" for month in range(1, 13)]
+    position = F.array_position(F.lit(list(MONTH_LABELS)), label).cast("int")
+    return F.coalesce(F.get(F.lit(months), position - 1), label)
+
+
 def timeframe_months(timeframe: Column) -> Column:
     """The length of a timeframe in months; a null or unknown one means one month."""
     return F.when(timeframe == THREE_MONTHS, 3).otherwise(1)

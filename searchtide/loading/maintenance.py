@@ -90,11 +90,7 @@ def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def relabel_months(region_history: DataFrame, history_end: date) -> DataFrame:
     """Turn labels like ``Sep`` into the latest such ``yyyy-MM`` up to the end of the history."""
-    relabelled = {
-        label: f"{history_end.year - (month > history_end.month):04}-{month:02}"
-        for month, label in enumerate(dates.MONTH_LABELS, start=1)
-    }
-    return region_history.replace(relabelled, subset=["mes"])
+    return region_history.withColumn("mes", dates.with_year(F.col("mes"), history_end))
 
 
 def archive_lead_keyword(

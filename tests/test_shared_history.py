@@ -1,12 +1,12 @@
 """Loads, backfills, upkeep and reports work on one and the same history of a namespace."""
 
-from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from searchtide import BY_DATE, BY_REGION, ParquetLoader
+from searchtide.loading.feeds import log_feed
 from searchtide.loading.migration import migrate_slots
 from searchtide.plans.etl import loads, upkeep
 from searchtide.sources.inputs import SCHEMAS
@@ -100,14 +100,16 @@ def test_a_restore_lists_the_files_that_it_rejects(spark, small_dir, namespace,
 def test_scores_follow_their_keywords_through_two_edits_and_move_once(spark, namespace):
     loader, versions = ParquetLoader(namespace, BY_DATE), [(1, 1, None, august(1), list("abc"))]
     loader.seed(frame(spark, "date_history", [(1, "2023-08-01", 1, 2, 3), (1, "2023-08-02", 2, 1)]))
+    later_run = frame(spark, BY_DATE.handoff_schema, [(1, august(2), "2023-07-31", 2, 1)])
+    loader.load(log_feed(later_run))
 
     def migrate(keywords):
         lists = frame(spark, "watchlists", [(1, keywords)])
         migrate_slots(loader, lists, frame(spark, "watchlist_versions", versions), august(20))
         return bag(loader.read(), "score_1", "score_2", "score_3")
 
-    assert migrate(["b", "a"]) == migrate(["b", "a"]) == {(2, 1, None): 2}
+    assert migrate(["b", "a"]) == migrate(["b", "a"]) == {(2, 1, None): 3}
     versions.append((2, 1, august(2), august(2), ["b", "a"]))
-    assert migrate(["x", None, "a"]) == {(None, None, 1): 2}
+    assert migrate(["x", None, "a"]) == {(None, None, 1): 3}
     removed = spark.read.parquet(namespace.path("date_history_removed_scores"))
-    assert bag(removed, "keyword", "score") == Counter([("c", 3), ("b", 2), ("b", 2)])
+    assert bag(removed, "keyword", "score") == {("c", 3): 1, ("b", 2): 3}
