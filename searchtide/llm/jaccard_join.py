@@ -216,12 +216,9 @@ def _ranked_sets(texts: DataFrame, census: DataFrame, threshold: Fraction, words
     needed = _needed_overlap(threshold)
     hopeful = census.where((F.col("size") > 0) & (F.col("size") - F.col("private") >= needed))
     likely = mark_possible_matches(texts, hopeful, "set_id", "is_likely").where("is_likely")
-    distinct = (
-        join_lookup(likely, hopeful.select("set_id"), ["set_id"], "left_semi")
-        .groupBy("set_id")
-        .agg(F.first("text").alias("text"))
-    )
-    sets = annotate(spread(distinct, "set_id"), shingles, "shingles array<bigint>", "text")
+    distinct = likely.groupBy("set_id").agg(F.first("text").alias("text"))
+    chosen = distinct.join(hopeful, "set_id", "left_semi")
+    sets = annotate(chosen, shingles, "shingles array<bigint>", "text")
     postings = settled(sets.drop("text")).select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where(F.col("count") > 1)
     ranked = (
