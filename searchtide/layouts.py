@@ -1,11 +1,11 @@
 """The two history tables, by date and by region: their columns, keys, widths and layout."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from searchtide.functions.dates import MONTH_LABELS
@@ -77,10 +77,12 @@ class Layout:
         month = F.nullif(F.regexp_extract(self.time_key, _MONTH, 0), F.lit(""))
         return {"month": F.coalesce(month, F.lit(_NO_MONTH))}
 
-    def in_months_of(self, rows: DataFrame) -> Column:
-        """A filter, which a database can apply, that keeps at least the months of ``rows``."""
-        month = self.partitions()["month"]
-        months = [label for (label,) in rows.select(month).distinct().collect()]
+    def months(self) -> Column:
+        """An aggregate: the month partitions that have rows, which the calendar bounds."""
+        return F.collect_set(self.partitions()["month"])
+
+    def in_months(self, months: Collection[str]) -> Column:
+        """A filter, which a database can apply, that keeps at least the rows of these months."""
         if _NO_MONTH in months:
             return F.lit(True)
         return reduce(or_, map(F.col(self.time_key).startswith, months), F.lit(False))

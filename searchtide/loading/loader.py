@@ -12,7 +12,7 @@ things let that hold from one pass to the next as well:
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from searchtide.layouts import Layout
 from searchtide.loading.feeds import LOAD, Feed, as_loads
 from searchtide.operators.conformance import conform_types
-from searchtide.operators.skew import join_lookup, join_summary
+from searchtide.operators.skew import Lookup, join_summary
 from searchtide.operators.upsert import append_rows, keep_latest
-from searchtide.session import checkpointed
+from searchtide.session import checkpointed, checkpointed_with
 from searchtide.sources.catalog import Namespace, Table
 from searchtide.sources.inputs import read_table
 from searchtide.sources.warehouse import Warehouse, WarehouseTable
@@ -51,10 +51,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Staged:
-    """What is published with staging: the outcomes to log, and revised runs' rows to take out."""
+    """What goes with staging: outcomes to log, its keys, and the keys that revised runs held.
+
+    Each lookup lists its ``months`` in its summary.
+    """
 
     outcomes: DataFrame
-    withdrawn: DataFrame | None
+    keys: Lookup
+    withdrawn: Lookup | None
 
 
 class Loader(ABC):
@@ -74,32 +78,33 @@ class Loader(ABC):
 
         History is not touched until the result is passed to :meth:`publish`.
         """
-        entries = checkpointed(self._entries(feed))
-        first_load, first_run = entries.agg(F.min("load_id"), F.min("as_of")).first()
-        due = checkpointed(self._due_loads(feed, entries, first_load))
-        accepted = due.where(F.col("error_text").isNull()).select(*LOAD, "revision")
+        entries, first = checkpointed_with(
+            self._entries(feed), load=F.min("load_id"), run=F.min("as_of")
+        )
+        due = Lookup(self._due_loads(feed, entries, first["load"]))
+        accepted = due.side.where(F.col("error_text").isNull()).select(*LOAD, "revision")
         rows = self._with_keyless_load(entries.where("is_row").drop("revision"))
-        if feed.is_revisable:
-            self._keep_versions(feed, checkpointed(join_summary(rows, accepted, LOAD)))
-
+        offers = rows.select(*self._match_keys, "load_id")
         winners = (
-            rows.select(*self._match_keys, "load_id")
-            .distinct()
+            (offers if due.is_small else offers.distinct())
             .join(accepted, LOAD)
             .groupBy(*self._match_keys)
             .agg(F.max("load_id").alias("load_id"))
         )
-        rivals = self.read_sourced().where(F.col("as_of") >= F.lit(first_run))
         restored = withdrawn = None
-        # As a rule all runs are newer than the stored ones, and this is all there is to do.
-        if feed.of_runs and not rivals.isEmpty():
+        if (rivals := self._rivals(first["run"])) is not None:
             if feed.is_revisable:
-                winners, restored, withdrawn = self._revise(feed, due, winners, rivals)
+                winners, restored, withdrawn = self._revise(feed, due.side, winners, rivals)
             else:
                 winners = self._unbeaten(winners, rivals)
-        net = join_lookup(rows, winners, [*self._match_keys, "load_id"], "left_semi")
+
+        standing = Lookup(winners, months=self.layout.months())
+        if feed.is_revisable:
+            self._keep_versions(feed, join_summary(rows, accepted, LOAD), standing)
+        net = standing.join(rows, offers.columns, "left_semi")
         self._write_staging(net if restored is None else _union(net, restored))
-        return Staged(due.where(~F.col("is_logged")).withColumns(log_columns()), withdrawn)
+        outcomes = due.rows.where(~F.col("is_logged")).withColumns(log_columns())
+        return Staged(outcomes, standing, withdrawn)
 
     @abstractmethod
     def publish(self, staged: Staged) -> None:
@@ -114,8 +119,8 @@ class Loader(ABC):
         return self.read_sourced().select(*self.layout.columns)
 
     @abstractmethod
-    def read_sourced(self, near: DataFrame | None = None) -> DataFrame:
-        """The stored rows with their source: all, or at least those in the months of ``near``."""
+    def read_sourced(self, months: Collection[str] | None = None) -> DataFrame:
+        """The stored rows with their source: all, or at least those in these ``months``."""
 
     @abstractmethod
     def read_log(self) -> DataFrame:
@@ -163,8 +168,8 @@ class Loader(ABC):
         """Add rows to the versions table."""
 
     @abstractmethod
-    def _read_versions(self, near: DataFrame) -> DataFrame:
-        """At least the kept versions in the months of ``near``."""
+    def _read_versions(self, months: Collection[str]) -> DataFrame:
+        """At least the kept versions in these ``months``."""
 
     @property
     def _match_keys(self) -> list[str]:
@@ -210,6 +215,15 @@ class Loader(ABC):
             .drop("last", "took_effect")
         )
 
+    def _rivals(self, first_run: str | None) -> DataFrame | None:
+        """The stored keys that runs from a date on wrote, with their source; usually none."""
+        if first_run is None:
+            return None
+        recent = self.read_sourced().where(F.col("as_of") >= F.lit(first_run).cast("date"))
+        sources = recent.select(*self.layout.keys, "feed", "load_id", "as_of")
+        rivals, found = checkpointed_with(sources, rows=F.count("*"))
+        return rivals if found["rows"] else None
+
     def _unbeaten(self, winners: DataFrame, rivals: DataFrame) -> DataFrame:
         """The ``winners`` for whose key no row of ``rivals`` comes from a later run."""
         of_runs = rivals.where(F.col("as_of").isNotNull())
@@ -219,14 +233,15 @@ class Loader(ABC):
 
     def _revise(
         self, feed: Feed, due: DataFrame, winners: DataFrame, stored: DataFrame
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The winners that stand, the rows that come back and the ``stored`` rows that go."""
+    ) -> tuple[DataFrame, DataFrame, Lookup]:
+        """The winners that stand, the rows that come back and the ``stored`` keys that go."""
         keys, redone = self.layout.keys, due.select(*_FEED_LOAD)
-        withdrawn = checkpointed(join_summary(stored, redone, _FEED_LOAD, "left_semi"))
+        outdated = self._with_keyless_load(join_summary(stored, redone, _FEED_LOAD, "left_semi"))
+        vacated = outdated.select(*self._match_keys).distinct()
+        withdrawn = Lookup(vacated, months=self.layout.months())
         in_force = self.last_outcomes(feed.name).join(redone, _FEED_LOAD, "left_anti")
         earlier = (
-            self._read_versions(withdrawn)
-            .join(withdrawn.select(*keys).distinct(), keys, "left_semi")
+            withdrawn.join(self._read_versions(withdrawn.summary["months"]), keys, "left_semi")
             .join(in_force, [*_FEED_LOAD, "revision"], "left")
             .where(F.col("took_effect") | F.col("revision").isNull())
             .withColumn("version", F.struct("as_of", "kept_at"))
@@ -236,16 +251,16 @@ class Loader(ABC):
         winners = checkpointed(self._unbeaten(winners, rivals))
         return winners, fallback.join(winners.select(*keys), keys, "left_anti"), withdrawn
 
-    def _keep_versions(self, feed: Feed, rows: DataFrame) -> None:
-        """Keep ``rows``, and the rows from elsewhere that hold their keys now.
+    def _keep_versions(self, feed: Feed, rows: DataFrame, winners: Lookup) -> None:
+        """Keep ``rows``, and the rows from elsewhere that the ``winners`` are about to replace.
 
         Only a key's latest ``kept_at`` is ever restored, so a repeated attempt does no harm.
         """
-        keyed = rows.where(self.layout.has_key())
-        foreign = self.read_sourced(keyed).where(~F.col("feed").eqNullSafe(feed.name))
-        keys = keyed.select(*self.layout.keys).distinct()
-        displaced = join_summary(foreign, keys, self.layout.keys, "left_semi")
-        self._write_versions(_union(keyed, displaced).withColumn("kept_at", F.current_timestamp()))
+        stored = self.read_sourced(winners.summary["months"])
+        foreign = stored.where(~F.col("feed").eqNullSafe(feed.name))
+        displaced = winners.join(foreign, self.layout.keys, "left_semi")
+        keyed = _union(rows, displaced).where(self.layout.has_key())
+        self._write_versions(keyed.withColumn("kept_at", F.current_timestamp()))
 
 
 class ParquetLoader(Loader):
@@ -262,21 +277,21 @@ class ParquetLoader(Loader):
         self.log = namespace.ensure_table(f"{self.history.name}_loads", LOG_SCHEMA)
 
     def publish(self, staged: Staged) -> None:
-        arrived = self._with_keyless_load(self.staging.read())
-        replaced = arrived.select(*self._match_keys)
-        if staged.withdrawn is not None:
-            replaced = append_rows(replaced, self._with_keyless_load(staged.withdrawn))
-        stored = self._with_keyless_load(self.read_sourced(replaced))
-        kept = join_lookup(stored, replaced.distinct(), self._match_keys, "left_anti")
-        self.history.rewrite(append_rows(kept, arrived), removed=staged.withdrawn)
+        withdrawn = staged.withdrawn
+        leaving = [staged.keys, withdrawn] if withdrawn else [staged.keys]
+        months = {month for lookup in leaving for month in lookup.summary["months"]}
+        kept = self._with_keyless_load(self.read_sourced(months))
+        for lookup in leaving:
+            kept = lookup.join(kept, self._match_keys, "left_anti")
+        self.history.rewrite(append_rows(self.staging.read(), kept), withdrawn and withdrawn.rows)
         self._write_log(staged.outcomes)
         self.staging.clear()
 
     def seed(self, history: DataFrame) -> None:
         self.history.seed(history)
 
-    def read_sourced(self, near: DataFrame | None = None) -> DataFrame:
-        return self.history.read(None if near is None else self.history.partitions_of(near))
+    def read_sourced(self, months: Collection[str] | None = None) -> DataFrame:
+        return self.history.read(None if months is None else F.col("month").isin(list(months)))
 
     def read_log(self) -> DataFrame:
         return self.log.read()
@@ -296,8 +311,8 @@ class ParquetLoader(Loader):
     def _write_versions(self, rows: DataFrame) -> None:
         self._versions.append(rows)
 
-    def _read_versions(self, near: DataFrame) -> DataFrame:
-        return self._versions.read(self._versions.partitions_of(near))
+    def _read_versions(self, months: Collection[str]) -> DataFrame:
+        return self._versions.read(F.col("month").isin(list(months)))
 
 
 class WarehouseLoader(Loader):
@@ -319,9 +334,9 @@ class WarehouseLoader(Loader):
     def seed(self, history: DataFrame) -> None:
         self.history.seed(history)
 
-    def read_sourced(self, near: DataFrame | None = None) -> DataFrame:
+    def read_sourced(self, months: Collection[str] | None = None) -> DataFrame:
         stored = self.history.read(split_by="watchlist_id")
-        return stored if near is None else stored.where(self.layout.in_months_of(near))
+        return stored if months is None else stored.where(self.layout.in_months(months))
 
     def read_log(self) -> DataFrame:
         return self.log.read(split_by="watchlist_id")
@@ -346,8 +361,8 @@ class WarehouseLoader(Loader):
     def _write_versions(self, rows: DataFrame) -> None:
         self._versions.append(rows)
 
-    def _read_versions(self, near: DataFrame) -> DataFrame:
-        return self._versions.read(split_by="watchlist_id").where(self.layout.in_months_of(near))
+    def _read_versions(self, months: Collection[str]) -> DataFrame:
+        return self._versions.read(split_by="watchlist_id").where(self.layout.in_months(months))
 
 
 def history_table(namespace: Namespace, layout: Layout, name: str | None = None) -> Table:

@@ -13,7 +13,7 @@ from searchtide.loading.loader import Loader
 from searchtide.operators.alignment import align_by_date, align_by_region
 from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import first_fetches
-from searchtide.operators.skew import join_lookup
+from searchtide.operators.skew import Lookup, join_lookup
 from searchtide.operators.upsert import row_changes
 from searchtide.session import checkpointed
 
@@ -30,10 +30,10 @@ class Extract:
         self, loader: Loader, extracts: DataFrame, watchlists: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
         """The aligned rows of just the runs that are new or have new fetches, and those runs."""
-        runs = checkpointed(loader.new_or_revised(EXTRACTS, fetched_runs(extracts, watchlists)))
-        (first_run,) = runs.agg(F.min("as_of")).first()
-        recent = extracts.where(F.col("as_of") >= F.lit(first_run))
-        return self.align(recent, watchlists.join(runs, "watchlist_id")), runs
+        pending = loader.new_or_revised(EXTRACTS, fetched_runs(extracts, watchlists))
+        runs = Lookup(pending, first=F.min("as_of"))
+        recent = extracts.where(F.col("as_of") >= F.lit(runs.summary["first"]).cast("date"))
+        return self.align(recent, watchlists.join(runs.side, "watchlist_id")), runs.rows
 
     def refresh(self, loader: Loader, extracts: DataFrame, watchlists: DataFrame) -> None:
         """Make the history what loading all the runs in order, as now fetched, would make it."""
@@ -64,10 +64,11 @@ def load_as_first_fetched(loader: Loader, extracts: DataFrame, watchlists: DataF
 
 def correct_dates(loader: Loader, extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Refresh a by-date history, and return the rows that it gained or lost in ``row_change``."""
-    days = checkpointed(extracts.select(dates.iso_date("series_ts").alias("score_date")).distinct())
+    days = extracts.select(dates.iso_date("series_ts").alias("score_date"))
+    (months,) = days.agg(BY_DATE.months()).first()
 
     def within_reach() -> DataFrame:
-        return loader.read_sourced(near=days).select(*BY_DATE.columns)
+        return loader.read_sourced(months).select(*BY_DATE.columns)
 
     before = checkpointed(within_reach())
     DATE_EXTRACT.refresh(loader, extracts, watchlists)

@@ -13,7 +13,7 @@ from searchtide.functions import dates
 from searchtide.functions.scores import SCORE_COLUMN_OF, SCORE_COLUMNS, SLOTS, slot_bit, slots_in
 from searchtide.operators.columns import stamp_period
 from searchtide.operators.fetches import RUN, slot_fetches
-from searchtide.operators.skew import fits_broadcast, join_lookup, join_salted
+from searchtide.operators.skew import Lookup, join_lookup
 from searchtide.session import checkpointed, shuffle_width
 
 # The most rows that one row may be multiplied into before they are spread over the tasks.
@@ -81,38 +81,40 @@ def align_by_region(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
     cells = _region_cells(extracts, watchlists)
     geocode = F.max(F.when(_is_first_slot(), F.col("geocode"))).alias("geocode")
     wide = checkpointed(widen(cells, _RUN_REGION, geocode, _crowded_slots(), allow_repeats=True))
-    variants = checkpointed(_crowded_rows(cells, wide))
+    variant = F.struct("score", "geocode", _is_first_slot().alias("is_first")).alias("variant")
+    variants = Lookup(_crowded_rows(cells, wide).select(_cell(F.col("slot")), variant))
     multiplied = _multiply(wide.where(F.col("crowded") != 0), variants)
     aligned = wide.where(F.col("crowded") == 0).unionByName(multiplied)
     return stamp_period(aligned.select(*_RUN_REGION, "geocode", *SCORE_COLUMNS))
 
 
-def _multiply(names: DataFrame, variants: DataFrame) -> DataFrame:
+def _multiply(names: DataFrame, variants: Lookup) -> DataFrame:
     """Repeat each wide row for every combination of its slots' ``variants``, slot after slot.
 
     The rows are dealt out anew whenever one of them could grow into too many for a task.
     """
-    sizes = variants.groupBy(*_RUN_REGION, "slot").count().groupBy("slot").max("count")
-    is_small, fan_out = fits_broadcast(variants), 1
+    sizes, fan_out = variants.rows.groupBy("cell").count().groupBy("cell.slot").max("count"), 1
     for slot, most in sorted(sizes.where(F.col("max(count)") > 1).collect()):
         if fan_out * most > MAX_FAN_OUT:
             names, fan_out = names.repartition(shuffle_width(names.sparkSession)), 1
         fan_out *= most
-        variant = F.struct("score", "geocode", _is_first_slot().alias("is_first"))
-        own = variants.where(F.col("slot") == slot).select(*_RUN_REGION, variant.alias("variant"))
-        if is_small:
-            names = names.join(F.broadcast(own), _RUN_REGION, "left")
-        else:
-            names = join_salted(checkpointed(names), own, _RUN_REGION, "left")
+        # A salted join reads its left side twice.
+        names = names if variants.is_small else checkpointed(names)
+        keyed = names.select("*", _cell(F.lit(slot)))
         score = SCORE_COLUMN_OF[slot]
         chosen = {
             score: F.expr(f"if(variant IS NULL, {score}, variant.score)"),
             "geocode": F.expr("if(variant.is_first, variant.geocode, geocode)"),
         }
-        names = names.withColumns(chosen).drop("variant")
+        names = variants.join(keyed, ["cell"], "left").withColumns(chosen).drop("cell", "variant")
     return names
 
 
+def _cell(slot: Column) -> Column:
+    """A name and slot as one key, so that the joins for all slots share one broadcast."""
+    return F.struct(*_RUN_REGION, slot.alias("slot")).alias("cell")
+
+
 def run_progress(extracts: DataFrame, watchlists: DataFrame) -> DataFrame:
     """How many of each run's slots have a fetched series, and how many days align so far."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from searchtide.functions.text import quoted
-from searchtide.session import broadcast_limit, checkpointed, planned_bytes, shuffle_width
+from searchtide.session import broadcast_limit, checkpointed_with, planned_bytes, shuffle_width
 
 MAX_HOT_KEYS = 2_000
 
@@ -27,8 +27,7 @@ def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
     comes after the other side of the join has been shuffled.
     """
     limit = broadcast_limit(frame.sparkSession) if max_bytes is None else max_bytes
-    row_bytes = sum(map(_value_bytes, frame.schema), F.lit(ROW_BYTES).cast("bigint"))
-    return limit >= 0 and (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit >= 0 and frame.agg(_total_bytes(frame)).first()[0] <= limit
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -38,6 +37,26 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFr
     return F.broadcast(frame)
 
 
+class Lookup:
+    """A frame that is computed once and measured on the way, to be joined to any number of others.
+
+    ``summary`` holds further ``aggregates`` from that same pass.
+    """
+
+    def __init__(self, frame: DataFrame, **aggregates: Column):
+        self.rows, self.summary = checkpointed_with(frame, bytes=_total_bytes(frame), **aggregates)
+        self.is_small = self.summary["bytes"] <= broadcast_limit(frame.sparkSession)
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows for a plain join, marked for broadcast if they are within the threshold."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to this lookup: by broadcast if it is small, and else salted."""
+        return (join_summary if self.is_small else join_salted)(rows, self.side, keys, how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -49,10 +68,7 @@ def join_lookup(
     """
     if _planner_broadcasts(lookup):
         return join_summary(rows, lookup, keys, how)
-    lookup = checkpointed(lookup)
-    if fits_broadcast(lookup):
-        return join_summary(rows, F.broadcast(lookup), keys, how)
-    return join_salted(rows, lookup, keys, how)
+    return Lookup(lookup).join(rows, keys, how)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -132,11 +148,16 @@ def _planner_broadcasts(frame: DataFrame) -> bool:
     return planned_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def _value_bytes(column: StructField) -> Column:
-    value, fixed = F.col(quoted(column.name)), F.lit(VALUE_BYTES)
+def _total_bytes(frame: DataFrame) -> Column:
+    row_bytes = " + ".join([f"{ROW_BYTES}L", *map(_value_bytes, frame.schema)])
+    return F.expr(f"zeroifnull(sum({row_bytes}))")
+
+
+def _value_bytes(column: StructField) -> str:
+    value = quoted(column.name)
     if isinstance(column.dataType, StringType | BinaryType):
-        return fixed + F.zeroifnull(F.octet_length(value) + VALUE_BYTES)
+        return f"{VALUE_BYTES} + coalesce(octet_length({value}) + {VALUE_BYTES}, 0)"
     if isinstance(column.dataType, AtomicType):
-        return fixed
+        return str(VALUE_BYTES)
     # JSON spends at least two characters on every nested value.
-    return fixed + F.octet_length(F.to_json(F.struct(value))) * (VALUE_BYTES // 2)
+    return f"{VALUE_BYTES} + octet_length(to_json(struct({value}))) * {VALUE_BYTES // 2}L"

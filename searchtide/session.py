@@ -1,11 +1,13 @@
 """Spark sessions, and the shared folder that holds checkpoints and scratch tables."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtide.sources.inputs import literal_path
 
@@ -83,3 +85,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
+def checkpointed_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``frame``, and take some small ``aggregates`` of it in the same pass.
+
+    They come back by name as JSON values, so a date is its ISO text.
+    """
+    named = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    summary, label = F.to_json(named, {"ignoreNullFields": "false"}), uuid.uuid4().hex
+    observed = frame.observe(label, summary)
+    stored = checkpointed(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().get(label)
+    if planned_bytes(observed) < RUNAWAY_ESTIMATE and metrics.isDefined():
+        return stored, json.loads(metrics.get().getString(0))
+    return stored, json.loads(stored.agg(summary).first()[0])

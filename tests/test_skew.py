@@ -17,6 +17,7 @@ from searchtide.operators.upsert import delete_matching, keep_latest
 from searchtide.operators.watchlists import blank_untracked
 from searchtide.plans.etl import audits
 from searchtide.plans.insight import fetched
+from searchtide.session import RUNAWAY_ESTIMATE, checkpointed_with, planned_bytes
 from searchtide.sources.inputs import read_tables
 from tests.support import (
     assert_matches_statement,
@@ -153,6 +154,19 @@ def test_a_burst_within_one_instant_is_cut_into_small_pieces(spark, lopsided):
     assert sizes.total() == 10_000 and max(sizes.values()) < 2_000
 
 
+def test_a_lookup_is_measured_and_summed_up_in_the_pass_that_stores_it(spark):
+    lookup = skew.Lookup(spark.range(10), last=F.max("id"))
+    assert lookup.is_small and lookup.summary == {"bytes": 240, "last": 9}
+    assert skew.Lookup(spark.range(0), last=F.max("id")).summary == {"bytes": 0, "last": None}
+
+
+def test_size_estimates_stay_bounded_over_many_self_joins(spark):
+    numbers = spark.range(3)
+    for _ in range(10):
+        numbers, summary = checkpointed_with(numbers.join(numbers, "id"), rows=F.count("*"))
+        assert summary == {"rows": 3} and planned_bytes(numbers) < RUNAWAY_ESTIMATE
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(0).sample(range(200), 200)
     star = [(1_500, leaf) for leaf in range(1_000, 2_000)]
