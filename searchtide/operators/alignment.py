@@ -106,7 +106,8 @@ def _multiply(names: DataFrame, variants: Lookup) -> DataFrame:
             score: F.expr(f"if(variant IS NULL, {score}, variant.score)"),
             "geocode": F.expr("if(variant.is_first, variant.geocode, geocode)"),
         }
-        names = variants.join(keyed, ["cell"], "left").withColumns(chosen).drop("cell", "variant")
+        joined = variants.join(keyed, ["cell"], "left", salt_by=["geocode", *SCORE_COLUMNS])
+        names = joined.withColumns(chosen).drop("cell", "variant")
     return names
 
 

@@ -4,6 +4,7 @@ The joins are inner, left, semi or anti joins on equal names, in which null matc
 Unlike ``DataFrame.join`` they leave the left side's columns in their order.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,9 @@ from searchtide.session import broadcast_limit, checkpointed_with, planned_bytes
 
 MAX_HOT_KEYS = 2_000
 
+# Salts fall on tasks by hash, so it takes several for each task's share to come out even.
+SALTS_PER_TASK = 8
+
 # What a row, and each value in it, takes up in memory apart from the text that it holds.
 ROW_BYTES = 16
 VALUE_BYTES = 8
@@ -52,9 +56,13 @@ class Lookup:
         """The rows for a plain join, marked for broadcast if they are within the threshold."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``rows`` to this lookup: by broadcast if it is small, and else salted."""
-        return (join_summary if self.is_small else join_salted)(rows, self.side, keys, how)
+        if self.is_small:
+            return join_summary(rows, self.side, keys, how)
+        return join_salted(rows, self.rows, keys, how, salt_by)
 
 
 def join_lookup(
@@ -71,24 +79,45 @@ def join_lookup(
     return Lookup(lookup).join(rows, keys, how)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all tasks.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it fills.
 
     Adaptive execution looks for skew in compressed bytes and so overlooks masses of equal rows.
-    One pass of a frequent-items sketch names the keys, at most ``MAX_HOT_KEYS``, that may hold
-    more than a task's fair share. Only their lookup rows are replicated. The salt is the input
-    partition, so a task that is run again sends every row to the same place.
+    Only the lookup rows of hot keys are replicated. The salt follows from the input partition and
+    the columns in ``salt_by``, so a task that is run again sends every row to the same place.
     """
-    tasks = min(2 * shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / tasks).first()
-    salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot = hot_key_salts(rows, key_hash)
     # Left to itself, the planner would broadcast ``rows`` whenever their files compress well.
+    if not hot:
+        return join_summary(rows, lookup.hint("merge"), keys, how)
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
+    draw = F.hash(F.lit(0), *salt_by).cast("bigint") + F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.pmod(draw, salts).cast("int"))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_summary(salted, replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_salts(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys that fill much of a task, at most ``MAX_HOT_KEYS``, with a number of salts for each.
+
+    One pass of a frequent-items sketch finds them. Salts are in proportion to a key's rows, so
+    their total follows the shuffle width however many keys are hot.
+    """
+    tasks = shuffle_width(rows.sparkSession)
+    most = min(2 * tasks, MAX_HOT_KEYS)
+    sketch = F.call_function("approx_top_k", key, F.lit(most), F.lit(3 * most))
+    frequent, total = rows.agg(sketch, F.count("*")).first()
+    return {
+        value: min(count, math.ceil(count / total * tasks * SALTS_PER_TASK))
+        for value, count in frequent
+        if count > max(total / most, 1)
+    }
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

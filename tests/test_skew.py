@@ -47,6 +47,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided, how):
         assert bag(salted) == bag(plain, *salted.columns)
 
 
+def test_only_hot_keys_get_salts_and_as_many_as_their_share_needs(lopsided):
+    key = F.zeroifnull(F.col("key") + 1)
+    ((hot, salts),) = skew.hot_key_salts(lopsided, key).items()
+    assert hot == 1 and salts == pytest.approx(8 * skew.SALTS_PER_TASK / 3, abs=2)
+    assert skew.hot_key_salts(lopsided, F.col("id")) == {}
+    assert skew.hot_key_salts(lopsided.limit(0), key) == {}
+
+
 def test_the_large_side_of_a_salted_join_is_not_broadcast_however_small_it_looks(spark, lopsided):
     lookup = spark.range(10**9).toDF("key")
     assert "Broadcast" not in physical_plan(skew.join_salted(lopsided, lookup, ["key"], "inner"))
