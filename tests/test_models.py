@@ -215,6 +215,38 @@ def test_the_pairs_scored_grow_nearly_in_proportion_to_the_series(spark, monkeyp
     assert pairs_scored(20_000) < 16 * pairs_scored(2_000)
 
 
+def recall_among_random_points(spark, size, dimensions):
+    points = np.random.default_rng(0).normal(size=(size, dimensions))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    truth = points @ points.T
+    np.fill_diagonal(truth, -1)
+    rows = [(n, 1, point) for n, point in enumerate(points.tolist())]
+    found = as_pandas(similarity.nearest_series(frame(spark, VECTOR_SCHEMA, rows), 5))
+    correlations = found.pivot(index="watchlist_id", columns="rank_no")["correlation"]
+    return np.isclose(correlations, -np.sort(-truth)[:, :5]).mean()
+
+
+def test_series_that_are_hard_to_match_are_not_shuffled_more_often(spark, monkeypatch):
+    shuffled, best_matches = spark.sparkContext.accumulator(0), kernels.best_matches
+
+    def counting(queries, members, *options):
+        if "cell" in queries.column_names:
+            shuffled.add(len(queries) + len(members))
+        return best_matches(queries, members, *options)
+
+    monkeypatch.setattr(kernels, "best_matches", counting)
+    assert recall_among_random_points(spark, 4_000, 40) >= 0.95
+    assert 0 < shuffled.value < 40 * 4_000
+
+
+def test_neighbours_are_found_through_several_levels_of_pivots(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TOP_LEVEL_SERIES", 32)
+    monkeypatch.setattr(similarity, "BRANCHING", 2)
+    # A miss would fail here instead of being made up for by larger cells.
+    monkeypatch.delattr(similarity, "CELL_GROWTH")
+    assert recall_among_random_points(spark, 4_000, 5) >= 0.95
+
+
 def test_similar_series_are_close_to_brute_force(spark, sample_dir):
     values = stored_values(sample_dir).loc["2023-06-01":"2023-08-20"]
     values = values.loc[:, (values.count() >= 60) & (values.nunique() > 1)]
