@@ -42,28 +42,43 @@ def broad_matches(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Daily searches that have all of a tracked keyword's words, beside the exact matches.
 
     Each distinct text is split once. A text can match only if it has the keyword's rarest
-    word, so the join is on that word alone and common words bring no pairs.
+    word, so the join is on that word alone and common words bring no pairs. A word travels with
+    an id and a signature of its text; with the text itself, a long one would cost its square.
     """
     usable = scope.having(searches, "ts", "keyword")
-    counts = checkpointed(
+    texts = checkpointed(
         scope.count_searches(usable, F.col("keyword").alias("text"), scope.search_day())
+        .groupBy("text")
+        .agg(F.collect_list(F.struct("search_day", "search_count")).alias("days"))
+        .withColumn("has", words(F.col("text")))
+        .withColumn("text_id", F.monotonically_increasing_id())
     )
-    texts = checkpointed(counts.select("text").distinct().withColumn("has", words(F.col("text"))))
-    text_words = texts.withColumn("word", F.explode("has"))
-    keyword_words = (
-        checkpointed(tracked_keywords(watchlists).withColumn("needs", words(F.col("keyword"))))
-        .withColumn("word", F.explode("needs"))
-        .join(text_words.groupBy("word").count(), "word")
+    text_words = texts.withColumn("has_bits", _signature("has")).select(
+        "text_id", "has_bits", F.explode("has").alias("word")
     )
-    anchors = top_ranked(keyword_words, ["keyword"], ["count", "word"], 1)
-    matches = (
-        join_lookup(text_words, anchors.select("word", "keyword", "needs"), ["word"])
-        .where(F.size(F.array_except("needs", "has")) == 0)
-        .select("text", "keyword")
+    keywords = checkpointed(
+        tracked_keywords(watchlists)
+        .withColumn("needs", words(F.col("keyword")))
+        .withColumn("keyword_id", F.monotonically_increasing_id())
+    )
+    keyword_words = keywords.select("keyword_id", F.explode("needs").alias("word"))
+    counted = keyword_words.join(text_words.groupBy("word").count(), "word")
+    anchors = (
+        top_ranked(counted, ["keyword_id"], ["count", "word"], 1)
+        .join(keywords, "keyword_id")
+        .select("word", "keyword", "needs", _signature("needs").alias("needs_bits"))
     )
-    exact = F.when(F.col("text") == F.col("keyword"), F.col("search_count")).otherwise(0)
+    candidates = (
+        join_lookup(text_words, anchors, ["word"])
+        .where(F.col("has_bits").bitwiseAND(F.col("needs_bits")) == F.col("needs_bits"))
+        .select("text_id", "keyword", "needs")
+    )
+    exact = F.when(F.col("is_exact"), F.col("search_count")).otherwise(0)
     return (
-        counts.join(matches, "text")
+        texts.join(candidates.hint("merge"), "text_id")
+        .where(F.size(F.array_except("needs", "has")) == 0)
+        .withColumn("is_exact", F.col("text") == F.col("keyword"))
+        .select("keyword", "is_exact", F.inline("days"))
         .groupBy("keyword", "search_day")
         .agg(F.sum("search_count").alias("broad_count"), F.sum(exact).alias("exact_count"))
     )
@@ -100,6 +115,18 @@ def missed_spellings(searches: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
+def _signature(word_list: str) -> Column:
+    """64 bits of which each word sets three, so that a list has all the bits of any part of it."""
+
+    def add_word(bits: Column, word: Column) -> Column:
+        for seed in range(3):
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word, F.lit(seed)))
+            bits = bits.bitwiseOR(bit)
+        return bits
+
+    return F.aggregate(word_list, F.lit(0).cast("bigint"), add_word)
+
+
 def _shortened_forms(text: Column) -> Column:
     """A generator of the hashes of ``text`` and of each form of it that lacks one character."""
     positions = F.sequence(F.lit(0), F.length(text))

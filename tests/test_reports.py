@@ -1,5 +1,6 @@
 """Reports on small cases that were worked out by hand."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from searchtide.analytics import discovery, history, leaders, patterns, revisions, volume
 from searchtide.loading import tasks
 from searchtide.operators import daily, regional
-from tests.support import august, bag, frame, history_rows, search
+from tests.support import august, bag, frame, history_rows, search, session_settings
 
 PLACES = [("AR-A", "Salta", "Norte", "AR"), ("AR-Y", "Jujuy", "Norte", "AR")]
 
@@ -42,6 +43,18 @@ def test_broad_matches_ignore_order_case_and_accents_but_need_whole_words(spark)
     assert rows(matches) == [("José Paz", august(1), 3, 1)]
 
 
+def test_a_long_search_is_not_shuffled_once_for_each_of_its_words(spark, capsys):
+    # The search of two thousand words is made up for the test.
+    typed = [" ".join(f"word{number}" for number in range(2_000)), "other", "Other"]
+    watchlists = listing(spark, "word9 word7", "word1 other")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = discovery.broad_matches(log(spark, {august(1): typed}), watchlists)
+        assert rows(matches) == [("word9 word7", august(1), 1, 0)]
+    matches.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage.*sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
 def test_spellings_are_one_code_point_away_ignoring_case(spark):
     typed = ["ñandú", "ÑANDÚ", "nandú", "ñandú🌊", "ñand", "nandu", "ñnadú"]
     missed = discovery.missed_spellings(log(spark, {august(1): typed}), listing(spark, "ñandú"))
