@@ -9,6 +9,7 @@ from searchtide.layouts import LAYOUTS, Layout
 from searchtide.loading.feeds import file_feed
 from searchtide.loading.loader import ParquetLoader
 from searchtide.operators.handoff import as_lines
+from searchtide.session import checkpointed
 from searchtide.sources.catalog import Namespace
 from searchtide.sources.files import read_keyword_files, write_keyword_files
 
@@ -20,7 +21,8 @@ def export_history(history: DataFrame, watchlists: DataFrame, layout: Layout, fo
 
 def restore_histories(folder: str, watchlists: DataFrame, namespace: Namespace) -> list[DataFrame]:
     """Load a folder's files into the by-date and by-region history, and return what both hold."""
-    files = read_keyword_files(namespace.spark, folder)
+    # A salted join goes over its rows twice, and opening the files is the costly part of a pass.
+    files = checkpointed(read_keyword_files(namespace.spark, folder))
     loaders = [ParquetLoader(namespace, layout) for layout in LAYOUTS]
     for loader in loaders:
         loader.load(file_feed(files, watchlists, loader.layout))

@@ -120,6 +120,42 @@ def test_a_file_headed_by_keywords_reads_back_unchanged(spark, tmp_path):
     assert bag(read_back) == Counter(regions)
 
 
+def numbered_lines(spark, files, line="CAST(id AS string)"):
+    return spark.range(2 * files).selectExpr(
+        f"id % {files} AS watchlist_id", "id AS line_no", f"{line} AS line"
+    )
+
+
+def test_many_small_files_are_listed_and_read_by_a_few_tasks(spark, tmp_path):
+    write_keyword_files(numbered_lines(spark, 400), str(tmp_path), "date")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        files = bag(read_keyword_files(spark, str(tmp_path)), "watchlist_id", "body")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert files == {(number, f"{number}\n{number + 400}\n"): 1 for number in range(400)}
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= 8
+
+
+def test_an_export_that_fails_shows_no_files_and_can_be_repeated(spark, tmp_path):
+    failing = numbered_lines(spark, 20, "if(id = 7, raise_error('broken'), 'a')")
+    with pytest.raises(Exception, match="broken"):
+        write_keyword_files(failing, str(tmp_path), "date")
+    write_keyword_files(numbered_lines(spark, 1), f"file://{tmp_path}", "date")
+    assert bag(read_keyword_files(spark, str(tmp_path)), "kind", "body") == {("date", "0\n1\n"): 1}
+
+
+def test_a_store_that_is_not_mounted_gets_the_same_files(spark, tmp_path, monkeypatch):
+    write_keyword_files(numbered_lines(spark, 3), str(tmp_path), "date")
+    monkeypatch.setattr("searchtide.sources.files.mounted_path", lambda *_: None)
+    write_keyword_files(numbered_lines(spark, 3), str(tmp_path), "region")
+    files = bag(read_keyword_files(spark, str(tmp_path)), "watchlist_id", "body")
+    assert files == {(number, f"{number}\n{number + 3}\n"): 2 for number in range(3)}
+
+
 def test_a_file_with_more_than_ten_keywords_keeps_its_repeated_days(spark, tmp_path):
     names, scores = "abcdefghijkl", [range(12), range(50, 62)]
     lines = [["date", *names], *(["2023-08-01", *map(str, row)] for row in scores)]
